@@ -83,6 +83,8 @@ def fold_batches(rows: DataFrame, folding: Folding, prepare: RowFunction) -> Ite
     copies = folded.withColumn("fit", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     partition = F.col("fit") * shards + F.pmod(F.hash("sample_id"), F.lit(shards))
     placed = copies.repartitionById(lanes * shards, partition).sortWithinPartitions("sample_id")
+    if shards <= cores:
+        placed = runtime.checkpoint(placed)
 
     at_once = max(lanes, cores * CELLS_PER_CORE // (n_rows * width))
     batches = [range(start, min(start + at_once, folding.n_fits)) for start in range(0, folding.n_fits, at_once)]

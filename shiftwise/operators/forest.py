@@ -25,6 +25,11 @@ _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in rang
 _BOOTSTRAP_COUNTS = np.searchsorted(_POISSON_CDF, (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS).astype(np.uint8)
 
 
+def bootstrap_counts(ids: np.ndarray, seed: int, trees: np.ndarray) -> np.ndarray:
+    """How often each row is in each tree's sample: (tree, row)."""
+    return _BOOTSTRAP_COUNTS[hashed_bits(ids, seed, trees, _DRAW_BITS)]
+
+
 @dataclass(frozen=True)
 class Forest:
     """A fitted forest, whose leaves hold the weighted share of label 1."""
@@ -96,7 +101,7 @@ class ForestLearner:
 
     def _histograms(self, block: Block, grove: _Grove) -> np.ndarray:
         """Bootstrap counts by drawn feature, bin, class and impure node."""
-        counts = _BOOTSTRAP_COUNTS[hashed_bits(block.ids, self.seed, grove.trees, _DRAW_BITS)] * grove.subset.mask(block)
+        counts = bootstrap_counts(block.ids, self.seed, grove.trees) * grove.subset.mask(block)
         tree, row = np.nonzero(counts)
         n_inner, row_start = grove.feature.shape[1], row * grove.width
         node = np.zeros(len(row), np.intp)

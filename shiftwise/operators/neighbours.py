@@ -46,15 +46,16 @@ class CellMap:
     landmarks: np.ndarray
 
     @classmethod
-    def clustered(cls, landmarks: np.ndarray, n_cells: int) -> CellMap:
-        """Refine the first ``n_cells`` of some shuffled rows by a few k-means steps."""
+    def clustered(cls, landmarks: np.ndarray, n_cells: int, k: int) -> CellMap:
+        """Refine the first ``n_cells`` of some shuffled rows by k-means, keeping the cells of ``k`` or more rows."""
         cells = cls(landmarks[:n_cells], landmarks)
         for _ in range(8):
             _, home, sizes = np.unique(cells.home(landmarks), return_inverse=True, return_counts=True)
             sums = np.zeros((len(sizes), landmarks.shape[1]))
             np.add.at(sums, home, landmarks)
             cells = cls(sums / sizes[:, None], landmarks)
-        return cells
+        sizes = np.bincount(cells.home(landmarks), minlength=len(cells.centres))
+        return cls(cells.centres[sizes >= k] if sizes.max() >= k else cells.centres[:1], landmarks)
 
     def home(self, x: np.ndarray) -> np.ndarray:
         return np.concatenate([squares.argmin(axis=1) for _, squares, _ in _squared_distances(x, self.centres)])
@@ -86,7 +87,7 @@ class NeighbourIndex:
 
     @classmethod
     def build(cls, train: Blocks, k: int, seed: int = 42, cell_rows: int = CELL_ROWS) -> NeighbourIndex:
-        maps = _cell_maps(train, seed, cell_rows)
+        maps = _cell_maps(train, k, seed, cell_rows)
         rows = train.with_column("cell", maps, lambda block, cells: cells.home(block.x).astype(float)).to_rows()
         # Ties go to the lower id, so of any number of equal rows only the first k can ever be chosen.
         copy_no = F.row_number().over(Window.partitionBy("fit", "features").orderBy("sample_id"))
@@ -238,7 +239,7 @@ def _of_nearest(name: str) -> Column:
     return F.min_by(name, "place")
 
 
-def _cell_maps(train: Blocks, seed: int, cell_rows: int) -> dict[int, CellMap]:
+def _cell_maps(train: Blocks, k: int, seed: int, cell_rows: int) -> dict[int, CellMap]:
     """Cluster a sample of each fit. All samples together hold at most about ``_LANDMARK_CELLS`` values."""
     affordable = _LANDMARK_CELLS // (_LANDMARKS_PER_CELL * train.width * len(train.fits))
     n_cells = min(math.ceil(train.n_rows / cell_rows), affordable, MAX_CELLS)
@@ -247,7 +248,7 @@ def _cell_maps(train: Blocks, seed: int, cell_rows: int) -> dict[int, CellMap]:
 
     def clustered(pieces: list[Block], _: float) -> CellMap:
         order = np.argsort(hashed_uniform(np.concatenate([piece.ids for piece in pieces]), seed, 0)[0])
-        return CellMap.clustered(np.vstack([piece.x for piece in pieces])[order], n_cells)
+        return CellMap.clustered(np.vstack([piece.x for piece in pieces])[order], n_cells, k)
 
     wanted = n_cells * _LANDMARKS_PER_CELL
     shares = {fit: wanted / shape.n_rows for fit, shape in train.shapes.items()}
@@ -259,7 +260,9 @@ def _routes(block: Block, cells: CellMap, k: int, reach: float) -> Iterator[tupl
     bounds, step = cells.bound(block.x, k), max(1, BLOCK_CELLS // cells.centres.size)
     for start in range(0, len(block), step):
         bound = bounds[start : start + step]
-        yield start, bound, cells.remoteness(block.x[start : start + step], bound) <= reach
+        visited = cells.remoteness(block.x[start : start + step], bound) <= reach
+        # A shortened search may skip the rows that gave the bound, and must then accept farther ones.
+        yield start, bound if reach >= 1 else np.full_like(bound, np.inf), visited
 
 
 def _squared_distances(x: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:

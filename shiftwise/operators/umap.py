@@ -102,7 +102,7 @@ class UmapLearner:
         touched = edges.select(*_PART, F.explode(F.array("low_id", "high_id")).alias("vertex_id")).distinct()
         touched = runtime.checkpoint(touched.select([F.col(name).alias(name) for name in touched.columns]))
 
-        positions, curve = self._start(train), _similarity_curve(self.min_distance)
+        positions, curve = self._start(train), similarity_curve(self.min_distance)
         for merge_no in range(self.n_merges):
             copies = touched.join(positions, ["fit", "vertex_id"]).groupBy(*_PART).cogroup(edges.groupBy(*_PART))
             moved = copies.applyInArrow(
@@ -165,7 +165,7 @@ def _mean_position(n_components: int) -> Column:
     return F.expr(f"array({', '.join(means)})")
 
 
-def _similarity_curve(min_distance: float) -> tuple[float, float]:
+def similarity_curve(min_distance: float) -> tuple[float, float]:
     """``a`` and ``b`` for which ``1 / (1 + a * d**(2 * b))`` is closest to 1 up to ``min_distance``, then decay."""
     distance = np.linspace(0, 3, 300)[1:]
     wanted, parameters = np.exp(-np.maximum(distance - min_distance, 0)), np.array([0.0, 1.0])

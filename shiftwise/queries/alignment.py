@@ -44,8 +44,8 @@ def signed_log1p(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw train and in-domain features in units of the train rows' mean and deviation."""
     samples = narrow(spark, data_dir, TRAIN, IN_DOMAIN)
-    scaler = fit_scaler(Blocks.from_rows(samples.only(TRAIN).usable().select("features"), ()), drop_constants=False).only
-    cells = samples.usable().select(*SAMPLE_KEYS, F.posexplode("features").alias("position", "value"))
+    scaler = fit_scaler(Blocks.from_rows(samples.only(TRAIN).finite().select("features"), ()), drop_constants=False).only
+    cells = samples.finite().select(*SAMPLE_KEYS, F.posexplode("features").alias("position", "value"))
     z = (F.col("value") - F.get(F.lit(scaler.mean), "position")) / F.get(F.lit(scaler.deviation), "position")
     return cells.select(*SAMPLE_KEYS, columns.name_at(FEATURES, "position").alias("feature"), z.alias("z"))
 

@@ -75,9 +75,13 @@ class Samples:
     def only(self, *splits: str) -> Samples:
         return Samples(self.rows.where(F.col("split").isin(*splits)), self.feature_names)
 
+    def finite(self) -> DataFrame:
+        """The rows whose features are all finite, whatever their label."""
+        return self.rows.where(self._complete())
+
     def usable(self) -> DataFrame:
-        """The rows whose features are all finite; train rows also need the label 0 or 1."""
-        return self.rows.where(self._complete() & self._well_labelled())
+        """The ``finite`` rows, less the train rows whose label is not 0 or 1."""
+        return self.finite().where(self._well_labelled())
 
     def unusable(self) -> DataFrame:
         """The other rows, each with its ``reason``."""

@@ -20,7 +20,7 @@ from dataclasses import dataclass, replace
 from functools import cache, cached_property, partial, reduce
 from itertools import groupby
 from operator import itemgetter
-from typing import Any
+from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -100,6 +100,33 @@ class Shape:
         return Shape(self.n_rows + other.n_rows, sizes, self.width)
 
 
+class Iteration(Protocol):
+    """The state of a computation that needs several scans."""
+
+    @property
+    def done(self) -> bool: ...
+
+    @property
+    def result(self) -> Any: ...
+
+    @property
+    def nbytes(self) -> int:
+        """A bound on the size of the next summary."""
+
+    def measure(self, block: Block) -> Any:
+        """The block's share of the summary that the next step needs."""
+
+    def advance(self, total: Any) -> Iteration:
+        """The state after one step."""
+
+
+def run_on_block(block: Block, state: Iteration) -> Any:
+    """The result of an iteration whose rows are all in one block, and whose summaries so need no merging."""
+    while not state.done:
+        state = state.advance(state.measure(block))
+    return state.result
+
+
 @dataclass(frozen=True)
 class Blocks:
     """A DataFrame read as blocks. Transformations are lazy, and fuse into one ``mapInArrow``.
@@ -116,6 +143,7 @@ class Blocks:
     fits: tuple[int, ...] = (ONLY_FIT,)
     shards: int | None = None
     compact: bool = False
+    derive_shapes: Callable[[], dict[int, Shape]] | None = None
 
     @classmethod
     def from_rows(
@@ -147,7 +175,15 @@ class Blocks:
     def flat_map(self, function: Callable[[Block], Iterable[Block]]) -> Blocks:
         """Replace each block by any number of blocks; empty ones are left out."""
         read = self.read
-        return replace(self, read=lambda batches: (new for old in read(batches) for new in function(old) if new))
+
+        def read_mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+            return (new for old in read(batches) for new in function(old) if new)
+
+        return replace(self, read=read_mapped, derive_shapes=None)
+
+    def shaped_like(self, source: Blocks, change: Callable[[int, Shape], Shape]) -> Blocks:
+        """These blocks, with ``shapes`` worked out from those of their source instead of by a scan."""
+        return replace(self, derive_shapes=lambda: {fit: change(fit, shape) for fit, shape in source.shapes.items()})
 
     def map(self, function: Callable[[Block], Block]) -> Blocks:
         return self.flat_map(lambda block: (function(block),))
@@ -161,7 +197,8 @@ class Blocks:
         return self.map(lambda block: replace(block, x=function(block.x)))
 
     def labelled(self) -> Blocks:
-        return self.map(lambda block: block.where(block.labels != UNLABELLED))
+        labelled = self.map(lambda block: block.where(block.labels != UNLABELLED))
+        return labelled.shaped_like(self, lambda _, shape: replace(shape, n_rows=sum(shape.class_sizes)))
 
     def with_column(self, name: str, by_fit: Mapping[int, Any], values: Callable[[Block, Any], np.ndarray]) -> Blocks:
         """Carry one more column of doubles."""
@@ -201,14 +238,14 @@ class Blocks:
         payloads = self.emit(lambda block: (pa.record_batch({"payload": [_dumps(block)]}),), _PAYLOADS)
         payloads.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         try:
-            yield replace(self, frame=payloads, read=_read_payloads)
+            yield replace(self, frame=payloads, read=_read_payloads, derive_shapes=None)
         finally:
             payloads.unpersist()
 
     @cached_property
     def shapes(self) -> dict[int, Shape]:
         """The size of every fit. Raises if a fit has no rows."""
-        shapes = self.aggregate(lambda block, _: Shape.of(block))
+        shapes = self.derive_shapes() if self.derive_shapes else self.aggregate(lambda block, _: Shape.of(block))
         if len(shapes) < len(self.fits):
             raise FitError("There are no usable rows to learn from")
         return shapes
@@ -245,6 +282,17 @@ class Blocks:
             results.update((chunk[slot][0], answer) for slot, answer in answers)
         return results
 
+    def iterate(self, states: Mapping[Key, Iteration]) -> dict[Key, Any]:
+        """The results of any number of iterations. Each scan advances all that are not yet done."""
+        if self.compact:
+            return self.aggregate(run_on_block, states)
+        states = dict(states)
+        while running := {key: state for key, state in states.items() if not state.done}:
+            nbytes = max(state.nbytes for state in running.values())
+            advanced = self.aggregate(_measure, running, _advance, nbytes)
+            states |= {key: advanced[key] for key in running}
+        return {key: state.result for key, state in states.items()}
+
     def _aggregate_once(self, measure, items: list, finish, nbytes: int) -> list[tuple[int, Any]]:
         with _shipped(self.spark, items) as fetch:
             if self.compact:
@@ -270,7 +318,12 @@ class PerFit:
 
     def transform(self, blocks: Blocks) -> Blocks:
         """Replace the features by the function's output."""
-        return blocks.map_with(self.functions, lambda block, function: replace(block, x=function(block.x)))
+
+        def reshaped(fit: int, shape: Shape) -> Shape:
+            return replace(shape, width=self.functions[fit](np.zeros((0, shape.width))).shape[1])
+
+        mapped = blocks.map_with(self.functions, lambda block, function: replace(block, x=function(block.x)))
+        return mapped.shaped_like(blocks, reshaped)
 
     def score(self, blocks: Blocks, name: str) -> Blocks:
         """Carry the function's output, one number per row, as the column ``name``."""
@@ -290,6 +343,14 @@ def _unchanged(total: Any, _: Any) -> Any:
     return total
 
 
+def _measure(block: Block, state: Iteration) -> Any:
+    return state.measure(block)
+
+
+def _advance(total: Any, state: Iteration) -> Iteration:
+    return state.advance(total)
+
+
 def _dumps(value: Any) -> bytes:
     return pickle.dumps(value, pickle.HIGHEST_PROTOCOL)
 

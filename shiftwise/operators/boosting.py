@@ -15,13 +15,13 @@ from __future__ import annotations
 import math
 from contextlib import nullcontext
 from dataclasses import dataclass, replace
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 
 from shiftwise.functions.arrays import hashed_uniform, sigmoid
 from shiftwise.operators.blocks import Block, Blocks, PerFit
-from shiftwise.operators.subsets import Subset, Subsets, scorers
+from shiftwise.operators.subsets import Subset, Subsets, numbered, scorers
 from shiftwise.operators.trees import Cuts, Trees, fit_cuts
 
 # The cached margins are brought up to date after this many trees; newer trees travel with each scan.
@@ -49,24 +49,63 @@ class BoostedTrees:
         return n_splits, mean_gain, mean_gain / (mean_gain.sum() or 1.0)
 
 
+@dataclass(frozen=True)
+class BoostingLearner:
+    """Boosted trees without class weights. ``overlap=False`` grows one tree at a time, in more scans."""
+
+    n_trees: int = 200
+    depth: int = 3
+    rate: float = 0.05
+    row_share: float = 0.7
+    feature_share: float = 0.5
+    l1: float = 2.0
+    l2: float = 3.0
+    min_child_weight: float = 1.0
+    bins: int = 32
+    seed: int = 42
+    overlap: bool = True
+
+    def fit(self, train: Blocks, subsets: Subsets) -> list[PerFit]:
+        cuts = fit_cuts(train, self.bins, self.seed)
+        grown = {fit: _Grown.none(len(members), self.depth) for fit, members in subsets.items()}
+        growth = {fit: _Growth(self, cuts[fit].per_feature, grown[fit], {}).with_next_tree(0) for fit in subsets}
+        with train.map_with({fit: (cuts[fit], subsets[fit]) for fit in subsets}, _BitBlock.of).cached() as bits:
+            for start in range(0, self.n_trees, _TREES_PER_REFRESH):
+                # Margins always restart from the cached bits, so lineage does not grow with the trees.
+                with bits.map_with(grown, _BitBlock.after).cached() if start else nullcontext(bits) as current:
+                    growth = current.iterate({fit: state.continued() for fit, state in growth.items()})
+                grown = {fit: grown[fit] + state.recent for fit, state in growth.items()}
+        return scorers({(fit, i): grown[fit].model(i, cuts[fit], rows) for (fit, i), rows in numbered(subsets).items()})
+
+    def shrunk(self, gradient: np.ndarray) -> np.ndarray:
+        """A node's gradient sum after the L1 penalty."""
+        return gradient - gradient.clip(-self.l1, self.l1) if self.l1 else gradient
+
+    def score(self, sums: np.ndarray) -> np.ndarray:
+        """How much a leaf with these sums of gradient and curvature would lower the loss."""
+        return np.square(self.shrunk(sums[0])) / (sums[1] + self.l2)
+
+
 @dataclass(frozen=True)
 class _Grown:
-    """Finished trees as cut numbers, indexed by model, tree and node."""
+    """Finished trees, their splits as cut numbers, indexed by model, tree and node."""
 
     splits: np.ndarray
     leaves: np.ndarray
+    gains: np.ndarray
 
-    def between(self, start: int, stop: int) -> _Grown:
-        return _Grown(self.splits[:, start:stop], self.leaves[:, start:stop])
+    @classmethod
+    def none(cls, n_models: int, depth: int) -> _Grown:
+        inner = (n_models, 0, 2**depth - 1)
+        return cls(np.zeros(inner, np.int32), np.zeros((n_models, 0, 2**depth), np.float32), np.zeros(inner))
 
+    def __add__(self, later: _Grown) -> _Grown:
+        pairs = zip(vars(self).values(), vars(later).values())
+        return _Grown(*(np.concatenate(pair, axis=1, dtype=pair[0].dtype) for pair in pairs))
 
-@dataclass(frozen=True)
-class _Scan:
-    """What one scan is told about a fit: the trees its margins lack, and the cuts of unfinished trees."""
-
-    cuts_per_feature: np.ndarray
-    recent: _Grown
-    growing: dict[int, np.ndarray]
+    def model(self, i: int, cuts: Cuts, subset: Subset) -> BoostedTrees:
+        trees = Trees(cuts.feature[self.splits[i]], cuts.value[self.splits[i]], self.leaves[i].astype(np.float64))
+        return BoostedTrees(trees, _prior_log_odds(subset), self.gains[i])
 
 
 @dataclass(frozen=True)
@@ -92,7 +131,7 @@ class _BitBlock:
 
     def in_nodes(self, splits: np.ndarray) -> np.ndarray:
         """For trees cut at ``splits``, 1 where a row is in a node of the next level: (..., node, row)."""
-        masks = np.broadcast_to(self.goes_left[:1], (*splits.shape[:-1], 1, self.goes_left.shape[1]))
+        masks = np.full((*splits.shape[:-1], 1, self.goes_left.shape[1]), 0xFF, np.uint8)
         while (nodes := masks.shape[-2]) <= splits.shape[-1]:
             left = masks & self.goes_left[splits[..., nodes - 1 : 2 * nodes - 1]]
             masks = np.concatenate([left, masks ^ left], axis=-1).reshape(*splits.shape[:-1], 2 * nodes, -1)
@@ -101,137 +140,116 @@ class _BitBlock:
     def unpacked(self, bits: np.ndarray) -> np.ndarray:
         return np.unpackbits(bits, axis=-1, count=len(self.ids)).astype(np.float32)
 
+    def left_sums(self, weights: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """Sum ``weights`` (..., row) over the rows left of each of the given cuts: (..., cut)."""
+        flat = weights.reshape(-1, len(self.ids))
+        sums = np.empty((len(flat), len(cuts)), np.float32)
+        for chunk in _chunks(len(cuts), len(self.ids)):
+            sums[:, chunk] = (self.unpacked(self.goes_left.take(cuts[chunk], axis=0)) @ flat.T).T
+        return sums.reshape(*weights.shape[:-1], -1)
+
     def after(self, grown: _Grown) -> _BitBlock:
         """The block with more trees added to its margins."""
         margins = self.margins
         for start in range(0, grown.splits.shape[1], _TREES_PER_REFRESH):
-            part = grown.between(start, start + _TREES_PER_REFRESH)
-            reached = self.in_nodes(part.splits).reshape(len(margins), -1, len(self.ids))
-            margins = margins + (part.leaves.reshape(len(margins), 1, -1) @ reached)[:, 0]
+            trees = slice(start, start + _TREES_PER_REFRESH)
+            reached = self.in_nodes(grown.splits[:, trees]).reshape(len(margins), -1, len(self.ids))
+            margins = margins + (grown.leaves[:, trees].reshape(len(margins), 1, -1) @ reached)[:, 0]
         return replace(self, margins=margins)
 
 
 @dataclass(frozen=True)
-class BoostingLearner:
-    """Boosted trees without class weights. ``overlap=False`` grows one tree at a time, in more scans."""
+class _Growth:
+    """The iteration that grows one fit's models up to tree number ``stop``.
 
-    n_trees: int = 200
-    depth: int = 3
-    rate: float = 0.05
-    row_share: float = 0.7
-    feature_share: float = 0.5
-    l1: float = 2.0
-    l2: float = 3.0
-    min_child_weight: float = 1.0
-    bins: int = 32
-    seed: int = 42
-    overlap: bool = True
+    ``recent`` holds the finished trees that the cached margins lack, and ``growing`` the cuts so far of
+    each unfinished tree, by tree number.
+    """
 
-    def fit(self, train: Blocks, subsets: Subsets) -> list[PerFit]:
-        cuts = fit_cuts(train, self.bins, self.seed)
-        ensembles = {fit: _Ensembles(self, cuts[fit], subsets[fit]) for fit in subsets}
-        nbytes = max(2 * 4 * 2**self.depth * len(subsets[fit]) * len(cuts[fit].value) for fit in subsets)
-        progress = next(iter(ensembles.values()))
-        with train.map_with({fit: (cuts[fit], subsets[fit]) for fit in subsets}, _BitBlock.of).cached() as bits:
-            for start in range(0, self.n_trees, _TREES_PER_REFRESH):
-                # Margins always restart from the cached bits, so lineage does not grow with the trees.
-                earlier = {fit: state.grown.between(0, start) for fit, state in ensembles.items()}
-                with bits.map_with(earlier, _BitBlock.after).cached() if start else nullcontext(bits) as current:
-                    while progress.n_grown < min(self.n_trees, start + _TREES_PER_REFRESH):
-                        scans = {fit: state.next_scan(start) for fit, state in ensembles.items()}
-                        for fit, outcome in current.aggregate(self._left_sums, scans, self._deepen, nbytes).items():
-                            ensembles[fit].record(*outcome)
-        return scorers({(fit, i): state.model(i) for fit, state in ensembles.items() for i in range(len(subsets[fit]))})
-
-    def _candidates(self, tree: int, cuts_per_feature: np.ndarray) -> np.ndarray:
-        """Cut 0 and the cuts of the features drawn for a tree."""
-        drawn = _drawn_features(self.seed, tree, len(cuts_per_feature), self.feature_share)
-        return np.flatnonzero(np.append(True, drawn.repeat(cuts_per_feature)))
-
-    def _left_sums(self, block: _BitBlock, scan: _Scan) -> tuple[np.ndarray, ...]:
-        """Per growing tree, the gradient and curvature left of each cut: (2, model, node, cut)."""
-        probability = sigmoid(block.after(scan.recent).margins)
-        derivatives = np.array(np.broadcast_arrays(probability - block.labels, probability * (1 - probability)))
-        derivatives *= block.members
-        drawn = hashed_uniform(block.ids, self.seed, list(scan.growing)) < self.row_share
-        sums = []
-        for rows, (tree, splits) in zip(drawn, scan.growing.items()):
-            by_node = (derivatives * rows)[:, :, None, :] * block.in_nodes(splits)
-            weights = by_node.reshape(-1, len(rows))
-            bits = block.goes_left[self._candidates(tree, scan.cuts_per_feature)]
-            left = np.hstack([weights @ block.unpacked(bits[chunk]).T for chunk in _chunks(len(bits), len(rows))])
-            sums.append(left.reshape(*by_node.shape[:3], -1))
-        return tuple(sums)
-
-    def _deepen(self, sums: tuple[np.ndarray, ...], scan: _Scan):
-        """Add a level to every growing tree. Returns those still growing and the one that is complete."""
-        growing, complete = {}, None
-        for left, (tree, splits) in zip(sums, scan.growing.items()):
+    learner: BoostingLearner
+    cuts_per_feature: np.ndarray
+    recent: _Grown
+    growing: dict[int, np.ndarray]
+    stop: int = 0
+
+    @property
+    def done(self) -> bool:
+        return min(self.growing, default=self.stop) >= self.stop
+
+    @property
+    def result(self) -> _Growth:
+        return self
+
+    @property
+    def n_models(self) -> int:
+        return len(self.recent.splits)
+
+    @property
+    def nbytes(self) -> int:
+        n_cuts = self.learner.feature_share * self.cuts_per_feature.sum()
+        return int(2 * 4 * self.n_models * 2**self.learner.depth * n_cuts)
+
+    def continued(self) -> _Growth:
+        """The state for the next stretch of trees, once ``recent`` is part of the cached margins."""
+        return replace(self, recent=_Grown.none(self.n_models, self.learner.depth), stop=self.stop + _TREES_PER_REFRESH)
+
+    def with_next_tree(self, tree: int) -> _Growth:
+        if tree >= self.learner.n_trees or (self.growing and not self.learner.overlap):
+            return self
+        return replace(self, growing=self.growing | {tree: np.zeros((self.n_models, 0), np.int32)})
+
+    def measure(self, block: _BitBlock) -> tuple[np.ndarray, ...]:
+        """Per growing tree, the gradient and curvature left of each candidate: (2, model, node, cut)."""
+        probability = sigmoid(block.after(self.recent).margins)
+        derivatives = np.array([(probability - block.labels) * block.members, probability * (1 - probability) * block.members])
+        drawn = hashed_uniform(block.ids, self.learner.seed, list(self.growing)) < self.learner.row_share
+        by_node = [(derivatives * rows)[:, :, None] * block.in_nodes(cut) for rows, cut in zip(drawn, self.growing.values())]
+        if self.learner.feature_share < 1:
+            return tuple(map(block.left_sums, by_node, self._candidates))
+        # Trees that see all features can share one pass over the bits.
+        together = block.left_sums(np.concatenate(by_node, axis=2), self._candidates[0])
+        return tuple(np.split(together, np.cumsum([weights.shape[2] for weights in by_node[:-1]]), axis=2))
+
+    def advance(self, sums: tuple[np.ndarray, ...]) -> _Growth:
+        """Add a level to every growing tree, settle the one that is complete, and start the next."""
+        learner, recent, growing = self.learner, self.recent, {}
+        for left, candidates, (tree, splits) in zip(sums, self._candidates, self.growing.items()):
             right = left[..., :1] - left
-            quality = self._score(left) + self._score(right)
-            quality *= np.minimum(left[1], right[1]) >= self.min_child_weight
+            quality = learner.score(left) + learner.score(right)
+            quality *= np.minimum(left[1], right[1]) >= learner.min_child_weight
             best = quality.argmax(axis=-1)
-            splits = np.hstack([splits, self._candidates(tree, scan.cuts_per_feature)[best]])
-            if splits.shape[1] < 2**self.depth - 1:
+            splits = np.concatenate([splits, candidates[best]], axis=1)
+            if splits.shape[1] < 2**learner.depth - 1:
                 growing[tree] = splits
             else:
                 sides = [np.take_along_axis(side, best[None, ..., None], axis=-1) for side in (left, right)]
-                complete = self._settle(splits, np.concatenate(sides, axis=-1).reshape(2, len(best), -1))
-        return growing, complete
+                recent += self._settled(splits, np.concatenate(sides, axis=-1).reshape(2, self.n_models, -1))
+        return replace(self, recent=recent, growing=growing).with_next_tree(max(self.growing) + 1)
+
+    @cached_property
+    def _candidates(self) -> list[np.ndarray]:
+        """Per growing tree, cut 0 and the cuts of the features drawn for it."""
+        draws = (_drawn_features(self.learner, tree, len(self.cuts_per_feature)) for tree in self.growing)
+        return [np.concatenate([[True], drawn.repeat(self.cuts_per_feature)]).nonzero()[0] for drawn in draws]
 
-    def _settle(self, splits: np.ndarray, leaf_sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _settled(self, splits: np.ndarray, leaf_sums: np.ndarray) -> _Grown:
         """From the sums in a tree's leaves: the splits that pay, the leaf values and the gains."""
-        levels = [leaf_sums.astype(np.float64)]
+        learner, levels = self.learner, [leaf_sums.astype(np.float64)]
         while levels[0].shape[-1] > 1:
             levels.insert(0, levels[0][..., 0::2] + levels[0][..., 1::2])
         sums = np.concatenate(levels, axis=-1)
-        scores, (gradient, curvature) = self._score(sums), sums
-        values = -self.rate * (gradient - np.clip(gradient, -self.l1, self.l1)) / (curvature + self.l2)
+        scores, (gradient, curvature) = learner.score(sums), sums
+        values = -learner.rate * learner.shrunk(gradient) / (curvature + learner.l2)
         gains = scores[:, 1::2] + scores[:, 2::2] - scores[:, : splits.shape[1]]
-        pays = (gains > _MIN_GAIN) & (np.minimum(curvature[:, 1::2], curvature[:, 2::2]) >= self.min_child_weight)
+        pays = (gains > _MIN_GAIN) & (np.minimum(curvature[:, 1::2], curvature[:, 2::2]) >= learner.min_child_weight)
         leaves = values[:, :1]
-        for level in range(self.depth):
+        for level in range(learner.depth):
             first, last = 2**level - 1, 2 ** (level + 1) - 1
             if level:
                 pays[:, first:last] &= pays[:, first // 2 : first].repeat(2, axis=1)
             divided = pays[:, first:last].repeat(2, axis=1)
             leaves = np.where(divided, values[:, last : 2 * last + 1], leaves.repeat(2, axis=1))
-        return splits * pays, leaves, gains * pays
-
-    def _score(self, sums: np.ndarray) -> np.ndarray:
-        gradient, curvature = sums
-        shrunk = gradient - np.clip(gradient, -self.l1, self.l1) if self.l1 else gradient
-        return shrunk * shrunk / (curvature + self.l2)
-
-
-class _Ensembles:
-    """The trees of one fit's models while they grow."""
-
-    def __init__(self, learner: BoostingLearner, cuts: Cuts, subsets: list[Subset]):
-        self.learner, self.cuts, self.subsets = learner, cuts, subsets
-        inner = (len(subsets), learner.n_trees, 2**learner.depth - 1)
-        self.grown = _Grown(np.zeros(inner, np.int32), np.zeros((*inner[:2], inner[2] + 1), np.float32))
-        self.gains = np.zeros(inner)
-        self.n_grown = 0
-        self.growing: dict[int, np.ndarray] = {}
-
-    def next_scan(self, cached_trees: int) -> _Scan:
-        growing, tree = dict(self.growing), self.n_grown + len(self.growing)
-        if tree < self.learner.n_trees and (self.learner.overlap or not growing):
-            growing[tree] = np.zeros((len(self.subsets), 0), np.int32)
-        return _Scan(self.cuts.per_feature, self.grown.between(cached_trees, self.n_grown), growing)
-
-    def record(self, growing: dict[int, np.ndarray], complete: tuple | None) -> None:
-        self.growing = growing
-        if complete is not None:
-            tree = self.n_grown
-            self.grown.splits[:, tree], self.grown.leaves[:, tree], self.gains[:, tree] = complete
-            self.n_grown += 1
-
-    def model(self, i: int) -> BoostedTrees:
-        splits = self.grown.splits[i]
-        trees = Trees(self.cuts.feature[splits], self.cuts.value[splits], self.grown.leaves[i].astype(np.float64))
-        return BoostedTrees(trees, _prior_log_odds(self.subsets[i]), self.gains[i])
+        return _Grown((splits * pays)[:, None], leaves[:, None], (gains * pays)[:, None])
 
 
 def _prior_log_odds(subset: Subset) -> float:
@@ -245,5 +263,5 @@ def _chunks(n_cuts: int, n_rows: int) -> list[slice]:
 
 
 @lru_cache(maxsize=256)
-def _drawn_features(seed: int, tree: int, width: int, share: float) -> np.ndarray:
-    return np.random.default_rng([seed, tree]).permutation(width) < max(1, int(share * width))
+def _drawn_features(learner: BoostingLearner, tree: int, width: int) -> np.ndarray:
+    return np.random.default_rng([learner.seed, tree]).permutation(width) < max(1, int(learner.feature_share * width))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 
@@ -40,14 +41,41 @@ class Forest:
         return self.trees.total(x) / len(self.trees.leaves)
 
 
+@dataclass(frozen=True)
+class ForestLearner:
+    """Trees on bootstrap samples, split by weighted Gini impurity."""
+
+    n_trees: int = 200
+    depth: int = 7
+    bins: int = 32
+    seed: int = 42
+
+    def __post_init__(self) -> None:
+        if not 2 <= self.bins <= _NO_SPLIT:
+            raise ValueError(f"bins must be between 2 and {_NO_SPLIT}")
+
+    def fit(self, train: Blocks, subsets: Subsets) -> list[PerFit]:
+        cuts, forests = fit_cuts(train, self.bins, self.seed), numbered(subsets)
+        parts = np.array_split(np.arange(self.n_trees), math.ceil(self.n_trees / _TREES_PER_GROVE))
+        groves = {
+            (*key, part): _Grove.planted(self, subset, train.shapes[key[0]].width, trees)
+            for key, subset in forests.items()
+            for part, trees in enumerate(parts)
+        }
+        with train.map_with(cuts, _binned).cached() as binned:
+            groves = binned.iterate(groves)
+        return scorers({key: _forest([groves[(*key, p)] for p in range(len(parts))], cuts[key[0]]) for key in forests})
+
+
 @dataclass(frozen=True)
 class _Grove:
-    """A few trees of one forest, grown to the same level.
+    """The iteration that grows a few trees of one forest, level by level.
 
     ``feature`` and ``last_left_bin`` describe the splits so far, in heap order. ``share`` and ``impure``
     describe the nodes of the next level.
     """
 
+    learner: ForestLearner
     subset: Subset
     width: int
     trees: np.ndarray
@@ -57,76 +85,60 @@ class _Grove:
     impure: np.ndarray
 
     @classmethod
-    def planted(cls, subset: Subset, width: int, trees: np.ndarray) -> _Grove:
+    def planted(cls, learner: ForestLearner, subset: Subset, width: int, trees: np.ndarray) -> _Grove:
         unsplit, roots = (len(trees), 0), (len(trees), 1)
         splits = np.zeros(unsplit, np.int32), np.zeros(unsplit, np.uint8)
-        return cls(subset, width, trees, *splits, np.full(roots, 0.5), np.ones(roots, bool))
+        return cls(learner, subset, width, trees, *splits, np.full(roots, 0.5), np.ones(roots, bool))
+
+    @property
+    def done(self) -> bool:
+        return self.share.shape[1] == 2**self.learner.depth
+
+    @property
+    def result(self) -> _Grove:
+        return self
 
-    def drawn_features(self, seed: int) -> np.ndarray:
+    @property
+    def nbytes(self) -> int:
+        return 2 * 4 * self.learner.bins * math.isqrt(self.width) * int(self.impure.sum())
+
+    @cached_property
+    def drawn_features(self) -> np.ndarray:
         """For each impure node, the square root of the width in distinct features: (draw, node)."""
-        random = np.random.default_rng([seed, self.trees[0], self.share.shape[1]])
+        random = np.random.default_rng([self.learner.seed, self.trees[0], self.share.shape[1]])
         shuffled = random.permuted(np.tile(np.arange(self.width), (len(self.trees), 1)), axis=1)
         owners = np.nonzero(self.impure)[0]
         windows = random.integers(self.width, size=len(owners)) + np.arange(math.isqrt(self.width))[:, None]
         return shuffled[owners, windows % self.width]
 
-
-@dataclass(frozen=True)
-class ForestLearner:
-    """Trees on bootstrap samples, split by weighted Gini impurity."""
-
-    n_trees: int = 200
-    depth: int = 7
-    bins: int = 32
-    seed: int = 42
-
-    def __post_init__(self) -> None:
-        if not 2 <= self.bins <= _NO_SPLIT:
-            raise ValueError(f"bins must be between 2 and {_NO_SPLIT}")
-
-    def fit(self, train: Blocks, subsets: Subsets) -> list[PerFit]:
-        cuts, forests = fit_cuts(train, self.bins, self.seed), numbered(subsets)
-        parts = np.array_split(np.arange(self.n_trees), math.ceil(self.n_trees / _TREES_PER_GROVE))
-        groves = {
-            (*key, part): _Grove.planted(subset, train.shapes[key[0]].width, trees)
-            for key, subset in forests.items()
-            for part, trees in enumerate(parts)
-        }
-        node_bytes = 2 * 4 * self.bins * math.isqrt(train.width)
-        with train.map_with(cuts, _binned).cached() as binned:
-            for _ in range(self.depth):
-                nodes = max(np.count_nonzero(grove.impure) for grove in groves.values())
-                groves = binned.aggregate(self._histograms, groves, self._deepen, int(nodes) * node_bytes)
-        return scorers({key: _forest([groves[(*key, p)] for p in range(len(parts))], cuts[key[0]]) for key in forests})
-
-    def _histograms(self, block: Block, grove: _Grove) -> np.ndarray:
+    def measure(self, block: Block) -> np.ndarray:
         """Bootstrap counts by drawn feature, bin, class and impure node."""
-        counts = bootstrap_counts(block.ids, self.seed, grove.trees) * grove.subset.mask(block)
+        counts = bootstrap_counts(block.ids, self.learner.seed, self.trees) * self.subset.mask(block)
         tree, row = np.nonzero(counts)
-        n_inner, row_start = grove.feature.shape[1], row * grove.width
+        n_inner, row_start = self.feature.shape[1], row * self.width
         node = np.zeros(len(row), np.intp)
         for _ in range(n_inner.bit_length()):
             at = tree * n_inner + node
-            node += node + 1 + (block.x.take(row_start + grove.feature.take(at)) > grove.last_left_bin.take(at))
+            node += node + 1 + (block.x.take(row_start + self.feature.take(at)) > self.last_left_bin.take(at))
         node += tree * (n_inner + 1) - n_inner
 
-        drawn, alive = grove.drawn_features(self.seed), grove.impure.take(node)
+        drawn, alive = self.drawn_features, self.impure.take(node)
         n_nodes = drawn.shape[1]
-        slot = (np.cumsum(grove.impure) - 1)[node[alive]]
+        slot = (np.cumsum(self.impure) - 1)[node[alive]]
         weights, row_start = counts[tree, row][alive].astype(np.float64), row_start[alive]
         cell = block.labels[row[alive]] * n_nodes + slot
-        histograms = np.empty((len(drawn), self.bins * 2 * n_nodes), np.float32)
+        histograms = np.empty((len(drawn), self.learner.bins * 2 * n_nodes), np.float32)
         for histogram, features in zip(histograms, drawn):
             bins = block.x.take(row_start + features.take(slot)).astype(np.intp)
             histogram[:] = np.bincount(bins * (2 * n_nodes) + cell, weights, len(histogram))
-        return histograms.reshape(len(drawn), self.bins, 2, n_nodes)
+        return histograms.reshape(len(drawn), self.learner.bins, 2, n_nodes)
 
-    def _deepen(self, histograms: np.ndarray, grove: _Grove) -> _Grove:
+    def advance(self, histograms: np.ndarray) -> _Grove:
         """Split every impure node. One whose drawn features are all constant draws again a level lower."""
-        n_draws, _, _, n_nodes = histograms.shape
-        at_most = np.tri(self.bins, dtype=histograms.dtype) @ histograms.reshape(n_draws, self.bins, 2 * n_nodes)
-        left = at_most.reshape(n_draws * self.bins, 2, n_nodes)
-        class_weights = grove.subset.class_weights.astype(left.dtype)[:, None]
+        n_draws, n_bins, _, n_nodes = histograms.shape
+        at_most = np.tri(n_bins, dtype=histograms.dtype) @ histograms.reshape(n_draws, n_bins, 2 * n_nodes)
+        left = at_most.reshape(n_draws * n_bins, 2, n_nodes)
+        class_weights = self.subset.class_weights.astype(left.dtype)[:, None]
         sides = np.array([left, left[-1] - left]) * class_weights
         sizes = sides[:, :, 0] + sides[:, :, 1]
         shares = sides[:, :, 1] / np.maximum(sizes, 1e-30)
@@ -134,18 +146,18 @@ class ForestLearner:
         purity = (shares * sides[:, :, 1]).sum(axis=0) * (sizes.min(axis=0) > 0)
         best, nodes = purity.argmax(axis=0), np.arange(n_nodes)
         divides = purity[best, nodes] > 0
-        best = np.where(divides, best, self.bins - 1)
-
-        feature, last_left_bin = np.zeros(grove.share.shape, np.int32), np.full(grove.share.shape, _NO_SPLIT, np.uint8)
-        feature[grove.impure] = grove.drawn_features(self.seed)[best // self.bins, nodes]
-        last_left_bin[grove.impure] = np.where(divides, best % self.bins, _NO_SPLIT)
-        share = np.repeat(grove.share[..., None], 2, axis=-1)
-        share[grove.impure] = shares[:, best, nodes].T
-        impure = grove.impure[..., None] & (share > 0) & (share < 1)
+        best = np.where(divides, best, n_bins - 1)
+
+        feature, last_left_bin = np.zeros(self.share.shape, np.int32), np.full(self.share.shape, _NO_SPLIT, np.uint8)
+        feature[self.impure] = self.drawn_features[best // n_bins, nodes]
+        last_left_bin[self.impure] = np.where(divides, best % n_bins, _NO_SPLIT)
+        share = np.repeat(self.share[..., None], 2, axis=-1)
+        share[self.impure] = shares[:, best, nodes].T
+        impure = self.impure[..., None] & (share > 0) & (share < 1)
         return replace(
-            grove,
-            feature=np.hstack([grove.feature, feature]),
-            last_left_bin=np.hstack([grove.last_left_bin, last_left_bin]),
+            self,
+            feature=np.hstack([self.feature, feature]),
+            last_left_bin=np.hstack([self.last_left_bin, last_left_bin]),
             share=share.reshape(len(share), -1),
             impure=impure.reshape(len(share), -1),
         )

@@ -15,10 +15,10 @@ from shiftwise import runtime
 from shiftwise.functions.arrays import to_matrix
 from shiftwise.functions.columns import double_array
 from shiftwise.operators.alignment import feature_moments
-from shiftwise.operators.blocks import ONLY_FIT, Block, Blocks, Shape
+from shiftwise.operators.blocks import ONLY_FIT, Block, Blocks, Shape, run_on_block
 from shiftwise.operators.committees import BLENDER
 from shiftwise.operators.linear import composed, sigmoid_search
-from shiftwise.operators.newton import Linear, Search, minimize
+from shiftwise.operators.newton import Linear, Search
 from shiftwise.operators.subsets import Subset
 from shiftwise.operators.summaries import Moments
 
@@ -94,7 +94,7 @@ def fit_groups(rows: DataFrame, keys: Sequence[str], features: Sequence[str], pr
         if (posed := problem(group, Moments.of(block.x))) is None:
             return pa.table({})
         search, read = posed
-        return pa.table({key: table[key][:1] for key in keys} | _columns([group], [read(search.solve(block))]))
+        return pa.table({key: table[key][:1] for key in keys} | _columns([group], [read(run_on_block(block, search))]))
 
     limit = max(MIN_HOT_ROWS, rows.count() // runtime.shuffle_partitions(spark))
     hot_keys = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys).toArrow()
@@ -112,7 +112,7 @@ def _fit_hot(rows: DataFrame, fits: Sequence[int], problem: Problem) -> DataFram
     with Blocks.from_rows(rows.repartition(shards).sortWithinPartitions("fit"), (), fits, shards).cached() as blocks:
         groups = {fit: Subset(shape.class_sizes) for fit, shape in blocks.shapes.items()}
         posed = {fit: problem(groups[fit], moments) for fit, moments in feature_moments(blocks).items()}
-        models = minimize(blocks, {fit: pair[0] for fit, pair in posed.items() if pair})
+        models = blocks.iterate({fit: pair[0] for fit, pair in posed.items() if pair})
     columns = _columns([groups[fit] for fit in models], [posed[fit][1](model) for fit, model in models.items()])
     return runtime.small_frame(rows.sparkSession, {"fit": list(models), **columns}, f"fit int, {_FITTED}")
 
@@ -137,4 +137,4 @@ def _sigmoid_problem(group: Subset, margins: Moments):
 def _blender_problem(group: Subset, votes: Moments):
     if min(group.class_sizes) == 0:
         return None
-    return Search.start(BLENDER, group.balanced, len(votes.mean)), lambda model: model
+    return Search.start(BLENDER, group.balanced, group.size, len(votes.mean)), lambda model: model

@@ -9,7 +9,7 @@ import numpy as np
 
 from shiftwise.functions.arrays import sigmoid
 from shiftwise.operators.blocks import Block, Blocks, PerFit
-from shiftwise.operators.newton import Linear, Objective, Search, minimize
+from shiftwise.operators.newton import Linear, Objective, Search
 from shiftwise.operators.subsets import Subset, Subsets, inner_folds, numbered, scorers
 
 
@@ -55,7 +55,7 @@ class CalibratedLearner:
         cut = inner_folds(train, numbered(subsets), self.n_folds)
         folds = {(*key, j): fold for key, members in cut.items() for j, fold in enumerate(members)}
         margins = fit_margins(train, self.objective, {key: fold.rest for key, fold in folds.items()})
-        sigmoids = minimize(train, {key: sigmoid_search(margins[key], fold.held_out) for key, fold in folds.items()})
+        sigmoids = train.iterate({key: sigmoid_search(margins[key], fold.held_out) for key, fold in folds.items()})
         calibrated = {key: Logistic(composed(sigmoids[key], margins[key])) for key in folds}
         return scorers({key: MeanOfFolds(tuple(calibrated[(*key, j)] for j in range(self.n_folds))) for key in cut})
 
@@ -63,8 +63,9 @@ class CalibratedLearner:
 def fit_margins(train: Blocks, objective: Objective, subsets: dict[tuple, Subset]) -> dict[tuple, Linear]:
     """One class-balanced linear model per subset. Keys start with the subset's fit."""
     shapes = train.shapes
-    searches = {key: Search.start(objective, subset.balanced, shapes[key[0]].width) for key, subset in subsets.items()}
-    return minimize(train, searches)
+    return train.iterate(
+        {key: Search.start(objective, rows.balanced, rows.size, shapes[key[0]].width) for key, rows in subsets.items()}
+    )
 
 
 @dataclass(frozen=True)
@@ -83,7 +84,8 @@ class _MarginDesign:
 def sigmoid_search(margin: Linear, rows: Subset) -> Search:
     """The fit of log-odds to ``margin`` on ``rows``, against targets that stay off 0 and 1 (Platt, 1999)."""
     negatives, positives = rows.class_sizes
-    return Search.start(Objective(), _MarginDesign(margin, rows), 1, math.log((positives + 1) / (negatives + 1)))
+    prior_log_odds = math.log((positives + 1) / (negatives + 1))
+    return Search.start(Objective(), _MarginDesign(margin, rows), rows.size, 1, prior_log_odds)
 
 
 def composed(outer: Linear, inner: Linear) -> Linear:

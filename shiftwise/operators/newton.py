@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
 
 from shiftwise.functions.arrays import sigmoid
-from shiftwise.operators.blocks import Block, Blocks, Key
+from shiftwise.operators.blocks import Block
 from shiftwise.operators.summaries import Gram
 
 log = logging.getLogger(__name__)
@@ -81,7 +81,7 @@ class Linear:
 
 @dataclass(frozen=True)
 class Search:
-    """One model on its way to the optimum.
+    """One model on its way to the optimum, as an iteration for ``Blocks.iterate``.
 
     ``design`` turns a block into features, targets and row weights. ``point`` holds the weights and then
     the intercept. ``working`` lists the features that the next step may move; ``None`` means all.
@@ -89,21 +89,33 @@ class Search:
 
     objective: Objective
     design: Design
+    n_rows: int
     point: np.ndarray
     working: np.ndarray | None = None
     last_point: np.ndarray | None = None
     last_value: float = math.inf
-    done: bool = False
+    n_scans: int = 0
+    converged: bool = False
 
     @classmethod
-    def start(cls, objective: Objective, design: Design, width: int, intercept: float = 0.0) -> Search:
-        limit = _FIRST_WORKING_SET if objective.l1 else MAX_WORKING_SET
-        return cls(objective, design, np.append(np.zeros(width), intercept), np.arange(0) if width > limit else None)
+    def start(cls, objective: Objective, design: Design, n_rows: int, width: int, intercept: float = 0.0) -> Search:
+        too_wide = width > (_FIRST_WORKING_SET if objective.l1 else MAX_WORKING_SET)
+        return cls(objective, design, n_rows, np.append(np.zeros(width), intercept), np.arange(0) if too_wide else None)
 
     @property
-    def model(self) -> Linear:
+    def done(self) -> bool:
+        return self.converged or self.n_scans >= MAX_SCANS
+
+    @property
+    def result(self) -> Linear:
+        if not self.converged:
+            log.warning("A linear model had not converged after %d scans", self.n_scans)
         return Linear(self.point[:-1], float(self.point[-1]))
 
+    @property
+    def nbytes(self) -> int:
+        return Gram.nbytes(self.n_rows, len(self.moving)) + self.point.nbytes
+
     @property
     def moving(self) -> np.ndarray:
         """The positions in ``point`` of the working features and the intercept."""
@@ -130,7 +142,7 @@ class Search:
         l1, l2 = self.objective.penalties(len(point))
         value = loss + l1 @ np.abs(point) + l2 @ point**2 / 2
         if self.last_point is not None and not value <= self.last_value + 1e-11 * abs(self.last_value):
-            return replace(self, point=(point + self.last_point) / 2)
+            return replace(self, point=(point + self.last_point) / 2, n_scans=self.n_scans + 1)
 
         gradient = gradient + l2 * point
         if self.objective.l1:
@@ -142,33 +154,15 @@ class Search:
 
         neglected = _violation(point, gradient, l1)
         neglected[moving] = 0
-        done = max(np.abs(step).max(), neglected.max()) <= _STEP_TOLERANCE
-        working = None if self.working is None else _working_set(moved[:-1], gradient[:-1], neglected[:-1], l1[0])
-        return replace(self, point=moved, working=working, last_point=point, last_value=value, done=done)
-
-    def solve(self, block: Block) -> Linear:
-        """Run to the end on a group that is known to fit in one block."""
-        search = self
-        for _ in range(MAX_SCANS):
-            if (search := search.advance(search.measure(block))).done:
-                break
-        return search.model
-
-
-def minimize(blocks: Blocks, searches: Mapping[Key, Search]) -> dict[Key, Linear]:
-    """Advance all searches together, one scan of ``blocks`` per step, until each has converged."""
-    searches = dict(searches)
-    for _ in range(MAX_SCANS):
-        running = {key: search for key, search in searches.items() if not search.done}
-        if not running:
-            break
-        nbytes = max(Gram.nbytes(blocks.n_rows, len(s.moving)) + s.point.nbytes for s in running.values())
-        searches |= blocks.aggregate(
-            lambda block, search: search.measure(block), running, lambda total, search: search.advance(total), nbytes
+        return replace(
+            self,
+            point=moved,
+            working=None if self.working is None else _working_set(moved[:-1], gradient[:-1], neglected[:-1], l1[0]),
+            last_point=point,
+            last_value=value,
+            n_scans=self.n_scans + 1,
+            converged=max(np.abs(step).max(), neglected.max()) <= _STEP_TOLERANCE,
         )
-    else:
-        log.warning("Some linear models had not converged after %d scans", MAX_SCANS)
-    return {key: search.model for key, search in searches.items()}
 
 
 def _violation(point: np.ndarray, gradient: np.ndarray, l1: np.ndarray) -> np.ndarray:

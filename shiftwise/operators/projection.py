@@ -175,26 +175,24 @@ def _leading(symmetric: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]
 def _factors(scatter: Scatter, n_factors: int) -> Factors:
     """Alternate between the best loadings for the noise and the noise that they leave (Barber, 2012, ch. 21).
 
-    The loadings are the leading eigenvectors of the noise-whitened covariance, which are tracked by one
-    step of subspace iteration per update.
+    The loadings follow from the leading singular vectors of the noise-whitened covariance root, which are
+    tracked by one step of subspace iteration per update.
     """
-    variance = scatter.products.diagonal() / scatter.count
-    width = len(variance)
-    n_factors = min(n_factors, width)
+    root = scatter.products.root() / np.sqrt(scatter.count)
+    variance, (rank, width) = np.square(root).sum(axis=0), root.shape
     # Small models are iterated to the optimum; large ones until the total log-likelihood stalls.
     tolerance, max_updates = (1e-13, 20_000) if width <= 128 else (2e-2 / scatter.count, 1000)
-    directions = np.random.default_rng(0).standard_normal((width, min(width, n_factors + 32)))
+    directions = np.random.default_rng(0).standard_normal((rank, min(rank, n_factors + 32)))
     noise, last_misfit = np.ones(width), np.inf
     for _ in range(max_updates):
-        root = np.sqrt(noise)[:, None]
-        basis = np.linalg.qr(directions / root)[0]
-        directions = scatter.products.times(basis / root) / scatter.count
-        values, rotation = _descending(basis.T @ (directions / root), basis.shape[1])
-        directions = directions @ rotation
-        values = np.maximum(values[:n_factors], 1)
-        loadings = (basis @ rotation[:, :n_factors]) * np.sqrt(values - 1) * root
+        basis = np.linalg.qr(directions)[0]
+        projected = basis.T @ root
+        directions = root @ (projected / noise).T
+        values, rotation = _descending(basis.T @ directions, len(projected))
+        directions, values = directions @ rotation, np.maximum(values[:n_factors], 1)
+        loadings = (rotation[:, :n_factors] * np.sqrt(1 - 1 / values)).T @ projected
         misfit = np.sum(np.log(values) - values) + np.sum(variance / noise + np.log(noise))
         if last_misfit - misfit < tolerance:
             break
-        noise, last_misfit = np.maximum(variance - np.square(loadings).sum(axis=1), MIN_NOISE), misfit
-    return Factors(scatter.mean, _peaks_positive(loadings).T, root[:, 0] ** 2)
+        noise, last_misfit = np.maximum(variance - np.einsum("ij,ij->j", loadings, loadings), MIN_NOISE), misfit
+    return Factors(scatter.mean, _peaks_positive(loadings.T).T, noise)

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from typing import Any
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftwise import runtime
-from shiftwise.operators.blocks import Block, Blocks, Key
+from shiftwise.operators.blocks import Block
 
 LOWEST, HIGHEST = int(np.iinfo(np.int64).min), int(np.iinfo(np.int64).max)
 
@@ -74,35 +73,41 @@ class _ProbeCounts:
         return max(low, int(self.above[probe - 1])) if probe else low, int(self.below[probe])
 
 
-def _probes(brackets: Sequence[tuple[int, int]]) -> np.ndarray:
-    unsettled = {(low, high) for low, high in brackets if low < high}
-    steps = max(2, _PROBES // len(unsettled))
-    spaced = []
-    for low, high in unsettled:
-        stride = (high - low) // steps + 1
-        # Differences of 64-bit integers need unsigned arithmetic, which wraps back into range.
-        offsets = np.arange((high - low) // stride + 1, dtype=np.uint64) * np.uint64(stride)
-        spaced += [offsets.view(np.int64) + low, [high]]
-    return np.unique(np.concatenate(spaced))
+@dataclass(frozen=True)
+class OrderStatistics:
+    """An iteration that finds the 64-bit integers at given zero-based ranks of ``values``, without a sort.
 
+    Every scan counts the values below about a thousand probes, which narrows the interval that holds
+    each rank until one value is left.
+    """
 
-def order_statistics(
-    blocks: Blocks,
-    values: Callable[[Block, Any], np.ndarray],
-    requests: Mapping[Key, tuple[Any, Sequence[int]]],
-) -> dict[Key, list[int]]:
-    """The exact 64-bit integers at given zero-based ranks of ``values(block, argument)``, without a sort.
+    values: Callable[[Block], np.ndarray]
+    ranks: tuple[int, ...]
+    brackets: tuple[tuple[int, int], ...]
+    nbytes = 3 * 8 * _PROBES
 
-    ``requests`` maps each key to ``(argument, ranks)``. Every scan counts the values below about a
-    thousand probes, which narrows the interval that holds each rank until one value is left.
-    """
-    brackets = {key: [(LOWEST, HIGHEST)] * len(ranks) for key, (_, ranks) in requests.items()}
-    while unsettled := [key for key, pairs in brackets.items() if any(low < high for low, high in pairs)]:
-        counts = blocks.aggregate(
-            lambda block, asked: _ProbeCounts.of(values(block, asked[0]), asked[1]),
-            {key: (requests[key][0], _probes(brackets[key])) for key in unsettled},
-            nbytes=3 * 8 * _PROBES,
-        )
-        for key in unsettled:
-            brackets[key] = [counts[key].narrowed(rank, *pair) for rank, pair in zip(requests[key][1], brackets[key])]
-    return {key: [low for low, _ in pairs] for key, pairs in brackets.items()}
+    @classmethod
+    def at(cls, ranks: Sequence[int], values: Callable[[Block], np.ndarray]) -> OrderStatistics:
+        return cls(values, tuple(ranks), ((LOWEST, HIGHEST),) * len(ranks))
+
+    @property
+    def done(self) -> bool:
+        return all(low == high for low, high in self.brackets)
+
+    @property
+    def result(self) -> list[int]:
+        return [low for low, _ in self.brackets]
+
+    def measure(self, block: Block) -> _ProbeCounts:
+        unsettled = {(low, high) for low, high in self.brackets if low < high}
+        probes = []
+        for low, high in unsettled:
+            stride = (high - low) // max(2, _PROBES // len(unsettled)) + 1
+            # Differences of 64-bit integers need unsigned arithmetic, which wraps back into range.
+            offsets = np.arange((high - low) // stride + 1, dtype=np.uint64) * np.uint64(stride)
+            probes += [offsets.view(np.int64) + low, [high]]
+        return _ProbeCounts.of(self.values(block), np.unique(np.concatenate(probes)))
+
+    def advance(self, counts: _ProbeCounts) -> OrderStatistics:
+        brackets = tuple(counts.narrowed(rank, *bracket) for rank, bracket in zip(self.ranks, self.brackets))
+        return replace(self, brackets=brackets)

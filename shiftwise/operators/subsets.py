@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from typing import Protocol
 
@@ -15,7 +16,7 @@ import numpy as np
 
 from shiftwise.errors import FitError
 from shiftwise.operators.blocks import Block, Blocks, Key, PerFit
-from shiftwise.operators.ranks import LOWEST, order_statistics
+from shiftwise.operators.ranks import LOWEST, OrderStatistics
 
 
 @dataclass(frozen=True)
@@ -35,10 +36,17 @@ class Subset:
         within = (ids >= np.take(self.first_ids, labels)) & (ids <= np.take(self.last_ids, labels))
         return (within == self.inside) & self.parent.mask(block)
 
+    def ids_of_class(self, label: int, block: Block) -> np.ndarray:
+        return block.ids[self.mask(block) & (block.labels == label)]
+
+    @property
+    def size(self) -> int:
+        return sum(self.class_sizes)
+
     @property
     def class_weights(self) -> np.ndarray:
         """Weights under which both classes count equally and the mean row weight is 1."""
-        return sum(self.class_sizes) / (2 * np.array(self.class_sizes))
+        return self.size / (2 * np.array(self.class_sizes))
 
     def balanced(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Features, labels and class-balanced weights; rows outside the subset weigh nothing."""
@@ -96,15 +104,13 @@ def inner_folds(train: Blocks, subsets: Mapping[Key, Subset], n_folds: int) -> d
     def ends(size: int) -> list[int]:
         return [-(-size * fold // n_folds) for fold in range(1, n_folds + 1)]
 
-    def class_ids(block: Block, asked: tuple[Subset, int]) -> np.ndarray:
-        return block.ids[asked[0].mask(block) & (block.labels == asked[1])]
-
-    requests = {
-        (*key, label): ((subset, label), [end - 1 for end in ends(size)])
-        for key, subset in subsets.items()
-        for label, size in enumerate(subset.class_sizes)
-    }
-    last_ids = order_statistics(train, class_ids, requests)
+    last_ids = train.iterate(
+        {
+            (*key, label): OrderStatistics.at([end - 1 for end in ends(size)], partial(subset.ids_of_class, label))
+            for key, subset in subsets.items()
+            for label, size in enumerate(subset.class_sizes)
+        }
+    )
 
     def runs(key: Key, label: int) -> list[tuple[int, int, int]]:
         lasts = last_ids[(*key, label)]

@@ -85,9 +85,11 @@ class Gram:
     def diagonal(self) -> np.ndarray:
         return np.einsum("ij,ij->j", self.values, self.values) if self.factored else np.diag(self.values)
 
-    def times(self, matrix: np.ndarray) -> np.ndarray:
-        product = self.values @ matrix
-        return self.values.T @ product if self.factored else product
+    def root(self) -> np.ndarray:
+        """Some factor ``R`` of the matrix. A tiny ridge lets it be taken even if features are collinear."""
+        if self.factored:
+            return self.values
+        return np.linalg.cholesky(self.values + np.diag(1e-11 * self.diagonal() + 1e-300), upper=True)
 
 
 @dataclass(frozen=True)

@@ -8,10 +8,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftwise.operators.blocks import ONLY_FIT, Blocks
+from shiftwise.operators.blocks import ONLY_FIT, Block, Blocks
 from shiftwise.operators.groups import hashed_salt, with_group_values
 from shiftwise.operators.metrics import class_counts
-from shiftwise.operators.ranks import order_statistics, with_totals_before
+from shiftwise.operators.ranks import OrderStatistics, with_totals_before
 
 # The sweep tries the thresholds 0.100, 0.101, ..., 0.900, counted in thousandths.
 SWEEP_STEPS, SWEEP_FIRST, SWEEP_LAST = 1000, 100, 900
@@ -40,12 +40,10 @@ def prior_thresholds(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def prior_threshold(scored: Blocks, name: str, class_sizes: tuple[int, int]) -> float:
-    """The threshold of ``prior_thresholds`` for the column ``name`` of one fit's labelled blocks."""
+def prior_threshold(scored: Blocks, class_sizes: tuple[int, int]) -> float:
+    """The threshold of ``prior_thresholds`` for the ``probability`` of one fit's labelled blocks."""
     negatives, positives = class_sizes
-    # Non-negative doubles are ordered like the integers that have the same bits.
-    requests = {ONLY_FIT: (None, [negatives - 1, negatives])}
-    bits = order_statistics(scored, lambda block, _: block.column(name).view(np.int64), requests)
+    bits = scored.iterate({ONLY_FIT: OrderStatistics.at([negatives - 1, negatives], _probability_bits)})
     lower, upper = np.array(bits[ONLY_FIT], np.int64).view(np.float64)
     return float(min(lower + positives / (negatives + positives) * (upper - lower), upper))
 
@@ -99,6 +97,11 @@ def sweep_thresholds(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _probability_bits(block: Block) -> np.ndarray:
+    """Non-negative doubles are ordered like the integers that have the same bits."""
+    return block.column("probability").view(np.int64)
+
+
 def _candidate(step: Column, true_positives: Column, true_negatives: Column) -> Column:
     """A struct that orders candidates by exact balanced accuracy, and equal ones by the lower threshold."""
     exact = "decimal(18, 0)"

@@ -22,7 +22,6 @@ from shiftwise.operators import feature_stats
 from shiftwise.operators.alignment import fit_coral, fit_scaler
 from shiftwise.operators.blocks import ONLY_FIT, UNLABELLED, Blocks
 from shiftwise.operators.committees import Committee
-from shiftwise.operators.folds import Folding
 from shiftwise.operators.subsets import Scorer, whole_fits
 from shiftwise.operators.thresholds import prior_threshold, sweep_thresholds
 from shiftwise.plans.model import Model, Preparation
@@ -140,6 +139,6 @@ def _choose_threshold(samples: Samples, recipe: Recipe, train_rows: Blocks, clas
     if recipe.threshold != "prior":
         return report | {"threshold": float(recipe.threshold)}
     with classifier.score(train_rows, "probability").map_features(lambda x: x[:, :0]).cached() as scored:
-        threshold = prior_threshold(scored, "probability", shape.class_sizes)
+        threshold = prior_threshold(scored, shape.class_sizes)
         predicted = scored.aggregate(lambda block, _: int(np.sum(block.column("probability") >= threshold)))
     return report | {"threshold": threshold, "predicted_share": predicted[ONLY_FIT] / shape.n_rows}

@@ -61,6 +61,19 @@ def require_features(names: Sequence[str], features: Sequence[str], table: str)
         raise SchemaError(f"The {table} table lacks the features {', '.join(missing)}")
 
 
+def feature_columns(table: DataFrame) -> list[str]:
+    """The numeric columns of a labelled table, less its target and ids."""
+    return [f.name for f in table.schema if isinstance(f.dataType, NumericType) and f.name not in NEVER_FEATURES]
+
+
+def pack_columns(table: DataFrame, split: str, features: Sequence[str]) -> DataFrame:
+    """The rows of a table that has a column per feature. Only a train table's target is read."""
+    require_features(table.columns, features, split)
+    label = _whole_number(named(find_target(table.columns))) if split == TRAIN else F.lit(None)
+    batch_id = F.col("batch_id") if "batch_id" in table.columns else F.lit(None)
+    return _packed(table, split, F.col("sample_id"), batch_id, label, double_array(features))
+
+
 @dataclass(frozen=True)
 class Samples:
     """Packed rows, usable or not, and the names of their features."""
@@ -125,15 +138,10 @@ class ColumnTables(SampleSource):
         return with_stripped_names(read_table(self.spark, self.data_dir, f"{split}_samples"))
 
     def _discover_features(self) -> list[str]:
-        fields = self.table(TRAIN).schema
-        return [f.name for f in fields if isinstance(f.dataType, NumericType) and f.name not in NEVER_FEATURES]
+        return feature_columns(self.table(TRAIN))
 
     def _read(self, split: str) -> DataFrame:
-        table = self.table(split)
-        require_features(table.columns, self.feature_names, split)
-        label = _whole_number(named(find_target(table.columns))) if split == TRAIN else F.lit(None)
-        batch_id = F.col("batch_id") if "batch_id" in table.columns else F.lit(None)
-        return _packed(table, split, F.col("sample_id"), batch_id, label, double_array(self.feature_names))
+        return pack_columns(self.table(split), split, self.feature_names)
 
 
 class ArrayTable(SampleSource):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +26,11 @@ def double_array(names: Sequence[str]) -> Column:
     return F.expr("array(" + ", ".join(f"double({quoted(name)})" for name in names) + ")")
 
 
+def double_literals(values: Iterable[float]) -> Column:
+    """A constant ``array<double>``, built in one call to the JVM however long it is."""
+    return F.expr("array(" + ", ".join(f"double('{float(value)!r}')" for value in values) + ")")
+
+
 def name_at(names: Sequence[str], position: Column | str) -> Column:
     """The entry of ``names`` at a zero-based ``position``."""
     return F.get(F.lit(list(names)).cast("array<string>"), position)
@@ -54,10 +59,9 @@ def finite_or_null(value: Column) -> Column:
 
 def all_finite(values: Column, width: int) -> Column:
     """Whether an array has ``width`` entries, all finite. Unlike ``forall``, this stays in generated code."""
-    bounded = (F.array_max(values) < math.inf) & (F.array_min(values) > -math.inf)
-    # A search that finds nothing yields null instead of false exactly when the array holds a null.
-    without_nulls = ~F.array_contains(values, F.lit(math.inf).cast("float"))
-    return F.coalesce((F.size(values) == width) & bounded & without_nulls, F.lit(False))
+    # NaN is greater than infinity, and a search of an array that holds a null never yields false.
+    finite = (F.array_max(values) < math.inf) & ~F.array_contains(values, F.lit(-math.inf).cast("float"))
+    return F.coalesce((F.size(values) == width) & finite, F.lit(False))
 
 
 def count_missing(values: Column) -> Column:

@@ -38,7 +38,7 @@ UNLABELLED = -1
 
 BLOCK_CELLS = 1 << 22
 # Partial summaries up to this total are collected as they are; beyond it, executors merge them.
-COLLECT_BYTES = 64 << 20
+COLLECT_BYTES = 16 << 20
 # The most summary state that one task accumulates; more requests than fit are split over several jobs.
 TASK_BYTES = 512 << 20
 MERGE_FAN_IN = 64
@@ -161,7 +161,7 @@ class Blocks:
         return cls(frame, read, carried.toNullable(), tuple(keys), tuple(fits), shards, compact)
 
     @classmethod
-    def for_fitting(cls, frame: DataFrame, keys: Sequence[str]) -> Blocks:
+    def for_many_scans(cls, frame: DataFrame, keys: Sequence[str]) -> Blocks:
         """Read a frame that will be scanned repeatedly, dealing a small one out to all cores first."""
         cores, shards = frame.sparkSession.sparkContext.defaultParallelism, runtime.partition_count(frame)
         if shards < cores:
@@ -442,8 +442,10 @@ def _totals(keyed: Iterable[tuple[Any, Any]]) -> Iterator[tuple[Any, Any]]:
 
 
 def _collected(partials: DataFrame) -> Iterator[tuple[int, Any]]:
-    for slot, _, payload in sorted(partials.collect(), key=itemgetter(0, 1)):
-        yield slot, pickle.loads(payload)
+    table = partials.toArrow()
+    slots, origins = table["slot"].to_numpy(), table["origin"].to_numpy()
+    summaries = [pickle.loads(payload.as_buffer()) for payload in table["payload"]]
+    return ((int(slots[row]), summaries[row]) for row in np.lexsort((origins, slots)))
 
 
 def _merge_branches(fan_in: int, finish, fetch, batches) -> Iterator[pa.RecordBatch]:

@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftwise.functions.columns import population_deviation
-from shiftwise.operators.ranks import with_totals_before
+from shiftwise.functions.columns import double_literals, population_deviation
 
 # Accuracy predicts 1 strictly above this probability.
 EVEN_ODDS = 0.5
@@ -27,14 +26,21 @@ def class_counts(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def ranking_metrics(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group: ``n_positive``, ``n_negative``, ``accuracy`` and the exact ``auc`` (null with one class)."""
-    levels = class_counts(scores, [*keys, "probability"])
-    ranked = with_totals_before(levels, keys, ["probability"], {"negatives_below": F.col("negatives")})
+    """Per group: ``n_positive``, ``n_negative``, ``accuracy`` and the exact ``auc`` (null with one class).
+
+    Range partitioning cuts a hot group into slices of ordinary size. Pairs are counted within each slice,
+    and then between the slices, of which a group has at most one per partition.
+    """
     correct = F.when(F.col("probability") > EVEN_ODDS, F.col("positives")).otherwise(F.col("negatives"))
-    return ranked.groupBy(*keys).agg(
-        F.sum("positives").alias("n_positive"),
-        F.sum("negatives").alias("n_negative"),
-        (F.sum(correct) / F.sum(F.col("positives") + F.col("negatives"))).alias("accuracy"),
+    levels = _levels(scores, keys).repartitionByRange(*keys, "probability")
+    levels = levels.withColumns({"correct": correct, "slice": F.spark_partition_id()})
+    slices = _merged(levels, [*keys, "slice"], "probability", F.sum("correct").alias("correct"))
+    groups = _merged(slices, keys, "slice", F.sum("correct").alias("correct"))
+    return groups.select(
+        *keys,
+        F.col("positives").alias("n_positive"),
+        F.col("negatives").alias("n_negative"),
+        (F.col("correct") / (F.col("positives") + F.col("negatives"))).alias("accuracy"),
         _share_of_ordered_pairs().alias("auc"),
     )
 
@@ -47,17 +53,17 @@ def estimate_auc(scores: DataFrame, keys: Sequence[str], error: float = 0.002) -
     than the sum over both classes.
     """
     steps = int(2 / error)
-    levels = F.expr(f"array({', '.join(f'{(step + 0.5) / steps!r}D' for step in range(steps))})")
-    quantiles = [F.percentile_approx(F.when(F.col("label") == c, F.col("probability")), levels, 10 * steps) for c in (0, 1)]
-    groups = [*keys, "n_positive", "n_negative"]
+    shares = double_literals((step + 0.5) / steps for step in range(steps))
+    of_class = [F.when(F.col("label") == label, F.col("probability")) for label in (0, 1)]
     sketches = scores.groupBy(*keys).agg(
-        F.sum("label").alias("n_positive"), F.sum(1 - F.col("label")).alias("n_negative"), F.array(quantiles).alias("classes")
+        F.sum("label").alias("n_positive"),
+        F.sum(1 - F.col("label")).alias("n_negative"),
+        F.array([F.percentile_approx(values, shares, 10 * steps) for values in of_class]).alias("classes"),
     )
+    groups = [*keys, "n_positive", "n_negative"]
     stand_ins = sketches.select(*groups, F.posexplode("classes").alias("label", "quantiles"))
-    counts = class_counts(stand_ins.withColumn("probability", F.explode("quantiles")), [*groups, "probability"])
-    lower = Window.partitionBy(*keys).orderBy("probability").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = counts.withColumn("negatives_below", F.zeroifnull(F.sum("negatives").over(lower)))
-    return ranked.groupBy(*groups).agg(_share_of_ordered_pairs().alias("auc_estimate"))
+    levels = _levels(stand_ins.withColumn("probability", F.explode("quantiles")), groups)
+    return _merged(levels, groups, "probability").select(*groups, _share_of_ordered_pairs().alias("auc_estimate"))
 
 
 def summarize_folds(folds: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -84,7 +90,18 @@ def summarize_predictions(predictions: DataFrame, keys: Sequence[str | Column])
     )
 
 
+def _levels(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Class counts per distinct probability. Of its tied positive-negative pairs, half count as ``ordered``."""
+    return class_counts(scores, [*keys, "probability"]).withColumn("ordered", F.expr("positives / 2 * negatives"))
+
+
+def _merged(parts: DataFrame, keys: Sequence[str], order: str, *others: Column) -> DataFrame:
+    """Join each group's parts, whose scores rise with ``order``, adding the ordered pairs between parts."""
+    earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    between = F.col("positives").cast("double") * F.zeroifnull(F.sum("negatives").over(earlier))
+    totals = [F.sum(name).alias(name) for name in ("positives", "negatives", "ordered")]
+    return parts.withColumn("ordered", F.col("ordered") + between).groupBy(*keys).agg(*totals, *others)
+
+
 def _share_of_ordered_pairs() -> Column:
-    """The share of positive-negative pairs in the right order, ties counting half. Doubles cannot overflow."""
-    ordered = F.sum(F.col("positives") * (F.col("negatives_below") + F.col("negatives") / 2))
-    return F.try_divide(ordered, F.sum("positives").cast("double") * F.sum("negatives"))
+    return F.try_divide("ordered", F.col("positives").cast("double") * F.col("negatives"))

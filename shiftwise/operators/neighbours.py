@@ -3,7 +3,7 @@
 Labelled rows are grouped by their nearest centre. A query visits only the cells whose boundary is closer
 than an upper bound on its k-th distance, which loses no neighbour (Lu, Shen, Chen and Ooi, 2012). An
 approximate search shortens that reach to a share of the bound that is measured to keep the wanted recall.
-Crowded cells are tiled on both sides, so that no task compares more than ``TILE_ROWS`` rows with as many.
+Crowded cells are tiled on both sides, so that no task compares more than a tile's queries and members.
 """
 
 from __future__ import annotations
@@ -23,19 +23,21 @@ from shiftwise.functions.arrays import hashed_uniform, to_lists, to_matrix
 from shiftwise.operators.blocks import BLOCK_CELLS, ONLY_FIT, Block, Blocks
 from shiftwise.operators.subsets import Subsets
 
-CELL_ROWS = 4096
-TILE_ROWS = 8192
+CELL_ROWS = 8192
+TILE_MEMBERS = 16384
+TILE_QUERIES = 4096
 MAX_CELLS = 4096
 
 _LANDMARKS_PER_CELL = 32
 _LANDMARK_CELLS = 1 << 22
-_DISTANCE_CELLS = 1 << 19
+_TILE_CELLS = 1 << 21
+_DISTANCE_CELLS = 1 << 18
 _CALIBRATION_QUERIES = 400
 # Squared distances from a matrix product are only this accurate, relative to the squared norms.
 _SLACK = 1e-11
 
 _TILE = ("fit", "cell", "member_part", "query_part")
-_NEIGHBOUR_FIELDS = "neighbour_id bigint, neighbour_label int, distance double"
+_NEIGHBOUR_FIELDS = "fit int, neighbour_id bigint, neighbour_label int, distance double"
 
 
 @dataclass(frozen=True)
@@ -90,7 +92,8 @@ class NeighbourIndex:
         maps = _cell_maps(train, k, seed, cell_rows)
         rows = train.with_column("cell", maps, lambda block, cells: cells.home(block.x).astype(float)).to_rows()
         # Ties go to the lower id, so of any number of equal rows only the first k can ever be chosen.
-        copy_no = F.row_number().over(Window.partitionBy("fit", "features").orderBy("sample_id"))
+        fingerprint = [F.xxhash64(F.lit(half), "features") for half in range(2)]
+        copy_no = F.row_number().over(Window.partitionBy(*fingerprint, "fit").orderBy("sample_id"))
         members = rows.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k)
         members = members.selectExpr(
             "fit", "int(cell) AS cell", "sample_id AS neighbour_id", "label AS neighbour_label", "features"
@@ -100,18 +103,17 @@ class NeighbourIndex:
     def search(self, queries: Blocks, reach: float = 1.0) -> DataFrame:
         """Each query's neighbours by ``place``, from 1, ties to the lower id. ``reach=1`` is exact."""
         keys, k = queries.keys, self.k
-        schema = StructType([queries.carried[key] for key in keys]).add("fit", "integer")
-        schema = StructType([*schema, *StructType.fromDDL(f"cell int, {_NEIGHBOUR_FIELDS}")])
+        schema = StructType([*(queries.carried[key] for key in keys), *StructType.fromDDL(_NEIGHBOUR_FIELDS)])
         visits, members = self._tiled(queries, reach)
 
         def nearest_in_tile(visitors: pa.Table, residents: pa.Table) -> pa.Table:
             visitor, resident, distance = _nearest(visitors, residents, k)
-            left = visitors.select([*keys, "fit", "cell"]).take(visitor)
+            left = visitors.select([*keys, "fit"]).take(visitor)
             right = residents.select(["neighbour_id", "neighbour_label"]).take(resident)
             return pa.table([*left.columns, *right.columns, distance], names=schema.names)
 
         candidates = visits.groupBy(*_TILE).cogroup(members.groupBy(*_TILE)).applyInArrow(nearest_in_tile, schema)
-        place = F.row_number().over(Window.partitionBy("fit", *keys).orderBy("distance", "neighbour_id"))
+        place = F.row_number().over(Window.partitionBy(*reversed(keys), "fit").orderBy("distance", "neighbour_id"))
         return candidates.withColumn("place", place).where(F.col("place") <= k)
 
     def reach_for(self, queries: Blocks, recall: float, seed: int = 42) -> float:
@@ -133,9 +135,13 @@ class NeighbourIndex:
     def _tiled(self, queries: Blocks, reach: float) -> tuple[DataFrame, DataFrame]:
         """Both sides of the search, keyed by tile. The broadcast has one row per cell, at most ``MAX_CELLS`` a fit."""
         width = max(cells.centres.shape[1] for cells in self.maps.values())
-        parts = F.ceil(F.sum("n_rows") / min(TILE_ROWS, max(1, BLOCK_CELLS // width))).cast("int")
-        supply = self.members.withColumn("n_rows", F.lit(1)).groupBy("fit", "cell").agg(parts.alias("member_parts"))
-        demand = self._demand(queries, reach).groupBy("fit", "cell").agg(parts.alias("query_parts"))
+
+        def parts(n_rows: Column, per_tile: int) -> Column:
+            return F.ceil(n_rows / min(per_tile, max(1, _TILE_CELLS // width))).cast("int")
+
+        supply = self.members.groupBy("fit", "cell").agg(parts(F.count("*"), TILE_MEMBERS).alias("member_parts"))
+        demand = self._demand(queries, reach).groupBy("fit", "cell")
+        demand = demand.agg(parts(F.sum("n_rows"), TILE_QUERIES).alias("query_parts"))
         grid = F.broadcast(runtime.checkpoint(supply.join(demand, ["fit", "cell"])))
 
         def tiled(rows: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:

@@ -23,9 +23,10 @@ log = logging.getLogger(__name__)
 MAX_SCANS = 200
 # Curvature is measured for at most this many features per scan; wider models take turns.
 MAX_WORKING_SET = 6144
+# A sparse model starts with this many of the most promising features, and takes on more as it needs them.
+FIRST_WORKING_SET = 1024
 
 _STEP_TOLERANCE = 1e-5
-_FIRST_WORKING_SET = 1024
 _SMALL_PROBLEM = 256
 
 Design = Callable[[Block], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -99,7 +100,7 @@ class Search:
 
     @classmethod
     def start(cls, objective: Objective, design: Design, n_rows: int, width: int, intercept: float = 0.0) -> Search:
-        too_wide = width > (_FIRST_WORKING_SET if objective.l1 else MAX_WORKING_SET)
+        too_wide = width > (FIRST_WORKING_SET if objective.l1 else MAX_WORKING_SET)
         return cls(objective, design, n_rows, np.append(np.zeros(width), intercept), np.arange(0) if too_wide else None)
 
     @property
@@ -173,7 +174,7 @@ def _violation(point: np.ndarray, gradient: np.ndarray, l1: np.ndarray) -> np.nd
 def _working_set(weights: np.ndarray, gradient: np.ndarray, neglected: np.ndarray, l1: float) -> np.ndarray:
     """The features in use and those most likely to enter; if they are too many, the most neglected."""
     priority = np.where(weights != 0, np.inf, np.abs(gradient))
-    size = min(np.count_nonzero(priority >= 0.8 * l1), max(_FIRST_WORKING_SET, 3 * np.count_nonzero(weights) // 2))
+    size = min(np.count_nonzero(priority >= 0.8 * l1), max(FIRST_WORKING_SET, 3 * np.count_nonzero(weights) // 2))
     if size > MAX_WORKING_SET or not l1:
         priority, size = neglected, MAX_WORKING_SET
     return np.sort(np.argsort(-priority, kind="stable")[:size])

@@ -73,37 +73,14 @@ def fit_pca(blocks: Blocks, n_axes: int, seed: int = 42) -> PerFit:
     return PerFit(blocks.aggregate(_scatter, finish=lambda scatter, _: _principal(scatter, n_axes), nbytes=nbytes))
 
 
-def estimate_pca(blocks: Blocks, n_axes: int, seed: int = 42, tolerance: float = 0.01, max_scans: int = 200) -> PerFit:
+def estimate_pca(blocks: Blocks, n_axes: int, seed: int = 42, tolerance: float = 0.02) -> PerFit:
     """Estimate the leading axes by randomized subspace iteration (Halko, Martinsson and Tropp, 2011).
 
     Cost and state grow with the number of features, not with its square. Scans go on until no leading
     group of axes gains more than ``tolerance`` of its variance. The reported variances are exact.
     """
-    moments, random = feature_moments(blocks), np.random.default_rng(seed)
-    sizes = {fit: min(n_axes, m.count - 1, len(m.mean)) for fit, m in moments.items()}
-    if min(sizes.values()) < 1:
-        raise FitError("Principal axes need at least two rows")
-    bases = {
-        fit: np.linalg.qr(random.standard_normal((len(m.mean), min(2 * sizes[fit] + 10, len(m.mean)))))[0]
-        for fit, m in moments.items()
-    }
-    estimates = {}
-    for _ in range(max_scans):
-        requests = {fit: (moments[fit].mean, basis) for fit, basis in bases.items()}
-        images = blocks.aggregate(_scatter_times, requests, nbytes=max(basis.nbytes for basis in bases.values()))
-        for fit, image in images.items():
-            basis, summary = bases.pop(fit), moments[fit]
-            values, rotation = _descending(basis.T @ image, sizes[fit])
-            variances = np.maximum(values, 0) / (summary.count - 1)
-            gained = np.cumsum(variances - estimates[fit].variances) if fit in estimates else np.inf
-            estimates[fit] = Projection(
-                summary.mean, _peaks_positive(basis @ rotation), variances, summary.squares.sum() / (summary.count - 1)
-            )
-            if np.any(gained > tolerance * np.cumsum(variances)):
-                bases[fit] = np.linalg.qr(image)[0]
-        if not bases:
-            break
-    return PerFit(estimates)
+    searches = {fit: _AxisSearch.start(m, n_axes, seed, tolerance) for fit, m in feature_moments(blocks).items()}
+    return PerFit(blocks.iterate(searches))
 
 
 def fit_factors(blocks: Blocks, n_factors: int) -> PerFit:
@@ -118,10 +95,52 @@ def _scatter(block: Block, _: None) -> Scatter:
     return Scatter.of(block.x)
 
 
-def _scatter_times(block: Block, asked: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    mean, basis = asked
-    centred = block.x - mean
-    return centred.T @ (centred @ basis)
+@dataclass(frozen=True)
+class _AxisSearch:
+    """The iteration that turns ``basis`` towards the leading axes; ``result`` is the best within the last one."""
+
+    moments: Moments
+    n_axes: int
+    tolerance: float
+    basis: np.ndarray
+    result: Projection | None = None
+    scans_left: int = 200
+
+    @classmethod
+    def start(cls, moments: Moments, n_axes: int, seed: int, tolerance: float) -> _AxisSearch:
+        if moments.count < 2:
+            raise FitError("Principal axes need at least two rows")
+        width = len(moments.mean)
+        n_axes = min(n_axes, moments.count - 1, width)
+        directions = np.random.default_rng(seed).standard_normal((width, min(2 * n_axes + 10, width)))
+        return cls(moments, n_axes, tolerance, directions)
+
+    @property
+    def done(self) -> bool:
+        return not self.scans_left
+
+    @property
+    def nbytes(self) -> int:
+        return self.basis.nbytes
+
+    def measure(self, block: Block) -> np.ndarray:
+        centred = block.x - self.moments.mean
+        return centred.T @ (centred @ self.basis)
+
+    def advance(self, image: np.ndarray) -> _AxisSearch:
+        basis, degrees = self.basis, self.moments.count - 1
+        if self.result is None:
+            basis, triangle = np.linalg.qr(basis)
+            image = np.linalg.solve(triangle.T, image.T).T
+        values, rotation = _descending(basis.T @ image, self.n_axes)
+        axes, variances = _peaks_positive(basis @ rotation), np.maximum(values, 0) / degrees
+        gained = np.cumsum(variances - self.result.variances) if self.result else np.inf
+        return replace(
+            self,
+            basis=np.linalg.qr(image)[0],
+            result=Projection(self.moments.mean, axes, variances, self.moments.squares.sum() / degrees),
+            scans_left=self.scans_left - 1 if np.any(gained > self.tolerance * np.cumsum(variances)) else 0,
+        )
 
 
 def _rank(variances: np.ndarray) -> int:
@@ -136,14 +155,15 @@ def _peaks_positive(axes: np.ndarray) -> np.ndarray:
 
 
 def _principal(scatter: Scatter, n_axes: int) -> Projection:
-    products = scatter.products
     # A factor with fewer rows than columns has the same spectrum on its shorter side.
-    values, vectors = _leading(products.values @ products.values.T if products.factored else products.values, n_axes)
+    factor = scatter.products.root() if scatter.products.factored else None
+    products = scatter.products.dense() if factor is None else factor @ factor.T
+    values, vectors = _leading(products, n_axes)
     rank = _rank(values)
     values, vectors = values[:rank], vectors[:, :rank]
-    axes = products.values.T @ (vectors / np.sqrt(values)) if products.factored else vectors
+    axes = vectors if factor is None else factor.T @ (vectors / np.sqrt(values))
     degrees = scatter.count - 1
-    return Projection(scatter.mean, _peaks_positive(axes), values / degrees, products.diagonal().sum() / degrees)
+    return Projection(scatter.mean, _peaks_positive(axes), values / degrees, products.trace() / degrees)
 
 
 def _descending(symmetric: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:

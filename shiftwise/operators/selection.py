@@ -28,9 +28,10 @@ IMPORTANCE_BOOSTING = BoostingLearner(n_trees=100, depth=3, rate=0.1, row_share=
 _F_DECIMALS = 6
 
 
-def moments_by_class(train: Blocks) -> dict[int, tuple[Moments, Moments]]:
-    """Per fit, the feature moments of class 0 and of class 1."""
-    return train.aggregate(class_moments, nbytes=2 * Moments.nbytes(train.width))
+def moments_by_class(train: Blocks, width: int) -> dict[int, tuple[Moments, Moments]]:
+    """Per fit, the moments of up to ``width`` features in class 0 and in class 1, from one scan."""
+    found = train.aggregate(class_moments, nbytes=2 * Moments.nbytes(width))
+    return {fit: found.get(fit) or (Moments.empty(width),) * 2 for fit in train.fits}
 
 
 def f_statistic(negative: Moments, positive: Moments) -> np.ndarray:
@@ -43,9 +44,9 @@ def f_statistic(negative: Moments, positive: Moments) -> np.ndarray:
         return between / ((negative.squares + positive.squares) / (n - 2))
 
 
-def f_scores(train: Blocks) -> dict[int, np.ndarray]:
+def f_scores(train: Blocks, width: int) -> dict[int, np.ndarray]:
     """Per fit, the F statistics at the precision that selection compares."""
-    return {fit: np.around(f_statistic(*classes), _F_DECIMALS) for fit, classes in moments_by_class(train).items()}
+    return {fit: np.around(f_statistic(*pair), _F_DECIMALS) for fit, pair in moments_by_class(train, width).items()}
 
 
 def ranking(scores: np.ndarray) -> np.ndarray:

@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
+_CACHED_CELLS = 1 << 17
+
 
 @dataclass(frozen=True)
 class Moments:
-    """Count, mean, sum of squared deviations and range of every feature (Chan, Golub and LeVeque, 1983)."""
+    """Count, mean, sum of squared deviations and range of every feature (Chan, Golub and LeVeque, 1983).
 
-    count: int
+    ``count`` is the number of rows or, for rows with gaps, an array of each feature's number of values.
+    A constant feature keeps its exact value as its mean, and so has exactly no variance.
+    """
+
+    count: int | np.ndarray
     mean: np.ndarray
     squares: np.ndarray
     low: np.ndarray
@@ -20,10 +27,19 @@ class Moments:
     @classmethod
     def of(cls, x: np.ndarray) -> Moments:
         low, high = x.min(axis=0, initial=np.inf), x.max(axis=0, initial=-np.inf)
-        # A constant feature keeps its exact value as its mean, and so has exactly no variance.
         mean = np.where(low == high, low, x.sum(axis=0) / max(len(x), 1))
-        deviations = x - mean
-        return cls(len(x), mean, np.einsum("ij,ij->j", deviations, deviations), low, high)
+        slices = (rows - mean for rows in np.array_split(x, x.size // _CACHED_CELLS + 1))
+        return cls(len(x), mean, sum(np.einsum("ij,ij->j", part, part) for part in slices), low, high)
+
+    @classmethod
+    def of_finite(cls, x: np.ndarray) -> Moments:
+        """The moments of each feature's finite values."""
+        finite = np.isfinite(x)
+        count, gappy = finite.sum(axis=0), np.where(finite, x, np.nan)
+        low, high = np.fmin.reduce(gappy, initial=np.inf), np.fmax.reduce(gappy, initial=-np.inf)
+        mean = np.where(low == high, low, np.where(finite, x, 0).sum(axis=0) / np.maximum(count, 1))
+        deviations = np.where(finite, x, mean) - mean
+        return cls(count, mean, np.einsum("ij,ij->j", deviations, deviations), low, high)
 
     @classmethod
     def empty(cls, width: int) -> Moments:
@@ -31,16 +47,15 @@ class Moments:
 
     @staticmethod
     def nbytes(width: int) -> int:
-        return 4 * 8 * width
+        return 5 * 8 * width
 
     def __add__(self, other: Moments) -> Moments:
-        if not (self.count and other.count):
-            return self if self.count else other
         count, gap = self.count + other.count, other.mean - self.mean
+        share = other.count / np.maximum(count, 1)
         return Moments(
             count,
-            self.mean + gap * (other.count / count),
-            self.squares + other.squares + gap**2 * (self.count * other.count / count),
+            self.mean + gap * share,
+            self.squares + other.squares + (gap * share) * (gap * self.count),
             np.minimum(self.low, other.low),
             np.maximum(self.high, other.high),
         )
@@ -52,7 +67,7 @@ class Moments:
     @property
     def variance(self) -> np.ndarray:
         """The population variance."""
-        return self.squares / max(self.count, 1)
+        return self.squares / np.maximum(self.count, 1)
 
     @property
     def deviation(self) -> np.ndarray:
@@ -61,35 +76,50 @@ class Moments:
 
 @dataclass(frozen=True)
 class Gram:
-    """A matrix ``R'R``. While its rank is below its width, the factor ``R`` is the smaller thing to ship."""
+    """A sum of matrices ``R'R``, part of it multiplied out and part of it still as ``factors``.
 
-    values: np.ndarray
-    factored: bool
+    Factors are multiplied out once they have as many rows as columns. Until then they are the smaller
+    thing to ship, and gathering them makes the products large enough to be fast.
+    """
+
+    product: np.ndarray | None
+    factors: tuple[np.ndarray, ...]
 
     @classmethod
     def of(cls, factor: np.ndarray) -> Gram:
-        return cls(factor, True) if len(factor) < factor.shape[1] else cls(factor.T @ factor, False)
+        return cls(None, (factor,))._bounded()
 
     @staticmethod
     def nbytes(n_rows: int, width: int) -> int:
         return 8 * min(n_rows, width) * width
 
     def __add__(self, other: Gram) -> Gram:
-        if self.factored and other.factored:
-            return Gram.of(np.vstack([self.values, other.values]))
-        return Gram(self.dense() + other.dense(), False)
+        products = [part.product for part in (self, other) if not part.factored]
+        return Gram(reduce(np.add, products) if products else None, self.factors + other.factors)._bounded()
 
-    def dense(self) -> np.ndarray:
-        return self.values.T @ self.values if self.factored else self.values
+    @property
+    def factored(self) -> bool:
+        return self.product is None
 
-    def diagonal(self) -> np.ndarray:
-        return np.einsum("ij,ij->j", self.values, self.values) if self.factored else np.diag(self.values)
+    def dense(self) -> np.ndarray:
+        if not self.factors:
+            return self.product
+        stacked = self._stacked()
+        return stacked.T @ stacked if self.factored else self.product + stacked.T @ stacked
 
     def root(self) -> np.ndarray:
-        """Some factor ``R`` of the matrix. A tiny ridge lets it be taken even if features are collinear."""
+        """One factor ``R`` of the whole sum. A tiny ridge lets it be taken even if features are collinear."""
         if self.factored:
-            return self.values
-        return np.linalg.cholesky(self.values + np.diag(1e-11 * self.diagonal() + 1e-300), upper=True)
+            return self._stacked()
+        dense = self.dense()
+        return np.linalg.cholesky(dense + np.diag(1e-11 * dense.diagonal() + 1e-300), upper=True)
+
+    def _stacked(self) -> np.ndarray:
+        return self.factors[0] if len(self.factors) == 1 else np.vstack(self.factors)
+
+    def _bounded(self) -> Gram:
+        full = self.factors and sum(map(len, self.factors)) >= self.factors[0].shape[1]
+        return Gram(self.dense(), ()) if full else self
 
 
 @dataclass(frozen=True)

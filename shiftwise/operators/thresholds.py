@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftwise.functions.columns import double_literals
 from shiftwise.operators.blocks import ONLY_FIT, Block, Blocks
 from shiftwise.operators.groups import hashed_salt, with_group_values
 from shiftwise.operators.metrics import class_counts
@@ -51,7 +52,7 @@ def prior_threshold(scored: Blocks, class_sizes: tuple[int, int]) -> float:
 def estimate_prior_thresholds(scores: DataFrame, keys: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """Per group, the prior-matching ``threshold`` to within ``rank_error * n + 1`` ranks, from one sketch."""
     steps = int(1 / rank_error)
-    levels = F.expr(f"array({', '.join(f'{step / steps!r}D' for step in range(steps + 1))})")
+    levels = double_literals(step / steps for step in range(steps + 1))
     nearest_level = F.floor(F.avg(1 - F.col("label")) * steps + 0.5).cast("int")
     return scores.groupBy(*keys).agg(
         F.count("*").alias("n_rows"),

@@ -94,7 +94,7 @@ def principal_view(table: DataFrame, target: str) -> tuple[DataFrame, dict]:
         raise SchemaError("The table has no numeric feature to project")
 
     rows = table.select(ROW_ID, named(target).alias("target"), profile.filled(fills).alias("features"))
-    with Blocks.for_fitting(rows.drop("target"), [ROW_ID]).cached() as blocks:
+    with Blocks.for_many_scans(rows.drop("target"), [ROW_ID]).cached() as blocks:
         scaler = fit_scaler(blocks, drop_constants=False)
         projection = fit_pca(scaler.transform(blocks), 2)
     ratios = [*projection.only.variance_ratios.tolist(), 0.0][:2]

@@ -74,7 +74,7 @@ class ReducerFitter:
             return (PerFit({fit: Pick(selection.best(scores.final, recipe.spca_k)) for fit, scores in blended.items()}),)
         polynomial = recipe.dim_method == "poly_pca"
         k = POLYNOMIAL_INPUTS if polynomial else recipe.spca_k
-        f_scores = self._once("f", lambda: selection.f_scores(self._train))
+        f_scores = self._once("f", lambda: selection.f_scores(self._train, self._train.width))
         picks = PerFit({fit: Pick(np.sort(selection.best(scores, k))) for fit, scores in f_scores.items()})
         return (picks, PerFit(dict.fromkeys(f_scores, Quadratic()))) if polynomial else (picks,)
 

@@ -59,7 +59,7 @@ def logged_pool(samples: Samples) -> Blocks:
     """The signed logs of the usable train and cross-domain rows. Labels outside train are never seen."""
     label = F.when(F.col("split") == TRAIN, F.col("label")).otherwise(UNLABELLED).alias("label")
     rows = samples.only(*POOLED_SPLITS).usable().select("sample_id", label, "features")
-    return Blocks.for_fitting(rows, ["sample_id", "label"]).map_features(signed_log1p)
+    return Blocks.for_many_scans(rows, ["sample_id", "label"]).map_features(signed_log1p)
 
 
 @contextmanager

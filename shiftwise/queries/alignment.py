@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,15 +24,13 @@ from shiftwise.sources.samples import ALL_SPLITS, CROSS_DOMAIN, IN_DOMAIN, POOLE
 
 def drop_constant_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which wide features vary over both domains, and their new numbers. Saves the list of those kept."""
-    rows = runtime.spread(wide(spark, data_dir, *POOLED_SPLITS).rows, "sample_id")
-    flags = feature_stats.variation(rows, WIDE_WIDTH, kept=F.lit(True), varies_in_train=F.col("split") == TRAIN)
-    features = flags.toArrow().sort_by("feature_idx").to_pydict()
-    kept = np.flatnonzero(features["kept"])
-    if not len(kept):
+    rows = wide(spark, data_dir, *POOLED_SPLITS).rows
+    kept, varies_in_train = feature_stats.variation(rows, WIDE_WIDTH, F.col("split") == TRAIN)
+    if not kept.any():
         raise FitError("Every feature is constant")
-    save_artefacts(spark, runtime.new_folder(spark, "kept-features"), {"kept_features": Pick(kept)})
-    new_numbers = {old: new for new, old in enumerate(kept)}
-    features["new_idx"] = [new_numbers.get(old) for old in features["feature_idx"]]
+    save_artefacts(spark, runtime.new_folder(spark, "kept-features"), {"kept_features": Pick(np.flatnonzero(kept))})
+    new_idx = pa.array(np.cumsum(kept) - 1, mask=~kept)
+    features = {"feature_idx": range(WIDE_WIDTH), "kept": kept, "new_idx": new_idx, "varies_in_train": varies_in_train}
     return runtime.small_frame(spark, features, "feature_idx int, kept boolean, new_idx int, varies_in_train boolean")
 
 
@@ -46,7 +45,8 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = narrow(spark, data_dir, TRAIN, IN_DOMAIN)
     scaler = fit_scaler(Blocks.from_rows(samples.only(TRAIN).finite().select("features"), ()), drop_constants=False).only
     cells = samples.finite().select(*SAMPLE_KEYS, F.posexplode("features").alias("position", "value"))
-    z = (F.col("value") - F.get(F.lit(scaler.mean), "position")) / F.get(F.lit(scaler.deviation), "position")
+    mean, deviation = (F.get(columns.double_literals(v), "position") for v in (scaler.mean, scaler.deviation))
+    z = (F.col("value") - mean) / deviation
     return cells.select(*SAMPLE_KEYS, columns.name_at(FEATURES, "position").alias("feature"), z.alias("z"))
 
 

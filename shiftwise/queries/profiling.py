@@ -88,10 +88,9 @@ def missingness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def variance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wide feature's variance over both domains, before and after the signed log. Logs the extremes."""
-    rows = runtime.spread(wide(spark, data_dir, *POOLED_SPLITS).rows, "sample_id")
-    variances = runtime.checkpoint(feature_stats.variances(rows, WIDE_WIDTH))
+    variances = feature_stats.variances(wide(spark, data_dir, *POOLED_SPLITS).rows, WIDE_WIDTH)
     log.info("Feature variances: %s", feature_stats.variance_range(variances))
-    return variances
+    return spark.createDataFrame(variances)
 
 
 def check_finite(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

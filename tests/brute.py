@@ -46,6 +46,13 @@ def as_matrix(frame, row_keys, column_key, value):
     return frame.toArrow().to_pandas().pivot(index=row_keys, columns=column_key, values=value).sort_index().to_numpy()
 
 
+def read_predictions(folder):
+    """The only column of a folder of CSV parts, in the order of their names."""
+    table = pd.concat(map(pd.read_csv, sorted(folder.glob("*.csv"))))
+    assert list(table.columns) == ["y-pred"]
+    return table["y-pred"].to_numpy(float)
+
+
 def _usable(table, x):
     labelled = table["label"].isin([0, 1]).to_numpy() & (table["split"] == "train").to_numpy()
     y = np.where(labelled, table["label"], -1).astype(int)

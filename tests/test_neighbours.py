@@ -14,11 +14,12 @@ from tests import brute, made_up
 
 def blocks_of(spark, x, y=None):
     y = np.zeros(len(x)) if y is None else y
-    return Blocks.for_fitting(made_up.frame(spark, x, y, np.arange(len(x))), ["sample_id"])
+    return Blocks.for_many_scans(made_up.frame(spark, x, y, np.arange(len(x))), ["sample_id"])
 
 
 def test_search_is_exact_across_cells_tiles_ties_and_a_hot_point(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "TILE_ROWS", 16)
+    monkeypatch.setattr(neighbours, "TILE_MEMBERS", 16)
+    monkeypatch.setattr(neighbours, "TILE_QUERIES", 16)
     random = np.random.default_rng(0)
     members, queries = random.integers(30, size=(900, 2)) * 1.0, random.integers(-10, 40, size=(300, 2)) * 1.0
     members[::3], queries[::3] = 5.0, 5.0

@@ -65,7 +65,7 @@ def test_estimated_axes_hold_nearly_the_exact_variance(spark, data_dir, wide_row
 def test_a_few_axes_of_a_large_matrix_are_exact(spark, shape):
     x, y = made_up.planted(*shape)
     x = x * 0.98 ** np.arange(shape[1]) + 100
-    fitted = projection.fit_pca(Blocks.for_fitting(made_up.frame(spark, x, y), ["sample_id"]), 6).only
+    fitted = projection.fit_pca(Blocks.for_many_scans(made_up.frame(spark, x, y), ["sample_id"]), 6).only
     assert_allclose(fitted(x), brute.project(x, slice(None), 6)[0], atol=1e-9)
 
 
@@ -73,13 +73,13 @@ def test_axes_are_iterated_on_when_cross_products_would_be_too_large(spark, monk
     monkeypatch.setattr(projection, "MAX_GRAM_BYTES", 0)
     x, y = made_up.planted(100, 40)
     x *= 0.8 ** np.arange(40)
-    fitted = projection.fit_pca(Blocks.for_fitting(made_up.frame(spark, x, y), ["sample_id"]), 3).only
+    fitted = projection.fit_pca(Blocks.for_many_scans(made_up.frame(spark, x, y), ["sample_id"]), 3).only
     assert_allclose(fitted(x), brute.project(x, slice(None), 3)[0], atol=1e-7)
 
 
 def test_axes_beyond_the_rank_are_dropped(spark):
     x, y = made_up.planted(30, 3)
-    blocks = Blocks.for_fitting(made_up.frame(spark, np.hstack([x, 2 * x]), y), ["sample_id"])
+    blocks = Blocks.for_many_scans(made_up.frame(spark, np.hstack([x, 2 * x]), y), ["sample_id"])
     assert projection.fit_pca(blocks, 5).only.axes.shape == (6, 3)
 
 

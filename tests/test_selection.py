@@ -5,7 +5,6 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
-from shiftwise.functions.arrays import digamma
 from shiftwise.operators import information, selection
 from shiftwise.operators.blocks import ONLY_FIT, Blocks
 from shiftwise.operators.summaries import Moments
@@ -26,7 +25,7 @@ def direct_information(values, y):
 
 
 def estimated_information(spark, x, y):
-    with Blocks.for_fitting(made_up.frame(spark, x, y), ["sample_id"]).cached() as train:
+    with Blocks.for_many_scans(made_up.frame(spark, x, y), ["sample_id"]).cached() as train:
         return information.mutual_information(train)[ONLY_FIT]
 
 

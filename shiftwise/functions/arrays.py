@@ -43,7 +43,8 @@ def row_product(x: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """``x @ matrix``, with each result row independent of the rows around it, down to the last bit.
 
     BLAS sums in another order at the ragged edge of a matrix. Equal rows could then score an ulp apart
-    and fall on both sides of a threshold, so the rows are padded to whole tiles.
+    and fall on both sides of a threshold, so the rows are padded to whole tiles. That suffices on the one
+    BLAS thread that Spark gives a task.
     """
     result = np.empty((len(x), *matrix.shape[1:]))
     tile = np.zeros((_TILE_ROWS, x.shape[1]))

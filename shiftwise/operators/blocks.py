@@ -101,7 +101,7 @@ class Shape:
 
 
 class Iteration(Protocol):
-    """The state of a computation that needs several scans."""
+    """The state of a computation that needs several scans. It travels as a plain pickle, so it holds no lambdas."""
 
     @property
     def done(self) -> bool: ...

@@ -192,7 +192,7 @@ def _smooth_step(curvature: Gram, gradient: np.ndarray, l2: np.ndarray) -> np.nd
         return np.linalg.solve(_damped(curvature, l2), -gradient)
     # With fewer rows than features, the Woodbury identity leaves a system with one equation per row.
     root = np.sqrt(np.maximum(l2, 1e-6))
-    factor, scaled = curvature.values / root, gradient / root
+    factor, scaled = curvature.root() / root, gradient / root
     dual = np.linalg.solve(factor @ factor.T + np.eye(len(factor)), factor @ scaled)
     return (dual @ factor - scaled) / root
 

@@ -1,5 +1,7 @@
 """The block aggregation on each of its routes, mergeable summaries, and distributed ranks."""
 
+from operator import attrgetter
+
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
@@ -56,11 +58,13 @@ def test_moments_merge_exactly_for_constants_and_stably_for_offsets():
 
 
 @pytest.mark.parametrize("width, outputs", [(31, 8), (700, 121), (5, 1)])
-def test_a_row_is_multiplied_alike_wherever_it_stands(width, outputs):
-    x, matrix = made_up.planted(401, width)[0], np.random.default_rng(1).standard_normal((width, outputs))
-    whole = row_product(x, matrix)
-    assert_allclose(whole, x @ matrix, atol=1e-11)
-    assert_array_equal(np.vstack([row_product(part, matrix) for part in np.split(x, [1, 4, 205])]), whole)
+def test_a_task_multiplies_a_row_alike_wherever_it_stands(spark, width, outputs):
+    x, matrix = made_up.planted(7, width)[0], np.random.default_rng(1).standard_normal((width, outputs))
+    copies = Blocks.from_rows(made_up.frame(spark, np.tile(x, (130, 1)), np.zeros(910)), ["sample_id"])
+    rows = brute.ordered(copies.map_features(lambda block: row_product(block, matrix)).to_rows(), "sample_id")
+    products = np.stack(rows["features"])
+    assert_allclose(products[:7], x @ matrix, atol=1e-11)
+    assert_array_equal(products, np.tile(products[:7], (130, 1)))
 
 
 def test_digamma_continues_the_harmonic_numbers():
@@ -72,7 +76,7 @@ def test_order_statistics_span_all_64_bit_integers(spark):
     ids = np.concatenate([[LOWEST, HIGHEST, 0, -1], np.full(200, 7), np.random.default_rng(0).integers(LOWEST, HIGHEST, 300)])
     rows = Blocks.for_many_scans(made_up.frame(spark, np.zeros((len(ids), 1)), np.zeros(len(ids)), ids), ["sample_id"])
     ranks = [0, 1, 100, 250, 251, 502, 503]
-    assert rows.iterate({ONLY_FIT: OrderStatistics.at(ranks, lambda block: block.ids)})[ONLY_FIT] == list(np.sort(ids)[ranks])
+    assert rows.iterate({ONLY_FIT: OrderStatistics.at(ranks, attrgetter("ids"))})[ONLY_FIT] == list(np.sort(ids)[ranks])
 
 
 def test_running_totals_cross_the_slices_of_a_hot_group(spark, many_partitions):

@@ -213,7 +213,11 @@ class Blocks:
     def emit(self, function: Callable[[Block], Iterable[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
         """The DataFrame of the record batches that ``function`` makes of each block."""
         read = self.read
-        return self.frame.mapInArrow(lambda batches: (out for block in read(batches) for out in function(block)), schema)
+
+        def emitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (batch for block in read(batches) for batch in function(block))
+
+        return self.frame.mapInArrow(emitted, schema)
 
     def to_rows(self, features: bool = True) -> DataFrame:
         """Return to one row per sample: the carried columns, ``fit`` and, on request, ``features``."""
@@ -298,8 +302,12 @@ class Blocks:
             if self.compact:
                 answers = self.frame.mapInArrow(partial(_answer_blocks, self.read, measure, finish, fetch), _PARTIALS)
                 return list(_collected(answers))
-            partials = self.frame.mapInArrow(partial(_sum_partition, self.read, measure, fetch), _PARTIALS)
-            shards = self.shards or runtime.partition_count(self.frame)
+            frame, cores = self.frame, self.spark.sparkContext.defaultParallelism
+            shards = self.shards or runtime.partition_count(frame)
+            if shards > cores and len(items) * nbytes > COLLECT_BYTES:
+                # Large summaries are gathered per core instead of per partition, so that far fewer are shuffled.
+                frame, shards = frame.coalesce(cores), cores
+            partials = frame.mapInArrow(partial(_sum_partition, self.read, measure, fetch), _PARTIALS)
             if shards <= MERGE_FAN_IN and shards * len(items) * nbytes <= COLLECT_BYTES:
                 return [(slot, finish(total, items[slot][1])) for slot, total in _totals(_collected(partials))]
             return list(_collected(_merged_in_tree(partials, shards, len(items), finish, fetch)))
@@ -452,7 +460,7 @@ def _merge_branches(fan_in: int, finish, fetch, batches) -> Iterator[pa.RecordBa
     keyed = (
         ((slot, origin // fan_in), summary)
         for batch in batches
-        for slot, origin, summary in zip(batch["slot"].to_pylist(), batch["origin"].to_pylist(), _read_payloads([batch]))
+        for slot, origin, summary in zip(batch["slot"].tolist(), batch["origin"].tolist(), _read_payloads([batch]))
     )
     for (slot, branch), total in _totals(keyed):
         yield _as_partial(slot, branch, total if finish is None else finish(total, pickle.loads(fetch()[slot][1])))

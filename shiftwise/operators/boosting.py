@@ -201,9 +201,10 @@ class _Growth:
     def measure(self, block: _BitBlock) -> tuple[np.ndarray, ...]:
         """Per growing tree, the gradient and curvature left of each candidate: (2, model, node, cut)."""
         probability = sigmoid(block.after(self.recent).margins)
-        derivatives = np.array([(probability - block.labels) * block.members, probability * (1 - probability) * block.members])
+        derivatives = np.array([probability - block.labels, probability * (1 - probability)]) * block.members
         drawn = hashed_uniform(block.ids, self.learner.seed, list(self.growing)) < self.learner.row_share
-        by_node = [(derivatives * rows)[:, :, None] * block.in_nodes(cut) for rows, cut in zip(drawn, self.growing.values())]
+        nodes = map(block.in_nodes, self.growing.values())
+        by_node = [(derivatives * rows)[:, :, None] * in_node for rows, in_node in zip(drawn, nodes)]
         if self.learner.feature_share < 1:
             return tuple(map(block.left_sums, by_node, self._candidates))
         # Trees that see all features can share one pass over the bits.

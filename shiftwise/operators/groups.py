@@ -61,7 +61,8 @@ def with_balanced_weights(rows: DataFrame, keys: Sequence[str], row_id: str) ->
     n_rows, positives = F.col("_rows"), F.col("_positives")
     class_size = F.when(F.col("label") == 1, positives).otherwise(n_rows - positives)
     weight = F.when(class_size == n_rows, 1.0).otherwise(n_rows / (2 * class_size))
-    return with_group_values(rows, keys, hashed_salt(rows, row_id), counts).select(*rows.columns, weight.alias("weight"))
+    counted = with_group_values(rows, keys, hashed_salt(rows, row_id), counts)
+    return counted.select(*rows.columns, weight.alias("weight"))
 
 
 def calibrate_groups(rows: DataFrame, keys: Sequence[str], margin: str) -> DataFrame:
@@ -104,7 +105,8 @@ def fit_groups(rows: DataFrame, keys: Sequence[str], features: Sequence[str], pr
     fits = range(len(hot_keys))
     hot = F.broadcast(spark.createDataFrame(hot_keys.append_column("fit", pa.array(fits, pa.int32()))))
     small = rows.join(hot, list(keys), "left_anti").groupBy(*keys).applyInArrow(fit_small, schema)
-    return small.unionByName(_fit_hot(rows.join(hot, list(keys)).drop(*keys), fits, problem).join(hot, "fit").drop("fit"))
+    large = _fit_hot(rows.join(hot, list(keys)).drop(*keys), fits, problem)
+    return small.unionByName(large.join(hot, "fit").drop("fit"))
 
 
 def _fit_hot(rows: DataFrame, fits: Sequence[int], problem: Problem) -> DataFrame:

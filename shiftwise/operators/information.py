@@ -122,7 +122,8 @@ def _digamma_sums(pieces: DataFrame, ranks: Ranks, n_ranges: int) -> DataFrame:
     if n_ranges > 1:
         windows = settled.groupBy(*_FEATURE).applyInPandas(
             lambda edges: _edge_windows(ranks, edges),
-            "fit bigint, feature bigint, range_no bigint, window_no array<bigint>, centre array<bigint>, radius array<bigint>",
+            "fit bigint, feature bigint, range_no bigint, "
+            "window_no array<bigint>, centre array<bigint>, radius array<bigint>",
         )
         counts = runs.join(windows, _RANGE).mapInPandas(
             _count_windows, "fit bigint, feature bigint, window_no bigint, n_within bigint"
@@ -165,7 +166,7 @@ def _settle_run(keys: np.ndarray, ranks: tuple[int, int], first: bool, last: boo
 
 def _settle_runs(ranks: Ranks, n_ranges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        runs = zip(batch["fit"].to_pylist(), batch["range_no"].to_pylist(), batch["keys"].to_numpy(zero_copy_only=False))
+        runs = zip(*(batch[name].to_numpy(zero_copy_only=False) for name in ("fit", "range_no", "keys")))
         settled = [_settle_run(np.sort(keys), ranks[fit], no == 0, no == n_ranges - 1) for fit, no, keys in runs]
         totals, edges, unsettled = zip(*settled)
         lists = [pa.array(keys, pa.list_(pa.int64())) for keys in (edges, unsettled)]

@@ -28,6 +28,7 @@ FIRST_WORKING_SET = 1024
 
 _STEP_TOLERANCE = 1e-5
 _SMALL_PROBLEM = 256
+_MAX_SHRINKAGE_STEPS = 2000
 
 Design = Callable[[Block], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -218,7 +219,7 @@ def _shrinkage_step(hessian, gradient, point, l1, precision: float) -> np.ndarra
     rate = 1 / _largest_eigenvalue_bound(unit)
     origin, slope, shrink = point / scale, gradient * scale, l1 * scale * rate
     current, ahead, streak = origin, origin, 0
-    for _ in range(5000):
+    for _ in range(_MAX_SHRINKAGE_STEPS):
         descended = ahead - rate * (slope + unit @ (ahead - origin).astype(np.float32))
         shrunk = descended - np.clip(descended, -shrink, shrink)
         if np.abs((shrunk - ahead) / scale).max() <= tolerance * rate:

@@ -55,7 +55,7 @@ class Subset:
     def require_both_classes(self) -> Subset:
         if min(self.class_sizes) == 0:
             negatives, positives = self.class_sizes
-            raise FitError(f"Training needs both classes, but has {negatives} rows of class 0 and {positives} of class 1")
+            raise FitError(f"Training needs both classes, but has {negatives} negative and {positives} positive rows")
         return self
 
 
@@ -122,4 +122,4 @@ def inner_folds(train: Blocks, subsets: Mapping[Key, Subset], n_folds: int) -> d
         rest = Subset(others, parent, firsts, lasts, inside=False).require_both_classes()
         return InnerFold(Subset(sizes, parent, firsts, lasts), rest)
 
-    return {key: [fold(subset, *zip(*pair)) for pair in zip(runs(key, 0), runs(key, 1))] for key, subset in subsets.items()}
+    return {key: [fold(rows, *zip(*pair)) for pair in zip(runs(key, 0), runs(key, 1))] for key, rows in subsets.items()}

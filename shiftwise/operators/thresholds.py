@@ -86,7 +86,8 @@ def sweep_thresholds(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     ).where("n_positive > 0 AND n_negative > 0")
     kept = (F.col("n_positive") - F.col("false_negatives")).alias("true_positives")
     here = F.when(F.col("step") <= SWEEP_LAST, _candidate(F.col("step"), kept, F.col("true_negatives")))
-    accept_all = F.when(F.col("lowest_step") > SWEEP_FIRST, _candidate(F.lit(SWEEP_FIRST), F.col("n_positive"), F.lit(0)))
+    nothing_rejected = _candidate(F.lit(SWEEP_FIRST), F.col("n_positive"), F.lit(0))
+    accept_all = F.when(F.col("lowest_step") > SWEEP_FIRST, nothing_rejected)
     best = totals.groupBy(*keys, "n_positive", "n_negative").agg(F.max(F.greatest(here, accept_all)).alias("best"))
     rates = F.col("best.true_positives") / F.col("n_positive") + F.col("best.true_negatives") / F.col("n_negative")
     return best.select(

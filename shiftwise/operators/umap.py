@@ -54,7 +54,8 @@ def fuzzy_graph(train: Blocks, index: NeighbourIndex) -> DataFrame:
     """
     others = index.search(replace(train, keys=("sample_id", "label"))).where("neighbour_id != sample_id")
     directed = _with_memberships(others, ["fit", "sample_id", "label"], index.k - 1, index.k)
-    ends = F.least("sample_id", "neighbour_id").alias("low_id"), F.greatest("sample_id", "neighbour_id").alias("high_id")
+    pair = "sample_id", "neighbour_id"
+    ends = F.least(*pair).alias("low_id"), F.greatest(*pair).alias("high_id")
     either = F.sum("weight") - F.when(F.count("*") == 2, F.min("weight") * F.max("weight")).otherwise(0.0)
     agreement = F.when(F.bool_and(F.col("label") == F.col("neighbour_label")), 1.0).otherwise(LABEL_MISMATCH)
     return directed.groupBy("fit", *ends).agg(
@@ -126,7 +127,8 @@ class UmapLearner:
 
     def _descent(self, merge_no: int, curve: tuple[float, float]):
         def descend(vertices: pa.Table, edges: pa.Table) -> pa.Table:
-            vertices, edges = vertices.sort_by("vertex_id"), edges.sort_by([("low_id", "ascending"), ("high_id", "ascending")])
+            vertices = vertices.sort_by("vertex_id")
+            edges = edges.sort_by([("low_id", "ascending"), ("high_id", "ascending")])
             ids, position = vertices["vertex_id"].to_numpy(), to_matrix(vertices["position"]).copy()
             low, high = (ids.searchsorted(edges[end].to_numpy()) for end in ("low_id", "high_id"))
             head, tail, weight = np.append(low, high), np.append(high, low), np.tile(edges["weight"].to_numpy(), 2)

@@ -52,7 +52,8 @@ def profile_table(
     The charts cover the first ``max_columns`` numeric and categorical columns; the summary covers all.
     """
     table = read_input(spark, path, sample)
-    numeric, categorical = (profile.columns_of_kind(table, kind, [ROW_ID], max_columns) for kind in ("numeric", "categorical"))
+    numeric = profile.columns_of_kind(table, "numeric", [ROW_ID], max_columns)
+    categorical = profile.columns_of_kind(table, "categorical", [ROW_ID], max_columns)
     charts = {
         "columns": (True, partial(profile.column_summary, table, ROW_ID)),
         "target": (target in table.columns, partial(profile.class_distribution, table, target)),
@@ -66,7 +67,8 @@ def profile_table(
         return sinks.write_table(charts[name][1](), out_dir, name)
 
     written = dict(zip(names, runtime.concurrently(spark, [partial(write, name) for name in names])))
-    gaps = written["columns"].where("n_missing > 0").orderBy(F.desc("n_missing"), "column_no").limit(MISSINGNESS_COLUMNS)
+    gaps = written["columns"].where("n_missing > 0")
+    gaps = gaps.orderBy(F.desc("n_missing"), "column_no").limit(MISSINGNESS_COLUMNS)
     sinks.write_table(gaps.select("column_name", "n_missing", "missing_pct"), out_dir, "missingness")
     classes = written["target"].orderBy(F.desc("n_rows"), "target").take(_LISTED_TARGETS) if "target" in written else []
     columns = sorted(written["columns"].collect(), key=lambda column: column.column_no)

@@ -71,7 +71,8 @@ class ReducerFitter:
             return ()
         if recipe.dim_method == "ensemble_spca":
             blended = self._once(recipe.blended_scorer, lambda: recipe.blended_scorer.score(self._train))
-            return (PerFit({fit: Pick(selection.best(scores.final, recipe.spca_k)) for fit, scores in blended.items()}),)
+            picks = {fit: Pick(selection.best(scores.final, recipe.spca_k)) for fit, scores in blended.items()}
+            return (PerFit(picks),)
         polynomial = recipe.dim_method == "poly_pca"
         k = POLYNOMIAL_INPUTS if polynomial else recipe.spca_k
         f_scores = self._once("f", lambda: selection.f_scores(self._train, self._train.width))

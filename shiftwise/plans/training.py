@@ -115,7 +115,8 @@ def train(
     )
     trained.model.save(spark, model_dir)
     kept = len(trained.model.preparation.kept_features)
-    report = {"unusable_rows": unusable, "n_features": samples.width, "n_kept_features": kept} | variances | trained.report
+    report = {"unusable_rows": unusable, "n_features": samples.width, "n_kept_features": kept}
+    report |= variances | trained.report
     if validate:
         report["validation"] = summary_of(cross_validate(samples.only(TRAIN).usable(), recipe))
     sinks.write_report(spark, model_dir, "training_report", report)

@@ -88,7 +88,8 @@ def cross_validate(rows: DataFrame, recipe: Recipe, folding: Folding | None = No
     folding, keys = folding or Folding(seed=recipe.seed), ["repeat_no", "fold"]
     measured = ranking_metrics(out_of_fold(rows, recipe, folding, align), keys)
     folds = rows.sparkSession.range(folding.n_fits).withColumns(folding.of_fit("id")).join(measured, keys, "left")
-    counts = F.zeroifnull(F.col("n_positive") + F.col("n_negative")).alias("n_rows"), F.zeroifnull("n_positive").alias("n_positive")
+    n_rows = F.zeroifnull(F.col("n_positive") + F.col("n_negative"))
+    counts = n_rows.alias("n_rows"), F.zeroifnull("n_positive").alias("n_positive")
     result = runtime.checkpoint(folds.select(*keys, *counts, "accuracy", "auc"))
     log.info("Validation of %s and %s: %s", recipe.dim_method, recipe.clf_method, summary_of(result))
     return result

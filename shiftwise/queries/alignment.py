@@ -43,7 +43,8 @@ def signed_log1p(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw train and in-domain features in units of the train rows' mean and deviation."""
     samples = narrow(spark, data_dir, TRAIN, IN_DOMAIN)
-    scaler = fit_scaler(Blocks.from_rows(samples.only(TRAIN).finite().select("features"), ()), drop_constants=False).only
+    train = Blocks.from_rows(samples.only(TRAIN).finite().select("features"), ())
+    scaler = fit_scaler(train, drop_constants=False).only
     cells = samples.finite().select(*SAMPLE_KEYS, F.posexplode("features").alias("position", "value"))
     mean, deviation = (F.get(columns.double_literals(v), "position") for v in (scaler.mean, scaler.deviation))
     z = (F.col("value") - mean) / deviation
@@ -102,4 +103,5 @@ def compare_alignment_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = samples.only(CROSS_DOMAIN).usable().select(*SAMPLE_KEYS, "features", F.col("features").alias("raw"))
     once = pooled.transform(rows).withColumnsRenamed({"probability": "p_pooled", "prediction": "pred_pooled"})
     twice = source.transform(once.withColumnRenamed("raw", "features"))
-    return twice.selectExpr("sample_id", "p_pooled", "probability AS p_source", "pred_pooled", "prediction AS pred_source")
+    twice = twice.withColumnsRenamed({"probability": "p_source", "prediction": "pred_source"})
+    return twice.select("sample_id", "p_pooled", "p_source", "pred_pooled", "pred_source")

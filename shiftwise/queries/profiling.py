@@ -37,7 +37,8 @@ def class_ellipses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly 1,000 records, the same ones on every run."""
-    return profile.sample_rows(read_table(spark, data_dir, RECORDS).select(ROW_ID, "station", "mass", TARGET), 1000, ROW_ID)
+    records = read_table(spark, data_dir, RECORDS).select(ROW_ID, "station", "mass", TARGET)
+    return profile.sample_rows(records, 1000, ROW_ID)
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:

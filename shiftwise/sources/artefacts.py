@@ -87,7 +87,8 @@ def _described(value: Any, arrays: list[bytes], write_frame) -> Any:
     if dataclasses.is_dataclass(value):
         stage = f"{type(value).__module__}.{type(value).__name__}".removeprefix(f"{_STAGE_PACKAGE}.")
         fields = dataclasses.fields(_stage_class(stage))
-        return {"stage": stage, "fields": {f.name: _described(getattr(value, f.name), arrays, write_frame) for f in fields}}
+        described = {field.name: _described(getattr(value, field.name), arrays, write_frame) for field in fields}
+        return {"stage": stage, "fields": described}
     return value.item() if isinstance(value, np.generic) else value
 
 

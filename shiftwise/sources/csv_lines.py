@@ -40,7 +40,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     A first scan counts the lines of each input split, so the text itself is never shuffled.
     """
     text = spark.read.text(storage.require(spark, path))
-    lines = text.select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("serial"))
+    lines = text.select("value", "_metadata.file_path", "_metadata.file_block_start")
+    lines = lines.withColumn("serial", F.monotonically_increasing_id())
     split_key = ["file_path", "file_block_start"]
     splits = sorted(lines.groupBy(*split_key).agg(F.min("serial").alias("first"), F.count("*").alias("size")).collect())
     file_ids = {file: no for no, file in enumerate(sorted({split.file_path for split in splits}))}
@@ -62,7 +63,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def headers(lines: DataFrame) -> DataFrame:
     """One row per file, with its column ``names``."""
-    first = lines.groupBy("file_id").agg(F.min(F.when(~csv_text.is_blank(F.col("line_text")), _numbered_line())).alias("header"))
+    filled_line = F.when(~csv_text.is_blank(F.col("line_text")), _numbered_line())
+    first = lines.groupBy("file_id").agg(F.min(filled_line).alias("header"))
     return first.select("file_id", evaluated_once(csv_text.header_names(F.col("header.line_text"))).alias("names"))
 
 
@@ -79,8 +81,9 @@ def data_lines(lines: DataFrame, from_names: Mapping[str, Column] | None = None)
     filled = runtime.spread(lines.where(~csv_text.is_blank(F.col("line_text"))), "file_id", "line_no")
     piece = F.floor(F.col("line_no") / LINES_PER_PIECE)
     headed = with_group_values(filled, ["file_id"], piece, {"header": (F.min, _numbered_line())}, parsed_header)
-    split = headed.where("line_no > header").withColumn("cells", evaluated_once(csv_text.split_cells(F.col("line_text"))))
-    return split.withColumn("cells", F.when(F.array_size("cells") <= F.array_size("names"), F.col("cells"))).drop("header")
+    split = headed.where("line_no > header").drop("header")
+    split = split.withColumn("cells", evaluated_once(csv_text.split_cells(F.col("line_text"))))
+    return split.withColumn("cells", F.when(F.array_size("cells") <= F.array_size("names"), F.col("cells")))
 
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:
@@ -93,14 +96,16 @@ def typed_cells(parsed: DataFrame) -> DataFrame:
     columns = F.posexplode("names").alias("column_no", "column_name")
     cells = parsed.where(F.col("cells").isNotNull()).select("file_id", "line_no", "cells", columns)
     cell = F.get("cells", "column_no")
-    return cells.withColumns({"cell_text": csv_text.present(cell), "cell_value": csv_text.as_number(cell)}).drop("cells")
+    readings = {"cell_text": csv_text.present(cell), "cell_value": csv_text.as_number(cell)}
+    return cells.withColumns(readings).drop("cells")
 
 
 def infer_types(lines: DataFrame) -> DataFrame:
     """Per file and column, its row and missing counts and the narrowest type that holds all its cells."""
     seen = _column_types(typed_cells(data_lines(lines)), ["file_id", "column_no"])
     declared = headers(lines).select("file_id", F.posexplode("names").alias("column_no", "column_name"))
-    return declared.join(seen, ["file_id", "column_no"], "left").fillna({"n_rows": 0, "n_missing": 0, "data_type": "string"})
+    without_rows = {"n_rows": 0, "n_missing": 0, "data_type": "string"}
+    return declared.join(seen, ["file_id", "column_no"], "left").fillna(without_rows)
 
 
 def check_headers(lines: DataFrame, features: Sequence[str]) -> DataFrame:

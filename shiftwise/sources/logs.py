@@ -11,7 +11,8 @@ from shiftwise.sources.samples import read_table
 
 def valid_scores(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
     """The distinct events of ``score_log`` that have a 0/1 label and a probability, with the given keys."""
-    log = read_table(spark, data_dir, "score_log").where(F.col("label").isin(0, 1) & is_probability(F.col("probability")))
+    valid = F.col("label").isin(0, 1) & is_probability(F.col("probability"))
+    log = read_table(spark, data_dir, "score_log").where(valid)
     return log.select("score_id", *keys, "label", "probability").distinct()
 
 

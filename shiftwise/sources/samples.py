@@ -17,7 +17,7 @@ from pyspark.sql.types import NumericType
 
 from shiftwise import storage
 from shiftwise.errors import SchemaError
-from shiftwise.functions.columns import all_finite, double_array, is_binary, named
+from shiftwise.functions.columns import all_finite, double_array, evaluated_once, is_binary, named
 from shiftwise.sources import csv_lines
 from shiftwise.sources.csv_lines import ID_NAMES, TARGET_NAMES
 
@@ -71,7 +71,7 @@ def pack_columns(table: DataFrame, split: str, features: Sequence[str]) -> DataF
     require_features(table.columns, features, split)
     label = _whole_number(named(find_target(table.columns))) if split == TRAIN else F.lit(None)
     batch_id = F.col("batch_id") if "batch_id" in table.columns else F.lit(None)
-    return _packed(table, split, F.col("sample_id"), batch_id, label, double_array(features))
+    return _packed(table, split, F.col("sample_id"), batch_id, label, evaluated_once(double_array(features)))
 
 
 @dataclass(frozen=True)
@@ -174,7 +174,8 @@ class CsvFiles(SampleSource):
         return csv_lines.read_lines(self.spark, storage.child(self.data_dir, name))
 
     def _discover_features(self) -> list[str]:
-        return [name for name in dict.fromkeys(csv_lines.shared_header(self.lines(TRAIN))) if name not in NEVER_FEATURES]
+        header = csv_lines.shared_header(self.lines(TRAIN))
+        return [name for name in dict.fromkeys(header) if name not in NEVER_FEATURES]
 
     def _read(self, split: str) -> DataFrame:
         lines = self.lines(split)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from shiftwise import storage
-from shiftwise.functions.columns import double_array
+from shiftwise.functions.columns import double_array, evaluated_once
 from shiftwise.sources import sinks
 
 # Work off what has arrived and stop. Pass for example ``{"processingTime": "1 minute"}`` to keep running.
@@ -29,11 +29,14 @@ def read_stream(spark: SparkSession, path: str, schema: StructType | str, max_fi
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def read_sample_stream(spark: SparkSession, path: str, features: Sequence[str], max_files: int | None = None) -> DataFrame:
+def read_sample_stream(
+    spark: SparkSession, path: str, features: Sequence[str], max_files: int | None = None
+) -> DataFrame:
     """Arriving samples, their feature columns matched by name and packed in the order of ``features``."""
     fields = StructType.fromDDL(_SAMPLE_FIELDS)
     schema = StructType([*fields, *(StructField(name, DoubleType()) for name in features)])
-    return read_stream(spark, path, schema, max_files).select(*fields.names, double_array(features).alias("features"))
+    packed = evaluated_once(double_array(features)).alias("features")
+    return read_stream(spark, path, schema, max_files).select(*fields.names, packed)
 
 
 def start(

@@ -22,7 +22,8 @@ from shiftwise.streaming.arrivals import AVAILABLE_NOW
 
 _BEFORE_FIRST_ARRIVAL = -1
 _MOMENTS_SCHEMA = (
-    "feature_idx int, feature string, arrival_no bigint, count bigint, mean double, squares double, low double, high double"
+    "feature_idx int, feature string, arrival_no bigint, "
+    "count bigint, mean double, squares double, low double, high double"
 )
 
 
@@ -53,7 +54,11 @@ def guard_stream(
             arrivals.append(rows.where(clean).drop("n_nan", "n_inf"), out_dir, "accepted", arrival_no)
             arrivals.append(rows.where(~clean), out_dir, "quarantine", arrival_no)
             counted = rows.withColumns(
-                {"n_accepted": clean.cast("int"), "n_rejected": (~clean).cast("int"), "last_measured_at": F.col("measured_at")}
+                {
+                    "n_accepted": clean.cast("int"),
+                    "n_rejected": (~clean).cast("int"),
+                    "last_measured_at": F.col("measured_at"),
+                }
             )
             arrivals.append(_per_delivery(counted), out_dir, "deliveries", arrival_no)
         finally:

@@ -39,7 +39,8 @@ def track_daily_scores(
     daily = summarize_predictions(decided, ["run_id", F.window("scored_at", "1 day")])
     day = F.date_from_unix_date((F.unix_micros("window.start") / _MICROS_PER_DAY).cast("int"))
     table = _daily_table(spark, out_dir)
-    return arrivals.start(daily.withColumn("score_day", day), lambda rows, _: table.merge(rows), out_dir, trigger, "update")
+    changed_days = daily.withColumn("score_day", day)
+    return arrivals.start(changed_days, lambda rows, _: table.merge(rows), out_dir, trigger, "update")
 
 
 def daily_scores(spark: SparkSession, out_dir: str) -> DataFrame:

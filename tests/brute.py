@@ -61,7 +61,8 @@ def _usable(table, x):
 
 
 def read_narrow(folder):
-    parts = [pd.read_parquet(f"{folder}/{s}_samples.parquet").assign(split=s) for s in ("train", "in_domain", "cross_domain")]
+    splits = "train", "in_domain", "cross_domain"
+    parts = [pd.read_parquet(f"{folder}/{split}_samples.parquet").assign(split=split) for split in splits]
     table = pd.concat(parts).sort_values(["split", "sample_id"])
     return _usable(table, table[FEATURES].to_numpy(float))
 
@@ -211,7 +212,8 @@ def gnb(x, y, queries):
     queries, x, evidence = queries[:, varying(x)], x[:, varying(x)], []
     for rows in (x[y == 0], x[y == 1]):
         variance = rows.var(axis=0) + 1e-9 * x.var(axis=0).max()
-        evidence.append(np.log(len(rows)) - ((queries - rows.mean(axis=0)) ** 2 / variance + np.log(variance)).sum(axis=1) / 2)
+        surprise = (queries - rows.mean(axis=0)) ** 2 / variance + np.log(variance)
+        evidence.append(np.log(len(rows)) - surprise.sum(axis=1) / 2)
     return sigmoid(evidence[1] - evidence[0])
 
 

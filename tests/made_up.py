@@ -70,7 +70,8 @@ def sample_tables(seed=1):
         z = z * (1 + shift) + shift
         z[-n_rows // 10 :] = control
         x = np.sinh(z)
-        x[:, 23], x[:, 24], x[:, 28], x[:, 29] = 5000 + z[:, 23], np.floor(np.maximum(z[:, 24], 0)), z[:, 28] > 1, z[:, 29] / 1e4
+        x[:, 23], x[:, 24] = 5000 + z[:, 23], np.floor(np.maximum(z[:, 24], 0))
+        x[:, 28], x[:, 29] = z[:, 28] > 1, z[:, 29] / 1e4
         x[:, 30], x[:, 31] = shift * (z[:, 30] - control[30]), 0.3
         cells = x.astype(object)
         cells[0, 3], cells[1, 4], cells[2, 5], cells[2, 6], cells[3, 30] = None, NAN, INF, -INF, -0.0
@@ -118,10 +119,13 @@ def csv_lines():
         return [repr(value) for value in random.standard_normal(32).tolist()]
 
     # The damaged lines below are made up to exercise the parser.
-    odd_cells = [" 7.\t", '"1.2E-03"', "+.5", "NA", " NA", "-Infinity", "1e999", "0x1p3", "1d", "١", '"a,""b"', 'a"b', "1,2"]
+    odd_numbers = [" 7.\t", '"1.2E-03"', "+.5", "-Infinity", "1e999"]
+    odd_cells = [*odd_numbers, "NA", " NA", "0x1p3", "1d", "\N{ARABIC-INDIC DIGIT ONE}", '"a,""b"', 'a"b', "1,2"]
+    padded_header = "\N{BYTE ORDER MARK}" + ",".join([*FEATURES, " label "])
+    reversed_header = ",".join(["y", *(f'"{name}"' for name in reversed(FEATURES))])
     files = [
-        ["", " \t", "﻿" + ",".join([*FEATURES, " label "]), *(",".join([*numbers(), y]) for y in ["0", "1.0", "2", "", "-0"] * 8)],
-        [",".join(["y", *(f'"{name}"' for name in reversed(FEATURES))]), *(",".join(["1", *numbers()[1:], c]) for c in odd_cells)],
+        ["", " \t", padded_header, *(",".join([*numbers(), label]) for label in ["0", "1.0", "2", "", "-0"] * 8)],
+        [reversed_header, *(",".join(["1", *numbers()[1:], cell]) for cell in odd_cells)],
         [",".join(["ID", *FEATURES, "f00", "y", "label"]), ",".join(["a", *numbers(), "junk", "1", "0"]), "b,1", ""],
         ["F00,f01,label,flag,big,gap,", "1,2,1,True,9223372036854775807,1,", "+3, 4 ,0,false,9223372036854775808,,"],
         ['a,"b', "1,2"],
@@ -147,7 +151,7 @@ def mixed_records(n_rows=240):
     table = pa.table(
         {
             "station": texts(*(f"s{no}" for no in range(30))),
-            "grade": texts("a", "A", " a", "", "NA", "<NA>", None, "é", "é", "\U0001f600", "ｚ"),
+            "grade": texts("a", "A", " a", "", "NA", "<NA>", None, "\xe9", "e\u0301", "\U0001f600", "\uff5a"),
             "device_tag": texts("x", "y", None),
             "collected_on": texts("2025-03-03", "03/03/2025"),
             "remark": texts(None, 'said "ok"\nthen left', "z" * 5000),
@@ -217,7 +221,7 @@ def voter_scores(n_rows=900):
 def grid_log(n_rows=200):
     random = np.random.default_rng(7)
     # Made-up error texts with everything that CSV has to escape.
-    errors = [None, "", "NA", " padded ", 'a "b", c\\', "one\ntwo\r\nthree\rfour\n", '"', '""', "\\\"", "#é́\t", "\r"]
+    errors = [None, "", "NA", " padded ", 'a "b", c\\', "one\ntwo\r\nthree\rfour\n", '"', '""', "\\\"", "#\xe9\u0301\t", "\r"]
 
     def choices(*values, kind=pa.string()):
         return pa.array([values[no] for no in random.integers(len(values), size=n_rows)], kind)

@@ -51,7 +51,8 @@ def test_strict_finite_check_names_table_and_counts(spark, tmp_path):
 def test_alignment_statistics_of_a_worked_example(spark, tmp_path):
     train = np.array([[7, 0, -9, 1], [7, 0, -1, 4], [7, 0, 0, 2], [7, 0, 1, 5], [7, 0, 9, 3], [7, 0, 99, 6.0]])
     cross = np.array([[7, 1, 3, 8], [7, 2, 999, 7], [7, 0, -3, 12.0]])
-    rows = made_up.frame(spark, train, [0, 0, 0, 0, 1, 1]).union(made_up.frame(spark, cross, [9] * 3, split="cross_domain"))
+    rows = made_up.frame(spark, train, [0, 0, 0, 0, 1, 1])
+    rows = rows.union(made_up.frame(spark, cross, [9] * 3, split="cross_domain"))
     fit_preparation(Samples(rows, ("a", "b", "c", "d")), Recipe("none")).save(spark, str(tmp_path))
     loaded = Preparation.load(spark, str(tmp_path))
     assert loaded.kept_features == ("b", "c", "d")
@@ -62,7 +63,8 @@ def test_alignment_statistics_of_a_worked_example(spark, tmp_path):
 @pytest.mark.parametrize("value, message", [(0.3, "constant"), (np.nan, "no usable rows")])
 def test_alignment_needs_something_to_align(spark, value, message):
     with pytest.raises(FitError, match=message):
-        fit_preparation(Samples(made_up.frame(spark, np.full((9, 2), value), [0, 1, 0] * 3), ("a", "b")), Recipe("none"))
+        rows = made_up.frame(spark, np.full((9, 2), value), [0, 1, 0] * 3)
+        fit_preparation(Samples(rows, ("a", "b")), Recipe("none"))
 
 
 def test_coral_gives_train_rows_the_cross_covariance(spark, data_dir, narrow_rows):

@@ -73,7 +73,8 @@ def test_digamma_continues_the_harmonic_numbers():
 
 
 def test_order_statistics_span_all_64_bit_integers(spark):
-    ids = np.concatenate([[LOWEST, HIGHEST, 0, -1], np.full(200, 7), np.random.default_rng(0).integers(LOWEST, HIGHEST, 300)])
+    scattered = np.random.default_rng(0).integers(LOWEST, HIGHEST, 300)
+    ids = np.concatenate([[LOWEST, HIGHEST, 0, -1], np.full(200, 7), scattered])
     rows = Blocks.for_many_scans(made_up.frame(spark, np.zeros((len(ids), 1)), np.zeros(len(ids)), ids), ["sample_id"])
     ranks = [0, 1, 100, 250, 251, 502, 503]
     assert rows.iterate({ONLY_FIT: OrderStatistics.at(ranks, attrgetter("ids"))})[ONLY_FIT] == list(np.sort(ids)[ranks])
@@ -91,4 +92,5 @@ def test_large_samples_are_the_same_rows_as_small_ones(spark, monkeypatch, many_
     drawn = brute.ordered(profile.sample_rows(table, 1000, "row_id"), "row_id")["row_id"]
     assert drawn.is_unique and len(drawn) == 1000 and all(60 <= size <= 140 for size in np.bincount(drawn // 500))
     monkeypatch.setattr(profile, "MAX_HEAP_SAMPLE", 10)
-    assert_array_equal(brute.ordered(profile.sample_rows(table.repartition(3), 1000, "row_id"), "row_id")["row_id"], drawn)
+    redrawn = profile.sample_rows(table.repartition(3), 1000, "row_id")
+    assert_array_equal(brute.ordered(redrawn, "row_id")["row_id"], drawn)

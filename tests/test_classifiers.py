@@ -99,7 +99,9 @@ def test_voting_honours_weights(spark):
     assert_allclose(result["probability"], (result["probability_lr"] + 3 * result["probability_gnb"]) / 4)
 
 
-@pytest.mark.parametrize("learner", [ForestLearner(n_trees=60), BoostingLearner(n_trees=30, rate=0.5, feature_share=1.0)])
+@pytest.mark.parametrize(
+    "learner", [ForestLearner(n_trees=60), BoostingLearner(n_trees=30, rate=0.5, feature_share=1.0)]
+)
 def test_trees_find_an_interaction_in_held_out_rows(spark, learner):
     x, _ = made_up.planted(2000, 4)
     y = ((x[:, 0] > 0.3) ^ (x[:, 1] > -0.3)).astype(int)

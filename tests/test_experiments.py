@@ -59,7 +59,8 @@ def test_estimates_hold_when_the_sketches_compress(spark):
 
 
 @pytest.mark.parametrize(
-    "scores, threshold, n_predicted", [([0.1, 0.2, 0.3, 0.6, 0.5, 0.9], 8 / 15, 2), ([0.1, 0.2, 0.4, 0.4, 0.4, 0.9], 0.4, 4)]
+    "scores, threshold, n_predicted",
+    [([0.1, 0.2, 0.3, 0.6, 0.5, 0.9], 8 / 15, 2), ([0.1, 0.2, 0.4, 0.4, 0.4, 0.9], 0.4, 4)],
 )
 def test_ties_count_half_and_can_overshoot_the_prior(spark, many_partitions, scores, threshold, n_predicted):
     frame = spark.createDataFrame(zip([1] * 6, [0, 0, 0, 0, 1, 1], scores), "run int, label int, probability double")
@@ -70,10 +71,11 @@ def test_ties_count_half_and_can_overshoot_the_prior(spark, many_partitions, sco
 
 def test_sigmoids_match_a_fit_of_each_group(spark, data_dir, examples, group_sizes):
     expected = [
-        (*key, rows["label"].sum(), (1 - rows["label"]).sum(), *-brute.platt(rows["margin"].to_numpy(), rows["label"].to_numpy()))
+        (*key, rows.label.sum(), (1 - rows.label).sum(), *-brute.platt(rows.margin.to_numpy(), rows.label.to_numpy()))
         for key, rows in examples[np.isfinite(examples["margin"])].groupby(["run_id", "fold"])
     ]
-    assert_allclose(brute.ordered(experiments.sigmoid_calibration(spark, data_dir), "run_id", "fold"), expected, 0, 1e-8)
+    result = brute.ordered(experiments.sigmoid_calibration(spark, data_dir), "run_id", "fold")
+    assert_allclose(result, expected, rtol=0, atol=1e-8)
 
 
 def test_meta_weights_match_a_fit_of_each_run(spark, data_dir, examples, group_sizes):

@@ -69,17 +69,20 @@ def test_threshold_from_out_of_fold_scores(spark, data_dir, narrow_rows, plain):
     folds, held_out = brute.outer_folds(rows, 0), np.empty(len(rows.y))
     for fold in range(5):
         held_out[folds == fold] = brute.refitted(rows, brute.lr)(folds != fold)
-    merits = [np.bincount(rows.y, (held_out >= step / 1000) == rows.y) @ np.bincount(1 - rows.y) for step in range(100, 901)]
+    correct = [np.bincount(rows.y, (held_out >= step / 1000) == rows.y) for step in range(100, 901)]
+    merits = np.array(correct) @ np.bincount(1 - rows.y)
     result = brute.ordered(models.oof_threshold_scoring(spark, data_dir), *KEYS)
     assert_decided(result, plain[0][~narrow_rows.train], (100 + np.argmax(merits)) / 1000)
 
 
 def test_loaded_model_lists_its_features(spark, data_dir, narrow_rows, plain):
-    result, pool = brute.ordered(models.save_load_model(spark, data_dir), "feature"), brute.logged(narrow_rows.x[narrow_rows.pool])
+    result = brute.ordered(models.save_load_model(spark, data_dir), "feature")
+    pool = brute.logged(narrow_rows.x[narrow_rows.pool])
     weights = brute.lr_weights(narrow_rows.aligned()[narrow_rows.train], narrow_rows.y[narrow_rows.train])
     kept, columns = brute.varying(pool), ["log_mean", "log_std", "coefficient"]
     assert_array_equal(np.flatnonzero(result["kept"]), kept)
-    assert_allclose(result.loc[kept, columns].T, [pool.mean(axis=0)[kept], pool.std(axis=0)[kept], weights[:-1]], atol=1e-9)
+    expected = [pool.mean(axis=0)[kept], pool.std(axis=0)[kept], weights[:-1]]
+    assert_allclose(result.loc[kept, columns].T, expected, atol=1e-9)
     assert result.drop(kept)[columns].isna().all(axis=None)
     assert_allclose(result[["intercept", "threshold"]].drop_duplicates(), [[weights[-1], plain[1]]])
 
@@ -118,7 +121,8 @@ def test_every_kind_of_stage_survives_saving_and_replacing(spark, tmp_path):
     for recipe in (everything, Recipe("fa", "stacking", "lr,gnb", n_components=1)):
         model = fit_model(samples, recipe).model
         model.save(spark, folder)
-        fitted, loaded = (brute.ordered(m.transform(samples.rows), "sample_id") for m in (model, Model.load(spark, folder)))
+        fitted = brute.ordered(model.transform(samples.rows), "sample_id")
+        loaded = brute.ordered(Model.load(spark, folder).transform(samples.rows), "sample_id")
         assert loaded.equals(fitted)
 
     model.preparation.save(spark, folder)
@@ -134,7 +138,8 @@ def test_training_reports_and_sets_aside_or_rejects_unusable_rows(spark, tmp_pat
 
     train(samples, str(tmp_path / "model"), PLAIN_LOGISTIC, validate=True)
     report = json.loads((tmp_path / "model" / "training_report.json").read_text())
-    assert report["unusable_rows"] == pd.read_parquet(tmp_path / "model" / "set_aside")["reason"].value_counts().to_dict()
+    set_aside = pd.read_parquet(tmp_path / "model" / "set_aside")
+    assert report["unusable_rows"] == set_aside["reason"].value_counts().to_dict()
     assert sum(report["unusable_rows"].values()) == 550 - rows.pool.sum()
     assert report["max_raw_variance"] == pytest.approx(rows.x[rows.pool].var(axis=0, ddof=1).max())
     assert report["predicted_share"] >= report["positive_share"] == rows.y[rows.train].mean()
@@ -147,7 +152,8 @@ def test_scoring_writes_ordered_files_and_copes_with_an_absent_table(spark, tmp_
     score_domains(spark, str(tmp_path / "all"), model_dir, str(out))
 
     fewer = {"cross_domain_samples": tables["cross_domain_samples"][:70]}
-    result = brute.ordered(score_domains(spark, made_up.write_tables(tmp_path / "one", fewer), model_dir, str(out)), *KEYS)
+    scored = score_domains(spark, made_up.write_tables(tmp_path / "one", fewer), model_dir, str(out))
+    result = brute.ordered(scored, *KEYS)
     assert len(result) == 70 and result["prediction"].isna().sum() == 3
     assert_array_equal(brute.read_predictions(out / "pred_cross_domain"), result["prediction"])
     report = json.loads((out / "scoring_report.json").read_text())
@@ -165,13 +171,14 @@ def test_commands_go_from_csv_files_to_prediction_files(spark, tmp_path):
     table[:90].to_csv(tmp_path / "train.csv", index=False)
     table[90:130].iloc[:, ::-1].to_csv(tmp_path / "test_cross_domain.csv", index=False)
     table[130:].drop(columns="y").to_csv(tmp_path / "test_in_domain.csv", index=False)
-    data, model, out = (f"--{name}-dir={path}" for name, path in zip(("data", "model", "out"), (tmp_path, tmp_path / "m", tmp_path)))
+    data, model, out = f"--data-dir={tmp_path}", f"--model-dir={tmp_path}/model", f"--out-dir={tmp_path}"
 
     cli.main(["train", data, model, "--dim-method=baseline_select", "--spca-k=all", "--clf-method=lr", "--strict"])
     cli.main(["score", data, model, out, "--single-file"])
     z = brute.align(x, slice(130))
     scores = brute.lr(z[:90], y[:90], z)
-    written = np.concatenate([brute.read_predictions(tmp_path / f"pred_{split}") for split in ("cross_domain", "in_domain")])
+    files = tmp_path / "pred_cross_domain", tmp_path / "pred_in_domain"
+    written = np.concatenate([brute.read_predictions(folder) for folder in files])
     assert_array_equal(written, scores[90:] >= brute.prior_threshold(scores[:90], y[:90]))
 
     cli.main(["search-models", data, out, "--dim-methods=none", "--clf-methods=lr,gnb", "--repeats=1"])

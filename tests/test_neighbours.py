@@ -56,7 +56,8 @@ def test_approximate_neighbours_are_mostly_the_true_ones(spark, data_dir, narrow
     assert_allclose(found, np.linalg.norm(z[train][rows.reshape(-1, 7)] - z[~train][:, None], axis=2), rtol=1e-10)
     assert_array_equal(result["neighbour_label"], narrow_rows.y[train][rows])
     assert_array_equal(found[:, 0] == 0, exact[:, 0] == 0)
-    assert pd.DataFrame(found <= exact[:, -1:] + 1e-9).groupby(narrow_rows.split[~train]).mean().mean(axis=1).min() >= 0.9
+    recall = pd.Series(np.mean(found <= exact[:, -1:] + 1e-9, axis=1))
+    assert recall.groupby(narrow_rows.split[~train]).mean().min() >= 0.9
 
 
 def test_a_shorter_reach_keeps_the_wanted_recall(spark):
@@ -110,7 +111,8 @@ def test_layout_separates_clusters_that_principal_axes_overlap(spark):
 
 
 def test_wide_embedding_sorts_the_classes_and_places_every_row(spark, data_dir, wide_rows):
-    points = brute.as_matrix(reduction.umap_embedding(spark, data_dir), ["split", "sample_id"], "component", "coordinate")
+    embedding = reduction.umap_embedding(spark, data_dir)
+    points = brute.as_matrix(embedding, ["split", "sample_id"], "component", "coordinate")
     assert points.shape == (len(wide_rows.ids), 2) and np.isfinite(points).all()
     train, y = points[wide_rows.train], wide_rows.y[wide_rows.train]
     assert np.mean(y[brute.nearest(train, train, 6)[0][:, 1:]] == y[:, None]) > 0.9

@@ -43,6 +43,6 @@ def test_features_take_turns_when_they_exceed_the_working_set(monkeypatch, name)
 
 
 def test_intercept_is_penalized_in_a_worked_example():
-    raw = np.array([[0, -9, 1], [0, -1, 4], [0, 0, 2], [0, 1, 5], [0, 9, 3], [0, 99, 6], [1, 3, 8], [2, 999, 7], [0, -3, 12]])
+    raw = np.array([[0, 0, 0, 0, 0, 0, 1, 2, 0], [-9, -1, 0, 1, 9, 99, 3, 999, -3], [1, 4, 2, 5, 3, 6, 8, 7, 12]]).T
     model = solved(OBJECTIVES["lr"], brute.align(raw, slice(None))[:6], np.array([0, 0, 0, 0, 1, 1]))
     assert_allclose([*model.weights, model.intercept], [-0.001401, 0.192130, 0.079680, 0.002707], atol=1e-6)

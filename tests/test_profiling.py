@@ -68,7 +68,8 @@ def test_estimated_medians_are_near_the_middle(spark, data_dir, numeric):
     assert {row.column_name: row.n_values for row in result} == numeric.count().to_dict()
     for name, n_values, estimate in result:
         assert (estimate is None) == (n_values == 0)
-        assert not n_values or max((numeric[name] < estimate).sum(), (numeric[name] > estimate).sum()) <= 0.501 * n_values
+        if n_values:
+            assert max((numeric[name] < estimate).sum(), (numeric[name] > estimate).sum()) <= 0.501 * n_values
 
 
 def test_sample_keeps_rows_unchanged(spark, data_dir, records):
@@ -78,11 +79,14 @@ def test_sample_keeps_rows_unchanged(spark, data_dir, records):
 
 
 def test_commands_profile_and_view_a_csv_file(spark, tmp_path):
-    (tmp_path / "table.csv").write_text("a, b.c ,cat,label,void\n1,2,x,0,\n1,2,x,0,\n2,,y,1,\n3,5,,1,\n,7,x,,\n10,4,y,0,\n")
+    lines = ["a, b.c ,cat,label,void", "1,2,x,0,", "1,2,x,0,", "2,,y,1,", "3,5,,1,", ",7,x,,", "10,4,y,0,"]
+    (tmp_path / "table.csv").write_text("\n".join(lines))
     cli.main(["profile", f"--input={tmp_path}/table.csv", f"--out-dir={tmp_path}/profile", "--top-k=2"])
-    tables = {name: pd.read_parquet(tmp_path / "profile" / name) for name in ("correlations", "top_categories", "missingness")}
+    charts = "correlations", "top_categories", "missingness"
+    tables = {name: pd.read_parquet(tmp_path / "profile" / name) for name in charts}
     assert "Rows: 6\nColumns: 5\nDuplicate rows: 1" in (tmp_path / "profile" / "summary.txt").read_text()
-    assert tables["correlations"].set_index(["column_a", "column_b"])["correlation"]["a", "b.c"] == pytest.approx(0.533187)
+    correlations = tables["correlations"].set_index(["column_a", "column_b"])["correlation"]
+    assert correlations["a", "b.c"] == pytest.approx(0.533187)
     assert tables["top_categories"][["category", "n_rows"]].to_numpy().tolist() == [["x", 3], ["y", 2]]
     assert list(tables["missingness"]["n_missing"]) == [6, 1, 1, 1, 1]
 

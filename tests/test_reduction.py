@@ -22,7 +22,8 @@ def test_pca_over_both_domains(spark, data_dir, wide_rows):
     expected, ratios = brute.project(wide_rows.aligned(), wide_rows.pool, 120)
     result = reduction.pca_projection(spark, data_dir)
     assert_allclose(coordinates(result), expected, atol=1e-7)
-    assert_allclose(brute.ordered(result.select("component", "variance_ratio").distinct(), "component").iloc[:, 1], ratios)
+    by_axis = brute.ordered(result.select("component", "variance_ratio").distinct(), "component")
+    assert_allclose(by_axis["variance_ratio"], ratios)
 
 
 def test_spca_learns_from_train_rows_alone(spark, data_dir, wide_rows):
@@ -53,7 +54,8 @@ def test_default_reducer_keeps_most_of_the_variance(spark, data_dir, wide_rows):
 
 def test_estimated_axes_hold_nearly_the_exact_variance(spark, data_dir, wide_rows):
     z, result = wide_rows.aligned()[wide_rows.pool], reduction.approx_pca(spark, data_dir)
-    axes, variances = (brute.as_matrix(result, "feature_idx", "component", name) for name in ("loading", "axis_variance"))
+    axes = brute.as_matrix(result, "feature_idx", "component", "loading")
+    variances = brute.as_matrix(result, "feature_idx", "component", "axis_variance")
     exact = np.linalg.svd(z, compute_uv=False)[: axes.shape[1]] ** 2 / (len(z) - 1)
     assert_allclose(axes.T @ axes, np.eye(min(120, len(z) - 1)), atol=1e-9)
     assert_allclose(variances[0], (z @ axes).var(axis=0, ddof=1), atol=1e-9)

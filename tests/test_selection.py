@@ -49,12 +49,14 @@ def test_f_statistic_of_degenerate_features():
 def test_select_k_best_keeps_raw_values_in_feature_order(spark, data_dir, wide_rows):
     train = wide_rows[wide_rows.train]
     result = brute.ordered(queries.select_k_best(spark, data_dir), "split", "sample_id")
-    assert_array_equal(np.stack(result["selected"]), wide_rows.x[:, brute.best_by_f(brute.logged(train.x), train.y, 3000)])
+    best = brute.best_by_f(brute.logged(train.x), train.y, 3000)
+    assert_array_equal(np.stack(result["selected"]), wide_rows.x[:, best])
 
 
 def test_selection_stability_over_fifty_training_sets(spark, data_dir, wide_rows):
     rows = wide_rows[wide_rows.train]
-    x, sets = brute.logged(rows.x), [brute.outer_folds(rows, repeat) != fold for repeat in range(10) for fold in range(5)]
+    x = brute.logged(rows.x)
+    sets = [brute.outer_folds(rows, repeat) != fold for repeat in range(10) for fold in range(5)]
     places = np.array([np.argsort(brute.by_falling_score(brute.f_scores(x[s], rows.y[s]))) + 1 for s in sets])
     result = brute.ordered(queries.selection_stability(spark, data_dir), "feature_idx")
     expected = [(places <= 3000).sum(axis=0), places.min(axis=0), places.max(axis=0)]

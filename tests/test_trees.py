@@ -18,7 +18,8 @@ LEARNER = BoostingLearner(n_trees=27, rate=0.2, feature_share=1.0, bins=16)
 
 
 def fit(spark, learner, x, y, partitions=4):
-    with Blocks.from_rows(made_up.frame(spark, x, y).repartition(partitions), ["sample_id"], shards=partitions).cached() as train:
+    rows = made_up.frame(spark, x, y).repartition(partitions)
+    with Blocks.from_rows(rows, ["sample_id"], shards=partitions).cached() as train:
         return learner.fit(train, whole_fits(train))[0].only
 
 
@@ -78,7 +79,8 @@ def test_forest_stumps_take_the_cut_of_least_impurity(spark):
     for tree, counts in enumerate(bootstrap_counts(np.arange(len(x)) * 3 - 40, learner.seed, np.arange(5))):
 
         def impurity(cut):
-            sides = [np.bincount(y[side], (counts * brute.balanced(y))[side], 2) for side in (x[:, 0] <= cut, x[:, 0] > cut)]
+            weighted, left = counts * brute.balanced(y), x[:, 0] <= cut
+            sides = [np.bincount(y[side], weighted[side], 2) for side in (left, ~left)]
             return sum(weights.prod() / weights.sum() for weights in sides if weights.any())
 
         least = min(map(impurity, Cuts.at_quantiles(x, learner.bins).value))

@@ -1,3 +1 @@
 """Profile and classify wide numeric tables whose distribution shifts between training and scoring."""
-
-__version__ = "0.1.0"

@@ -18,8 +18,8 @@ from shiftwise.sources.samples import LAYOUTS, POOLED_SPLITS, TRAIN, Samples
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("shiftwise").setLevel(logging.INFO)
-    builder = SparkSession.builder.appName(f"shiftwise {options.command}").config("spark.ui.enabled", options.spark_ui)
+    logging.getLogger("shiftwise").setLevel(logging.DEBUG if options.verbose else logging.INFO)
+    builder = SparkSession.builder.appName(f"shiftwise {options.command}").config("spark.ui.enabled", "false")
     options.run(SparkSession.getActiveSession() or builder.getOrCreate(), options)
 
 
@@ -85,7 +85,7 @@ def _folding(options: argparse.Namespace) -> Folding:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shiftwise")
-    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page while the job runs")
+    parser.add_argument("--verbose", action="store_true", help="also log how the scorers back each blended selection")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run, *option_groups) -> argparse.ArgumentParser:

@@ -47,7 +47,7 @@ class Folding:
 
 @dataclass(frozen=True)
 class FoldBatch:
-    """Some folds: the rows each one trains on, and the rows it is judged on."""
+    """Some folds: the rows each one trains on, and the rows it is measured on."""
 
     train: Blocks
     held_out: Blocks

@@ -34,7 +34,7 @@ class Cuts:
 
 
 def fit_cuts(train: Blocks, bins: int, seed: int) -> dict[int, Cuts]:
-    """Propose up to ``bins - 1`` cuts per feature from a sample of fixed size. All rows then judge them."""
+    """Propose up to ``bins - 1`` cuts per feature from a sample of fixed size. Their gains come from all rows."""
     wanted = _SAMPLE_ROWS_PER_BIN * bins
     return train.aggregate(
         lambda block, share: [block.sample(share, seed).x],

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Hashable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
@@ -19,6 +20,8 @@ from shiftwise.operators.subsets import Scorer, whole_fits
 from shiftwise.operators.umap import UmapLearner
 from shiftwise.plans.recipe import Recipe
 
+log = logging.getLogger(__name__)
+
 T = TypeVar("T")
 
 # Degree-two terms grow quadratically, so ``poly_pca`` always starts from this many features.
@@ -71,6 +74,8 @@ class ReducerFitter:
             return ()
         if recipe.dim_method == "ensemble_spca":
             blended = self._once(recipe.blended_scorer, lambda: recipe.blended_scorer.score(self._train))
+            for fit, scores in blended.items():
+                log.debug("Selection %d: cutoff %.4f, scorers' support %s", fit, *scores.support(recipe.spca_k))
             picks = {fit: Pick(selection.best(scores.final, recipe.spca_k)) for fit, scores in blended.items()}
             return (PerFit(picks),)
         polynomial = recipe.dim_method == "poly_pca"

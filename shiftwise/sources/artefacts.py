@@ -39,7 +39,7 @@ def save_artefacts(spark: SparkSession, folder: str, artefacts: Mapping[str, Any
         arrays = {name: [] for name in artefacts}
         descriptions = [json.dumps(_described(value, arrays[name], write_frame)) for name, value in artefacts.items()]
         columns = {"name": list(artefacts), "description": descriptions, "arrays": list(arrays.values())}
-        runtime.small_frame(spark, columns, _SCHEMA).coalesce(1).write.parquet(storage.child(version, "artefacts"))
+        runtime.small_frame(spark, columns, _SCHEMA).write.parquet(storage.child(version, "artefacts"))
 
     commit_version(spark, folder, "model", write)
 

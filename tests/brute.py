@@ -250,13 +250,14 @@ def outer_folds(rows, repeat, n_folds=5):
 
 def validate(rows, predict, n_repeats=10, n_folds=5):
     """Size, accuracy and AUC of every fold; ``predict(training mask)`` scores the other rows."""
-    results = []
+    results, (_, copies) = [], np.unique(rows.x + 0.0, axis=0, return_inverse=True)
     for repeat in range(n_repeats):
         folds = outer_folds(rows, repeat, n_folds)
         for fold in range(n_folds):
             probabilities, y = predict(folds != fold), rows.y[folds == fold]
             # Equal rows must tie, though a matrix product may score them an ulp apart.
-            results.append((len(y), np.mean((probabilities > 0.5) == y), auc(np.around(probabilities, 13), y)))
+            tied = pd.Series(probabilities).groupby(copies[folds == fold]).transform("first")
+            results.append((len(y), np.mean((probabilities > 0.5) == y), auc(tied, y)))
     return np.array(results)
 
 

@@ -11,6 +11,12 @@ from tests import brute, made_up
 
 def pytest_addoption(parser):
     parser.addoption("--tables", help="check the queries on this folder of TEST_DATA_DIR instead of on made-up tables")
+    parser.addoption("--slow", action="store_true", help="also run the full-size default searches")
+
+
+def pytest_runtest_setup(item):
+    if item.get_closest_marker("slow") and not item.config.getoption("--slow"):
+        pytest.skip("needs --slow")
 
 
 @pytest.fixture(scope="session")

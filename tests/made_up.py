@@ -221,7 +221,8 @@ def voter_scores(n_rows=900):
 def grid_log(n_rows=200):
     random = np.random.default_rng(7)
     # Made-up error texts with everything that CSV has to escape.
-    errors = [None, "", "NA", " padded ", 'a "b", c\\', "one\ntwo\r\nthree\rfour\n", '"', '""', "\\\"", "#\xe9\u0301\t", "\r"]
+    errors = [None, "", "NA", " padded ", 'a "b", c\\', "one\ntwo\r\nthree\rfour\n"]
+    errors += ['"', '""', '\\"', "#\xe9\u0301\t", "\r"]
 
     def choices(*values, kind=pa.string()):
         return pa.array([values[no] for no in random.integers(len(values), size=n_rows)], kind)

@@ -126,7 +126,7 @@ class _BitBlock:
         chunks = _chunks(len(cuts.value), len(block))
         bits = np.vstack([np.packbits(columns[cuts.feature[c]] <= cuts.value[c, None], axis=1) for c in chunks])
         members = np.array([subset.mask(block) for subset in subsets])
-        priors = np.array([[_prior_log_odds(subset)] for subset in subsets], np.float32)
+        priors = np.array([np.full(len(block), _prior_log_odds(subset), np.float32) for subset in subsets])
         return cls(block.fit, block.ids, block.labels.astype(np.float32), bits, members, priors)
 
     def in_nodes(self, splits: np.ndarray) -> np.ndarray:

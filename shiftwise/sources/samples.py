@@ -9,13 +9,13 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from shiftwise import storage
+from shiftwise import runtime, storage
 from shiftwise.errors import SchemaError
 from shiftwise.functions.columns import all_finite, double_array, evaluated_once, is_binary, named
 from shiftwise.sources import csv_lines
@@ -122,7 +122,9 @@ class SampleSource(ABC):
 
     def load(self, *splits: str) -> Samples:
         """All rows of the given splits, one after the other."""
-        return Samples(reduce(DataFrame.union, [self._read(split) for split in splits]), self.feature_names)
+        names = self.feature_names
+        tables = runtime.concurrently(self.spark, [partial(self._read, split) for split in splits])
+        return Samples(reduce(DataFrame.union, tables), names)
 
     @abstractmethod
     def _discover_features(self) -> Sequence[str]: ...

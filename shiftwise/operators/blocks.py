@@ -1,4 +1,4 @@
-"""Feature rows as dense matrix blocks, and the aggregation that every model is fitted with.
+"""Feature rows as dense matrix blocks, which is the form that every model is fitted on.
 
 Catalyst has no matrix product, and thousands of scalar columns overwhelm its code generator. Models
 therefore see a DataFrame as a stream of bounded NumPy blocks inside ``mapInArrow``. They learn from
@@ -10,44 +10,33 @@ advance in the same Spark job, so fifty folds need no more scans than one.
 
 from __future__ import annotations
 
-import gc
-import math
-import pickle
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import cache, cached_property, partial, reduce
-from itertools import groupby
-from operator import itemgetter
+from functools import cached_property
 from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from shiftwise import runtime
 from shiftwise.errors import FitError
 from shiftwise.functions.arrays import hashed_uniform, to_lists, to_matrix
+from shiftwise.operators.aggregation import PAYLOADS, Aggregation, read_payloads, to_payload
 
 ONLY_FIT = 0
 UNLABELLED = -1
 
+# The most values that one block holds.
 BLOCK_CELLS = 1 << 22
-# Partial summaries up to this total are collected as they are; beyond it, executors merge them.
-COLLECT_BYTES = 16 << 20
 # The most summary state that one task accumulates; more requests than fit are split over several jobs.
 TASK_BYTES = 512 << 20
-MERGE_FAN_IN = 64
 
-_INLINE_BYTES = 512 << 10
 _SAMPLE_STREAM = 1 << 40
-_PAYLOADS = StructType([StructField("payload", BinaryType())])
-_PARTIALS = StructType([StructField("slot", IntegerType()), StructField("origin", IntegerType()), *_PAYLOADS])
 
+# A fit, or a tuple that starts with one.
 Key = int | tuple
 RowFunction = Callable[[np.ndarray], np.ndarray]
 
@@ -186,6 +175,7 @@ class Blocks:
         return replace(self, derive_shapes=lambda: {fit: change(fit, shape) for fit, shape in source.shapes.items()})
 
     def map(self, function: Callable[[Block], Block]) -> Blocks:
+        """Replace each block by another, or by any object that names its ``fit``."""
         return self.flat_map(lambda block: (function(block),))
 
     def map_with(self, by_fit: Mapping[int, Any], function: Callable[[Block, Any], Block]) -> Blocks:
@@ -194,9 +184,11 @@ class Blocks:
         return self.map(lambda block: function(block, shared.value[block.fit]))
 
     def map_features(self, function: RowFunction) -> Blocks:
+        """Apply the same function to the features of every fit."""
         return self.map(lambda block: replace(block, x=function(block.x)))
 
     def labelled(self) -> Blocks:
+        """Only the rows that have a label."""
         labelled = self.map(lambda block: block.where(block.labels != UNLABELLED))
         return labelled.shaped_like(self, lambda _, shape: replace(shape, n_rows=sum(shape.class_sizes)))
 
@@ -239,10 +231,10 @@ class Blocks:
     @contextmanager
     def cached(self) -> Iterator[Blocks]:
         """Keep the blocks on the executors while a model iterates. Lost ones are rebuilt from lineage."""
-        payloads = self.emit(lambda block: (pa.record_batch({"payload": [_dumps(block)]}),), _PAYLOADS)
-        payloads.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        payloads = self.emit(lambda block: (pa.record_batch({"payload": [to_payload(block)]}),), PAYLOADS)
+        payloads.persist()
         try:
-            yield replace(self, frame=payloads, read=_read_payloads, derive_shapes=None)
+            yield replace(self, frame=payloads, read=read_payloads, derive_shapes=None)
         finally:
             payloads.unpersist()
 
@@ -273,17 +265,23 @@ class Blocks:
     ) -> dict[Key, Any]:
         """For every request, ``finish(sum of measure(block, argument) over its fit's blocks, argument)``.
 
-        ``requests`` maps a fit, or a tuple that starts with one, to an argument; by default each fit is
-        asked once. Summaries merge with ``+``, and tuples entry by entry. ``nbytes`` bounds the size of
-        one summary and decides where the merging happens. A fit without rows gets no answer.
+        ``requests`` maps keys to arguments; by default each fit is asked once. Summaries merge with ``+``.
+        ``nbytes`` bounds the size of one summary, and decides where the merging happens. A fit without
+        rows gets no answer.
         """
-        items = list((dict.fromkeys(self.fits) if requests is None else requests).items())
-        per_job = max(1, len(items) if self.compact else TASK_BYTES // max(nbytes, 1))
+        requests = dict.fromkeys(self.fits) if requests is None else requests
+        aggregation = Aggregation(self.read, measure, finish or _unchanged)
+        per_job = max(1, len(requests) if self.compact else TASK_BYTES // max(nbytes, 1))
         results = {}
-        for start in range(0, len(items), per_job):
-            chunk = items[start : start + per_job]
-            answers = self._aggregate_once(measure, chunk, finish or _unchanged, nbytes)
-            results.update((chunk[slot][0], answer) for slot, answer in answers)
+        for start in range(0, len(requests), per_job):
+            keys = list(requests)[start : start + per_job]
+            asked = [(key[0] if isinstance(key, tuple) else key, requests[key]) for key in keys]
+            if self.compact:
+                answers = aggregation.over_single_blocks(self.frame, asked)
+            else:
+                shards = self.shards or runtime.partition_count(self.frame)
+                answers = aggregation.over_shards(self.frame, shards, asked, nbytes)
+            results |= {keys[slot]: answer for slot, answer in answers.items()}
         return results
 
     def iterate(self, states: Mapping[Key, Iteration]) -> dict[Key, Any]:
@@ -297,21 +295,6 @@ class Blocks:
             states |= {key: advanced[key] for key in running}
         return {key: state.result for key, state in states.items()}
 
-    def _aggregate_once(self, measure, items: list, finish, nbytes: int) -> list[tuple[int, Any]]:
-        with _shipped(self.spark, items) as fetch:
-            if self.compact:
-                answers = self.frame.mapInArrow(partial(_answer_blocks, self.read, measure, finish, fetch), _PARTIALS)
-                return list(_collected(answers))
-            frame, cores = self.frame, self.spark.sparkContext.defaultParallelism
-            shards = self.shards or runtime.partition_count(frame)
-            if shards > cores and len(items) * nbytes > COLLECT_BYTES:
-                # Large summaries are gathered per core instead of per partition, so that far fewer are shuffled.
-                frame, shards = frame.coalesce(cores), cores
-            partials = frame.mapInArrow(partial(_sum_partition, self.read, measure, fetch), _PARTIALS)
-            if shards <= MERGE_FAN_IN and shards * len(items) * nbytes <= COLLECT_BYTES:
-                return [(slot, finish(total, items[slot][1])) for slot, total in _totals(_collected(partials))]
-            return list(_collected(_merged_in_tree(partials, shards, len(items), finish, fetch)))
-
 
 @dataclass(frozen=True)
 class PerFit:
@@ -338,15 +321,6 @@ class PerFit:
         return blocks.with_column(name, self.functions, lambda block, function: function(block.x))
 
 
-def merge(left: Any, right: Any) -> Any:
-    """Add two summaries. Single-precision sums are widened, since any number of them may follow."""
-    if isinstance(left, tuple):
-        return tuple(map(merge, left, right))
-    if isinstance(left, np.ndarray) and left.dtype == np.float32:
-        return np.add(left, right, dtype=np.float64)
-    return left + right
-
-
 def _unchanged(total: Any, _: Any) -> Any:
     return total
 
@@ -359,10 +333,6 @@ def _advance(total: Any, state: Iteration) -> Iteration:
     return state.advance(total)
 
 
-def _dumps(value: Any) -> bytes:
-    return pickle.dumps(value, pickle.HIGHEST_PROTOCOL)
-
-
 def _split_by_fit(batch: pa.RecordBatch) -> Iterator[Block]:
     if "fit" not in batch.schema.names:
         yield Block(ONLY_FIT, batch.drop_columns(["features"]), to_matrix(batch.column("features")))
@@ -383,96 +353,3 @@ def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
 def _read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     if parts := list(filter(len, batches)):
         yield from _split_by_fit(pa.concat_batches(parts))
-
-
-@cache
-def _freeze_imported_objects() -> None:
-    """A reused Python worker collects garbage after every task. Sparing it the imported modules saves 50 ms."""
-    gc.freeze()
-
-
-def _read_payloads(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
-    _freeze_imported_objects()
-    for batch in batches:
-        for payload in batch.column("payload"):
-            yield pickle.loads(payload.as_buffer())
-
-
-@contextmanager
-def _shipped(spark: SparkSession, items: list) -> Iterator[Callable[[], list[tuple[int, bytes]]]]:
-    """A getter of each request's fit and argument. Arguments stay pickled until a task needs them."""
-    packed = [(key[0] if isinstance(key, tuple) else key, _dumps(argument)) for key, argument in items]
-    if sum(len(argument) for _, argument in packed) <= _INLINE_BYTES:
-        yield lambda: packed
-        return
-    shared = spark.sparkContext.broadcast(packed)
-    try:
-        yield lambda: shared.value
-    finally:
-        shared.destroy()
-
-
-def _requested(blocks: Iterator[Block], packed: list[tuple[int, bytes]]) -> Iterator[tuple[int, Block, Any]]:
-    """Pair each block with the slot and argument of every request for its fit."""
-    slots, arguments = defaultdict(list), {}
-    for slot, (fit, _) in enumerate(packed):
-        slots[fit].append(slot)
-    for block in blocks:
-        for slot in slots[block.fit]:
-            if slot not in arguments:
-                arguments[slot] = pickle.loads(packed[slot][1])
-            yield slot, block, arguments[slot]
-
-
-def _as_partial(slot: int, origin: int, value: Any) -> pa.RecordBatch:
-    columns = [pa.array([slot], pa.int32()), pa.array([origin], pa.int32()), pa.array([_dumps(value)], pa.binary())]
-    return pa.record_batch(columns, names=_PARTIALS.names)
-
-
-def _answer_blocks(read, measure, finish, fetch, batches) -> Iterator[pa.RecordBatch]:
-    for slot, block, argument in _requested(read(batches), fetch()):
-        yield _as_partial(slot, 0, finish(measure(block, argument), argument))
-
-
-def _sum_partition(read, measure, fetch, batches) -> Iterator[pa.RecordBatch]:
-    totals = {}
-    for slot, block, argument in _requested(read(batches), fetch()):
-        summary = measure(block, argument)
-        totals[slot] = merge(totals[slot], summary) if slot in totals else summary
-    for slot, total in totals.items():
-        yield _as_partial(slot, TaskContext.get().partitionId(), total)
-
-
-def _totals(keyed: Iterable[tuple[Any, Any]]) -> Iterator[tuple[Any, Any]]:
-    """Merge each run of summaries that share a key."""
-    for key, run in groupby(keyed, itemgetter(0)):
-        yield key, reduce(merge, map(itemgetter(1), run))
-
-
-def _collected(partials: DataFrame) -> Iterator[tuple[int, Any]]:
-    table = partials.toArrow()
-    slots, origins = table["slot"].to_numpy(), table["origin"].to_numpy()
-    summaries = [pickle.loads(payload.as_buffer()) for payload in table["payload"]]
-    return ((int(slots[row]), summaries[row]) for row in np.lexsort((origins, slots)))
-
-
-def _merge_branches(fan_in: int, finish, fetch, batches) -> Iterator[pa.RecordBatch]:
-    keyed = (
-        ((slot, origin // fan_in), summary)
-        for batch in batches
-        for slot, origin, summary in zip(batch["slot"].tolist(), batch["origin"].tolist(), _read_payloads([batch]))
-    )
-    for (slot, branch), total in _totals(keyed):
-        yield _as_partial(slot, branch, total if finish is None else finish(total, pickle.loads(fetch()[slot][1])))
-
-
-def _merged_in_tree(partials: DataFrame, shards: int, n_slots: int, finish, fetch) -> DataFrame:
-    """Merge partial summaries ``MERGE_FAN_IN`` at a time, in a fixed order, and finish them at the roots."""
-    cores = partials.sparkSession.sparkContext.defaultParallelism
-    while shards > MERGE_FAN_IN:
-        shards = math.ceil(shards / MERGE_FAN_IN)
-        branch = (F.col("slot") * shards + F.floor(F.col("origin") / MERGE_FAN_IN)).cast("int")
-        branches = partials.repartitionById(min(cores, n_slots * shards), branch).sortWithinPartitions("slot", "origin")
-        partials = branches.mapInArrow(partial(_merge_branches, MERGE_FAN_IN, None, None), _PARTIALS)
-    roots = partials.repartitionById(min(cores, n_slots), F.col("slot")).sortWithinPartitions("slot", "origin")
-    return roots.mapInArrow(partial(_merge_branches, 1 << 31, finish, fetch), _PARTIALS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shiftwise import runtime
 from shiftwise.functions.columns import is_binary, is_finite, is_probability, soft_vote
 from shiftwise.operators import groups, metrics, thresholds
-from shiftwise.plans import search
+from shiftwise.plans import results
 from shiftwise.sources import sinks
 from shiftwise.sources.logs import grid_attempts, valid_scores
 from shiftwise.sources.samples import read_table
@@ -83,24 +83,23 @@ def meta_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best successful attempts of every logged search."""
     shown = ["cell_no", "dim_method", "clf_method", "spca_k", "n_components", "auc_no_leak", "acc_no_leak"]
-    attempts = grid_attempts(spark, data_dir, "search_id", "returncode", *shown).where("returncode = 0")
-    best = search.leaderboard(attempts, "search_id", ["cell_no", "attempt_id"])
-    return best.select("search_id", "place", "attempt_id", *shown)
+    attempts = grid_attempts(spark, data_dir, "search_id", "returncode", *shown)
+    return results.leaderboard(attempts).select("search_id", "place", "attempt_id", *shown)
 
 
 def export_grid_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged attempt, written as CSV and read back with its multi-line error text intact."""
     settings = ["search_id", "cell_no", "dim_method", "clf_method", "voters", "spca_k", "n_components", "random_state"]
-    outcome = [*search.METRICS, "returncode", "duration_sec", "stderr_tail"]
-    attempts = search.without_nan_metrics(grid_attempts(spark, data_dir, *settings, *outcome))
+    outcome = [*results.METRICS, "returncode", "duration_sec", "stderr_tail"]
+    attempts = results.without_nan_metrics(grid_attempts(spark, data_dir, *settings, *outcome))
     path = sinks.write_csv(attempts, runtime.new_folder(spark, "export"), "grid_results")
     return sinks.read_csv(spark, path, attempts.schema)
 
 
 def upsert_grid_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's latest attempt, after the whole log has been merged into a stored table in three deliveries."""
-    table = search.current_results(spark, runtime.new_folder(spark, "grid-results"))
-    attempts = search.without_nan_metrics(read_table(spark, data_dir, "grid_log")).select(*table.schema.names)
+    table = results.current_results(spark, runtime.new_folder(spark, "grid-results"))
+    attempts = results.without_nan_metrics(read_table(spark, data_dir, "grid_log")).select(*table.schema.names)
     for delivery in attempts.randomSplit([1.0, 1.0, 1.0], seed=42):
         table.merge(delivery)
     return table.read()

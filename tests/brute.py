@@ -219,8 +219,12 @@ def gnb(x, y, queries):
 
 def nearest(x, queries, k):
     """Row numbers and distances of each query's ``k`` nearest rows, ties to the earlier row."""
-    distances = (np.sqrt(((x - query) ** 2).sum(axis=1)) for query in queries)
-    found = [(best := np.argsort(row, kind="stable")[:k].copy(), row[best]) for row in distances]
+    found = []
+    for query in queries:
+        distances = np.sqrt(((x - query) ** 2).sum(axis=1))
+        close = np.flatnonzero(distances <= np.partition(distances, k - 1)[k - 1])
+        best = close[np.argsort(distances[close], kind="stable")[:k]]
+        found.append((best, distances[best]))
     return tuple(map(np.array, zip(*found)))
 
 

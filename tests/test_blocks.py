@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from shiftwise.functions.arrays import digamma, row_product
-from shiftwise.operators import blocks, profile
+from shiftwise.operators import aggregation, blocks, profile
 from shiftwise.operators.blocks import ONLY_FIT, Blocks
 from shiftwise.operators.ranks import HIGHEST, LOWEST, OrderStatistics, with_position, with_totals_before
 from shiftwise.operators.summaries import Moments, Scatter
@@ -23,7 +23,7 @@ from tests import brute, made_up
 )
 def test_every_route_gives_the_same_totals(spark, monkeypatch, limits):
     for name, value in limits.items():
-        monkeypatch.setattr(blocks, name, value)
+        monkeypatch.setattr(blocks if hasattr(blocks, name) else aggregation, name, value)
     x, y = made_up.planted(90, 6)
     rows = made_up.frame(spark, x, y).withColumn("fit", F.col("label")).repartition(7)
     totals = Blocks.from_rows(rows, ["sample_id"], fits=[0, 1, 2], shards=7).aggregate(

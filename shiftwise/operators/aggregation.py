@@ -7,14 +7,15 @@ Partials always merge in the order of their partitions, which makes floating-poi
 
 from __future__ import annotations
 
+import base64
 import gc
 import math
 import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import cache, cached_property, reduce
 from itertools import groupby
 from operator import itemgetter
 from typing import Any
@@ -33,7 +34,8 @@ PARTITIONS_PER_TASK = 16
 
 PAYLOADS = StructType([StructField("payload", BinaryType())])
 
-_INLINE_BYTES = 512 << 10
+_REQUESTS_PROPERTY = "shiftwise.requests"
+_PROPERTY_BYTES = 32 << 10
 _BATCH_BYTES = 4 << 20
 # A partial summary answers the request in some slot, for the partition or branch that is its origin.
 _PARTIALS = StructType([StructField("slot", IntegerType()), StructField("origin", IntegerType()), *PAYLOADS])
@@ -46,30 +48,40 @@ Request = tuple[int, Any]
 
 @dataclass(frozen=True)
 class Aggregation:
-    """``finish(sum of measure(block, argument), argument)`` over the blocks that ``read`` makes of a frame."""
+    """``finish(sum of measure(block, argument), argument)`` over the blocks that ``read`` makes of ``frame``."""
 
+    frame: DataFrame
     read: Callable[[Batches], Iterator]
     measure: Callable[[Any, Any], Any]
     finish: Callable[[Any, Any], Any]
 
-    def over_shards(self, frame: DataFrame, shards: int, requests: Sequence[Request], nbytes: int) -> dict[int, Any]:
+    def over_shards(self, shards: int, requests: Sequence[Request], nbytes: int) -> dict[int, Any]:
         """The answers by slot, when each fit lies in ``shards`` partitions and a summary takes ``nbytes``."""
-        spark, task_bytes = frame.sparkSession, len(requests) * nbytes
-        fewer = max(spark.sparkContext.defaultParallelism, shards // PARTITIONS_PER_TASK)
-        if task_bytes > COLLECT_BYTES and shards > fewer:
-            frame, shards = frame.coalesce(fewer), fewer
-        with _tasks(spark, self, requests) as tasks:
-            partials = frame.mapInArrow(tasks.sum_partition, _PARTIALS)
+        task_bytes = len(requests) * nbytes
+        with _shipped(self.frame.sparkSession, requests) as fetch:
+            tasks = _Tasks(self.read, self.measure, self.finish, fetch)
             if shards <= MERGE_FAN_IN and shards * task_bytes <= COLLECT_BYTES:
+                partials = self._reusable_scan if fetch is _requests_of_job else tasks.scan(self.frame)
                 totals = _merged(_collected(partials), fan_in=None)
                 return {slot: self.finish(total, requests[slot][1]) for slot, _, total in totals}
-            roots = _gathered_in_tree(partials, shards, len(requests))
-            return {slot: answer for slot, _, answer in _collected(roots.mapInArrow(tasks.finish_roots, _PARTIALS))}
 
-    def over_single_blocks(self, frame: DataFrame, requests: Sequence[Request]) -> dict[int, Any]:
+            fewer = max(self.frame.sparkSession.sparkContext.defaultParallelism, shards // PARTITIONS_PER_TASK)
+            if task_bytes > COLLECT_BYTES and shards > fewer:
+                roots = _gathered_in_tree(tasks.scan(self.frame.coalesce(fewer)), fewer, len(requests))
+            else:
+                roots = _gathered_in_tree(tasks.scan(self.frame), shards, len(requests))
+            return _answers(roots.mapInArrow(tasks.finish_roots, _PARTIALS))
+
+    def over_single_blocks(self, requests: Sequence[Request]) -> dict[int, Any]:
         """The answers by slot, when each fit is one block and there is nothing to merge."""
-        with _tasks(frame.sparkSession, self, requests) as tasks:
-            return {slot: answer for slot, _, answer in _collected(frame.mapInArrow(tasks.finish_blocks, _PARTIALS))}
+        with _shipped(self.frame.sparkSession, requests) as fetch:
+            tasks = _Tasks(self.read, self.measure, self.finish, fetch)
+            return _answers(self.frame.mapInArrow(tasks.finish_blocks, _PARTIALS))
+
+    @cached_property
+    def _reusable_scan(self) -> DataFrame:
+        """A scan that takes its requests from the job, and so is planned once however often it runs."""
+        return _Tasks(self.read, self.measure, self.finish, _requests_of_job).scan(self.frame)
 
 
 def merge(left: Any, right: Any) -> Any:
@@ -101,9 +113,15 @@ def _freeze_imported_objects() -> None:
 class _Tasks:
     """The executors' side of an aggregation. Arguments stay pickled until a task meets their fit."""
 
-    aggregation: Aggregation
+    read: Callable[[Batches], Iterator]
+    measure: Callable[[Any, Any], Any]
+    finish: Callable[[Any, Any], Any]
     pickled_requests: Callable[[], list[tuple[int, bytes]]]
 
+    def scan(self, frame: DataFrame) -> DataFrame:
+        """One partial summary per partition and request."""
+        return frame.mapInArrow(self.sum_partition, _PARTIALS)
+
     def sum_partition(self, batches: Batches) -> Batches:
         totals = {}
         for slot, _, summary in self._summaries(batches):
@@ -113,11 +131,11 @@ class _Tasks:
 
     def finish_roots(self, batches: Batches) -> Batches:
         totals = _merged(_as_partials(batches), fan_in=None)
-        return _as_batches((slot, 0, self.aggregation.finish(total, self._argument(slot))) for slot, _, total in totals)
+        return _as_batches((slot, 0, self.finish(total, self._argument(slot))) for slot, _, total in totals)
 
     def finish_blocks(self, batches: Batches) -> Batches:
         summaries = self._summaries(batches)
-        return _as_batches((slot, 0, self.aggregation.finish(total, argument)) for slot, argument, total in summaries)
+        return _as_batches((slot, 0, self.finish(total, argument)) for slot, argument, total in summaries)
 
     def _argument(self, slot: int) -> Any:
         return pickle.loads(self.pickled_requests()[slot][1])
@@ -127,23 +145,28 @@ class _Tasks:
         slots_of_fit, argument_of = defaultdict(list), cache(self._argument)
         for slot, (fit, _) in enumerate(self.pickled_requests()):
             slots_of_fit[fit].append(slot)
-        for block in self.aggregation.read(batches):
+        for block in self.read(batches):
             for slot in slots_of_fit[block.fit]:
-                yield slot, argument_of(slot), self.aggregation.measure(block, argument_of(slot))
+                yield slot, argument_of(slot), self.measure(block, argument_of(slot))
 
 
 @contextmanager
-def _tasks(spark: SparkSession, aggregation: Aggregation, requests: Sequence[Request]) -> Iterator[_Tasks]:
-    """Small requests travel with the task; others are broadcast for the duration of the job."""
-    pickled = [(fit, to_payload(argument)) for fit, argument in requests]
-    if sum(len(argument) for _, argument in pickled) <= _INLINE_BYTES:
-        yield _Tasks(aggregation, lambda: pickled)
-        return
-    shared = spark.sparkContext.broadcast(pickled)
-    try:
-        yield _Tasks(aggregation, lambda: shared.value)
-    finally:
-        shared.destroy()
+def _shipped(spark: SparkSession, requests: Sequence[Request]) -> Iterator[Callable[[], list[tuple[int, bytes]]]]:
+    """How tasks fetch the requests: small ones are a property of this thread's jobs, others are broadcast."""
+    context, pickled = spark.sparkContext, [(fit, to_payload(argument)) for fit, argument in requests]
+    with ExitStack() as cleanup:
+        if sum(len(argument) for _, argument in pickled) <= _PROPERTY_BYTES:
+            context.setLocalProperty(_REQUESTS_PROPERTY, base64.b64encode(to_payload(pickled)).decode())
+            cleanup.callback(context.setLocalProperty, _REQUESTS_PROPERTY, None)
+            yield _requests_of_job
+        else:
+            shared = context.broadcast(pickled)
+            cleanup.callback(shared.destroy)
+            yield lambda: shared.value
+
+
+def _requests_of_job() -> list[tuple[int, bytes]]:
+    return pickle.loads(base64.b64decode(TaskContext.get().getLocalProperty(_REQUESTS_PROPERTY)))
 
 
 def _gathered_in_tree(partials: DataFrame, shards: int, n_slots: int) -> DataFrame:
@@ -168,6 +191,10 @@ def _collected(partials: DataFrame) -> list[Partial]:
     return sorted(_as_partials(partials.toArrow().to_batches()), key=itemgetter(0, 1))
 
 
+def _answers(finished: DataFrame) -> dict[int, Any]:
+    return {slot: answer for slot, _, answer in _collected(finished)}
+
+
 def _as_partials(batches: Iterable[pa.RecordBatch]) -> Iterator[Partial]:
     for batch in batches:
         yield from zip(batch["slot"].tolist(), batch["origin"].tolist(), read_payloads([batch]))

@@ -269,32 +269,32 @@ class Blocks:
         ``nbytes`` bounds the size of one summary, and decides where the merging happens. A fit without
         rows gets no answer.
         """
-        requests = dict.fromkeys(self.fits) if requests is None else requests
-        aggregation = Aggregation(self.read, measure, finish or _unchanged)
+        aggregation = Aggregation(self.frame, self.read, measure, finish or _unchanged)
+        return self._answer(aggregation, dict.fromkeys(self.fits) if requests is None else requests, nbytes)
+
+    def iterate(self, states: Mapping[Key, Iteration]) -> dict[Key, Any]:
+        """The results of any number of iterations. Each scan advances all that are not yet done."""
+        if self.compact:
+            return self.aggregate(run_on_block, states)
+        step, states = Aggregation(self.frame, self.read, _measure, _advance), dict(states)
+        while running := {key: state for key, state in states.items() if not state.done}:
+            advanced = self._answer(step, running, max(state.nbytes for state in running.values()))
+            states |= {key: advanced[key] for key in running}
+        return {key: state.result for key, state in states.items()}
+
+    def _answer(self, aggregation: Aggregation, requests: Mapping[Key, Any], nbytes: int) -> dict[Key, Any]:
         per_job = max(1, len(requests) if self.compact else TASK_BYTES // max(nbytes, 1))
         results = {}
         for start in range(0, len(requests), per_job):
             keys = list(requests)[start : start + per_job]
             asked = [(key[0] if isinstance(key, tuple) else key, requests[key]) for key in keys]
             if self.compact:
-                answers = aggregation.over_single_blocks(self.frame, asked)
+                answers = aggregation.over_single_blocks(asked)
             else:
-                shards = self.shards or runtime.partition_count(self.frame)
-                answers = aggregation.over_shards(self.frame, shards, asked, nbytes)
+                answers = aggregation.over_shards(self.shards or runtime.partition_count(self.frame), asked, nbytes)
             results |= {keys[slot]: answer for slot, answer in answers.items()}
         return results
 
-    def iterate(self, states: Mapping[Key, Iteration]) -> dict[Key, Any]:
-        """The results of any number of iterations. Each scan advances all that are not yet done."""
-        if self.compact:
-            return self.aggregate(run_on_block, states)
-        states = dict(states)
-        while running := {key: state for key, state in states.items() if not state.done}:
-            nbytes = max(state.nbytes for state in running.values())
-            advanced = self.aggregate(_measure, running, _advance, nbytes)
-            states |= {key: advanced[key] for key in running}
-        return {key: state.result for key, state in states.items()}
-
 
 @dataclass(frozen=True)
 class PerFit:

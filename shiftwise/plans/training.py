@@ -100,17 +100,18 @@ def train(
     Unusable rows are counted and set aside in ``model_dir``; ``strict`` makes them an error. ``validate``
     adds a leak-free estimate of accuracy and AUC to the report, at the cost of fifty more fits.
     """
-    spark, unusable = samples.rows.sparkSession, set_aside(samples, model_dir)
-    if strict and any(unusable.values()):
+    spark, pooled = samples.rows.sparkSession, samples.only(*POOLED_SPLITS)
+    if strict:
         feature_stats.check_finite(samples.rows, ALL_SPLITS, samples.width, strict=True)
-        raise DirtyDataError(f"Some rows cannot be used: {unusable}")
+        if n_unusable := samples.unusable().count():
+            raise DirtyDataError(f"{n_unusable} rows have a label other than 0 and 1, or too many features")
 
-    samples = samples.only(*POOLED_SPLITS)
-    trained, variances = runtime.concurrently(
+    trained, unusable, variances = runtime.concurrently(
         spark,
         [
-            lambda: fit_model(samples, recipe),
-            lambda: feature_stats.variance_range(feature_stats.variances(samples.usable(), samples.width)),
+            lambda: fit_model(pooled, recipe),
+            lambda: set_aside(samples, model_dir),
+            lambda: feature_stats.variance_range(feature_stats.variances(pooled.usable(), samples.width)),
         ],
     )
     trained.model.save(spark, model_dir)

@@ -1,5 +1,7 @@
 """The block aggregation on each of its routes, mergeable summaries, and distributed ranks."""
 
+from contextlib import nullcontext
+from functools import partial
 from operator import attrgetter
 
 import numpy as np
@@ -8,6 +10,7 @@ from numpy.testing import assert_allclose, assert_array_equal
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from shiftwise import runtime
 from shiftwise.functions.arrays import digamma, row_product
 from shiftwise.operators import aggregation, blocks, profile
 from shiftwise.operators.blocks import ONLY_FIT, Blocks
@@ -37,6 +40,16 @@ def test_every_route_gives_the_same_totals(spark, monkeypatch, limits):
         assert_allclose(covariance, np.cov(factor * x[y == fit].T))
 
 
+@pytest.mark.parametrize("cache", [False, True])
+def test_side_by_side_iterations_over_a_shuffled_frame_keep_their_own_state(spark, cache):
+    x, y = made_up.planted(200, 3)
+    rows = Blocks.from_rows(made_up.frame(spark, x, y, np.arange(200) ** 5).repartition(3), ["sample_id"], shards=3)
+    with rows.cached() if cache else nullcontext(rows) as scanned:
+        searches = [{ONLY_FIT: OrderStatistics.at([rank], attrgetter("ids"))} for rank in (3, 150)]
+        found = runtime.concurrently(spark, [partial(scanned.iterate, search) for search in searches])
+    assert found == [{ONLY_FIT: [3**5]}, {ONLY_FIT: [150**5]}]
+
+
 def test_failed_tasks_and_lost_caches_change_nothing(spark):
     def fail_once(block, _):
         if TaskContext.get().attemptNumber() == 0:

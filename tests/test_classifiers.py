@@ -1,10 +1,13 @@
 """Every classifier against a direct implementation or, where its draws are free, against held-out accuracy."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
+from shiftwise import runtime
 from shiftwise.errors import FitError
 from shiftwise.operators.boosting import BoostingLearner
 from shiftwise.operators.forest import ForestLearner
@@ -64,7 +67,8 @@ def test_forest_learns(spark, data_dir, narrow_rows):
 def test_committees_combine_the_same_three_voters(spark, data_dir, narrow_rows):
     z, train = narrow_rows.aligned(), narrow_rows.train
     queries = classifiers.boosted_classifier, classifiers.voting_classifier, classifiers.stacking_classifier
-    boosted, voting, stacking = (brute.ordered(query(spark, data_dir), *KEYS) for query in queries)
+    frames = runtime.concurrently(spark, [partial(query, spark, data_dir) for query in queries])
+    boosted, voting, stacking = (brute.ordered(frame, *KEYS) for frame in frames)
     assert abs(boosted["probability"][train].mean() - narrow_rows.y[train].mean()) <= 0.03
     linear = [direct(z[train], narrow_rows.y[train], z) for direct in (brute.lr, brute.svm_calib)]
     for result in (voting, stacking):

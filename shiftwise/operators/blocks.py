@@ -224,6 +224,8 @@ class Blocks:
 
     def join(self, values: DataFrame) -> Blocks:
         """Attach the columns of ``values``, which has one row per fit and key and may replace ``features``."""
+        # The values derive from these same blocks, so a chain of joins would otherwise double its plan each time.
+        values = runtime.checkpoint(values)
         rows = self.to_rows(features="features" not in values.columns).join(values, ["fit", *self.keys])
         shards = runtime.shuffle_partitions(self.spark)
         return Blocks.from_rows(rows.sortWithinPartitions("fit"), self.keys, self.fits, max(shards, self.shards or 1))

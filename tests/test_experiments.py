@@ -52,8 +52,9 @@ def test_threshold_estimates_are_within_their_rank_error(spark, data_dir, runs):
 
 def test_estimates_hold_when_the_sketches_compress(spark):
     scores = spark.range(0, 400_000, 1, 4).selectExpr("0 AS run", "int(rand(1) < 0.3) AS label")
-    scores = scores.selectExpr("*", "1 - pow(rand(2), 4 + 4 * label) * 1e-6 AS probability").toPandas()
-    frame, p, y = spark.createDataFrame(scores), scores["probability"], scores["label"].to_numpy(int)
+    frame = scores.selectExpr("*", "1 - pow(rand(2), 4 + 4 * label) * 1e-6 AS probability")
+    table = frame.toArrow()
+    p, y = table["probability"].to_numpy(), table["label"].to_numpy().astype(int)
     assert metrics.estimate_auc(frame, ["run"]).first().auc_estimate == pytest.approx(brute.auc(p, y), abs=0.002)
     assert abs(np.sum(p >= thresholds.estimate_prior_thresholds(frame, ["run"]).first().threshold) - y.sum()) <= 401
 

@@ -80,7 +80,7 @@ def fold_batches(rows: DataFrame, folding: Folding, prepare: RowFunction) -> Ite
     by_repeat = [F.max(F.when(F.col("repeat_no") == repeat, F.col("fold"))) for repeat in range(folding.n_repeats)]
     folds = assign_folds(runtime.spread(labels, "sample_id"), folding).groupBy("sample_id")
     folds = folds.agg(F.array(by_repeat).alias("folds"))
-    folded = rows.select("sample_id", "label", "features").join(folds, "sample_id")
+    folded = rows.select("sample_id", "label", "features").join(folds.hint("shuffle_hash"), "sample_id")
     copies = folded.withColumn("fit", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     partition = F.col("fit") * shards + F.pmod(F.hash("sample_id"), F.lit(shards))
     placed = copies.repartitionById(lanes * shards, partition).sortWithinPartitions("sample_id")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,39 +13,42 @@ from shiftwise import storage
 from shiftwise.functions.columns import double_array, evaluated_once
 from shiftwise.sources import sinks
 
-# Work off what has arrived and stop. Pass for example ``{"processingTime": "1 minute"}`` to keep running.
-AVAILABLE_NOW = {"availableNow": True}
-
 SCORE_SCHEMA = "score_id bigint, run_id bigint, probability double, scored_at timestamp"
 _SAMPLE_FIELDS = "sample_id bigint, batch_id bigint, measured_at timestamp"
 
 
-def read_stream(spark: SparkSession, path: str, schema: StructType | str, max_files: int | None = None) -> DataFrame:
-    """A Parquet file or growing folder as a stream, at most ``max_files`` files per arrival."""
+@dataclass(frozen=True)
+class Pace:
+    """How a stream takes its input.
+
+    With an ``interval`` such as ``"1 minute"`` it keeps running; without one it works off what has arrived
+    and stops. ``max_files`` bounds the size of one arrival.
+    """
+
+    interval: str | None = None
+    max_files: int | None = None
+
+
+def read_stream(spark: SparkSession, path: str, schema: StructType | str, pace: Pace) -> DataFrame:
+    """A Parquet file, or a growing folder of them, as a stream with a declared schema."""
     reader = spark.readStream.schema(schema)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    if pace.max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", pace.max_files)
     # The file source accepts a single file only as the match of a pattern.
     path = storage.require(spark, path).rstrip("/")
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def read_sample_stream(
-    spark: SparkSession, path: str, features: Sequence[str], max_files: int | None = None
-) -> DataFrame:
+def read_sample_stream(spark: SparkSession, path: str, features: Sequence[str], pace: Pace) -> DataFrame:
     """Arriving samples, their feature columns matched by name and packed in the order of ``features``."""
     fields = StructType.fromDDL(_SAMPLE_FIELDS)
     schema = StructType([*fields, *(StructField(name, DoubleType()) for name in features)])
     packed = evaluated_once(double_array(features)).alias("features")
-    return read_stream(spark, path, schema, max_files).select(*fields.names, packed)
+    return read_stream(spark, path, schema, pace).select(*fields.names, packed)
 
 
 def start(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    out_dir: str,
-    trigger: Mapping = AVAILABLE_NOW,
-    mode: str = "append",
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], out_dir: str, pace: Pace, mode: str = "append"
 ) -> StreamingQuery:
     """Call ``handle(rows, arrival_no)`` for each arrival, keeping the stream's progress in ``out_dir``.
 
@@ -52,6 +56,7 @@ def start(
     give the same result when repeated.
     """
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", storage.child(out_dir, "progress"))
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return writer.foreachBatch(handle).trigger(**trigger).start()
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from shiftwise.plans.model import Model
 from shiftwise.sources.samples import Samples
 from shiftwise.sources.versions import KeyedTable
 from shiftwise.streaming import arrivals
-from shiftwise.streaming.arrivals import AVAILABLE_NOW
+from shiftwise.streaming.arrivals import Pace
 
 _BEFORE_FIRST_ARRIVAL = -1
 _MOMENTS_SCHEMA = (
@@ -27,9 +27,7 @@ _MOMENTS_SCHEMA = (
 )
 
 
-def score_stream(
-    spark: SparkSession, path: str, model_dir: str, out_dir: str, trigger: Mapping = AVAILABLE_NOW
-) -> StreamingQuery:
+def score_stream(spark: SparkSession, path: str, model_dir: str, out_dir: str, pace: Pace = Pace()) -> StreamingQuery:
     """Append each arriving sample's decision to ``predictions``, or the sample to ``quarantine``."""
     model = Model.load(spark, model_dir)
     usable = all_finite(F.col("features"), len(model.feature_names))
@@ -39,11 +37,11 @@ def score_stream(
         arrivals.append(scored, out_dir, "predictions", arrival_no)
         arrivals.append(rows.where(~usable), out_dir, "quarantine", arrival_no)
 
-    return arrivals.start(arrivals.read_sample_stream(spark, path, model.feature_names), handle, out_dir, trigger)
+    return arrivals.start(arrivals.read_sample_stream(spark, path, model.feature_names, pace), handle, out_dir, pace)
 
 
 def guard_stream(
-    spark: SparkSession, path: str, features: Sequence[str], out_dir: str, trigger: Mapping = AVAILABLE_NOW
+    spark: SparkSession, path: str, features: Sequence[str], out_dir: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Append finite samples to ``accepted``, the others to ``quarantine``, and counts to ``deliveries``."""
     clean = F.col("n_nan") + F.col("n_inf") == 0
@@ -64,8 +62,8 @@ def guard_stream(
         finally:
             rows.unpersist()
 
-    stream = with_fault_counts(arrivals.read_sample_stream(spark, path, features), len(features))
-    return arrivals.start(stream, handle, out_dir, trigger)
+    stream = with_fault_counts(arrivals.read_sample_stream(spark, path, features, pace), len(features))
+    return arrivals.start(stream, handle, out_dir, pace)
 
 
 def delivery_faults(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -73,7 +71,7 @@ def delivery_faults(spark: SparkSession, out_dir: str) -> DataFrame:
     return _per_delivery(arrivals.read_appended(spark, out_dir, "deliveries"))
 
 
-def track_alignment(train: Samples, path: str, out_dir: str, trigger: Mapping = AVAILABLE_NOW) -> StreamingQuery:
+def track_alignment(train: Samples, path: str, out_dir: str, pace: Pace = Pace()) -> StreamingQuery:
     """Start from the train rows' log moments and merge in those of each arrival, reading every row once."""
     spark, names = train.rows.sparkSession, train.feature_names
     table = _moments_table(spark, out_dir)
@@ -96,8 +94,8 @@ def track_alignment(train: Samples, path: str, out_dir: str, trigger: Mapping =
 
     if not table.exists():
         store(log_moments(train.usable()), _BEFORE_FIRST_ARRIVAL)
-    stream = arrivals.read_sample_stream(spark, path, names).where(all_finite(F.col("features"), len(names)))
-    return arrivals.start(stream, handle, out_dir, trigger)
+    stream = arrivals.read_sample_stream(spark, path, names, pace).where(all_finite(F.col("features"), len(names)))
+    return arrivals.start(stream, handle, out_dir, pace)
 
 
 def alignment_statistics(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +11,7 @@ from shiftwise.functions.columns import is_probability
 from shiftwise.operators.metrics import EVEN_ODDS, summarize_predictions
 from shiftwise.sources.versions import KeyedTable
 from shiftwise.streaming import arrivals
+from shiftwise.streaming.arrivals import Pace
 
 _MICROS_PER_DAY = 86_400_000_000
 _DAILY_SCHEMA = (
@@ -22,14 +21,14 @@ _DAILY_SCHEMA = (
 
 
 def track_daily_scores(
-    spark: SparkSession, path: str, out_dir: str, trigger: Mapping = arrivals.AVAILABLE_NOW, horizon: str | None = None
+    spark: SparkSession, path: str, out_dir: str, pace: Pace = Pace(), horizon: str | None = None
 ) -> StreamingQuery:
     """Keep one stored row per run and UTC day up to date, counting each ``score_id`` once.
 
     By default an event counts however late it is, so the state remembers every id; give such a session the
     RocksDB state store. A ``horizon`` such as ``"14 days"`` bounds the state and ignores older events.
     """
-    events = arrivals.read_stream(spark, path, arrivals.SCORE_SCHEMA)
+    events = arrivals.read_stream(spark, path, arrivals.SCORE_SCHEMA, pace)
     events = events.where(F.col("scored_at").isNotNull() & is_probability(F.col("probability")))
     if horizon is not None:
         events = events.withWatermark("scored_at", horizon)
@@ -40,7 +39,7 @@ def track_daily_scores(
     day = F.date_from_unix_date((F.unix_micros("window.start") / _MICROS_PER_DAY).cast("int"))
     table = _daily_table(spark, out_dir)
     changed_days = daily.withColumn("score_day", day)
-    return arrivals.start(changed_days, lambda rows, _: table.merge(rows), out_dir, trigger, "update")
+    return arrivals.start(changed_days, lambda rows, _: table.merge(rows), out_dir, pace, "update")
 
 
 def daily_scores(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from shiftwise.plans.model import Preparation
 from shiftwise.plans.recipe import Recipe
 from shiftwise.plans.training import fit_preparation
 from shiftwise.queries import alignment, ingest, profiling
-from shiftwise.sources.samples import Samples
+from shiftwise.sources.samples import ArrayTable, ColumnTables, Samples
 from tests import brute, made_up
 
 
@@ -36,6 +36,11 @@ def test_union_keeps_every_row_and_matches_features_by_name(spark, data_dir):
         assert repr([(row["sample_id"], row["label"], row["features"]) for row in rows]) == repr(expected)
 
 
+def test_sources_find_their_features(spark, data_dir):
+    assert list(ColumnTables(spark, data_dir).feature_names) == made_up.FEATURES
+    assert ArrayTable(spark, data_dir).load("train").width == made_up.WIDTH
+
+
 def test_union_names_the_features_that_a_table_lacks(spark, tmp_path):
     tables = made_up.sample_tables()
     tables["cross_domain_samples"] = tables["cross_domain_samples"].drop_columns(["f03", "f17"])

@@ -25,7 +25,10 @@ class GaussianBayes:
         # Classes are compared feature by feature, so a huge term that both share cancels exactly.
         distance_0, distance_1 = ((x - mean) ** 2 / variance for mean, variance in zip(self.means, self.variances))
         evidence = (distance_0 - distance_1).sum(axis=1) + np.log(self.variances[0] / self.variances[1]).sum()
-        return sigmoid(self.prior_log_odds + evidence / 2)
+        log_odds = self.prior_log_odds + evidence / 2
+        # Thousands of features push most rows next to 0 or 1, where this form keeps the last bit that ranks them.
+        doubt = sigmoid(-np.abs(log_odds))
+        return np.where(log_odds > 0, 1 - doubt, doubt)
 
 
 @dataclass(frozen=True)

@@ -214,7 +214,7 @@ def gnb(x, y, queries):
         variance = rows.var(axis=0) + 1e-9 * x.var(axis=0).max()
         surprise = (queries - rows.mean(axis=0)) ** 2 / variance + np.log(variance)
         evidence.append(np.log(len(rows)) - surprise.sum(axis=1) / 2)
-    return sigmoid(evidence[1] - evidence[0])
+    return sigmoid((evidence[1] - evidence[0]).astype(np.longdouble)).astype(float)
 
 
 def nearest(x, queries, k):

@@ -179,7 +179,11 @@ class Blocks:
         return self.flat_map(lambda block: (function(block),))
 
     def map_with(self, by_fit: Mapping[int, Any], function: Callable[[Block, Any], Block]) -> Blocks:
-        """Map each block together with its fit's entry of ``by_fit``, which is broadcast once."""
+        """Map each block together with its fit's entry of ``by_fit``.
+
+        ``by_fit`` is broadcast, so it holds fitted parameters, whose size is set by the features and the
+        settings, and never anything that grows with the rows.
+        """
         shared = self.spark.sparkContext.broadcast(dict(by_fit))
         return self.map(lambda block: function(block, shared.value[block.fit]))
 

@@ -115,44 +115,28 @@ class _Grove:
         """Bootstrap counts by drawn feature, bin, class and impure node."""
         counts = bootstrap_counts(block.ids, self.learner.seed, self.trees) * self.subset.mask(block)
         tree, row = np.nonzero(counts)
-        n_inner, row_start = self.feature.shape[1], row * self.width
-        node = np.zeros(len(row), np.intp)
-        for _ in range(n_inner.bit_length()):
-            at = tree * n_inner + node
-            node += node + 1 + (block.x.take(row_start + self.feature.take(at)) > self.last_left_bin.take(at))
-        node += tree * (n_inner + 1) - n_inner
-
-        drawn, alive = self.drawn_features, self.impure.take(node)
-        n_nodes = drawn.shape[1]
-        slot = (np.cumsum(self.impure) - 1)[node[alive]]
-        weights, row_start = counts[tree, row][alive].astype(np.float64), row_start[alive]
-        cell = block.labels[row[alive]] * n_nodes + slot
-        histograms = np.empty((len(drawn), self.learner.bins * 2 * n_nodes), np.float32)
-        for histogram, features in zip(histograms, drawn):
-            bins = block.x.take(row_start + features.take(slot)).astype(np.intp)
-            histogram[:] = np.bincount(bins * (2 * n_nodes) + cell, weights, len(histogram))
-        return histograms.reshape(len(drawn), self.learner.bins, 2, n_nodes)
+        node = self._reached(block.x, tree, row)
+        alive = self.impure.take(node)
+        weights, row = counts[tree, row][alive].astype(np.float64), row[alive]
+        impure_no = (np.cumsum(self.impure) - 1)[node[alive]]
+
+        n_draws, n_nodes = self.drawn_features.shape
+        row_start, class_and_node = row * self.width, block.labels[row] * n_nodes + impure_no
+        histograms = np.empty((n_draws, self.learner.bins * 2 * n_nodes), np.float32)
+        for histogram, features in zip(histograms, self.drawn_features):
+            bins = block.x.take(row_start + features.take(impure_no)).astype(np.intp)
+            histogram[:] = np.bincount(bins * (2 * n_nodes) + class_and_node, weights, len(histogram))
+        return histograms.reshape(n_draws, self.learner.bins, 2, n_nodes)
 
     def advance(self, histograms: np.ndarray) -> _Grove:
         """Split every impure node. One whose drawn features are all constant draws again a level lower."""
-        n_draws, n_bins, _, n_nodes = histograms.shape
-        at_most = np.tri(n_bins, dtype=histograms.dtype) @ histograms.reshape(n_draws, n_bins, 2 * n_nodes)
-        left = at_most.reshape(n_draws * n_bins, 2, n_nodes)
-        class_weights = self.subset.class_weights.astype(left.dtype)[:, None]
-        sides = np.array([left, left[-1] - left]) * class_weights
-        sizes = sides[:, :, 0] + sides[:, :, 1]
-        shares = sides[:, :, 1] / np.maximum(sizes, 1e-30)
-        # For two classes, the least Gini impurity is the greatest sum of positives times their share.
-        purity = (shares * sides[:, :, 1]).sum(axis=0) * (sizes.min(axis=0) > 0)
-        best, nodes = purity.argmax(axis=0), np.arange(n_nodes)
-        divides = purity[best, nodes] > 0
-        best = np.where(divides, best, n_bins - 1)
-
-        feature, last_left_bin = np.zeros(self.share.shape, np.int32), np.full(self.share.shape, _NO_SPLIT, np.uint8)
-        feature[self.impure] = self.drawn_features[best // n_bins, nodes]
-        last_left_bin[self.impure] = np.where(divides, best % n_bins, _NO_SPLIT)
+        draw, best_bin, child_shares = _purest_splits(histograms, self.subset.class_weights)
+        feature = np.zeros(self.share.shape, np.int32)
+        feature[self.impure] = self.drawn_features[draw, np.arange(len(draw))]
+        last_left_bin = np.full(self.share.shape, _NO_SPLIT, np.uint8)
+        last_left_bin[self.impure] = best_bin
         share = np.repeat(self.share[..., None], 2, axis=-1)
-        share[self.impure] = shares[:, best, nodes].T
+        share[self.impure] = child_shares
         impure = self.impure[..., None] & (share > 0) & (share < 1)
         return replace(
             self,
@@ -162,6 +146,33 @@ class _Grove:
             impure=impure.reshape(len(share), -1),
         )
 
+    def _reached(self, bins: np.ndarray, tree: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """For pairs of a tree and a row, the flat position in ``share`` of the node that the row reaches."""
+        n_inner, row_start = self.feature.shape[1], row * self.width
+        node = np.zeros(len(row), np.intp)
+        for _ in range(n_inner.bit_length()):
+            split = tree * n_inner + node
+            goes_right = bins.take(row_start + self.feature.take(split)) > self.last_left_bin.take(split)
+            node = 2 * node + 1 + goes_right
+        return tree * (n_inner + 1) + node - n_inner
+
+
+def _purest_splits(histograms: np.ndarray, class_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node: the best draw, its last bin on the left, and both children's weighted share of label 1."""
+    n_draws, n_bins, _, n_nodes = histograms.shape
+    at_most = np.tri(n_bins, dtype=histograms.dtype) @ histograms.reshape(n_draws, n_bins, 2 * n_nodes)
+    left = at_most.reshape(n_draws * n_bins, 2, n_nodes)
+    sides = np.array([left, left[-1] - left]) * class_weights.astype(left.dtype)[:, None]
+    positives = sides[:, :, 1]
+    sizes = sides[:, :, 0] + positives
+    shares = positives / np.maximum(sizes, 1e-30)
+
+    # For two classes, the least Gini impurity is the greatest sum of positives times their share.
+    purity = (shares * positives).sum(axis=0) * (sizes.min(axis=0) > 0)
+    divides = purity.max(axis=0) > 0
+    best = np.where(divides, purity.argmax(axis=0), n_bins - 1)
+    return best // n_bins, np.where(divides, best % n_bins, _NO_SPLIT), shares[:, best, np.arange(n_nodes)].T
+
 
 def _first_cuts(cuts: Cuts) -> np.ndarray:
     return 1 + np.cumsum(cuts.per_feature, dtype=np.intp) - cuts.per_feature

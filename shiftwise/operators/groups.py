@@ -102,6 +102,7 @@ def fit_groups(rows: DataFrame, keys: Sequence[str], features: Sequence[str], pr
     if not len(hot_keys):
         return rows.groupBy(*keys).applyInArrow(fit_small, schema)
 
+    # The broadcast has at most one row per shuffle partition.
     fits = range(len(hot_keys))
     hot = F.broadcast(spark.createDataFrame(hot_keys.append_column("fit", pa.array(fits, pa.int32()))))
     small = rows.join(hot, list(keys), "left_anti").groupBy(*keys).applyInArrow(fit_small, schema)

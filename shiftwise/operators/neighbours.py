@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from shiftwise import runtime
 from shiftwise.functions.arrays import hashed_uniform, to_lists, to_matrix
+from shiftwise.functions.distances import nearest, squared_distances
 from shiftwise.operators.blocks import BLOCK_CELLS, ONLY_FIT, Block, Blocks
 from shiftwise.operators.subsets import Subsets
 
@@ -31,12 +32,7 @@ MAX_CELLS = 4096
 _LANDMARKS_PER_CELL = 32
 _LANDMARK_CELLS = 1 << 22
 _TILE_CELLS = 1 << 21
-# The distances between this many queries and members stay in the processor's cache.
-_QUERY_CHUNK, _MEMBER_CHUNK = 128, 768
 _CALIBRATION_QUERIES = 400
-# Squared distances from a matrix product are only this accurate, relative to the squared norms.
-_SLACK = 1e-11
-_FAR = 1e300
 
 _TILE = ("fit", "cell", "member_part", "query_part")
 _NEIGHBOUR_FIELDS = "fit int, neighbour_id bigint, neighbour_label int, distance double"
@@ -62,21 +58,21 @@ class CellMap:
         return cls(cells.centres[sizes >= k] if sizes.max() >= k else cells.centres[:1], landmarks)
 
     def home(self, x: np.ndarray) -> np.ndarray:
-        return np.concatenate([squares.argmin(axis=1) for squares, _ in _squared_distances(x, self.centres)])
+        return np.concatenate([squares.argmin(axis=1) for squares, _ in squared_distances(x, self.centres)])
 
     def bound(self, x: np.ndarray, k: int) -> np.ndarray:
         """A distance within which each row is sure to have ``k`` neighbours."""
         if len(self.landmarks) < k:
             return np.full(len(x), np.inf)
-        chunks = _squared_distances(x, self.landmarks)
+        chunks = squared_distances(x, self.landmarks)
         return np.sqrt(np.concatenate([np.partition(squares, k - 1)[:, k - 1] + slack for squares, slack in chunks]))
 
     def remoteness(self, x: np.ndarray, bound: np.ndarray) -> np.ndarray:
         """For each row and cell, the least possible distance to a member, as a share of the row's bound."""
         parts = []
-        for squares, slack in _squared_distances(x, self.centres):
+        for squares, slack in squared_distances(x, self.centres):
             homes = self.centres[squares.argmin(axis=1)]
-            spans = np.vstack([apart + extra[:, None] for apart, extra in _squared_distances(homes, self.centres)])
+            spans = np.vstack([apart + extra[:, None] for apart, extra in squared_distances(homes, self.centres)])
             parts.append(np.maximum(squares - (squares.min(axis=1) + slack)[:, None], 0) / (2 * np.sqrt(spans)))
         return np.vstack(parts) / bound[:, None]
 
@@ -109,12 +105,21 @@ class NeighbourIndex:
         visits, members = self._tiled(queries, reach)
 
         def nearest_in_tile(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-            visitor, resident, distance = _nearest(visitors, residents, k)
+            if not (len(visitors) and len(residents)):
+                return pa.table({})
+            visitor, resident, distance = nearest(
+                to_matrix(visitors["features"]),
+                visitors["bound"].to_numpy(),
+                to_matrix(residents["features"]),
+                residents["neighbour_id"].to_numpy(),
+                k,
+            )
             left = visitors.select([*keys, "fit"]).take(visitor)
             right = residents.select(["neighbour_id", "neighbour_label"]).take(resident)
             return pa.table([*left.columns, *right.columns, distance], names=schema.names)
 
         candidates = visits.groupBy(*_TILE).cogroup(members.groupBy(*_TILE)).applyInArrow(nearest_in_tile, schema)
+        # Spark sorts fastest when the first key is the most selective one.
         place = F.row_number().over(Window.partitionBy(*reversed(keys), "fit").orderBy("distance", "neighbour_id"))
         return candidates.withColumn("place", place).where(F.col("place") <= k)
 
@@ -148,9 +153,8 @@ class NeighbourIndex:
         grid = F.broadcast(runtime.checkpoint(supply.join(demand, ["fit", "cell"])))
 
         def tiled(rows: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:
-            columns = [F.col(name).alias(name) for name in rows.columns]
             return rows.join(grid, ["fit", "cell"]).select(
-                *columns,
+                *rows.columns,
                 F.pmod(F.hash(*keys), f"{own}_parts").alias(f"{own}_part"),
                 F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(f"{other}_part"),
             )
@@ -232,7 +236,7 @@ class _Closest:
     @classmethod
     def of(cls, block: Block, asked: tuple[np.ndarray, int]) -> _Closest:
         queries, k = asked
-        squares = np.vstack([squares for squares, _ in _squared_distances(queries, block.x)])
+        squares = np.vstack([squares for squares, _ in squared_distances(queries, block.x)])
         return cls(k, squares, np.broadcast_to(block.column("cell"), squares.shape)).trimmed()
 
     def trimmed(self) -> _Closest:
@@ -273,63 +277,3 @@ def _routes(block: Block, cells: CellMap, k: int, reach: float) -> Iterator[tupl
         visited = cells.remoteness(block.x[start : start + step], bound) <= reach
         # A shortened search may skip the rows that gave the bound, and must then accept farther ones.
         yield start, bound if reach >= 1 else np.full_like(bound, np.inf), visited
-
-
-def _lifted(x: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Both sets of rows, extended so that their dot products are squared distances, and the error per row of x."""
-    own, theirs = np.einsum("ij,ij->i", x, x), np.einsum("ij,ij->i", others, others)
-    slack = _SLACK * (own + theirs.max()) + np.finfo(float).tiny
-    left = np.column_stack([x, own, np.ones(len(x))])
-    right = np.column_stack([-2 * others, np.ones(len(others)), theirs])
-    return left, right, slack
-
-
-def _squared_distances(x: np.ndarray, others: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For consecutive slices of ``x``: the squared distances to ``others`` and each row's margin of error."""
-    left, right, slack = _lifted(x, others)
-    step = max(16, _QUERY_CHUNK * _MEMBER_CHUNK // len(others))
-    for start in range(0, len(x), step):
-        yield left[start : start + step] @ right.T, slack[start : start + step]
-
-
-def _shortlist(queries: np.ndarray, members: np.ndarray, limit: np.ndarray, slack: np.ndarray, k: int):
-    """The pairs of lifted rows that may be among a query's ``k`` nearest within its squared ``limit``.
-
-    ``members`` is dealt to a few groups: (turn, group, feature). The k-th smallest of the groups' minima
-    bounds the k-th distance, and only groups whose minimum is within that bound are looked at again.
-    """
-    n_groups, width = members.shape[1:]
-    minima, found = np.full((len(queries), n_groups), np.inf), []
-    step = max(1, _MEMBER_CHUNK // n_groups)
-    for start in range(0, len(members), step):
-        squares = (members[start : start + step].reshape(-1, width) @ queries.T).reshape(-1, n_groups, len(queries))
-        newest = squares.min(axis=0)
-        minima = np.minimum(minima, newest.T, order="C")
-        limit = np.minimum(limit, np.sort(minima)[:, k - 1] + slack)
-        group, query = np.nonzero(newest <= limit)
-        turn, hit = np.nonzero(squares[:, group, query] <= limit[query])
-        found.append((query[hit], (start + turn) * n_groups + group[hit], squares[turn, group[hit], query[hit]]))
-    query, member, squares = map(np.concatenate, zip(*found))
-    close = (squares <= limit[query]) & (squares < _FAR)
-    return query[close], member[close]
-
-
-def _nearest(visitors: pa.Table, residents: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row numbers and exact distances of each visitor's ``k`` nearest residents within its bound."""
-    if not (len(visitors) and len(residents)):
-        return np.arange(0), np.arange(0), np.zeros(0)
-    queries, members = to_matrix(visitors["features"]), to_matrix(residents["features"])
-    lifted_queries, lifted_members, slack = _lifted(queries, members)
-    filler = np.zeros((-len(members) % (4 * k), lifted_members.shape[1]))
-    filler[:, -1] = _FAR
-    dealt = np.vstack([lifted_members, filler]).reshape(-1, 4 * k, filler.shape[1])
-    limits, ids = visitors["bound"].to_numpy() ** 2 + slack, residents["neighbour_id"].to_numpy()
-    found = []
-    for start in range(0, len(queries), _QUERY_CHUNK):
-        rows = slice(start, start + _QUERY_CHUNK)
-        query, member = _shortlist(lifted_queries[rows], dealt, limits[rows], slack[rows], k)
-        distance = np.sqrt(np.square(queries[start + query] - members[member]).sum(axis=1))
-        order = np.lexsort((ids[member], distance, query))
-        order = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
-        found.append((start + query[order], member[order], distance[order]))
-    return tuple(map(np.concatenate, zip(*found)))

@@ -62,7 +62,8 @@ class Trees:
             row_starts = np.arange(len(rows))[:, None] * x.shape[1]
             node = np.zeros((len(rows), n_trees), np.intp)
             for _ in range(n_inner.bit_length()):
-                at = roots + node
-                node += node + 1 + (rows.take(row_starts + self.feature.take(at)) > self.threshold.take(at))
+                split = roots + node
+                goes_right = rows.take(row_starts + self.feature.take(split)) > self.threshold.take(split)
+                node = 2 * node + 1 + goes_right
             totals[start : start + _DESCENT_ROWS] = self.leaves.take(first_leaves + node - n_inner).sum(axis=1)
         return totals

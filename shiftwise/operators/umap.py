@@ -101,6 +101,7 @@ class UmapLearner:
         edges = fuzzy_graph(train, index).withColumn("part", F.pmod(F.hash("owner_id"), F.lit(n_parts)))
         edges = runtime.checkpoint(edges.select(*_PART, "low_id", "high_id", "weight"))
         touched = edges.select(*_PART, F.explode(F.array("low_id", "high_id")).alias("vertex_id")).distinct()
+        # Fresh aliases keep these keys apart from the edges' own when the two are cogrouped.
         touched = runtime.checkpoint(touched.select([F.col(name).alias(name) for name in touched.columns]))
 
         positions, curve = self._start(train), similarity_curve(self.min_distance)

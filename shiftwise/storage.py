@@ -36,6 +36,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create ``folder`` and its parents where they are absent, and return its full URI."""
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write one small file, creating its folder if needed."""
     file_system, location = _resolve(spark, path)

@@ -5,6 +5,8 @@ Such a layout is a flat array with ``offsets``: sequence ``i`` is ``flat[offsets
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -41,6 +43,15 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Cut items into ranges whose ``sizes`` add up to at most ``limit``; a larger item is a range of its own."""
+    offsets, start = offsets_of(sizes), 0
+    while start < len(sizes):
+        stop = max(int(np.searchsorted(offsets, offsets[start] + limit, side="right")) - 1, start + 1)
+        yield start, stop
+        start = stop
+
+
 def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each sequence; zero for an empty one."""
     filled = np.diff(offsets) > 0
@@ -71,10 +82,23 @@ def true_runs(mask: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.flatnonzero(apart & padded[1:]), np.flatnonzero(apart & padded[:-1])
 
 
+def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` positions lie in at least one of some spans, which may overlap."""
+    steps = np.zeros(size + 1, dtype=np.int32)
+    np.add.at(steps, starts, np.int32(1))
+    np.add.at(steps, ends, np.int32(-1))
+    return np.cumsum(steps[:-1], dtype=np.int32) > 0
+
+
+def chunks_at(data: np.ndarray) -> np.ndarray:
+    """For every position in the bytes ``data``, the next eight as an integer; zeros follow the end."""
+    padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)])
+    return np.ndarray(len(data) + 1, dtype="<u8", buffer=padded, strides=(1,))
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of the bytes ``data``, which depends on the span's content alone."""
-    padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)])
-    chunk_at = np.ndarray(len(data) + 1, dtype="<u8", buffer=padded, strides=(1,))
+    chunk_at = chunks_at(data)
     hashes = mix(chunk_at[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64)
 
     long = np.flatnonzero(lengths > 8)

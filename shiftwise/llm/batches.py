@@ -33,15 +33,53 @@ def map_batches(frame: DataFrame, function: Callable[[Batches], Iterable[list]],
     return frame.mapInArrow(typed, struct)
 
 
+def map_groups(frame: DataFrame, key: str, function: Callable[[pa.Table], list], schema: str) -> DataFrame:
+    """Apply a function that returns a list of columns to each of few, large groups, which the caller bounds."""
+    runtime.ship_package(frame.sparkSession)
+    struct = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(struct)
+    return frame.groupBy(key).applyInArrow(lambda rows: pa.table(function(rows), schema=arrow_schema), struct)
+
+
+def map_group_pairs(
+    left: DataFrame, right: DataFrame, key: str, function: Callable[[pa.Table, pa.Table], list], schema: str
+) -> DataFrame:
+    """Like ``map_groups``, for the groups of two frames that have the same key."""
+    runtime.ship_package(left.sparkSession)
+    struct = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(struct)
+    pairs = left.groupBy(key).cogroup(right.groupBy(key))
+    return pairs.applyInArrow(lambda first, second: pa.table(function(first, second), schema=arrow_schema), struct)
+
+
+def map_small_groups(
+    frame: DataFrame, key: str, function: Callable[[pa.RecordBatch, np.ndarray], Iterable[list]], schema: str
+) -> DataFrame:
+    """Stream many small groups through a function, which gets a batch of whole groups and their offsets at a time."""
+
+    def whole_groups(batches: Batches) -> Iterator[pa.RecordBatch]:
+        unfinished: list[pa.RecordBatch] = []
+        for batch in batches:
+            rows = pa.concat_batches([*unfinished, batch])
+            last_start = arrays.run_offsets(rows[key].to_numpy())[-2]
+            if last_start:
+                yield rows.slice(0, last_start)
+            unfinished = [rows.slice(last_start)]
+        yield from unfinished
+
+    def apply(batches: Batches) -> Iterator[list]:
+        for rows in whole_groups(batches):
+            yield from function(rows, arrays.run_offsets(rows[key].to_numpy()))
+
+    return map_batches(frame.repartition(key).sortWithinPartitions(key), apply, schema)
+
+
 def slices(batches: Batches, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices with at most ``max_bytes`` of ``text``; a longer text is a slice of its own."""
     for batch in batches:
-        offsets = arrays.offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
-        start = 0
-        while start < batch.num_rows:
-            stop = max(int(np.searchsorted(offsets, offsets[start] + max_bytes, side="right")) - 1, start + 1)
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        for start, stop in arrays.bounded_ranges(sizes, max_bytes):
             yield batch.slice(start, stop - start)
-            start = stop
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -63,6 +101,11 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), values)
 
 
+def flat_list(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
+    """The inverse of ``list_array``; a null list is an empty one."""
+    return lists.flatten(), arrays.offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each word of each text, A to Z lower-cased, and the texts' offsets among them."""
     data, offsets = flat_bytes(pc.ascii_lower(texts))

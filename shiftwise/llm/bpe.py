@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftwise.llm import arrays
-from shiftwise.llm.batches import Batches, binary_array, flat_bytes, list_array, map_batches, slices
+from shiftwise.llm.batches import Batches, binary_array, flat_bytes, flat_list, list_array, map_batches, slices
 from shiftwise.llm.columns import text_or_empty
 from shiftwise.llm.perfect_hash import PerfectHash
 
@@ -160,11 +160,11 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, _DECODED_ROWS):
                 doc_ids, lists = batch.slice(start, _DECODED_ROWS).columns
-                offsets = arrays.offsets_of(lists.value_lengths().to_numpy())
-                yield [doc_ids, shared.value.decode(lists.flatten().to_numpy(), offsets)]
+                ids, offsets = flat_list(lists)
+                yield [doc_ids, shared.value.decode(ids.to_numpy(), offsets)]
 
-    ids = F.array_compact(F.coalesce("token_ids", F.array().cast("array<int>")))
-    return map_batches(encoded.select("doc_id", ids.alias("token_ids")), decode_slices, "doc_id long, decoded binary")
+    lists = encoded.select("doc_id", F.array_compact("token_ids").alias("token_ids"))
+    return map_batches(lists, decode_slices, "doc_id long, decoded binary")
 
 
 def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:

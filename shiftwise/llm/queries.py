@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from shiftwise.llm import bpe, tables
 from shiftwise.llm.decontamination import find_contamination
+from shiftwise.llm.jaccard_join import similarity_classes
 from shiftwise.llm.language_id import LanguageIdentifier
+from shiftwise.llm.line_dedup import dedup_lines
+from shiftwise.llm.pitman_yor import PitmanYorModel
 from shiftwise.llm.quality import QualityModel
+from shiftwise.llm.substring_dedup import remove_repeats
 from shiftwise.llm.url_filter import Rule, judge_urls
 
 # The crawl's allow and block list.
@@ -26,6 +30,16 @@ def _held_out(n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds).eqNullSafe(1).alias("held_out")
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by sharing 85% of their four-word shingles."""
+    return similarity_classes(tables.read(spark, data_dir, "documents"), ngram=4, threshold=0.85)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that equal an earlier line of the corpus or are one edit away from one."""
+    return dedup_lines(tables.read(spark, data_dir, "documents"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokenize every document and decode it again; report the token count and digests of both results."""
     coded = bpe.round_trip(tables.read(spark, data_dir, "documents"), tables.tokenizer())
@@ -49,6 +63,27 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(tables.read(spark, data_dir, "pages"), map(Rule.parse, URL_RULES))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a Pitman-Yor language model from four fifths of the documents, and score all."""
+    docs = tables.read(spark, data_dir, "documents")
+    model = PitmanYorModel.fit(docs.where(~_held_out(5)))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", _held_out(5), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every repeated string of 200 bytes out of the documents; report how much went and a digest of the rest."""
+    return remove_repeats(tables.read(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from two thirds of the documents, and predict the language of all."""
     docs = tables.read(spark, data_dir, "documents")

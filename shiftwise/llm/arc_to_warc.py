@@ -19,6 +19,7 @@ from shiftwise.llm import warc
 from shiftwise.llm.arc import ArcReader, ArcRecord
 from shiftwise.llm.archive_files import create_file, deal_files, list_files, open_file
 from shiftwise.llm.batches import Batches, map_batches
+from shiftwise.llm.columns import per_key
 
 # Values that the WARC standard fixes.
 _HTTP_RESPONSE = "application/http;msgtype=response"
@@ -83,7 +84,7 @@ def _revisits(archives: DataFrame, min_bytes: int, precedence: Column) -> DataFr
     identity = F.struct(precedence.alias("precedence"), "record_id", "url", "date").alias("identity")
     large = index.where(F.col("payload_bytes") >= min_bytes).select("name", "offset", "payload_digest", identity)
     large = runtime.checkpoint(large)
-    originals = large.groupBy("payload_digest").agg(F.min("identity").alias("original"), F.count("*").alias("n"))
+    originals = per_key(large, ["payload_digest"], F.min("identity").alias("original"), F.count("*").alias("n"))
     copies = large.join(originals.where("n > 1"), "payload_digest").where("identity.record_id != original.record_id")
     revisit = F.struct("offset", "original.record_id", "original.url", "original.date")
     return copies.groupBy("name").agg(F.collect_list(revisit).alias("revisits"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +50,15 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*key_columns(docs), F.struct("*").alias("row"))
 
 
+def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregates of ``rows`` by ``keys``, to be joined back to rows among which one key may be hot.
+
+    Adaptive execution splits a hot key's partition only if both sides of a join come straight from a shuffle. The keys
+    are therefore returned as new expressions, which keeps Spark from running the join in the aggregate's own stage.
+    """
+    return rows.groupBy(*keys).agg(*aggregates).withColumns({key: F.greatest(key, key) for key in keys})
+
+
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts in UTF-8, plus a few bytes a row so that many empty texts also have a size."""
     return docs.agg(F.sum(F.octet_length(text_or_empty()).cast("long") + 16)).first()[0] or 0

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftwise import runtime
-from shiftwise.llm.columns import KEY, WORD, key_columns, keyed_rows, let
+from shiftwise.llm.columns import KEY, WORD, key_columns, keyed_rows, let, per_key
 
 # Lines are cut alike if their lengths are in one class of this many characters per allowed edit.
 _CLASS_WIDTH = 8
@@ -64,7 +64,7 @@ def _line_pieces(max_edits: int, min_chars: int) -> Column:
 def _exact_repeats(prints: DataFrame) -> DataFrame:
     """The places of lines that equal an earlier one."""
     digest = ["digest", "check"]
-    firsts = prints.groupBy(digest).agg(F.min("place").alias("first"), F.count("*").alias("n_places"))
+    firsts = per_key(prints, digest, F.min("place").alias("first"), F.count("*").alias("n_places"))
     return prints.join(firsts.where("n_places > 1"), digest).where("place > first").select("place")
 
 
@@ -99,7 +99,9 @@ def _common_start(first: Column, second: Column, limit: Column) -> Column:
 def _trimmed(members: DataFrame) -> DataFrame:
     """Drop groups of one, and cut off the start and the end that all cores of a group share."""
     core = F.col("core")
-    extremes = members.groupBy("group").agg(
+    extremes = per_key(
+        members,
+        ["group"],
         F.min(core).alias("least"),
         F.max(core).alias("greatest"),
         F.min(F.reverse(core)).alias("least_reversed"),

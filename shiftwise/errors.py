@@ -11,3 +11,7 @@ class DirtyDataError(ValueError):
 
 class FitError(ValueError):
     """The rows cannot support the requested model, for example because they hold one class only."""
+
+
+class ConvergenceError(FitError):
+    """A solver used up its steps before it reached its tolerance."""

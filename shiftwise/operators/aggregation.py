@@ -1,87 +1,35 @@
-"""A tree aggregation for DataFrames, for summaries such as matrices that SQL aggregates cannot hold.
+"""Sum summaries, such as matrices, that SQL aggregates cannot hold, with Spark's tree reduction and shuffles.
 
-Each task sums its own blocks. A few small partial summaries are then collected and merged; many or large
-ones are merged by the executors, a bounded number at a time, so that only the answers are collected.
-Partials always merge in the order of their partitions, which makes floating-point sums repeatable.
+The rows are an RDD of blocks, each of which names its ``fit``. A *request* asks for the sum of a measure over one
+fit's blocks, and its key is that fit or a tuple that starts with it. Summaries merge with ``+``.
 """
 
 from __future__ import annotations
 
-import base64
-import gc
 import math
-import pickle
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
-from functools import cache, cached_property, reduce
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
 
-import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
+from pyspark import RDD
 
-# Partial summaries up to this total are collected as they are.
-COLLECT_BYTES = 16 << 20
+from shiftwise import runtime
+
+Key = int | tuple
+Step = Callable[[Any, Any], Any]
+
+# Summaries of up to this size per task and fan-in are reduced in a tree; larger ones are merged by request.
+COLLECT_BYTES = 32 << 20
 MERGE_FAN_IN = 64
+# The most summary state that one task accumulates; more requests than fit are split over several jobs.
+TASK_BYTES = 512 << 20
 # A task with large summaries reads up to this many partitions, so that fewer summaries are shuffled.
 PARTITIONS_PER_TASK = 16
 
-PAYLOADS = StructType([StructField("payload", BinaryType())])
-
-_REQUESTS_PROPERTY = "shiftwise.requests"
-_PROPERTY_BYTES = 32 << 10
-_BATCH_BYTES = 4 << 20
-# A partial summary answers the request in some slot, for the partition or branch that is its origin.
-_PARTIALS = StructType([StructField("slot", IntegerType()), StructField("origin", IntegerType()), *PAYLOADS])
-
-Batches = Iterator[pa.RecordBatch]
-Partial = tuple[int, int, Any]
-# The fit that a request is about, and its argument.
-Request = tuple[int, Any]
-
-
-@dataclass(frozen=True)
-class Aggregation:
-    """``finish(sum of measure(block, argument), argument)`` over the blocks that ``read`` makes of ``frame``."""
-
-    frame: DataFrame
-    read: Callable[[Batches], Iterator]
-    measure: Callable[[Any, Any], Any]
-    finish: Callable[[Any, Any], Any]
-
-    def over_shards(self, shards: int, requests: Sequence[Request], nbytes: int) -> dict[int, Any]:
-        """The answers by slot, when each fit lies in ``shards`` partitions and a summary takes ``nbytes``."""
-        task_bytes = len(requests) * nbytes
-        with _shipped(self.frame.sparkSession, requests) as fetch:
-            tasks = _Tasks(self.read, self.measure, self.finish, fetch)
-            if shards <= MERGE_FAN_IN and shards * task_bytes <= COLLECT_BYTES:
-                partials = self._reusable_scan if fetch is _requests_of_job else tasks.scan(self.frame)
-                totals = _merged(_collected(partials), fan_in=None)
-                return {slot: self.finish(total, requests[slot][1]) for slot, _, total in totals}
-
-            fewer = max(self.frame.sparkSession.sparkContext.defaultParallelism, shards // PARTITIONS_PER_TASK)
-            if task_bytes > COLLECT_BYTES and shards > fewer:
-                roots = _gathered_in_tree(tasks.scan(self.frame.coalesce(fewer)), fewer, len(requests))
-            else:
-                roots = _gathered_in_tree(tasks.scan(self.frame), shards, len(requests))
-            return _answers(roots.mapInArrow(tasks.finish_roots, _PARTIALS))
-
-    def over_single_blocks(self, requests: Sequence[Request]) -> dict[int, Any]:
-        """The answers by slot, when each fit is one block and there is nothing to merge."""
-        with _shipped(self.frame.sparkSession, requests) as fetch:
-            tasks = _Tasks(self.read, self.measure, self.finish, fetch)
-            return _answers(self.frame.mapInArrow(tasks.finish_blocks, _PARTIALS))
-
-    @cached_property
-    def _reusable_scan(self) -> DataFrame:
-        """A scan that takes its requests from the job, and so is planned once however often it runs."""
-        return _Tasks(self.read, self.measure, self.finish, _requests_of_job).scan(self.frame)
+
+def fit_of(key: Key) -> int:
+    """The fit that a request is about."""
+    return key[0] if isinstance(key, tuple) else key
 
 
 def merge(left: Any, right: Any) -> Any:
@@ -91,123 +39,61 @@ def merge(left: Any, right: Any) -> Any:
     return (left.astype(float) if getattr(left, "dtype", None) == "float32" else left) + right
 
 
-def to_payload(value: Any) -> bytes:
-    return pickle.dumps(value, pickle.HIGHEST_PROTOCOL)
+def aggregate(blocks: RDD, measure: Step, requests: Mapping[Key, Any], finish: Step, nbytes: int) -> dict[Key, Any]:
+    """For every request, ``finish(sum of measure(block, argument), argument)``; ``nbytes`` bounds one summary."""
+    per_job, keys, answers = max(1, TASK_BYTES // max(nbytes, 1)), list(requests), {}
+    for start in range(0, len(keys), per_job):
+        asked = {key: requests[key] for key in keys[start : start + per_job]}
+        with runtime.Shared(blocks.context, asked) as arguments:
+            answers |= _answer(blocks, measure, arguments, finish, len(asked) * nbytes)
+    return answers
 
 
-def read_payloads(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
-    _freeze_imported_objects()
-    for batch in batches:
-        for payload in batch.column("payload"):
-            yield pickle.loads(payload.as_buffer())
+def _answer(blocks: RDD, measure: Step, arguments: runtime.Shared, finish: Step, task_bytes: int) -> dict[Key, Any]:
+    keys_of_fit = _keys_by_fit(arguments.keys)
 
+    def sum_partition(partition: Iterable) -> Iterator[dict[Key, Any]]:
+        totals = {}
+        for block in partition:
+            totals = _merge_by_key(totals, {key: measure(block, arguments[key]) for key in keys_of_fit[block.fit]})
+        yield totals
 
-@cache
-def _freeze_imported_objects() -> None:
-    """A reused Python worker collects garbage after every task. Sparing it the imported modules saves 50 ms."""
-    if TaskContext.get() is not None:
-        gc.freeze()
+    shards = blocks.getNumPartitions()
+    if min(shards, MERGE_FAN_IN) * task_bytes <= COLLECT_BYTES:
+        depth = math.ceil(math.log(max(shards, 2), MERGE_FAN_IN))
+        totals = blocks.mapPartitions(sum_partition).treeAggregate({}, _merge_by_key, _merge_by_key, depth)
+        return {key: finish(total, arguments[key]) for key, total in totals.items()}
 
+    cores = blocks.context.defaultParallelism
+    tasks = min(shards, max(cores, shards // PARTITIONS_PER_TASK))
+    partials = (blocks.coalesce(tasks) if tasks < shards else blocks).mapPartitions(sum_partition).flatMap(dict.items)
+    if tasks > MERGE_FAN_IN:
+        branches = partials.mapPartitionsWithIndex(lambda no, sums: (((k, no // MERGE_FAN_IN), v) for k, v in sums))
+        partials = branches.reduceByKey(merge, cores).map(lambda branch: (branch[0][0], branch[1]))
+    numbers = {key: no for no, key in enumerate(arguments.keys)}
+    totals = partials.reduceByKey(merge, min(cores, len(numbers)), numbers.get)
+    return totals.map(lambda total: (total[0], finish(total[1], arguments[total[0]]))).collectAsMap()
 
-@dataclass(frozen=True)
-class _Tasks:
-    """The executors' side of an aggregation. Arguments stay pickled until a task meets their fit."""
 
-    read: Callable[[Batches], Iterator]
-    measure: Callable[[Any, Any], Any]
-    finish: Callable[[Any, Any], Any]
-    pickled_requests: Callable[[], list[tuple[int, bytes]]]
+def solve_by_fit(blocks: RDD, join: Callable[[list], Any], solve: Step, requests: Mapping[Key, Any]) -> dict[Key, Any]:
+    """For every request, ``solve(join(its fit's blocks), argument)``. The caller bounds the size of a fit."""
+    keys_of_fit = _keys_by_fit(requests)
+    with runtime.Shared(blocks.context, requests) as arguments:
 
-    def scan(self, frame: DataFrame) -> DataFrame:
-        """One partial summary per partition and request."""
-        return frame.mapInArrow(self.sum_partition, _PARTIALS)
+        def solve_fit(group: tuple[int, Iterable]) -> list[tuple[Key, Any]]:
+            joined = join(list(group[1]))
+            return [(key, solve(joined, arguments[key])) for key in keys_of_fit[group[0]]]
 
-    def sum_partition(self, batches: Batches) -> Batches:
-        totals = {}
-        for slot, _, summary in self._summaries(batches):
-            totals[slot] = merge(totals[slot], summary) if slot in totals else summary
-        partition = TaskContext.get().partitionId()
-        return _as_batches((slot, partition, total) for slot, total in totals.items())
-
-    def finish_roots(self, batches: Batches) -> Batches:
-        totals = _merged(_as_partials(batches), fan_in=None)
-        return _as_batches((slot, 0, self.finish(total, self._argument(slot))) for slot, _, total in totals)
-
-    def finish_blocks(self, batches: Batches) -> Batches:
-        summaries = self._summaries(batches)
-        return _as_batches((slot, 0, self.finish(total, argument)) for slot, argument, total in summaries)
-
-    def _argument(self, slot: int) -> Any:
-        return pickle.loads(self.pickled_requests()[slot][1])
-
-    def _summaries(self, batches: Batches) -> Iterator[tuple[int, Any, Any]]:
-        """The slot, argument and summary of every block and request for its fit."""
-        slots_of_fit, argument_of = defaultdict(list), cache(self._argument)
-        for slot, (fit, _) in enumerate(self.pickled_requests()):
-            slots_of_fit[fit].append(slot)
-        for block in self.read(batches):
-            for slot in slots_of_fit[block.fit]:
-                yield slot, argument_of(slot), self.measure(block, argument_of(slot))
-
-
-@contextmanager
-def _shipped(spark: SparkSession, requests: Sequence[Request]) -> Iterator[Callable[[], list[tuple[int, bytes]]]]:
-    """How tasks fetch the requests: small ones are a property of this thread's jobs, others are broadcast."""
-    context, pickled = spark.sparkContext, [(fit, to_payload(argument)) for fit, argument in requests]
-    with ExitStack() as cleanup:
-        if sum(len(argument) for _, argument in pickled) <= _PROPERTY_BYTES:
-            context.setLocalProperty(_REQUESTS_PROPERTY, base64.b64encode(to_payload(pickled)).decode())
-            cleanup.callback(context.setLocalProperty, _REQUESTS_PROPERTY, None)
-            yield _requests_of_job
-        else:
-            shared = context.broadcast(pickled)
-            cleanup.callback(shared.destroy)
-            yield lambda: shared.value
-
-
-def _requests_of_job() -> list[tuple[int, bytes]]:
-    return pickle.loads(base64.b64decode(TaskContext.get().getLocalProperty(_REQUESTS_PROPERTY)))
-
-
-def _gathered_in_tree(partials: DataFrame, shards: int, n_slots: int) -> DataFrame:
-    """Merge until each slot has at most ``MERGE_FAN_IN`` partials, and bring those together in order."""
-    cores = partials.sparkSession.sparkContext.defaultParallelism
-    fan_in = MERGE_FAN_IN
-    while shards > fan_in:
-        shards = math.ceil(shards / fan_in)
-        branch = (F.col("slot") * shards + F.floor(F.col("origin") / fan_in)).cast("int")
-        branches = partials.repartitionById(min(cores, n_slots * shards), branch).sortWithinPartitions("slot", "origin")
-        partials = branches.mapInArrow(lambda batches: _as_batches(_merged(_as_partials(batches), fan_in)), _PARTIALS)
-    return partials.repartitionById(min(cores, n_slots), F.col("slot")).sortWithinPartitions("slot", "origin")
-
-
-def _merged(partials: Iterable[Partial], fan_in: int | None) -> Iterator[Partial]:
-    """Merge ordered partials into one per slot and ``fan_in`` origins, or into one per slot."""
-    for (slot, branch), run in groupby(partials, lambda partial: (partial[0], partial[1] // fan_in if fan_in else 0)):
-        yield slot, branch, reduce(merge, map(itemgetter(2), run))
-
-
-def _collected(partials: DataFrame) -> list[Partial]:
-    return sorted(_as_partials(partials.toArrow().to_batches()), key=itemgetter(0, 1))
-
-
-def _answers(finished: DataFrame) -> dict[int, Any]:
-    return {slot: answer for slot, _, answer in _collected(finished)}
-
-
-def _as_partials(batches: Iterable[pa.RecordBatch]) -> Iterator[Partial]:
-    for batch in batches:
-        yield from zip(batch["slot"].tolist(), batch["origin"].tolist(), read_payloads([batch]))
-
-
-def _as_batches(partials: Iterable[Partial]) -> Batches:
-    schema = pa.schema({"slot": pa.int32(), "origin": pa.int32(), "payload": pa.binary()})
-    rows, size = [], 0
-    for slot, origin, value in partials:
-        rows.append((slot, origin, to_payload(value)))
-        size += len(rows[-1][2])
-        if size >= _BATCH_BYTES:
-            yield pa.record_batch(list(zip(*rows)), schema=schema)
-            rows, size = [], 0
-    if rows:
-        yield pa.record_batch(list(zip(*rows)), schema=schema)
+        wanted = blocks.filter(lambda block: block.fit in keys_of_fit)
+        return wanted.groupBy(lambda block: block.fit, len(keys_of_fit)).flatMap(solve_fit).collectAsMap()
+
+
+def _keys_by_fit(keys: Iterable[Key]) -> dict[int, list[Key]]:
+    keys_of_fit = defaultdict(list)
+    for key in keys:
+        keys_of_fit[fit_of(key)].append(key)
+    return keys_of_fit
+
+
+def _merge_by_key(left: dict[Key, Any], right: dict[Key, Any]) -> dict[Key, Any]:
+    return left | {key: merge(left[key], summary) if key in left else summary for key, summary in right.items()}

@@ -1,7 +1,7 @@
 """Feature rows as dense matrix blocks, which is the form that every model is fitted on.
 
 Catalyst has no matrix product, and thousands of scalar columns overwhelm its code generator. Models
-therefore see a DataFrame as a stream of bounded NumPy blocks inside ``mapInArrow``. They learn from
+therefore see a DataFrame as a stream of bounded NumPy blocks, made from its Arrow batches. They learn from
 summaries (moments, gradients, histograms) whose size is bounded whatever the number of rows.
 
 Every block names the *fit* it belongs to. Training has one fit; validation has one per fold. All fits
@@ -10,6 +10,8 @@ advance in the same Spark job, so fifty folds need no more scans than one.
 
 from __future__ import annotations
 
+import pickle
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -18,26 +20,25 @@ from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from shiftwise import runtime
 from shiftwise.errors import FitError
 from shiftwise.functions.arrays import hashed_uniform, to_lists, to_matrix
-from shiftwise.operators.aggregation import PAYLOADS, Aggregation, read_payloads, to_payload
+from shiftwise.operators import aggregation
+from shiftwise.operators.aggregation import Key, Step
 
 ONLY_FIT = 0
 UNLABELLED = -1
 
 # The most values that one block holds.
 BLOCK_CELLS = 1 << 22
-# The most summary state that one task accumulates; more requests than fit are split over several jobs.
-TASK_BYTES = 512 << 20
 
+_PAYLOADS = "payload binary"
 _SAMPLE_STREAM = 1 << 40
 
-# A fit, or a tuple that starts with one.
-Key = int | tuple
 RowFunction = Callable[[np.ndarray], np.ndarray]
 
 
@@ -49,6 +50,11 @@ class Block:
     rows: pa.RecordBatch
     x: np.ndarray
 
+    @classmethod
+    def joined(cls, blocks: Sequence[Block]) -> Block:
+        """Blocks of one fit as one."""
+        return cls(blocks[0].fit, pa.concat_batches([b.rows for b in blocks]), np.vstack([b.x for b in blocks]))
+
     def __len__(self) -> int:
         return len(self.x)
 
@@ -116,13 +122,21 @@ def run_on_block(block: Block, state: Iteration) -> Any:
     return state.result
 
 
+def iterate_over(blocks: RDD, states: Mapping[Key, Iteration]) -> dict[Key, Any]:
+    """The results of any number of iterations. Each scan of ``blocks`` advances all that are not yet done."""
+    states = dict(states)
+    while running := {key: state for key, state in states.items() if not state.done}:
+        nbytes = max(state.nbytes for state in running.values())
+        advanced = aggregation.aggregate(blocks, _measure, running, _advance, nbytes)
+        states |= {key: advanced[key] for key in running}
+    return {key: state.result for key, state in states.items()}
+
+
 @dataclass(frozen=True)
 class Blocks:
     """A DataFrame read as blocks. Transformations are lazy, and fuse into one ``mapInArrow``.
 
-    ``carried`` describes ``Block.rows``, in which ``keys`` identify a row within its fit. ``shards`` is
-    the number of partitions that one fit is spread over. ``compact`` says that each fit is small enough
-    to be one block, so that its summaries are complete where they are computed.
+    ``carried`` describes ``Block.rows``, in which ``keys`` identify a row within its fit.
     """
 
     frame: DataFrame
@@ -130,37 +144,36 @@ class Blocks:
     carried: StructType
     keys: tuple[str, ...]
     fits: tuple[int, ...] = (ONLY_FIT,)
-    shards: int | None = None
-    compact: bool = False
     derive_shapes: Callable[[], dict[int, Shape]] | None = None
 
     @classmethod
-    def from_rows(
-        cls,
-        frame: DataFrame,
-        keys: Sequence[str],
-        fits: Sequence[int] = (ONLY_FIT,),
-        shards: int | None = None,
-        compact: bool = False,
-    ) -> Blocks:
+    def from_rows(cls, frame: DataFrame, keys: Sequence[str], fits: Sequence[int] = (ONLY_FIT,)) -> Blocks:
         """Read a frame that has a finite ``features`` array and, if there are several fits, a ``fit``."""
         runtime.ship_package(frame.sparkSession)
         carried = StructType([field for field in frame.schema if field.name not in ("fit", "features")])
-        read = _read_partition if compact else _read_batches
-        return cls(frame, read, carried.toNullable(), tuple(keys), tuple(fits), shards, compact)
+        return cls(frame, _read_batches, carried.toNullable(), tuple(keys), tuple(fits))
 
     @classmethod
     def for_many_scans(cls, frame: DataFrame, keys: Sequence[str]) -> Blocks:
         """Read a frame that will be scanned repeatedly, dealing a small one out to all cores first."""
-        cores, shards = frame.sparkSession.sparkContext.defaultParallelism, runtime.partition_count(frame)
-        if shards < cores:
+        cores = frame.sparkSession.sparkContext.defaultParallelism
+        if runtime.partition_count(frame) < cores:
             frame = runtime.checkpoint(frame.repartition(cores, *keys).sortWithinPartitions(*keys))
-        return cls.from_rows(frame, keys, shards=max(shards, cores))
+        return cls.from_rows(frame, keys)
 
     @property
     def spark(self) -> SparkSession:
         return self.frame.sparkSession
 
+    @cached_property
+    def rdd(self) -> RDD:
+        """The blocks for Spark's reductions, which unlike a DataFrame are not planned anew for each scan."""
+        read = self.read
+        if self.frame.columns == ["payload"]:
+            return self.frame.rdd.mapPartitions(lambda rows: read({"payload": row} for row in rows))
+        batches = self.frame.mapInArrow(lambda batches: map(_as_payload, batches), _PAYLOADS)
+        return batches.rdd.mapPartitions(lambda rows: read(pickle.loads(row.payload) for row in rows))
+
     def flat_map(self, function: Callable[[Block], Iterable[Block]]) -> Blocks:
         """Replace each block by any number of blocks; empty ones are left out."""
         read = self.read
@@ -181,11 +194,11 @@ class Blocks:
     def map_with(self, by_fit: Mapping[int, Any], function: Callable[[Block, Any], Block]) -> Blocks:
         """Map each block together with its fit's entry of ``by_fit``.
 
-        ``by_fit`` is broadcast, so it holds fitted parameters, whose size is set by the features and the
+        ``by_fit`` goes to all tasks, so it holds fitted parameters, whose size is set by the features and the
         settings, and never anything that grows with the rows.
         """
-        shared = self.spark.sparkContext.broadcast(dict(by_fit))
-        return self.map(lambda block: function(block, shared.value[block.fit]))
+        shared = runtime.Shared(self.spark.sparkContext, by_fit)
+        return self.map(lambda block: function(block, shared[block.fit]))
 
     def map_features(self, function: RowFunction) -> Blocks:
         """Apply the same function to the features of every fit."""
@@ -231,16 +244,15 @@ class Blocks:
         # The values derive from these same blocks, so a chain of joins would otherwise double its plan each time.
         values = runtime.checkpoint(values)
         rows = self.to_rows(features="features" not in values.columns).join(values, ["fit", *self.keys])
-        shards = runtime.shuffle_partitions(self.spark)
-        return Blocks.from_rows(rows.sortWithinPartitions("fit"), self.keys, self.fits, max(shards, self.shards or 1))
+        return Blocks.from_rows(rows.sortWithinPartitions("fit"), self.keys, self.fits)
 
     @contextmanager
     def cached(self) -> Iterator[Blocks]:
         """Keep the blocks on the executors while a model iterates. Lost ones are rebuilt from lineage."""
-        payloads = self.emit(lambda block: (pa.record_batch({"payload": [to_payload(block)]}),), PAYLOADS)
+        payloads = self.emit(lambda block: (_as_payload(block),), _PAYLOADS)
         payloads.persist()
         try:
-            yield replace(self, frame=payloads, read=read_payloads, derive_shapes=None)
+            yield replace(self, frame=payloads, read=_read_payloads, derive_shapes=None)
         finally:
             payloads.unpersist()
 
@@ -263,11 +275,7 @@ class Blocks:
         return max(shape.n_rows for shape in self.shapes.values())
 
     def aggregate(
-        self,
-        measure: Callable[[Block, Any], Any],
-        requests: Mapping[Key, Any] | None = None,
-        finish: Callable[[Any, Any], Any] | None = None,
-        nbytes: int = 0,
+        self, measure: Step, requests: Mapping[Key, Any] | None = None, finish: Step | None = None, nbytes: int = 0
     ) -> dict[Key, Any]:
         """For every request, ``finish(sum of measure(block, argument) over its fit's blocks, argument)``.
 
@@ -275,31 +283,32 @@ class Blocks:
         ``nbytes`` bounds the size of one summary, and decides where the merging happens. A fit without
         rows gets no answer.
         """
-        aggregation = Aggregation(self.frame, self.read, measure, finish or _unchanged)
-        return self._answer(aggregation, dict.fromkeys(self.fits) if requests is None else requests, nbytes)
-
-    def iterate(self, states: Mapping[Key, Iteration]) -> dict[Key, Any]:
-        """The results of any number of iterations. Each scan advances all that are not yet done."""
-        if self.compact:
-            return self.aggregate(run_on_block, states)
-        step, states = Aggregation(self.frame, self.read, _measure, _advance), dict(states)
-        while running := {key: state for key, state in states.items() if not state.done}:
-            advanced = self._answer(step, running, max(state.nbytes for state in running.values()))
-            states |= {key: advanced[key] for key in running}
-        return {key: state.result for key, state in states.items()}
-
-    def _answer(self, aggregation: Aggregation, requests: Mapping[Key, Any], nbytes: int) -> dict[Key, Any]:
-        per_job = max(1, len(requests) if self.compact else TASK_BYTES // max(nbytes, 1))
-        results = {}
-        for start in range(0, len(requests), per_job):
-            keys = list(requests)[start : start + per_job]
-            asked = [(key[0] if isinstance(key, tuple) else key, requests[key]) for key in keys]
-            if self.compact:
-                answers = aggregation.over_single_blocks(asked)
-            else:
-                answers = aggregation.over_shards(self.shards or runtime.partition_count(self.frame), asked, nbytes)
-            results |= {keys[slot]: answer for slot, answer in answers.items()}
-        return results
+        requests = dict.fromkeys(self.fits) if requests is None else requests
+        return aggregation.aggregate(self.rdd, measure, requests, finish or _unchanged, nbytes)
+
+    def iterate(self, states: Mapping[Key, Iteration], value_bytes: int = 8) -> dict[Key, Any]:
+        """The results of any number of iterations, where each feature value takes ``value_bytes``."""
+        if self.smaller_than_summaries(states, value_bytes):
+            return self.solve_by_fit(run_on_block, states)
+        return iterate_over(self.rdd, states)
+
+    def smaller_than_summaries(self, states: Mapping[Key, Iteration], value_bytes: int) -> bool:
+        """Whether there are several fits, each with fewer bytes of rows than a single scan would send as summaries.
+
+        Thousands of models of a few hundred rows are like that. It is then cheaper to shuffle the rows once than
+        the summaries in every step, and a task receives no more than it would have had to merge.
+        """
+        if len(self.fits) == 1 or not states:
+            return False
+        per_fit = Counter()
+        for key, state in states.items():
+            per_fit[aggregation.fit_of(key)] += state.nbytes
+        merged = min(self.rdd.getNumPartitions(), aggregation.MERGE_FAN_IN) * min(per_fit.values())
+        return value_bytes * self.n_rows * self.width <= min(merged, aggregation.TASK_BYTES)
+
+    def solve_by_fit(self, solve: Step, requests: Mapping[Key, Any]) -> dict[Key, Any]:
+        """For every request, ``solve(its fit as one block, argument)``. Only for ``smaller_than_summaries``."""
+        return aggregation.solve_by_fit(self.rdd, Block.joined, solve, requests)
 
 
 @dataclass(frozen=True)
@@ -356,6 +365,9 @@ def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
             yield from _split_by_fit(batch.slice(start, step))
 
 
-def _read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    if parts := list(filter(len, batches)):
-        yield from _split_by_fit(pa.concat_batches(parts))
+def _as_payload(value: Any) -> pa.RecordBatch:
+    return pa.record_batch({"payload": [pickle.dumps(value, pickle.HIGHEST_PROTOCOL)]})
+
+
+def _read_payloads(batches: Iterable[pa.RecordBatch | Mapping]) -> Iterator[Any]:
+    return (pickle.loads(payload) for batch in batches for payload in batch["payload"])

@@ -1,33 +1,34 @@
 """Second-order gradient boosting on log-loss with L1 and L2 leaf penalties (Chen and Guestrin, 2016).
 
-Each block is stored as one bit per row and candidate cut. A scan multiplies those bits by the rows'
-gradients, which yields the left-hand sums of every cut for every open node of every model at once.
-
-Growing a tree level by level takes one scan per level. By default consecutive trees overlap instead: a
-scan grows the last level of one tree, the level above of the next, and so on, so the data is read once
-per tree. Upper cuts are thus proposed from gradients that lag by at most ``depth - 1`` trees. Every gain,
-child weight and leaf value is still computed from the exact gradients after all earlier trees, and a
-proposed cut that no longer pays is removed.
+Features are stored as one-byte bins. Trees grow one at a time and a level per scan: the scan sums gradient and
+curvature by node and bin for every model at once, and each node takes the best of all its candidate cuts.
+
+Gradients are rounded to as many binary places as double precision can add up without error. The sums, and so the
+trees, are therefore the same however the rows are partitioned.
 """
 
 from __future__ import annotations
 
 import math
-from contextlib import nullcontext
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, lru_cache
+from functools import lru_cache
 
 import numpy as np
 
+from shiftwise import runtime
 from shiftwise.functions.arrays import hashed_uniform, sigmoid
-from shiftwise.operators.blocks import Block, Blocks, PerFit
+from shiftwise.operators.blocks import Block, Blocks, PerFit, iterate_over, run_on_block
 from shiftwise.operators.subsets import Subset, Subsets, numbered, scorers
-from shiftwise.operators.trees import Cuts, Trees, fit_cuts
+from shiftwise.operators.trees import NO_SPLIT, Cuts, Trees, fit_cuts, require_bins
 
 # The cached margins are brought up to date after this many trees; newer trees travel with each scan.
-_TREES_PER_REFRESH = 25
+_TREES_PER_REFRESH = 20
 _MIN_GAIN = 1e-6
-_UNPACKED_CELLS = 1 << 17
+_MIN_GRADIENT_BITS = 20
+_CHUNK_CELLS = 1 << 16
+# A scan of fewer values than this per task takes less time than starting the task.
+_TASK_CELLS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,7 @@ class BoostedTrees:
 
 @dataclass(frozen=True)
 class BoostingLearner:
-    """Boosted trees without class weights. ``overlap=False`` grows one tree at a time, in more scans."""
+    """Boosted trees without class weights."""
 
     n_trees: int = 200
     depth: int = 3
@@ -63,18 +64,18 @@ class BoostingLearner:
     min_child_weight: float = 1.0
     bins: int = 32
     seed: int = 42
-    overlap: bool = True
+
+    def __post_init__(self) -> None:
+        require_bins(self.bins)
 
     def fit(self, train: Blocks, subsets: Subsets) -> list[PerFit]:
-        cuts = fit_cuts(train, self.bins, self.seed)
-        grown = {fit: _Grown.none(len(members), self.depth) for fit, members in subsets.items()}
-        growth = {fit: _Growth(self, cuts[fit].per_feature, grown[fit], {}).with_next_tree(0) for fit in subsets}
-        with train.map_with({fit: (cuts[fit], subsets[fit]) for fit in subsets}, _BitBlock.of).cached() as bits:
-            for start in range(0, self.n_trees, _TREES_PER_REFRESH):
-                # Margins always restart from the cached bits, so lineage does not grow with the trees.
-                with bits.map_with(grown, _BitBlock.after).cached() if start else nullcontext(bits) as current:
-                    growth = current.iterate({fit: state.continued() for fit, state in growth.items()})
-                grown = {fit: grown[fit] + state.recent for fit, state in growth.items()}
+        cuts = fit_cuts(train, self.bins)
+        binned = PerFit(cuts).transform(train)
+        growth = {fit: _Growth.start(self, cuts[fit], members) for fit, members in subsets.items()}
+        if binned.smaller_than_summaries(growth, value_bytes=1):
+            grown = binned.solve_by_fit(_grow_on_block, growth)
+        else:
+            grown = _grow_by_scans(binned, growth, self.n_trees)
         return scorers({(fit, i): grown[fit].model(i, cuts[fit], rows) for (fit, i), rows in numbered(subsets).items()})
 
     def shrunk(self, gradient: np.ndarray) -> np.ndarray:
@@ -82,79 +83,70 @@ class BoostingLearner:
         return gradient - gradient.clip(-self.l1, self.l1) if self.l1 else gradient
 
     def score(self, sums: np.ndarray) -> np.ndarray:
-        """How much a leaf with these sums of gradient and curvature would lower the loss."""
-        return np.square(self.shrunk(sums[0])) / (sums[1] + self.l2)
+        """How much a leaf would lower the loss. Its ``sums`` are complex: gradient + i * curvature."""
+        return np.square(self.shrunk(sums.real)) / (sums.imag + self.l2)
+
+    def leaf(self, sums: np.ndarray) -> np.ndarray:
+        """What a leaf with these sums adds to the margin."""
+        return -self.rate * self.shrunk(sums.real) / (sums.imag + self.l2)
 
 
 @dataclass(frozen=True)
 class _Grown:
-    """Finished trees, their splits as cut numbers, indexed by model, tree and node."""
+    """Trees of equal depth in heap order, indexed by model, tree and node."""
 
-    splits: np.ndarray
-    leaves: np.ndarray
+    feature: np.ndarray
+    last_left_bin: np.ndarray
     gains: np.ndarray
+    leaves: np.ndarray
 
     @classmethod
-    def none(cls, n_models: int, depth: int) -> _Grown:
-        inner = (n_models, 0, 2**depth - 1)
-        return cls(np.zeros(inner, np.int32), np.zeros((n_models, 0, 2**depth), np.float32), np.zeros(inner))
+    def unsplit(cls, n_models: int, n_trees: int, depth: int) -> _Grown:
+        inner, leaves = (n_models, n_trees, 2**depth - 1), (n_models, n_trees, 2**depth)
+        return cls(np.zeros(inner, np.int32), np.zeros(inner, np.uint8), np.zeros(inner), np.zeros(leaves))
 
-    def __add__(self, later: _Grown) -> _Grown:
-        pairs = zip(vars(self).values(), vars(later).values())
-        return _Grown(*(np.concatenate(pair, axis=1, dtype=pair[0].dtype) for pair in pairs))
+    @classmethod
+    def joined(cls, parts: Sequence[_Grown], axis: int = 1) -> _Grown:
+        return cls(*(np.concatenate(arrays, axis) for arrays in zip(*(vars(part).values() for part in parts))))
+
+    def reached(self, bins: np.ndarray) -> np.ndarray:
+        """The leaf that each row reaches: (model, tree, row)."""
+        n_models, n_trees, n_inner = self.feature.shape
+        roots = np.arange(n_models * n_trees).reshape(n_models, n_trees, 1) * n_inner
+        node, row_starts = np.zeros((n_models, n_trees, len(bins)), np.intp), np.arange(len(bins)) * bins.shape[1]
+        for _ in range(n_inner.bit_length()):
+            split = roots + node
+            node = 2 * node + 1 + (bins.take(row_starts + self.feature.take(split)) > self.last_left_bin.take(split))
+        return node - n_inner
 
     def model(self, i: int, cuts: Cuts, subset: Subset) -> BoostedTrees:
-        trees = Trees(cuts.feature[self.splits[i]], cuts.value[self.splits[i]], self.leaves[i].astype(np.float64))
+        trees = Trees(self.feature[i], cuts.threshold(self.feature[i], self.last_left_bin[i]), self.leaves[i])
         return BoostedTrees(trees, _prior_log_odds(subset), self.gains[i])
 
 
 @dataclass(frozen=True)
-class _BitBlock:
-    """A block as bits (cut by row), with each model's member rows and margins."""
+class _Rows:
+    """A block of bins, with each model's member rows and margins."""
 
     fit: int
     ids: np.ndarray
     labels: np.ndarray
-    goes_left: np.ndarray
+    bins: np.ndarray
     members: np.ndarray
     margins: np.ndarray
 
     @classmethod
-    def of(cls, block: Block, setup: tuple[Cuts, list[Subset]]) -> _BitBlock:
-        cuts, subsets = setup
-        columns = np.ascontiguousarray(block.x.T)
-        chunks = _chunks(len(cuts.value), len(block))
-        bits = np.vstack([np.packbits(columns[cuts.feature[c]] <= cuts.value[c, None], axis=1) for c in chunks])
+    def of(cls, block: Block, subsets: Sequence[Subset]) -> _Rows:
         members = np.array([subset.mask(block) for subset in subsets])
-        priors = np.array([np.full(len(block), _prior_log_odds(subset), np.float32) for subset in subsets])
-        return cls(block.fit, block.ids, block.labels.astype(np.float32), bits, members, priors)
-
-    def in_nodes(self, splits: np.ndarray) -> np.ndarray:
-        """For trees cut at ``splits``, 1 where a row is in a node of the next level: (..., node, row)."""
-        masks = np.full((*splits.shape[:-1], 1, self.goes_left.shape[1]), 0xFF, np.uint8)
-        while (nodes := masks.shape[-2]) <= splits.shape[-1]:
-            left = masks & self.goes_left[splits[..., nodes - 1 : 2 * nodes - 1]]
-            masks = np.concatenate([left, masks ^ left], axis=-1).reshape(*splits.shape[:-1], 2 * nodes, -1)
-        return self.unpacked(masks)
-
-    def unpacked(self, bits: np.ndarray) -> np.ndarray:
-        return np.unpackbits(bits, axis=-1, count=len(self.ids)).astype(np.float32)
-
-    def left_sums(self, weights: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-        """Sum ``weights`` (..., row) over the rows left of each of the given cuts: (..., cut)."""
-        flat = weights.reshape(-1, len(self.ids))
-        sums = np.empty((len(flat), len(cuts)), np.float32)
-        for chunk in _chunks(len(cuts), len(self.ids)):
-            sums[:, chunk] = (self.unpacked(self.goes_left.take(cuts[chunk], axis=0)) @ flat.T).T
-        return sums.reshape(*weights.shape[:-1], -1)
-
-    def after(self, grown: _Grown) -> _BitBlock:
-        """The block with more trees added to its margins."""
-        margins = self.margins
-        for start in range(0, grown.splits.shape[1], _TREES_PER_REFRESH):
-            trees = slice(start, start + _TREES_PER_REFRESH)
-            reached = self.in_nodes(grown.splits[:, trees]).reshape(len(margins), -1, len(self.ids))
-            margins = margins + (grown.leaves[:, trees].reshape(len(margins), 1, -1) @ reached)[:, 0]
+        priors = np.array([np.full(len(block), _prior_log_odds(subset)) for subset in subsets])
+        return cls(block.fit, block.ids, block.labels, block.x, members, priors)
+
+    def after(self, grown: _Grown) -> _Rows:
+        """The block with more trees added to its margins, one by one so that rounding is always the same."""
+        margins = self.margins.copy()
+        for tree in range(grown.leaves.shape[1]):
+            single = _Grown(*(array[:, tree : tree + 1] for array in vars(grown).values()))
+            margins += np.take_along_axis(single.leaves, single.reached(self.bins), axis=2)[:, 0]
         return replace(self, margins=margins)
 
 
@@ -162,107 +154,125 @@ class _BitBlock:
 class _Growth:
     """The iteration that grows one fit's models up to tree number ``stop``.
 
-    ``recent`` holds the finished trees that the cached margins lack, and ``growing`` the cuts so far of
-    each unfinished tree, by tree number.
+    ``recent`` holds the finished trees that the rows' margins lack, and ``growing`` the levels so far of tree
+    number ``tree``.
     """
 
     learner: BoostingLearner
-    cuts_per_feature: np.ndarray
+    subsets: tuple[Subset, ...]
+    n_bins: np.ndarray
     recent: _Grown
-    growing: dict[int, np.ndarray]
+    growing: _Grown
+    tree: int = 0
     stop: int = 0
 
-    @property
-    def done(self) -> bool:
-        return min(self.growing, default=self.stop) >= self.stop
+    @classmethod
+    def start(cls, learner: BoostingLearner, cuts: Cuts, subsets: Sequence[Subset]) -> _Growth:
+        none, root = _Grown.unsplit(len(subsets), 0, learner.depth), _Grown.unsplit(len(subsets), 1, 0)
+        return cls(learner, tuple(subsets), cuts.per_feature + 1, none, root)
 
     @property
-    def result(self) -> _Growth:
-        return self
+    def done(self) -> bool:
+        return self.tree >= self.stop
 
     @property
-    def n_models(self) -> int:
-        return len(self.recent.splits)
+    def result(self) -> _Grown:
+        return self.recent
 
     @property
     def nbytes(self) -> int:
-        n_cuts = self.learner.feature_share * self.cuts_per_feature.sum()
-        return int(2 * 4 * self.n_models * 2**self.learner.depth * n_cuts)
-
-    def continued(self) -> _Growth:
-        """The state for the next stretch of trees, once ``recent`` is part of the cached margins."""
-        return replace(self, recent=_Grown.none(self.n_models, self.learner.depth), stop=self.stop + _TREES_PER_REFRESH)
-
-    def with_next_tree(self, tree: int) -> _Growth:
-        if tree >= self.learner.n_trees or (self.growing and not self.learner.overlap):
-            return self
-        return replace(self, growing=self.growing | {tree: np.zeros((self.n_models, 0), np.int32)})
-
-    def measure(self, block: _BitBlock) -> tuple[np.ndarray, ...]:
-        """Per growing tree, the gradient and curvature left of each candidate: (2, model, node, cut)."""
-        probability = sigmoid(block.after(self.recent).margins)
-        derivatives = np.array([probability - block.labels, probability * (1 - probability)]) * block.members
-        drawn = hashed_uniform(block.ids, self.learner.seed, list(self.growing)) < self.learner.row_share
-        nodes = map(block.in_nodes, self.growing.values())
-        by_node = [(derivatives * rows)[:, :, None] * in_node for rows, in_node in zip(drawn, nodes)]
-        if self.learner.feature_share < 1:
-            return tuple(map(block.left_sums, by_node, self._candidates))
-        # Trees that see all features can share one pass over the bits.
-        together = block.left_sums(np.concatenate(by_node, axis=2), self._candidates[0])
-        return tuple(np.split(together, np.cumsum([weights.shape[2] for weights in by_node[:-1]]), axis=2))
-
-    def advance(self, sums: tuple[np.ndarray, ...]) -> _Growth:
-        """Add a level to every growing tree, settle the one that is complete, and start the next."""
-        learner, recent, growing = self.learner, self.recent, {}
-        for left, candidates, (tree, splits) in zip(sums, self._candidates, self.growing.items()):
-            right = left[..., :1] - left
-            quality = learner.score(left) + learner.score(right)
-            quality *= np.minimum(left[1], right[1]) >= learner.min_child_weight
-            best = quality.argmax(axis=-1)
-            splits = np.concatenate([splits, candidates[best]], axis=1)
-            if splits.shape[1] < 2**learner.depth - 1:
-                growing[tree] = splits
-            else:
-                sides = [np.take_along_axis(side, best[None, ..., None], axis=-1) for side in (left, right)]
-                recent += self._settled(splits, np.concatenate(sides, axis=-1).reshape(2, self.n_models, -1))
-        return replace(self, recent=recent, growing=growing).with_next_tree(max(self.growing) + 1)
-
-    @cached_property
-    def _candidates(self) -> list[np.ndarray]:
-        """Per growing tree, cut 0 and the cuts of the features drawn for it."""
-        draws = (_drawn_features(self.learner, tree, len(self.cuts_per_feature)) for tree in self.growing)
-        return [np.concatenate([[True], drawn.repeat(self.cuts_per_feature)]).nonzero()[0] for drawn in draws]
-
-    def _settled(self, splits: np.ndarray, leaf_sums: np.ndarray) -> _Grown:
-        """From the sums in a tree's leaves: the splits that pay, the leaf values and the gains."""
-        learner, levels = self.learner, [leaf_sums.astype(np.float64)]
-        while levels[0].shape[-1] > 1:
-            levels.insert(0, levels[0][..., 0::2] + levels[0][..., 1::2])
-        sums = np.concatenate(levels, axis=-1)
-        scores, (gradient, curvature) = learner.score(sums), sums
-        values = -learner.rate * learner.shrunk(gradient) / (curvature + learner.l2)
-        gains = scores[:, 1::2] + scores[:, 2::2] - scores[:, : splits.shape[1]]
-        pays = (gains > _MIN_GAIN) & (np.minimum(curvature[:, 1::2], curvature[:, 2::2]) >= learner.min_child_weight)
-        leaves = values[:, :1]
-        for level in range(learner.depth):
-            first, last = 2**level - 1, 2 ** (level + 1) - 1
-            if level:
-                pays[:, first:last] &= pays[:, first // 2 : first].repeat(2, axis=1)
-            divided = pays[:, first:last].repeat(2, axis=1)
-            leaves = np.where(divided, values[:, last : 2 * last + 1], leaves.repeat(2, axis=1))
-        return _Grown((splits * pays)[:, None], leaves[:, None], (gains * pays)[:, None])
+        n_bins = self.learner.feature_share * self.n_bins.sum()
+        return int(16 * len(self.subsets) * 2 ** (self.learner.depth - 1) * n_bins)
+
+    def measure(self, rows: _Rows) -> np.ndarray:
+        """Gradient + i * curvature of the rows drawn for this tree, by model, node and bin of a drawn feature."""
+        features, first_bins = self._layout()
+        drawn = hashed_uniform(rows.ids, self.learner.seed, self.tree) < self.learner.row_share
+        model, row = np.nonzero(rows.members & drawn)
+        probability = sigmoid(rows.after(self.recent).margins[model, row])
+        unit = 2.0 ** -max(52 - max(subset.size for subset in self.subsets).bit_length(), _MIN_GRADIENT_BITS)
+        derivatives = np.rint((probability - rows.labels[row] + 1j * probability * (1 - probability)) / unit) * unit
+
+        sums = np.zeros((len(self.subsets), self.growing.leaves.shape[2], first_bins[-1]), complex)
+        origins = (model * sums.shape[1] + self.growing.reached(rows.bins)[model, 0, row]) * sums.shape[2]
+        bins = rows.bins if len(features) == rows.bins.shape[1] else rows.bins.take(features, axis=1)
+        step = max(1, _CHUNK_CELLS // len(features))
+        for chunk in (slice(start, start + step) for start in range(0, len(row), step)):
+            cells = bins[row[chunk]] + first_bins[:-1]
+            cells += origins[chunk, None]
+            np.add.at(sums.ravel(), cells.ravel(), derivatives[chunk].repeat(len(features)))
+        return sums
+
+    def advance(self, sums: np.ndarray) -> _Growth:
+        """Split every node at its best cut, where that pays, and go on to the next tree after the last level."""
+        learner, (features, first_bins) = self.learner, self._layout()
+        total = sums[..., : first_bins[1]].sum(axis=-1, keepdims=True)
+        left = sums.copy()
+        left[..., first_bins[1:-1]] -= total
+        right = total - left.cumsum(axis=-1, out=left)
+        quality = learner.score(left) + learner.score(right)
+        quality *= np.minimum(left.imag, right.imag) >= learner.min_child_weight
+
+        best = quality.argmax(axis=-1, keepdims=True)
+        gains = np.take_along_axis(quality, best, axis=-1) - learner.score(total)
+        pays = gains > _MIN_GAIN
+        place = np.searchsorted(first_bins, best, side="right") - 1
+        goes_left = np.where(pays, np.take_along_axis(left, best, axis=-1), total)
+        level = (
+            (features[place] * pays).astype(np.int32),
+            np.where(pays, best - first_bins[place], NO_SPLIT).astype(np.uint8),
+            np.where(pays, gains, 0.0),
+            learner.leaf(np.concatenate([goes_left, total - goes_left], axis=-1)),
+        )
+        level = _Grown(*(array.reshape(len(self.subsets), 1, -1) for array in level))
+        growing = replace(_Grown.joined([self.growing, level], axis=2), leaves=level.leaves)
+        if growing.leaves.shape[2] < 2**learner.depth:
+            return replace(self, growing=growing)
+        root = _Grown.unsplit(len(self.subsets), 1, 0)
+        return replace(self, recent=_Grown.joined([self.recent, growing]), growing=root, tree=self.tree + 1)
+
+    def _layout(self) -> tuple[np.ndarray, np.ndarray]:
+        """The features drawn for this tree, and where each one's bins start in a node's histogram, and end."""
+        features = _drawn_features(self.learner, self.tree, len(self.n_bins))
+        return features, np.append(0, np.cumsum(self.n_bins[features], dtype=np.intp))
+
+
+def _grow_by_scans(binned: Blocks, growth: Mapping[int, _Growth], n_trees: int) -> dict[int, _Grown]:
+    """Grow the trees in stretches. Each one scans a cache whose margins are those of the last plus its trees."""
+    context, stretches = binned.spark.sparkContext, []
+    subsets = runtime.Shared(context, {fit: state.subsets for fit, state in growth.items()})
+    n_values = binned.n_rows * binned.width * sum(len(state.subsets) for state in growth.values())
+    rows = binned.rdd.map(lambda block: _Rows.of(block, subsets[block.fit]))
+    caches = [rows.coalesce(2 + n_values // _TASK_CELLS).persist(runtime.MEMORY_THEN_DISK)]
+    try:
+        for start in range(0, n_trees, _TREES_PER_REFRESH):
+            stop = min(start + _TREES_PER_REFRESH, n_trees)
+            states = {fit: replace(state, tree=start, stop=stop) for fit, state in growth.items()}
+            stretches.append(iterate_over(caches[-1], states))
+            trees = runtime.Shared(context, stretches[-1])
+            updated = caches[-1].map(lambda rows, trees=trees: rows.after(trees[rows.fit]))
+            caches.append(updated.persist(runtime.MEMORY_THEN_DISK))
+            if len(caches) > 2:
+                caches.pop(0).unpersist()
+    finally:
+        for cache in caches:
+            cache.unpersist()
+    return {fit: _Grown.joined([stretch[fit] for stretch in stretches]) for fit in growth}
+
+
+def _grow_on_block(block: Block, state: _Growth) -> _Grown:
+    rows, trees = _Rows.of(block, state.subsets), []
+    for tree in range(state.learner.n_trees):
+        trees.append(run_on_block(rows, replace(state, tree=tree, stop=tree + 1)))
+        rows = rows.after(trees[-1])
+    return _Grown.joined(trees)
 
 
 def _prior_log_odds(subset: Subset) -> float:
     return math.log(subset.class_sizes[1] / subset.class_sizes[0])
 
 
-def _chunks(n_cuts: int, n_rows: int) -> list[slice]:
-    """Slices of the cuts that are small enough to stay in the processor's cache when unpacked."""
-    step = max(64, _UNPACKED_CELLS // n_rows)
-    return [slice(start, start + step) for start in range(0, n_cuts, step)]
-
-
 @lru_cache(maxsize=256)
 def _drawn_features(learner: BoostingLearner, tree: int, width: int) -> np.ndarray:
-    return np.random.default_rng([learner.seed, tree]).permutation(width) < max(1, int(learner.feature_share * width))
+    places = np.random.default_rng([learner.seed, tree]).permutation(width)
+    return np.flatnonzero(places < max(1, int(learner.feature_share * width)))

@@ -17,11 +17,10 @@ from shiftwise.errors import FitError
 from shiftwise.operators.blocks import Block, Blocks, RowFunction
 from shiftwise.operators.ranks import with_position
 
-# A shard should hold about this many rows before splitting it is worth the larger summaries.
-SHARD_ROWS = 4096
+# A shard holds at most about this many values.
 SHARD_CELLS = 1 << 24
-# Folds are fitted side by side as long as their working copies stay within this many values per core.
-CELLS_PER_CORE = 1 << 28
+# More repeats are fitted side by side as long as their one-byte tree bins stay within this many values per core.
+CELLS_PER_CORE = 1 << 31
 
 
 @dataclass(frozen=True)
@@ -66,43 +65,38 @@ def assign_folds(rows: DataFrame, folding: Folding = Folding()) -> DataFrame:
 def fold_batches(rows: DataFrame, folding: Folding, prepare: RowFunction) -> Iterator[list[FoldBatch]]:
     """Cache labelled ``rows`` once, after the stateless ``prepare``, and view them fold by fold.
 
-    A large table keeps all cores busy by its shards alone. A table with fewer shards than cores is
-    copied into several lanes, each of which serves its own share of the folds.
+    The rows are dealt to at least one shard per core. A fold is a mask that each scan applies to these shards.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     labels = runtime.checkpoint(rows.select("sample_id", "label", F.size("features").alias("width")))
     n_rows, width = labels.agg(F.count("*"), F.max("width")).first()
     if not n_rows:
         raise FitError("There are no usable rows to validate on")
-    shards = max(math.ceil(n_rows * width / SHARD_CELLS), min(cores, math.ceil(n_rows / SHARD_ROWS)))
-    lanes = max(1, min(folding.n_fits, cores // shards))
+    shards = max(cores, math.ceil(n_rows * width / SHARD_CELLS))
 
     by_repeat = [F.max(F.when(F.col("repeat_no") == repeat, F.col("fold"))) for repeat in range(folding.n_repeats)]
     folds = assign_folds(runtime.spread(labels, "sample_id"), folding).groupBy("sample_id")
     folds = folds.agg(F.array(by_repeat).alias("folds"))
     folded = rows.select("sample_id", "label", "features").join(folds.hint("shuffle_hash"), "sample_id")
-    copies = folded.withColumn("fit", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    partition = F.col("fit") * shards + F.pmod(F.hash("sample_id"), F.lit(shards))
-    placed = copies.repartitionById(lanes * shards, partition).sortWithinPartitions("sample_id")
+    placed = folded.repartition(shards, "sample_id").sortWithinPartitions("sample_id")
     if shards <= cores:
         placed = runtime.checkpoint(placed)
 
-    at_once = max(lanes, cores * CELLS_PER_CORE // (n_rows * width))
+    at_once = max(folding.n_folds, cores * CELLS_PER_CORE // (n_rows * width))
     batches = [range(start, min(start + at_once, folding.n_fits)) for start in range(0, folding.n_fits, at_once)]
-    source = Blocks.from_rows(placed, ["sample_id"], range(lanes), shards, compact=shards == 1)
-    with source.map_features(prepare).cached() as cached:
+    with Blocks.from_rows(placed, ["sample_id"]).map_features(prepare).cached() as cached:
 
         def view(fits: Sequence[int], held_out: bool) -> Blocks:
             carried = StructType([field for field in cached.carried if field.name != "folds"])
-            views = cached.flat_map(partial(_fold_views, fits, lanes, folding.n_folds, held_out))
+            views = cached.flat_map(partial(_fold_views, fits, folding.n_folds, held_out))
             return replace(views, carried=carried, fits=tuple(fits))
 
         yield [FoldBatch(view(fits, held_out=False), view(fits, held_out=True)) for fits in batches]
 
 
-def _fold_views(fits: Sequence[int], lanes: int, n_folds: int, held_out: bool, lane: Block) -> Iterator[Block]:
-    folds = lane.rows.column("folds").flatten().to_numpy().reshape(len(lane), -1)
-    rows = lane.rows.drop_columns(["folds"])
-    for fit in fits[lane.fit :: lanes]:
+def _fold_views(fits: Sequence[int], n_folds: int, held_out: bool, block: Block) -> Iterator[Block]:
+    folds = block.rows.column("folds").flatten().to_numpy().reshape(len(block), -1)
+    rows = block.rows.drop_columns(["folds"])
+    for fit in fits:
         repeat, fold = divmod(fit, n_folds)
-        yield Block(fit, rows, lane.x).where((folds[:, repeat] == fold) == held_out)
+        yield Block(fit, rows, block.x).where((folds[:, repeat] == fold) == held_out)

@@ -15,10 +15,9 @@ import numpy as np
 from shiftwise.functions.arrays import hashed_bits
 from shiftwise.operators.blocks import Block, Blocks, PerFit
 from shiftwise.operators.subsets import Subset, Subsets, numbered, scorers
-from shiftwise.operators.trees import Cuts, Trees, fit_cuts
+from shiftwise.operators.trees import NO_SPLIT, Cuts, Trees, fit_cuts, require_bins
 
 _TREES_PER_GROVE = 25
-_NO_SPLIT = 255
 
 # A bootstrap holds each row a Poisson(1) number of times; this is that number for each 16-bit draw.
 _DRAW_BITS = 16
@@ -51,19 +50,18 @@ class ForestLearner:
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if not 2 <= self.bins <= _NO_SPLIT:
-            raise ValueError(f"bins must be between 2 and {_NO_SPLIT}")
+        require_bins(self.bins)
 
     def fit(self, train: Blocks, subsets: Subsets) -> list[PerFit]:
-        cuts, forests = fit_cuts(train, self.bins, self.seed), numbered(subsets)
+        cuts, forests = fit_cuts(train, self.bins), numbered(subsets)
         parts = np.array_split(np.arange(self.n_trees), math.ceil(self.n_trees / _TREES_PER_GROVE))
         groves = {
             (*key, part): _Grove.planted(self, subset, train.shapes[key[0]].width, trees)
             for key, subset in forests.items()
             for part, trees in enumerate(parts)
         }
-        with train.map_with(cuts, _binned).cached() as binned:
-            groves = binned.iterate(groves)
+        with PerFit(cuts).transform(train).cached() as binned:
+            groves = binned.iterate(groves, value_bytes=1)
         return scorers({key: _forest([groves[(*key, p)] for p in range(len(parts))], cuts[key[0]]) for key in forests})
 
 
@@ -100,7 +98,7 @@ class _Grove:
 
     @property
     def nbytes(self) -> int:
-        return 2 * 4 * self.learner.bins * math.isqrt(self.width) * int(self.impure.sum())
+        return 2 * 4 * self.learner.bins * math.isqrt(self.width) * len(self.trees) * 2 ** (self.learner.depth - 1)
 
     @cached_property
     def drawn_features(self) -> np.ndarray:
@@ -133,7 +131,7 @@ class _Grove:
         draw, best_bin, child_shares = _purest_splits(histograms, self.subset.class_weights)
         feature = np.zeros(self.share.shape, np.int32)
         feature[self.impure] = self.drawn_features[draw, np.arange(len(draw))]
-        last_left_bin = np.full(self.share.shape, _NO_SPLIT, np.uint8)
+        last_left_bin = np.full(self.share.shape, NO_SPLIT, np.uint8)
         last_left_bin[self.impure] = best_bin
         share = np.repeat(self.share[..., None], 2, axis=-1)
         share[self.impure] = child_shares
@@ -162,7 +160,7 @@ def _purest_splits(histograms: np.ndarray, class_weights: np.ndarray) -> tuple[n
     n_draws, n_bins, _, n_nodes = histograms.shape
     at_most = np.tri(n_bins, dtype=histograms.dtype) @ histograms.reshape(n_draws, n_bins, 2 * n_nodes)
     left = at_most.reshape(n_draws * n_bins, 2, n_nodes)
-    sides = np.array([left, left[-1] - left]) * class_weights.astype(left.dtype)[:, None]
+    sides = np.array([left, left[-1] - left], np.float32) * class_weights.astype(np.float32)[:, None]
     positives = sides[:, :, 1]
     sizes = sides[:, :, 0] + positives
     shares = positives / np.maximum(sizes, 1e-30)
@@ -171,23 +169,10 @@ def _purest_splits(histograms: np.ndarray, class_weights: np.ndarray) -> tuple[n
     purity = (shares * positives).sum(axis=0) * (sizes.min(axis=0) > 0)
     divides = purity.max(axis=0) > 0
     best = np.where(divides, purity.argmax(axis=0), n_bins - 1)
-    return best // n_bins, np.where(divides, best % n_bins, _NO_SPLIT), shares[:, best, np.arange(n_nodes)].T
-
-
-def _first_cuts(cuts: Cuts) -> np.ndarray:
-    return 1 + np.cumsum(cuts.per_feature, dtype=np.intp) - cuts.per_feature
-
-
-def _binned(block: Block, cuts: Cuts) -> Block:
-    """Replace each value by the number of its feature's cuts that lie below it."""
-    bins, first = np.zeros(block.x.shape, np.uint8), _first_cuts(cuts)
-    for rank in range(int(cuts.per_feature.max())):
-        bins += block.x > cuts.value[np.where(rank < cuts.per_feature, first + rank, 0)]
-    return replace(block, x=bins)
+    return best // n_bins, np.where(divides, best % n_bins, NO_SPLIT), shares[:, best, np.arange(n_nodes)].T
 
 
 def _forest(groves: list[_Grove], cuts: Cuts) -> Forest:
     feature = np.vstack([grove.feature for grove in groves])
     last_left_bin = np.vstack([grove.last_left_bin for grove in groves])
-    cut = np.where(last_left_bin == _NO_SPLIT, 0, _first_cuts(cuts)[feature] + last_left_bin)
-    return Forest(Trees(feature, cuts.value[cut], np.vstack([grove.share for grove in groves])))
+    return Forest(Trees(feature, cuts.threshold(feature, last_left_bin), np.vstack([grove.share for grove in groves])))

@@ -1,34 +1,13 @@
-"""Per-group work on logs whose groups are many and very uneven: totals, class weights and small models."""
+"""Per-group work on logs whose groups are many and very uneven: totals and class weights."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shiftwise import runtime
-from shiftwise.functions.arrays import to_matrix
-from shiftwise.functions.columns import double_array
-from shiftwise.operators.alignment import feature_moments
-from shiftwise.operators.blocks import ONLY_FIT, Block, Blocks, Shape, run_on_block
-from shiftwise.operators.committees import BLENDER
-from shiftwise.operators.linear import composed, sigmoid_search
-from shiftwise.operators.newton import Linear, Search
-from shiftwise.operators.subsets import Subset
-from shiftwise.operators.summaries import Moments
-
-# A group of at most this many rows is never worth spreading over several tasks.
-MIN_HOT_ROWS = 4096
-
-_FITTED = "n_negative bigint, n_positive bigint, weights array<double>, intercept double"
-
-# From a group's class sizes and feature moments: its search and how to read the result, or None to skip it.
-Problem = Callable[[Subset, Moments], tuple[Search, Callable[[Linear], Linear]] | None]
 
 
 def hashed_salt(frame: DataFrame, *columns: str) -> Column:
@@ -63,81 +42,3 @@ def with_balanced_weights(rows: DataFrame, keys: Sequence[str], row_id: str) ->
     weight = F.when(class_size == n_rows, 1.0).otherwise(n_rows / (2 * class_size))
     counted = with_group_values(rows, keys, hashed_salt(rows, row_id), counts)
     return counted.select(*rows.columns, weight.alias("weight"))
-
-
-def calibrate_groups(rows: DataFrame, keys: Sequence[str], margin: str) -> DataFrame:
-    """Per group, ``slope`` and ``intercept`` of the probability ``1 / (1 + exp(slope * margin + intercept))``."""
-    fitted = fit_groups(rows, keys, [margin], _sigmoid_problem)
-    negated = {"slope": 0.0 - F.col("weights")[0], "intercept": 0.0 - F.col("intercept")}
-    return fitted.withColumns(negated).select(*keys, "n_positive", "n_negative", "slope", "intercept")
-
-
-def blend_groups(rows: DataFrame, keys: Sequence[str], votes: Sequence[str]) -> DataFrame:
-    """Per group with both classes, the ``weights`` and ``intercept`` with which a stack blends ``votes``."""
-    return fit_groups(rows, keys, votes, _blender_problem)
-
-
-def fit_groups(rows: DataFrame, keys: Sequence[str], features: Sequence[str], problem: Problem) -> DataFrame:
-    """Fit one linear model per group.
-
-    A group is hot if it is larger than an average shuffle partition, so there are never more hot groups
-    than partitions. They are fitted together by distributed scans. Every other group fits in a task.
-    """
-    spark = rows.sparkSession
-    runtime.ship_package(spark)
-    rows = rows.select(*keys, "label", double_array(features).alias("features"))
-    key_schema = StructType([rows.schema[key] for key in keys])
-    schema = StructType([*key_schema, *StructType.fromDDL(_FITTED)])
-
-    def fit_small(table: pa.Table) -> pa.Table:
-        block = Block(ONLY_FIT, table.select(["label"]).combine_chunks().to_batches()[0], to_matrix(table["features"]))
-        group = Subset(Shape.of(block).class_sizes)
-        if (posed := problem(group, Moments.of(block.x))) is None:
-            return pa.table({})
-        search, read = posed
-        return pa.table({key: table[key][:1] for key in keys} | _columns([group], [read(run_on_block(block, search))]))
-
-    limit = max(MIN_HOT_ROWS, rows.count() // runtime.shuffle_partitions(spark))
-    hot_keys = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys).toArrow()
-    if not len(hot_keys):
-        return rows.groupBy(*keys).applyInArrow(fit_small, schema)
-
-    # The broadcast has at most one row per shuffle partition.
-    fits = range(len(hot_keys))
-    hot = F.broadcast(spark.createDataFrame(hot_keys.append_column("fit", pa.array(fits, pa.int32()))))
-    small = rows.join(hot, list(keys), "left_anti").groupBy(*keys).applyInArrow(fit_small, schema)
-    large = _fit_hot(rows.join(hot, list(keys)).drop(*keys), fits, problem)
-    return small.unionByName(large.join(hot, "fit").drop("fit"))
-
-
-def _fit_hot(rows: DataFrame, fits: Sequence[int], problem: Problem) -> DataFrame:
-    shards = rows.sparkSession.sparkContext.defaultParallelism
-    with Blocks.from_rows(rows.repartition(shards).sortWithinPartitions("fit"), (), fits, shards).cached() as blocks:
-        groups = {fit: Subset(shape.class_sizes) for fit, shape in blocks.shapes.items()}
-        posed = {fit: problem(groups[fit], moments) for fit, moments in feature_moments(blocks).items()}
-        models = blocks.iterate({fit: pair[0] for fit, pair in posed.items() if pair})
-    columns = _columns([groups[fit] for fit in models], [posed[fit][1](model) for fit, model in models.items()])
-    return runtime.small_frame(rows.sparkSession, {"fit": list(models), **columns}, f"fit int, {_FITTED}")
-
-
-def _columns(groups: Sequence[Subset], models: Sequence[Linear]) -> dict[str, list]:
-    return {
-        "n_negative": [group.class_sizes[0] for group in groups],
-        "n_positive": [group.class_sizes[1] for group in groups],
-        "weights": [model.weights for model in models],
-        "intercept": [model.intercept for model in models],
-    }
-
-
-def _sigmoid_problem(group: Subset, margins: Moments):
-    """Margins are standardized so that any scale converges alike, or zeroed if they can say nothing."""
-    informative = margins.deviation[0] > 0 and min(group.class_sizes) > 0
-    scale = 1 / margins.deviation if informative else np.zeros(1)
-    standardized = Linear(scale, float(-margins.mean @ scale))
-    return sigmoid_search(standardized, group), partial(composed, inner=standardized)
-
-
-def _blender_problem(group: Subset, votes: Moments):
-    if min(group.class_sizes) == 0:
-        return None
-    return Search.start(BLENDER, group.balanced, group.size, len(votes.mean)), lambda model: model

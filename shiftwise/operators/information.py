@@ -19,12 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftwise import runtime
 from shiftwise.functions.arrays import digamma, hashed_bits, to_matrix
 from shiftwise.operators.alignment import feature_moments
 from shiftwise.operators.blocks import Block, Blocks
 from shiftwise.operators.summaries import Moments
 
-RANGE_ROWS = 1 << 21
+# A task holds up to 128 ranges while it gathers them, so a range stays at about 2 MB.
+RANGE_ROWS = 1 << 18
 # Features are taken in several passes if the table of range boundaries would be larger than this.
 MAX_BOUNDARIES = 1 << 22
 
@@ -94,9 +96,9 @@ def mutual_information(train: Blocks, k: int = 3, seed: int = 42) -> dict[int, n
 
 
 def _pieces(train: Blocks, lines: Mapping[int, _Line]) -> DataFrame:
-    shared = train.spark.sparkContext.broadcast(lines)
+    shared = runtime.Shared(train.spark.sparkContext, lines)
     return train.emit(
-        lambda block: shared.value[block.fit].pieces(block) if block.fit in shared.value else (),
+        lambda block: shared[block.fit].pieces(block) if block.fit in shared.keys else (),
         "fit bigint, feature bigint, range_no bigint, keys array<bigint>",
     )
 

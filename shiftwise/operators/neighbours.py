@@ -4,6 +4,7 @@ Labelled rows are grouped by their nearest centre. A query visits only the cells
 than an upper bound on its k-th distance, which loses no neighbour (Lu, Shen, Chen and Ooi, 2012). An
 approximate search shortens that reach to a share of the bound that is measured to keep the wanted recall.
 Crowded cells are tiled on both sides, so that no task compares more than a tile's queries and members.
+Labelled rows of a checked, small size are broadcast instead, and then the queries are not shuffled at all.
 """
 
 from __future__ import annotations
@@ -21,18 +22,18 @@ from pyspark.sql.types import StructType
 from shiftwise import runtime
 from shiftwise.functions.arrays import hashed_uniform, to_lists, to_matrix
 from shiftwise.functions.distances import nearest, squared_distances
-from shiftwise.operators.blocks import BLOCK_CELLS, ONLY_FIT, Block, Blocks
+from shiftwise.operators.blocks import BLOCK_CELLS, Block, Blocks
 from shiftwise.operators.subsets import Subsets
 
-CELL_ROWS = 8192
+CELL_ROWS = 2048
 TILE_MEMBERS = 16384
 TILE_QUERIES = 4096
-MAX_CELLS = 4096
+MAX_BROADCAST_MEMBER_BYTES = 64 << 20
 
 _LANDMARKS_PER_CELL = 32
-_LANDMARK_CELLS = 1 << 22
 _TILE_CELLS = 1 << 21
 _CALIBRATION_QUERIES = 400
+_COPY_SQUARES = 1e-9
 
 _TILE = ("fit", "cell", "member_part", "query_part")
 _NEIGHBOUR_FIELDS = "fit int, neighbour_id bigint, neighbour_label int, distance double"
@@ -79,11 +80,12 @@ class CellMap:
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Labelled rows, assigned to cells and ready to give any query its ``k`` nearest."""
+    """Labelled rows, assigned to cells and ready to give any query its ``k`` nearest. A ``reach`` of 1 is exact."""
 
     k: int
     maps: dict[int, CellMap]
     members: DataFrame
+    reach: float = 1.0
 
     @classmethod
     def build(cls, train: Blocks, k: int, seed: int = 42, cell_rows: int = CELL_ROWS) -> NeighbourIndex:
@@ -98,11 +100,55 @@ class NeighbourIndex:
         )
         return cls(k, maps, runtime.checkpoint(members))
 
-    def search(self, queries: Blocks, reach: float = 1.0) -> DataFrame:
-        """Each query's neighbours by ``place``, from 1, ties to the lower id. ``reach=1`` is exact."""
+    @property
+    def width(self) -> int:
+        """The largest number of features in any fit."""
+        return max(cells.centres.shape[1] for cells in self.maps.values())
+
+    def search(self, queries: Blocks) -> DataFrame:
+        """Each query's neighbours by ``place``, from 1, ties to the lower id."""
+        schema = StructType([*(queries.carried[key] for key in queries.keys), *StructType.fromDDL(_NEIGHBOUR_FIELDS)])
+        if 8 * self.width * self.members.count() <= MAX_BROADCAST_MEMBER_BYTES:
+            return self._search_broadcast(queries, schema.add("place", "integer"))
+        return self._search_tiles(queries, schema)
+
+    def with_recall(self, queries: Blocks, recall: float, seed: int = 42) -> NeighbourIndex:
+        """The index with the least reach that finds ``recall`` of the true neighbours of a sample of ``queries``.
+
+        The sample has about ``_CALIBRATION_QUERIES`` rows a fit. A query's own copies, which any reach finds, do not
+        count, so the labelled rows themselves can serve as queries.
+        """
+        if recall >= 1:
+            return replace(self, reach=1.0)
+        sizes, k = queries.aggregate(lambda block, _: len(block)), self.k
+        shares, nbytes = {fit: _CALIBRATION_QUERIES / n for fit, n in sizes.items()}, 8 * _CALIBRATION_QUERIES * self.width
+        samples = queries.aggregate(
+            lambda block, share: [block.sample(share, seed).x], shares, lambda pieces, _: np.vstack(pieces), nbytes
+        )
+        asked = {fit: (sample, k) for fit, sample in samples.items()}
+        needed = [np.zeros(1)]
+        for fit, closest in Blocks.from_rows(self.members, ()).aggregate(_Closest.of, asked, nbytes=nbytes).items():
+            remoteness = self.maps[fit].remoteness(samples[fit], self.maps[fit].bound(samples[fit], k))
+            needed.append(np.take_along_axis(remoteness, closest.cells, axis=1)[closest.squares > _COPY_SQUARES])
+        return replace(self, reach=min(1.0, float(np.quantile(np.concatenate(needed), recall, method="higher"))))
+
+    def _search_broadcast(self, queries: Blocks, schema: StructType) -> DataFrame:
+        table, keys, k, reach = self.members.toArrow(), list(queries.keys), self.k, self.reach
+        by_fit = {fit: (cells, table.filter(table["fit"].to_numpy() == fit)) for fit, cells in self.maps.items()}
+        shared = runtime.Shared(queries.spark.sparkContext, by_fit)
+
+        def nearest_members(block: Block) -> Iterator[pa.RecordBatch]:
+            cells, members = shared[block.fit]
+            query, member, distance, place = _nearest_by_cell(block, cells, members, k, reach)
+            left = block.rows.select(keys).take(query)
+            right = members.select(["fit", "neighbour_id", "neighbour_label"]).take(member)
+            yield from pa.table([*left.columns, *right.columns, distance, place], names=schema.names).to_batches()
+
+        return queries.emit(nearest_members, schema)
+
+    def _search_tiles(self, queries: Blocks, schema: StructType) -> DataFrame:
         keys, k = queries.keys, self.k
-        schema = StructType([*(queries.carried[key] for key in keys), *StructType.fromDDL(_NEIGHBOUR_FIELDS)])
-        visits, members = self._tiled(queries, reach)
+        visits, members = self._tiled(queries)
 
         def nearest_in_tile(visitors: pa.Table, residents: pa.Table) -> pa.Table:
             if not (len(visitors) and len(residents)):
@@ -123,32 +169,15 @@ class NeighbourIndex:
         place = F.row_number().over(Window.partitionBy(*reversed(keys), "fit").orderBy("distance", "neighbour_id"))
         return candidates.withColumn("place", place).where(F.col("place") <= k)
 
-    def reach_for(self, queries: Blocks, recall: float, seed: int = 42) -> float:
-        """The least reach that finds ``recall`` of the true neighbours of a fixed-size sample of queries."""
-        cells = self.maps[ONLY_FIT]
-        if len(cells.centres) == 1:
-            return 1.0
-        n_queries = queries.aggregate(lambda block, _: len(block)).get(ONLY_FIT, 0)
-        if n_queries <= _CALIBRATION_QUERIES:
-            return 1.0
-        share, width = _CALIBRATION_QUERIES / n_queries, cells.centres.shape[1]
-        nbytes = 8 * _CALIBRATION_QUERIES * width
-        pieces = queries.aggregate(lambda block, _: [block.sample(share, seed).x], nbytes=nbytes)
-        sample = np.vstack(pieces[ONLY_FIT])
-        members = Blocks.from_rows(self.members, ["neighbour_id"])
-        closest = members.aggregate(_Closest.of, {ONLY_FIT: (sample, self.k)}, nbytes=nbytes)[ONLY_FIT]
-        needed = np.take_along_axis(cells.remoteness(sample, cells.bound(sample, self.k)), closest.cells, axis=1)
-        return float(np.quantile(needed, recall, method="higher"))
-
-    def _tiled(self, queries: Blocks, reach: float) -> tuple[DataFrame, DataFrame]:
-        """Both sides of the search, keyed by tile. The broadcast has one row per cell, at most ``MAX_CELLS`` a fit."""
-        width = max(cells.centres.shape[1] for cells in self.maps.values())
+    def _tiled(self, queries: Blocks) -> tuple[DataFrame, DataFrame]:
+        """Both sides of the search, keyed by tile. The broadcast has a row per cell, so is smaller than ``maps``."""
+        width = self.width
 
         def parts(n_rows: Column, per_tile: int) -> Column:
             return F.ceil(n_rows / min(per_tile, max(1, _TILE_CELLS // width))).cast("int")
 
         supply = self.members.groupBy("fit", "cell").agg(parts(F.count("*"), TILE_MEMBERS).alias("member_parts"))
-        demand = self._demand(queries, reach).groupBy("fit", "cell")
+        demand = self._demand(queries).groupBy("fit", "cell")
         demand = demand.agg(parts(F.sum("n_rows"), TILE_QUERIES).alias("query_parts"))
         grid = F.broadcast(runtime.checkpoint(supply.join(demand, ["fit", "cell"])))
 
@@ -159,26 +188,26 @@ class NeighbourIndex:
                 F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(f"{other}_part"),
             )
 
-        visits = tiled(self._visits(queries, reach), queries.keys, "query", "member")
+        visits = tiled(self._visits(queries), queries.keys, "query", "member")
         return visits, tiled(self.members, ["neighbour_id"], "member", "query")
 
-    def _demand(self, queries: Blocks, reach: float) -> DataFrame:
-        maps, k = queries.spark.sparkContext.broadcast(self.maps), self.k
+    def _demand(self, queries: Blocks) -> DataFrame:
+        maps, k, reach = runtime.Shared(queries.spark.sparkContext, self.maps), self.k, self.reach
 
         def count(block: Block) -> Iterator[pa.RecordBatch]:
-            n_rows = sum(visited.sum(axis=0) for _, _, visited in _routes(block, maps.value[block.fit], k, reach))
+            n_rows = sum(visited.sum(axis=0) for _, _, visited in _routes(block, maps[block.fit], k, reach))
             cell = np.flatnonzero(n_rows).astype(np.int32)
             yield pa.record_batch({"fit": np.full_like(cell, block.fit), "cell": cell, "n_rows": n_rows[cell]})
 
         return queries.emit(count, "fit int, cell int, n_rows bigint")
 
-    def _visits(self, queries: Blocks, reach: float) -> DataFrame:
-        maps, k, keys = queries.spark.sparkContext.broadcast(self.maps), self.k, list(queries.keys)
-        added = StructType.fromDDL("fit int, cell int, bound double, features array<double>")
+    def _visits(self, queries: Blocks) -> DataFrame:
+        maps, k, reach = runtime.Shared(queries.spark.sparkContext, self.maps), self.k, self.reach
+        keys, added = list(queries.keys), StructType.fromDDL("fit int, cell int, bound double, features array<double>")
         schema = StructType([*(queries.carried[key] for key in keys), *added])
 
         def copies(block: Block) -> Iterator[pa.RecordBatch]:
-            for start, bound, visited in _routes(block, maps.value[block.fit], k, reach):
+            for start, bound, visited in _routes(block, maps[block.fit], k, reach):
                 row, cell = np.nonzero(visited)
                 cell, owners = cell.astype(np.int32), block.rows.select(keys).take(start + row)
                 columns = [np.full_like(cell, block.fit), cell, bound[row], to_lists(block.x[start + row])]
@@ -214,15 +243,20 @@ class NeighbourVote:
 
 @dataclass(frozen=True)
 class NeighbourLearner:
-    """The model is the training table itself, so it stays a DataFrame and scoring is a join."""
+    """The model is the training table itself, so it stays a DataFrame and scoring is a join.
+
+    A ``recall`` below 1 votes among approximate neighbours, which costs less on large tables.
+    """
 
     k: int = 7
     seed: int = 42
+    recall: float = 1.0
 
     def fit(self, train: Blocks, subsets: Subsets) -> list[NeighbourVote]:
         chosen = [dict(zip(subsets, members)) for members in zip(*subsets.values())]
         parts = [train.map_with(by_fit, lambda block, subset: block.where(subset.mask(block))) for by_fit in chosen]
-        return [NeighbourVote(NeighbourIndex.build(part, self.k, self.seed)) for part in parts]
+        indexes = (NeighbourIndex.build(part, self.k, self.seed) for part in parts)
+        return [NeighbourVote(index.with_recall(part, self.recall, self.seed)) for index, part in zip(indexes, parts)]
 
 
 @dataclass(frozen=True)
@@ -253,9 +287,8 @@ def _of_nearest(name: str) -> Column:
 
 
 def _cell_maps(train: Blocks, k: int, seed: int, cell_rows: int) -> dict[int, CellMap]:
-    """Cluster a sample of each fit. All samples together hold at most about ``_LANDMARK_CELLS`` values."""
-    affordable = _LANDMARK_CELLS // (_LANDMARKS_PER_CELL * train.width * len(train.fits))
-    n_cells = min(math.ceil(train.n_rows / cell_rows), affordable, MAX_CELLS)
+    """Cluster a sample of each fit. The cells grow in number with the rows, in the end as their square root."""
+    n_cells = min(math.ceil(train.n_rows / cell_rows), math.isqrt(train.n_rows))
     if n_cells <= 1:
         return {fit: CellMap(np.zeros((1, s.width)), np.zeros((0, s.width))) for fit, s in train.shapes.items()}
 
@@ -269,6 +302,26 @@ def _cell_maps(train: Blocks, k: int, seed: int, cell_rows: int) -> dict[int, Ce
     return train.aggregate(lambda block, share: [block.sample(share, seed)], shares, clustered, nbytes)
 
 
+def _nearest_by_cell(block: Block, cells: CellMap, members: pa.Table, k: int, reach: float) -> list[np.ndarray]:
+    """Row numbers of queries and of their ``k`` nearest among the visited members, with distances and places."""
+    x, ids, homes = to_matrix(members["features"]), members["neighbour_id"].to_numpy(), members["cell"].to_numpy()
+    _, bounds, visited = zip(*_routes(block, cells, k, reach))
+    bounds, visited, found = np.concatenate(bounds), np.vstack(visited), []
+    for cell in np.intersect1d(homes, np.flatnonzero(visited.any(axis=0))):
+        visitors, residents = np.flatnonzero(visited[:, cell]), np.flatnonzero(homes == cell)
+        query, member, distance = nearest(block.x[visitors], bounds[visitors], x[residents], ids[residents], k)
+        found.append((visitors[query], residents[member], distance))
+        # A query that has k neighbours in this cell need not look farther than the last of them in the others.
+        last = np.arange(len(query)) - np.searchsorted(query, query) == k - 1
+        np.minimum.at(bounds, visitors[query[last]], distance[last])
+
+    query, member, distance = map(np.concatenate, zip(*found))
+    order = np.lexsort((ids[member], distance, query))
+    place = np.arange(1, len(order) + 1) - np.searchsorted(query[order], query[order])
+    kept = order[place <= k]
+    return [query[kept], member[kept], distance[kept], place[place <= k].astype(np.int32)]
+
+
 def _routes(block: Block, cells: CellMap, k: int, reach: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For slices of a block: the first row, each row's bound, and which cells it has to visit."""
     bounds, step = cells.bound(block.x, k), max(1, BLOCK_CELLS // cells.centres.size)

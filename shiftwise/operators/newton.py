@@ -7,19 +7,17 @@ reach full precision. An L1 penalty is handled by proximal Newton steps (Lee, Su
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
 
+from shiftwise.errors import ConvergenceError
 from shiftwise.functions.arrays import sigmoid
 from shiftwise.operators.blocks import Block
 from shiftwise.operators.summaries import Gram
 
-log = logging.getLogger(__name__)
-
 MAX_SCANS = 200
 # Curvature is measured for at most this many features per scan; wider models take turns.
 MAX_WORKING_SET = 6144
@@ -111,7 +109,7 @@ class Search:
     @property
     def result(self) -> Linear:
         if not self.converged:
-            log.warning("A linear model had not converged after %d scans", self.n_scans)
+            raise ConvergenceError(f"A linear model had not converged after {self.n_scans} scans")
         return Linear(self.point[:-1], float(self.point[-1]))
 
     @property

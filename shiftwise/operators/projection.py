@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from shiftwise.errors import FitError
+from shiftwise.errors import ConvergenceError, FitError
 from shiftwise.functions.arrays import row_product
 from shiftwise.operators.alignment import feature_moments
 from shiftwise.operators.blocks import Block, Blocks, PerFit
@@ -18,6 +18,9 @@ MIN_NOISE = 1e-12
 # Beyond this size the matrix of cross-products is never formed; the axes are iterated on instead.
 MAX_GRAM_BYTES = 400 << 20
 
+MAX_AXIS_SCANS = 2_000
+MAX_FACTOR_UPDATES = 100_000
+
 _KRYLOV_BLOCK = 24
 
 
@@ -65,10 +68,14 @@ class Quadratic:
 
 
 def fit_pca(blocks: Blocks, n_axes: int, seed: int = 42) -> PerFit:
-    """The leading principal axes of each fit, fewer if its rank is lower, from one scan of cross-products."""
+    """The leading principal axes of each fit, fewer if its rank is lower.
+
+    They come from one scan of cross-products. Where those would exceed ``MAX_GRAM_BYTES``, at about 7,200 features,
+    the same axes are found by subspace iteration to full precision.
+    """
     nbytes = Gram.nbytes(blocks.n_rows, blocks.width)
     if nbytes > MAX_GRAM_BYTES:
-        estimates = estimate_pca(blocks, n_axes, seed, tolerance=1e-15).functions
+        estimates = estimate_pca(blocks, n_axes, seed, tolerance=1e-14).functions
         return PerFit({fit: estimate.first(_rank(estimate.variances)) for fit, estimate in estimates.items()})
     return PerFit(blocks.aggregate(_scatter, finish=lambda scatter, _: _principal(scatter, n_axes), nbytes=nbytes))
 
@@ -83,12 +90,16 @@ def estimate_pca(blocks: Blocks, n_axes: int, seed: int = 42, tolerance: float =
     return PerFit(blocks.iterate(searches))
 
 
-def fit_factors(blocks: Blocks, n_factors: int) -> PerFit:
-    """Maximum-likelihood factor analysis from one scan of cross-products."""
+def fit_factors(blocks: Blocks, n_factors: int, tolerance: float = 1e-5) -> PerFit:
+    """Maximum-likelihood factor analysis from one scan of cross-products, for up to about 7,200 features.
+
+    Updates go on until none moves a feature's noise by more than ``tolerance`` of that feature's variance.
+    """
     nbytes = Gram.nbytes(blocks.n_rows, blocks.width)
     if nbytes > MAX_GRAM_BYTES:
         raise FitError(f"{blocks.width} features are too many for factor analysis; select fewer first")
-    return PerFit(blocks.aggregate(_scatter, finish=lambda scatter, _: _factors(scatter, n_factors), nbytes=nbytes))
+    models = blocks.aggregate(_scatter, finish=lambda total, _: _factors(total, n_factors, tolerance), nbytes=nbytes)
+    return PerFit(models)
 
 
 def _scatter(block: Block, _: None) -> Scatter:
@@ -104,7 +115,8 @@ class _AxisSearch:
     tolerance: float
     basis: np.ndarray
     result: Projection | None = None
-    scans_left: int = 200
+    n_scans: int = 0
+    done: bool = False
 
     @classmethod
     def start(cls, moments: Moments, n_axes: int, seed: int, tolerance: float) -> _AxisSearch:
@@ -115,10 +127,6 @@ class _AxisSearch:
         directions = np.random.default_rng(seed).standard_normal((width, min(2 * n_axes + 10, width)))
         return cls(moments, n_axes, tolerance, directions)
 
-    @property
-    def done(self) -> bool:
-        return not self.scans_left
-
     @property
     def nbytes(self) -> int:
         return self.basis.nbytes
@@ -128,6 +136,8 @@ class _AxisSearch:
         return centred.T @ (centred @ self.basis)
 
     def advance(self, image: np.ndarray) -> _AxisSearch:
+        if self.n_scans >= MAX_AXIS_SCANS:
+            raise ConvergenceError(f"The principal axes had not settled after {self.n_scans} scans")
         basis, degrees = self.basis, self.moments.count - 1
         if self.result is None:
             basis, triangle = np.linalg.qr(basis)
@@ -139,7 +149,8 @@ class _AxisSearch:
             self,
             basis=np.linalg.qr(image)[0],
             result=Projection(self.moments.mean, axes, variances, self.moments.squares.sum() / degrees),
-            scans_left=self.scans_left - 1 if np.any(gained > self.tolerance * np.cumsum(variances)) else 0,
+            n_scans=self.n_scans + 1,
+            done=not np.any(gained > self.tolerance * np.cumsum(variances)),
         )
 
 
@@ -192,7 +203,7 @@ def _leading(symmetric: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]
     return _descending(symmetric, count)
 
 
-def _factors(scatter: Scatter, n_factors: int) -> Factors:
+def _factors(scatter: Scatter, n_factors: int, tolerance: float) -> Factors:
     """Alternate between the best loadings for the noise and the noise that they leave (Barber, 2012, ch. 21).
 
     The loadings follow from the leading singular vectors of the noise-whitened covariance root, which are
@@ -200,19 +211,17 @@ def _factors(scatter: Scatter, n_factors: int) -> Factors:
     """
     root = scatter.products.root() / np.sqrt(scatter.count)
     variance, (rank, width) = np.square(root).sum(axis=0), root.shape
-    # Small models are iterated to the optimum; large ones until the total log-likelihood stalls.
-    tolerance, max_updates = (1e-13, 20_000) if width <= 128 else (2e-2 / scatter.count, 1000)
     directions = np.random.default_rng(0).standard_normal((rank, min(rank, n_factors + 32)))
-    noise, last_misfit = np.ones(width), np.inf
-    for _ in range(max_updates):
+    noise = np.ones(width)
+    for _ in range(MAX_FACTOR_UPDATES):
         basis = np.linalg.qr(directions)[0]
         projected = basis.T @ root
         directions = root @ (projected / noise).T
         values, rotation = _descending(basis.T @ directions, len(projected))
         directions, values = directions @ rotation, np.maximum(values[:n_factors], 1)
         loadings = (rotation[:, :n_factors] * np.sqrt(1 - 1 / values)).T @ projected
-        misfit = np.sum(np.log(values) - values) + np.sum(variance / noise + np.log(noise))
-        if last_misfit - misfit < tolerance:
-            break
-        noise, last_misfit = np.maximum(variance - np.einsum("ij,ij->j", loadings, loadings), MIN_NOISE), misfit
-    return Factors(scatter.mean, _peaks_positive(loadings.T).T, noise)
+        left_over = np.maximum(variance - np.einsum("ij,ij->j", loadings, loadings), MIN_NOISE)
+        if np.all(np.abs(left_over - noise) <= tolerance * variance):
+            return Factors(scatter.mean, _peaks_positive(loadings.T).T, noise)
+        noise = left_over
+    raise ConvergenceError(f"Factor analysis had not converged after {MAX_FACTOR_UPDATES} updates")

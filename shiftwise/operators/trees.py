@@ -6,42 +6,97 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from shiftwise.operators.blocks import Blocks
+from shiftwise.operators.alignment import feature_moments
+from shiftwise.operators.blocks import Block, Blocks
+from shiftwise.operators.summaries import Moments
+
+# The last bin on the left of a node that is not split.
+NO_SPLIT = 255
 
-_SAMPLE_ROWS_PER_BIN = 32
 _DESCENT_ROWS = 256
+# The sketch's cells are 1/256 deviation wide at the mean, and 1/64 of their distance from it in the tails.
+_CELLS_PER_UNIT, _UNITS_PER_DEVIATION, _N_CELLS = 64, 4, 4096
+
+
+def require_bins(bins: int) -> None:
+    """Raise unless that many bins fit in a byte."""
+    if not 2 <= bins <= NO_SPLIT:
+        raise ValueError(f"bins must be between 2 and {NO_SPLIT}")
 
 
 @dataclass(frozen=True)
 class Cuts:
-    """Candidate splits ``x[feature] <= value``, by feature and then by value.
+    """Candidate splits ``x[feature] <= value``, by feature and then by value. As a function, it bins features."""
 
-    Cut 0 sends every row left. It stands for "no split", and its left sums are a node's totals.
-    """
-
-    feature: np.ndarray
     value: np.ndarray
     per_feature: np.ndarray
 
+    def __call__(self, x: np.ndarray) -> np.ndarray:
+        """For each value, the number of its feature's cuts that lie below it."""
+        bins = np.zeros(x.shape, np.uint8)
+        for thresholds in self.threshold(np.arange(x.shape[1]), np.arange(self.per_feature.max())[:, None]):
+            bins += x > thresholds
+        return bins
+
+    def threshold(self, feature: np.ndarray, last_left_bin: np.ndarray) -> np.ndarray:
+        """The value at which a feature's bin ends, which is infinite from its last bin on."""
+        first = np.cumsum(self.per_feature, dtype=np.intp) - self.per_feature
+        cut = np.where(last_left_bin < self.per_feature[feature], first[feature] + last_left_bin, -1)
+        return np.append(self.value, np.inf)[cut]
+
+
+@dataclass(frozen=True)
+class ValueSketch:
+    """How many values of each feature lie in each occupied cell of a fixed, fine grid. Merging loses nothing."""
+
+    cells: np.ndarray
+    counts: np.ndarray
+
     @classmethod
-    def at_quantiles(cls, sample: np.ndarray, bins: int) -> Cuts:
-        ordered = np.sort(sample.T, axis=1)
-        below_top = np.where(ordered < ordered[:, -1:], ordered, -np.inf).max(axis=1, keepdims=True)
-        values = np.minimum(ordered[:, np.arange(1, bins) * len(sample) // bins], below_top)
-        distinct = values > np.hstack([np.full_like(below_top, -np.inf), values[:, :-1]])
-        features = np.nonzero(distinct)[0]
-        return cls(np.append(0, features), np.append(np.inf, values[distinct]), distinct.sum(axis=1, dtype=np.uint16))
-
-
-def fit_cuts(train: Blocks, bins: int, seed: int) -> dict[int, Cuts]:
-    """Propose up to ``bins - 1`` cuts per feature from a sample of fixed size. Their gains come from all rows."""
-    wanted = _SAMPLE_ROWS_PER_BIN * bins
-    return train.aggregate(
-        lambda block, share: [block.sample(share, seed).x],
-        {fit: wanted / shape.n_rows for fit, shape in train.shapes.items()},
-        lambda pieces, _: Cuts.at_quantiles(np.vstack(pieces), bins),
-        nbytes=8 * wanted * train.width,
-    )
+    def of(cls, x: np.ndarray, moments: Moments) -> ValueSketch:
+        scaled = (x - moments.mean) * (_UNITS_PER_DEVIATION / _scale(moments))
+        cells = np.rint(_CELLS_PER_UNIT * np.arcsinh(scaled)).astype(np.int64)
+        return cls(*np.unique(cells + _N_CELLS * np.arange(x.shape[1]) + _N_CELLS // 2, return_counts=True))
+
+    def __add__(self, other: ValueSketch) -> ValueSketch:
+        cells = np.sort(np.concatenate([self.cells, other.cells]), kind="stable")
+        cells = cells[np.diff(cells, prepend=-1) > 0]
+        counts = np.zeros(len(cells), np.int64)
+        for part in (self, other):
+            counts[cells.searchsorted(part.cells)] += part.counts
+        return ValueSketch(cells, counts)
+
+    def cuts(self, moments: Moments, bins: int) -> Cuts:
+        """Cuts halfway between occupied cells: all of a feature's if they are few, else those nearest its quantiles."""
+        width, n_rows = len(moments.mean), moments.count
+        feature, cell = np.divmod(self.cells, _N_CELLS)
+        n_cells = np.bincount(feature, minlength=width)
+        last = np.cumsum(n_cells) - 1
+        levels = n_rows * np.arange(width)[:, None] + np.arange(1, bins) * n_rows // bins
+        middles = np.cumsum(self.counts) - self.counts / 2
+        quantiles = np.clip(middles.searchsorted(levels) - 1, (last - n_cells + 1)[:, None], last[:, None] - 1)
+        chosen = n_cells[feature] <= bins
+        chosen[quantiles[n_cells > bins]] = True
+        chosen[last] = False
+
+        below = np.flatnonzero(chosen)
+        between = np.sinh((cell[below] + cell[below + 1] - _N_CELLS) / (2 * _CELLS_PER_UNIT)) / _UNITS_PER_DEVIATION
+        values = moments.mean[feature[below]] + _scale(moments)[feature[below]] * between
+        return Cuts(values, np.bincount(feature[below], minlength=width).astype(np.uint8))
+
+
+def _scale(moments: Moments) -> np.ndarray:
+    return np.where(moments.deviation > 0, moments.deviation, 1.0)
+
+
+def fit_cuts(train: Blocks, bins: int) -> dict[int, Cuts]:
+    """Up to ``bins - 1`` cuts per feature from a sketch of all rows. Every feature that varies gets at least one."""
+
+    def sketch(block: Block, moments: Moments) -> ValueSketch:
+        return ValueSketch.of(block.x, moments)
+
+    nbytes = 16 * min(train.n_rows, _N_CELLS) * train.width
+    return train.aggregate(sketch, feature_moments(train), lambda total, moments: total.cuts(moments, bins), nbytes)
 
 
 @dataclass(frozen=True)

@@ -29,6 +29,8 @@ LABEL_MISMATCH = math.exp(-5)
 MIN_BANDWIDTH_SHARE = 1e-3
 
 _PART_ROWS = 8192
+# A small graph is still cut into this many parts of at least that many rows, whatever the cluster.
+_MIN_PARTS, _MIN_PART_ROWS = 8, 256
 _START_DEVIATION = 2.5
 _GRADIENT_LIMIT = 4.0
 _PART = ("fit", "part")
@@ -83,7 +85,10 @@ class Embedding:
 
 @dataclass(frozen=True)
 class UmapLearner:
-    """``n_merges`` averagings of the parts, with ``epochs_per_merge`` epochs before each."""
+    """``n_merges`` averagings of the parts, with ``epochs_per_merge`` epochs before each.
+
+    A ``recall`` below 1 builds the graph from approximate neighbours, which costs less on large tables.
+    """
 
     n_components: int = 2
     n_neighbours: int = N_NEIGHBOURS
@@ -92,12 +97,12 @@ class UmapLearner:
     epochs_per_merge: int = 20
     negative_samples: int = 5
     seed: int = 42
+    recall: float = 1.0
 
     def fit(self, train: Blocks) -> Embedding:
-        index = NeighbourIndex.build(train, self.n_neighbours, self.seed)
+        index = NeighbourIndex.build(train, self.n_neighbours, self.seed).with_recall(train, self.recall, self.seed)
         part_rows = min(_PART_ROWS, BLOCK_CELLS // (self.n_neighbours * self.n_components))
-        idle_cores = train.spark.sparkContext.defaultParallelism // len(train.fits)
-        n_parts = max(math.ceil(train.n_rows / part_rows), min(idle_cores, train.n_rows // 256))
+        n_parts = max(math.ceil(train.n_rows / part_rows), min(_MIN_PARTS, train.n_rows // _MIN_PART_ROWS))
         edges = fuzzy_graph(train, index).withColumn("part", F.pmod(F.hash("owner_id"), F.lit(n_parts)))
         edges = runtime.checkpoint(edges.select(*_PART, "low_id", "high_id", "weight"))
         touched = edges.select(*_PART, F.explode(F.array("low_id", "high_id")).alias("vertex_id")).distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftwise import runtime
 from shiftwise.functions.columns import is_binary, is_finite, is_probability, soft_vote
-from shiftwise.operators import groups, metrics, thresholds
+from shiftwise.operators import group_models, groups, metrics, thresholds
 from shiftwise.plans import results
 from shiftwise.sources import sinks
 from shiftwise.sources.logs import grid_attempts, valid_scores
@@ -62,7 +62,7 @@ def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def sigmoid_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every run and fold, the sigmoid that turns its held-out margins into probabilities."""
     rows = read_table(spark, data_dir, "voter_scores").where(is_binary(F.col("label")) & is_finite(F.col("margin")))
-    return groups.calibrate_groups(rows, [*RUN, "fold"], "margin")
+    return group_models.calibrate_groups(rows, [*RUN, "fold"], "margin")
 
 
 def weighted_soft_vote(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def weighted_soft_vote(spark: SparkSession, data_dir: str) -> DataFrame:
 def meta_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights with which a stack would blend each run's voters."""
     valid = is_binary(F.col("label")) & F.forall(F.array(*VOTES), is_probability)
-    fitted = groups.blend_groups(read_table(spark, data_dir, "voter_scores").where(valid), RUN, VOTES)
+    fitted = group_models.blend_groups(read_table(spark, data_dir, "voter_scores").where(valid), RUN, VOTES)
     weights = [F.col("weights")[no].alias(name) for no, name in enumerate(("w_lr", "w_svm", "w_boost"))]
     return fitted.select(*RUN, (F.col("n_negative") + F.col("n_positive")).alias("n_rows"), *weights, "intercept")
 

@@ -1,19 +1,20 @@
-"""Session-level services: the shared folder, checkpoints, code shipping and concurrent jobs."""
+"""Session-level services: the shared folder, checkpoints, broadcasts, code shipping and concurrent jobs."""
 
 from __future__ import annotations
 
 import io
+import pickle
 import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
-from typing import TypeVar
+from typing import Any, Self, TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +24,11 @@ from shiftwise import storage
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MEMORY_THEN_DISK = StorageLevel.MEMORY_AND_DISK
+
+# Fitted parameters of up to the first size travel inside the tasks, and of up to the second as a broadcast.
+_TASK_STATE_BYTES = 256 << 10
+MAX_BROADCAST_BYTES = 1 << 30
 
 _setup_lock = threading.RLock()
 _applications_with_package: set[str] = set()
@@ -78,6 +84,37 @@ def small_frame(spark: SparkSession, columns: Mapping[str, Sequence], schema: st
     return spark.createDataFrame(pa.table(dict(columns), schema=to_arrow_schema(struct)), struct)
 
 
+class Shared:
+    """A mapping of fitted parameters for tasks to read, of checked size. A task unpacks only the entries it uses.
+
+    As a context manager it releases its broadcast; otherwise Spark does once the plans that hold it are gone.
+    """
+
+    def __init__(self, context: SparkContext, entries: Mapping[Hashable, Any]):
+        pickled = {key: pickle.dumps(value, pickle.HIGHEST_PROTOCOL) for key, value in entries.items()}
+        size = sum(map(len, pickled.values()))
+        if size > MAX_BROADCAST_BYTES:
+            raise ValueError(f"{size:,} bytes of parameters are too many to broadcast; use fewer features or folds")
+        self.keys, self._unpacked = tuple(entries), dict(entries)
+        self._broadcast = context.broadcast(pickled) if size > _TASK_STATE_BYTES else None
+        self._pickled = None if self._broadcast else pickled
+
+    def __getstate__(self) -> dict:
+        return vars(self) | {"_unpacked": {}}
+
+    def __getitem__(self, key: Hashable) -> Any:
+        if key not in self._unpacked:
+            self._unpacked[key] = pickle.loads((self._broadcast.value if self._broadcast else self._pickled)[key])
+        return self._unpacked[key]
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        if self._broadcast:
+            self._broadcast.destroy()
+
+
 def concurrently(spark: SparkSession, calls: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent chains of Spark jobs side by side, so that one fills the pauses of another."""
     if len(calls) <= 1:

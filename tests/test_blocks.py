@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shiftwise import runtime
 from shiftwise.functions.arrays import digamma, row_product
-from shiftwise.operators import aggregation, blocks, profile
+from shiftwise.operators import aggregation, profile
 from shiftwise.operators.blocks import ONLY_FIT, Blocks
 from shiftwise.operators.ranks import HIGHEST, LOWEST, OrderStatistics, with_position, with_totals_before
 from shiftwise.operators.summaries import Moments, Scatter
@@ -21,15 +21,15 @@ from tests import brute, made_up
 
 @pytest.mark.parametrize(
     "limits",
-    [{}, {"COLLECT_BYTES": 0}, {"MERGE_FAN_IN": 2}, {"TASK_BYTES": 1}],
-    ids=["collected", "shuffled", "tree", "one request per job"],
+    [{}, {"COLLECT_BYTES": 0}, {"MERGE_FAN_IN": 2}, {"COLLECT_BYTES": 0, "MERGE_FAN_IN": 2}, {"TASK_BYTES": 1}],
+    ids=["collected", "shuffled", "tree", "shuffled twice", "one request per job"],
 )
 def test_every_route_gives_the_same_totals(spark, monkeypatch, limits):
     for name, value in limits.items():
-        monkeypatch.setattr(blocks if hasattr(blocks, name) else aggregation, name, value)
+        monkeypatch.setattr(aggregation, name, value)
     x, y = made_up.planted(90, 6)
     rows = made_up.frame(spark, x, y).withColumn("fit", F.col("label")).repartition(7)
-    totals = Blocks.from_rows(rows, ["sample_id"], fits=[0, 1, 2], shards=7).aggregate(
+    totals = Blocks.from_rows(rows, ["sample_id"], fits=[0, 1, 2]).aggregate(
         lambda block, factor: Scatter.of(block.x * factor),
         {(fit, factor): factor for fit in range(3) for factor in (1, 2)},
         lambda scatter, _: scatter.covariance(),
@@ -43,7 +43,7 @@ def test_every_route_gives_the_same_totals(spark, monkeypatch, limits):
 @pytest.mark.parametrize("cache", [False, True])
 def test_side_by_side_iterations_over_a_shuffled_frame_keep_their_own_state(spark, cache):
     x, y = made_up.planted(200, 3)
-    rows = Blocks.from_rows(made_up.frame(spark, x, y, np.arange(200) ** 5).repartition(3), ["sample_id"], shards=3)
+    rows = Blocks.from_rows(made_up.frame(spark, x, y, np.arange(200) ** 5).repartition(3), ["sample_id"])
     with rows.cached() if cache else nullcontext(rows) as scanned:
         searches = [{ONLY_FIT: OrderStatistics.at([rank], attrgetter("ids"))} for rank in (3, 150)]
         found = runtime.concurrently(spark, [partial(scanned.iterate, search) for search in searches])
@@ -63,6 +63,15 @@ def test_failed_tasks_and_lost_caches_change_nothing(spark):
         assert_array_equal(cached.aggregate(fail_once)[ONLY_FIT], before)
 
 
+def test_shared_parameters_reach_the_tasks_at_any_allowed_size(spark, monkeypatch):
+    for size in (1, 100_000):
+        with runtime.Shared(spark.sparkContext, {0: np.ones(size), 1: np.ones(2)}) as shared:
+            assert spark.sparkContext.parallelize([0, 1]).map(shared.__getitem__).map(len).collect() == [size, 2]
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 1000)
+    with pytest.raises(ValueError, match="too many to broadcast"):
+        runtime.Shared(spark.sparkContext, {0: np.ones(1000)})
+
+
 def test_moments_merge_exactly_for_constants_and_stably_for_offsets():
     x = np.column_stack([np.full(99, 0.3), 1e9 + np.arange(99) % 7])
     merged = sum(map(Moments.of, np.split(x, [0, 1, 40, 40])), Moments.empty(2))

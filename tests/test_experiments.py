@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
-from shiftwise.operators import groups, metrics, thresholds
+from shiftwise.operators import group_models, metrics, thresholds
 from shiftwise.queries import experiments
 from tests import brute
 
@@ -25,11 +25,10 @@ def examples(data_dir):
     return table[table["label"].isin([0, 1])].astype({"label": int})
 
 
-@pytest.fixture(params=["small groups only", "hot groups too"])
-def group_sizes(request, monkeypatch):
-    if request.param == "hot groups too":
-        monkeypatch.setattr(groups, "MIN_HOT_ROWS", 1)
-        monkeypatch.setattr(groups.runtime, "shuffle_partitions", lambda spark: 50)
+@pytest.fixture(params=["broadcast models", "shuffled models"])
+def either_join(request, monkeypatch):
+    if request.param == "shuffled models":
+        monkeypatch.setattr(group_models, "MAX_BROADCAST_MODELS", 0)
 
 
 def test_auc_estimates_are_within_their_error(spark, data_dir, runs):
@@ -70,7 +69,7 @@ def test_ties_count_half_and_can_overshoot_the_prior(spark, many_partitions, sco
     assert metrics.ranking_metrics(frame, ["run"]).first().auc == 0.875
 
 
-def test_sigmoids_match_a_fit_of_each_group(spark, data_dir, examples, group_sizes):
+def test_sigmoids_match_a_fit_of_each_group(spark, data_dir, examples, either_join):
     expected = [
         (*key, rows.label.sum(), (1 - rows.label).sum(), *-brute.platt(rows.margin.to_numpy(), rows.label.to_numpy()))
         for key, rows in examples[np.isfinite(examples["margin"])].groupby(["run_id", "fold"])
@@ -79,7 +78,7 @@ def test_sigmoids_match_a_fit_of_each_group(spark, data_dir, examples, group_siz
     assert_allclose(result, expected, rtol=0, atol=1e-8)
 
 
-def test_meta_weights_match_a_fit_of_each_run(spark, data_dir, examples, group_sizes):
+def test_meta_weights_match_a_fit_of_each_run(spark, data_dir, examples, either_join):
     valid = examples[(examples[VOTES].ge(0) & examples[VOTES].le(1)).all(axis=1)]
     expected = [
         (run, len(rows), *brute.blender(rows[VOTES].to_numpy(), rows["label"].to_numpy()))

@@ -1,5 +1,7 @@
 """Neighbour search, the classifier built on it, and the UMAP graph and embedding."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,6 +10,7 @@ from numpy.testing import assert_allclose, assert_array_equal
 from shiftwise.operators import neighbours, umap
 from shiftwise.operators.blocks import ONLY_FIT, Blocks
 from shiftwise.operators.neighbours import NeighbourIndex
+from shiftwise.operators.subsets import whole_fits
 from shiftwise.queries import classifiers, reduction
 from tests import brute, made_up
 
@@ -17,7 +20,13 @@ def blocks_of(spark, x, y=None):
     return Blocks.for_many_scans(made_up.frame(spark, x, y, np.arange(len(x))), ["sample_id"])
 
 
-def test_search_is_exact_across_cells_tiles_ties_and_a_hot_point(spark, monkeypatch):
+@pytest.fixture(params=["broadcast", "tiled"])
+def either_join(request, monkeypatch):
+    if request.param == "tiled":
+        monkeypatch.setattr(neighbours, "MAX_BROADCAST_MEMBER_BYTES", 0)
+
+
+def test_search_is_exact_across_cells_tiles_ties_and_a_hot_point(spark, monkeypatch, either_join):
     monkeypatch.setattr(neighbours, "TILE_MEMBERS", 16)
     monkeypatch.setattr(neighbours, "TILE_QUERIES", 16)
     random = np.random.default_rng(0)
@@ -60,15 +69,25 @@ def test_approximate_neighbours_are_mostly_the_true_ones(spark, data_dir, narrow
     assert recall.groupby(narrow_rows.split[~train]).mean().min() >= 0.9
 
 
-def test_a_shorter_reach_keeps_the_wanted_recall(spark):
+def test_a_shorter_reach_keeps_the_wanted_recall(spark, either_join):
     members, queries = made_up.planted(2000, 10)[0], made_up.planted(900, 10, seed=1)[0]
     index = NeighbourIndex.build(blocks_of(spark, members), 7, cell_rows=20)
-    reach = index.reach_for(blocks_of(spark, queries), recall=0.95)
-    result = brute.ordered(index.search(blocks_of(spark, queries), reach), "sample_id", "place")
+    index = index.with_recall(blocks_of(spark, queries), recall=0.95)
+    result = brute.ordered(index.search(blocks_of(spark, queries)), "sample_id", "place")
     found = result["distance"].to_numpy().reshape(len(queries), 7)
-    assert reach < 0.5
+    assert index.reach < 0.5
     assert 0.9 <= np.mean(found <= brute.nearest(members, queries, 7)[1][:, -1:] + 1e-9) < 1
-    assert index.search(blocks_of(spark, queries), reach=0.0).count() == 7 * len(queries)
+    assert replace(index, reach=0.0).search(blocks_of(spark, queries)).count() == 7 * len(queries)
+
+
+def test_cells_grow_with_the_rows_and_the_classifier_can_be_approximate(spark):
+    x, y = made_up.planted(16_000, 5)
+    assert len(NeighbourIndex.build(blocks_of(spark, x[:4000]), 7).maps[ONLY_FIT].centres) == 2
+    train = blocks_of(spark, x[500:], y[500:])
+    (vote,) = neighbours.NeighbourLearner(recall=0.95).fit(train, whole_fits(train))
+    assert len(vote.index.maps[ONLY_FIT].centres) == 8 and vote.index.reach < 1
+    found = brute.ordered(vote.index.search(blocks_of(spark, x[:500])), "sample_id", "place")["distance"]
+    assert 0.9 <= np.mean(found.to_numpy().reshape(-1, 7) <= brute.nearest(x[500:], x[:500], 7)[1][:, -1:] + 1e-9) < 1
 
 
 def test_fuzzy_graph_matches_its_definition(spark, data_dir, narrow_rows):

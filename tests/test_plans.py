@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from shiftwise.operators import neighbours
 from shiftwise.queries import classifiers, experiments, ingest, profiling
 
 
@@ -23,7 +24,8 @@ def plan_of(frame, capsys):
         (classifiers.knn_classifier, "query_part"),
     ],
 )
-def test_hot_keys_are_spread_and_nothing_meets_in_one_task(spark, data_dir, capsys, query, spreader):
+def test_hot_keys_are_spread_and_nothing_meets_in_one_task(spark, data_dir, capsys, monkeypatch, query, spreader):
+    monkeypatch.setattr(neighbours, "MAX_BROADCAST_MEMBER_BYTES", 0)
     plan = plan_of(query(spark, data_dir), capsys)
     assert re.search(rf"Exchange hashpartitioning\(.*\b{spreader}#", plan)
     assert not re.search("SinglePartition|CartesianProduct|BroadcastNestedLoopJoin", plan)

@@ -1,25 +1,30 @@
 """Boosted trees and forests, checked node by node against their definitions."""
 
-from dataclasses import replace
-
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
+from pyspark.sql import functions as F
 
 from shiftwise.functions.arrays import hashed_uniform
-from shiftwise.operators.blocks import Blocks
+from shiftwise.operators.blocks import ONLY_FIT, Blocks
 from shiftwise.operators.boosting import BoostingLearner
 from shiftwise.operators.forest import ForestLearner, bootstrap_counts
+from shiftwise.operators.selection import IMPORTANCE_BOOSTING
 from shiftwise.operators.subsets import whole_fits
-from shiftwise.operators.trees import Cuts
+from shiftwise.operators.summaries import Moments
+from shiftwise.operators.trees import ValueSketch, fit_cuts
 from tests import brute, made_up
 
-LEARNER = BoostingLearner(n_trees=27, rate=0.2, feature_share=1.0, bins=16)
+
+def candidates(x, bins):
+    """The feature and value of every candidate cut."""
+    cuts = ValueSketch.of(x, Moments.of(x)).cuts(Moments.of(x), bins)
+    return np.repeat(np.arange(x.shape[1]), cuts.per_feature), cuts.value
 
 
 def fit(spark, learner, x, y, partitions=4):
     rows = made_up.frame(spark, x, y).repartition(partitions)
-    with Blocks.from_rows(rows, ["sample_id"], shards=partitions).cached() as train:
+    with Blocks.from_rows(rows, ["sample_id"]).cached() as train:
         return learner.fit(train, whole_fits(train))[0].only
 
 
@@ -31,10 +36,10 @@ def node_members(trees, tree, x):
     return members
 
 
-@pytest.mark.parametrize("learner", [LEARNER, replace(LEARNER, n_trees=4, overlap=False)])
-def test_every_boosted_tree_fits_the_gradients_that_earlier_trees_leave(spark, learner):
+@pytest.mark.parametrize("learner", [IMPORTANCE_BOOSTING, BoostingLearner(n_trees=6, feature_share=1.0, bins=16)])
+def test_every_split_is_the_best_for_the_gradients_that_earlier_trees_leave(spark, learner):
     x, y = made_up.planted(500, 5)
-    model, cuts = fit(spark, learner, x, y), Cuts.at_quantiles(x, learner.bins)
+    model, cuts = fit(spark, learner, x, y), list(zip(*candidates(x, learner.bins)))
     margin = np.full(len(y), np.log(y.mean() / (1 - y.mean())))
     for tree in range(learner.n_trees):
         p, members = brute.sigmoid(margin), node_members(model.trees, tree, x)
@@ -43,21 +48,31 @@ def test_every_boosted_tree_fits_the_gradients_that_earlier_trees_leave(spark, l
 
         def step(rows):
             total = gradient[rows].sum()
-            return -np.sign(total) * max(abs(total) - 2, 0) / (curvature[rows].sum() + 3)
+            return -np.sign(total) * max(abs(total) - learner.l1, 0) / (curvature[rows].sum() + learner.l2)
 
         def gain(rows, left):
             parts = rows & left, rows & ~left, rows
-            scores = [step(part) ** 2 * (curvature[part].sum() + 3) for part in parts]
+            scores = [step(part) ** 2 * (curvature[part].sum() + learner.l2) for part in parts]
             return scores[0] + scores[1] - scores[2] if min(curvature[part].sum() for part in parts) >= 1 else 0
 
         for node in range(7):
-            assert model.gains[tree, node] == pytest.approx(gain(members[node], members[2 * node + 1]), abs=1e-4)
-            if not learner.overlap and model.gains[tree, node] > 0:
-                best = max(gain(members[node], x[:, f] <= value) for f, value in zip(cuts.feature, cuts.value))
-                assert model.gains[tree, node] == pytest.approx(best, abs=1e-4)
+            assert model.gains[tree, node] == pytest.approx(gain(members[node], members[2 * node + 1]), abs=1e-9)
+            best = max(0, *(gain(members[node], x[:, feature] <= value) for feature, value in cuts))
+            assert model.gains[tree, node] == pytest.approx(best, abs=1e-6)
         for rows in members[7:]:
             margin[rows] += learner.rate * step(rows)
-    assert_allclose(model(x), brute.sigmoid(margin), atol=1e-5)
+    assert_allclose(model(x), brute.sigmoid(margin), atol=1e-10)
+
+
+@pytest.mark.parametrize("learner", [BoostingLearner(n_trees=5), ForestLearner(n_trees=4, depth=3)])
+def test_trees_are_the_same_whether_rows_or_histograms_travel(spark, monkeypatch, learner):
+    x, y = made_up.planted(300, 6)
+    rows, scores = made_up.frame(spark, x, y).withColumn("fit", F.pmod("sample_id", F.lit(2))).repartition(3), []
+    for rows_travel in (False, True):
+        monkeypatch.setattr(Blocks, "smaller_than_summaries", lambda *_, chosen=rows_travel, **__: chosen)
+        with Blocks.from_rows(rows, ["sample_id"], [0, 1]).cached() as train:
+            scores.append([learner.fit(train, whole_fits(train))[0].functions[1](x)])
+    assert_array_equal(*scores)
 
 
 def test_forest_leaves_hold_the_weighted_share_of_their_bootstrap_rows(spark):
@@ -83,12 +98,24 @@ def test_forest_stumps_take_the_cut_of_least_impurity(spark):
             sides = [np.bincount(y[side], weighted[side], 2) for side in (left, ~left)]
             return sum(weights.prod() / weights.sum() for weights in sides if weights.any())
 
-        least = min(map(impurity, Cuts.at_quantiles(x, learner.bins).value))
+        least = min(map(impurity, candidates(x, learner.bins)[1]))
         assert impurity(forest.trees.threshold[tree, 0]) == pytest.approx(least)
 
 
 def test_cuts_separate_rare_values_and_skip_constants():
     sample = np.zeros((200, 3))
     sample[0, 1], sample[0, 2] = 5, -5
-    cuts = Cuts.at_quantiles(sample, 8)
-    assert list(zip(cuts.feature, cuts.value))[1:] == [(1, 0.0), (2, -5.0)]
+    features, values = candidates(sample, 8)
+    assert list(features) == [1, 2] and 0 < values[0] < 5 and -5 < values[1] < 0
+
+
+def test_cuts_lie_at_the_quantiles_whatever_the_offset():
+    x = 1e7 + np.exp(made_up.planted(20_000, 3)[0])
+    features, values = candidates(x, 16)
+    assert_allclose((x[:, features] <= values).mean(axis=0), np.tile(np.arange(1, 16) / 16, 3), atol=0.01)
+
+
+def test_every_rare_flag_gets_a_cut_among_many_rows(spark):
+    rows = Blocks.from_rows(spark.range(200_000).selectExpr("array(double(id % 50000)) AS features"), ())
+    flags = rows.map_features(lambda x: 1.0 * (x == 499 * np.arange(100)))
+    assert_array_equal(fit_cuts(flags, 32)[ONLY_FIT](np.eye(100)), np.eye(100))

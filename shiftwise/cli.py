@@ -10,7 +10,7 @@ from dataclasses import fields, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftwise.operators.folds import Folding
-from shiftwise.plans import profiling, scoring, search, training, validation
+from shiftwise.plans import profiling, scoring, search, training, tuning, validation
 from shiftwise.plans.recipe import COMMITTEES, LEARNERS, REDUCERS, THRESHOLD_RULES, Recipe, comma_list
 from shiftwise.sources.samples import LAYOUTS, POOLED_SPLITS, TRAIN, Samples
 
@@ -43,7 +43,7 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
 def _search_sizes(spark: SparkSession, options: argparse.Namespace) -> None:
     """Validate a recipe at several feature and component counts."""
     n_components = [int(size) for size in options.component_counts]
-    _search(spark, options, search.size_grid(_recipe(options), options.feature_counts, n_components))
+    _search(spark, options, search.size_grid(_recipe(options), options.feature_counts, n_components), exact_sizes=True)
 
 
 def _search_models(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -51,19 +51,28 @@ def _search_models(spark: SparkSession, options: argparse.Namespace) -> None:
     _search(spark, options, search.model_grid(_recipe(options), options.dim_methods, options.clf_methods))
 
 
+def _tune(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Validate the blended selector's settings, then train and save the best."""
+    choices = {"ens_l1_c": list(map(float, options.l1_costs)), "ens_mi_k": list(map(int, options.mi_neighbours))}
+    candidates = search.settings_grid(_recipe(options), **choices)
+    tuning.tune(_samples(spark, options, *POOLED_SPLITS), candidates, options.model_dir, _folding(options))
+
+
 def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
     """Summarize a table and write the data behind its charts."""
-    limits = options.top_k, options.max_columns, options.sample
-    profiling.profile_table(spark, options.input, options.out_dir, options.target, *limits)
+    table = profiling.read_input(spark, options.input, options.sample)
+    profiling.profile_table(table, options.out_dir, options.target, options.top_k, options.max_columns)
 
 
 def _view(spark: SparkSession, options: argparse.Namespace) -> None:
     """Project a table on two principal components."""
-    profiling.view_table(spark, options.input, options.out_dir, options.target, options.sample, options.ellipses)
+    table = profiling.read_input(spark, options.input, options.sample)
+    profiling.view_table(table, options.out_dir, options.target, options.ellipses)
 
 
-def _search(spark: SparkSession, options: argparse.Namespace, cells: Sequence[Recipe]) -> None:
-    search.grid_search(_labelled_rows(spark, options), cells, options.out_dir, _folding(options), options.stop_on_error)
+def _search(spark: SparkSession, options: argparse.Namespace, cells: list[Recipe], exact_sizes: bool = False) -> None:
+    rows = _labelled_rows(spark, options)
+    search.grid_search(rows, cells, options.out_dir, _folding(options), options.stop_on_error, exact_sizes)
 
 
 def _samples(spark: SparkSession, options: argparse.Namespace, *splits: str) -> Samples:
@@ -115,6 +124,10 @@ def _parser() -> argparse.ArgumentParser:
     models.add_argument("--clf-methods", type=comma_list, default=search.CLF_METHODS, help="classifiers to try")
     models.set_defaults(spca_k=search.MODEL_GRID_BASE.spca_k)
 
+    tune = command("tune", _tune, _data_options, _model_options, _recipe_options, _fold_options)
+    tune.add_argument("--l1-costs", type=comma_list, default=tuning.L1_COSTS, help="inverse L1 penalties to try")
+    tune.add_argument("--mi-neighbours", type=comma_list, default=tuning.MI_NEIGHBOURS, help="neighbour counts to try")
+
     profile = command("profile", _profile, _table_options, _output_options)
     profile.add_argument("--top-k", type=int, default=20, help="categories listed per column")
     profile.add_argument("--max-columns", type=int, default=30, help="numeric and categorical columns charted")

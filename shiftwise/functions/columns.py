@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Sequence
 
@@ -31,9 +32,14 @@ def double_literals(values: Iterable[float]) -> Column:
     return F.expr("array(" + ", ".join(f"double('{float(value)!r}')" for value in values) + ")")
 
 
+def constant(values: Sequence, data_type: str) -> Column:
+    """A constant array of texts or finite numbers, which is a single expression however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), data_type)
+
+
 def name_at(names: Sequence[str], position: Column | str) -> Column:
     """The entry of ``names`` at a zero-based ``position``."""
-    return F.get(F.lit(list(names)).cast("array<string>"), position)
+    return F.get(constant(names, "array<string>"), position)
 
 
 def evaluated_once(value: Column) -> Column:

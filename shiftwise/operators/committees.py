@@ -10,7 +10,7 @@ import numpy as np
 from shiftwise.operators.blocks import Block, Blocks, PerFit
 from shiftwise.operators.linear import Logistic, LogisticLearner
 from shiftwise.operators.newton import Objective
-from shiftwise.operators.subsets import Scorer, Subset, Subsets, inner_folds, numbered, whole_fits
+from shiftwise.operators.subsets import Learner, Scorer, Subset, Subsets, inner_folds, numbered, whole_fits
 
 STACKING_FOLDS = 5
 BLENDER = Objective(l1=0.5, l2=0.5)
@@ -51,6 +51,17 @@ def voting(train: Blocks, voters: Mapping[str, Scorer], weights: Sequence[float]
     return Committee(dict(voters), PerFit(dict.fromkeys(train.fits, mean)))
 
 
+@dataclass(frozen=True)
+class VotingLearner:
+    """An equal soft vote that can be a voter itself."""
+
+    members: tuple[tuple[str, Learner], ...]
+
+    def fit(self, train: Blocks, subsets: Subsets) -> list[Committee]:
+        fitted = {name: learner.fit(train, subsets) for name, learner in self.members}
+        return [voting(train, dict(zip(fitted, models))) for models in zip(*fitted.values())]
+
+
 def stacking_subsets(train: Blocks) -> dict[int, list[Subset]]:
     """What a stack trains each voter on: all rows, and then all but one inner fold at a time."""
     whole = whole_fits(train)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 
@@ -119,14 +119,17 @@ class BlendedScorer:
     information_neighbours: int = 3
     boosting: BoostingLearner = IMPORTANCE_BOOSTING
 
-    def score(self, train: Blocks) -> dict[int, BlendedScores]:
+    def score(self, train: Blocks, known: dict | None = None) -> dict[int, BlendedScores]:
+        """Every fit's scores. Blends that pass the same ``known`` for the same rows share their equal scorers."""
         whole_fits(train)
-        l1, boost, information = runtime.concurrently(
-            train.spark,
-            [
-                lambda: l1_importance(train, self.l1_cost),
-                lambda: boost_importance(train, self.boosting),
-                lambda: mutual_information(train, self.information_neighbours, self.boosting.seed),
-            ],
-        )
+        known = {} if known is None else known
+        scorers = [
+            (l1_importance, self.l1_cost),
+            (boost_importance, self.boosting),
+            (mutual_information, self.information_neighbours, self.boosting.seed),
+        ]
+        new = [scorer for scorer in scorers if scorer not in known]
+        calls = [partial(function, train, *settings) for function, *settings in new]
+        known.update(zip(new, runtime.concurrently(train.spark, calls)))
+        l1, boost, information = (known[scorer] for scorer in scorers)
         return {fit: BlendedScores(l1[fit], boost[fit][2], information[fit]) for fit in train.fits}

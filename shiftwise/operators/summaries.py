@@ -74,6 +74,40 @@ class Moments:
         return np.sqrt(self.variance)
 
 
+@dataclass(frozen=True)
+class PairMoments:
+    """For every pair of columns, over the rows where both are finite: moments, and the sum of centred products.
+
+    Entry ``[i, j]`` of ``moments`` describes column ``j`` in the rows that it shares with column ``i``.
+    """
+
+    moments: Moments
+    products: np.ndarray
+
+    @classmethod
+    def of(cls, x: np.ndarray) -> PairMoments:
+        finite = np.isfinite(x)
+        by_column = [vars(Moments.of_finite(x[rows])).values() for rows in finite.T]
+        moments = Moments(*map(np.array, zip(*by_column)))
+        x, products = np.where(finite, x, 0.0), np.empty_like(moments.mean)
+        for i, rows in enumerate(finite.T):
+            own, others = x[rows, i, None] - moments.mean[:, i], x[rows] - moments.mean[i]
+            products[i] = np.einsum("ij,ij->j", own * finite[rows], others)
+        return cls(moments, products)
+
+    def __add__(self, other: PairMoments) -> PairMoments:
+        merged, gap = self.moments + other.moments, other.moments.mean - self.moments.mean
+        between = gap * gap.T * self.moments.count * (other.moments.count / np.maximum(merged.count, 1))
+        return PairMoments(merged, self.products + other.products + between)
+
+    def correlation(self) -> np.ndarray:
+        """Pearson's r; NaN where either column is constant in the shared rows."""
+        spread = np.where(self.moments.varies, np.sqrt(self.moments.squares), np.nan)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            ratio = self.products / (spread * spread.T)
+        return np.where(np.isfinite(ratio), np.where(np.eye(len(ratio)), 1.0, ratio.clip(-1, 1)), np.nan)
+
+
 @dataclass(frozen=True)
 class Gram:
     """A sum of matrices ``R'R``, part of it multiplied out and part of it still as ``factors``.

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftwise.functions.arrays import signed_log1p
-from shiftwise.functions.columns import all_finite, decision
+from shiftwise.functions.columns import all_finite, decision, named
 from shiftwise.operators.blocks import Blocks, PerFit
 from shiftwise.operators.subsets import Scorer
 from shiftwise.plans.stages import Stage, apply_stages
@@ -17,6 +17,28 @@ from shiftwise.sources.artefacts import load_artefacts, save_artefacts
 from shiftwise.sources.samples import SAMPLE_KEYS
 
 
+def map_rows(
+    rows: DataFrame, features: str, width: int, keys: Sequence[str], step: Callable[[Blocks], Blocks], keep_features: bool
+) -> DataFrame:
+    """Apply a fitted ``step`` to the array column ``features``, and append the columns that it adds.
+
+    The step's output replaces the array, unless that is dropped. Rows without ``width`` finite features get nulls.
+    The other columns travel under private names, so they survive whatever they are called.
+    """
+    private = {name: f"_{no}" for no, name in enumerate(rows.columns) if name != features}
+    usable = all_finite(named(features), width)
+    stand_ins = F.when(usable, named(features)).otherwise(F.array_repeat(F.lit(0).cast("float"), width))
+    hidden = [named(name).alias(alias) for name, alias in private.items()]
+    packed = rows.select(*hidden, usable.alias("usable"), stand_ins.alias("features"))
+    blocks = step(Blocks.from_rows(packed, [private.get(key, key) for key in keys]))
+
+    outputs = {features: "features"} if keep_features else {}
+    outputs |= {name: name for name in blocks.carried.names if name not in packed.columns}
+    columns = {name: F.col(alias) for name, alias in private.items()}
+    columns |= {name: F.when(F.col("usable"), F.col(source)) for name, source in outputs.items()}
+    return blocks.to_rows(keep_features).select([column.alias(name) for name, column in columns.items()])
+
+
 @dataclass(frozen=True)
 class Preparation:
     """Everything before the classifier: the signed log, the scaler and the reducer's stages."""
@@ -60,19 +82,18 @@ class Model:
     def feature_names(self) -> tuple[str, ...]:
         return self.preparation.feature_names
 
-    def transform(self, rows: DataFrame, keys: Sequence[str] = SAMPLE_KEYS) -> DataFrame:
-        """Replace raw ``features`` by ``probability`` and ``prediction``; other columns stay.
+    def transform(self, rows: DataFrame, keys: Sequence[str] = SAMPLE_KEYS, features: str = "features") -> DataFrame:
+        """Replace the raw array column ``features`` by ``probability`` and ``prediction``; other columns stay.
 
         A row whose features are not all finite gets nulls. A committee adds ``probability_<voter>`` for each
         voter. Scoring needs no shuffle unless the model searches neighbours, which joins on ``keys``.
         """
-        width, usable = len(self.feature_names), F.col("_usable")
-        features = F.when(usable, F.col("features")).otherwise(F.array_repeat(F.lit(0).cast("float"), width))
-        checked = rows.withColumn("_usable", all_finite(F.col("features"), width)).withColumn("features", features)
-        scored = self.classifier.score(self.preparation.apply(Blocks.from_rows(checked, keys)), "probability")
-        scores = {name: F.when(usable, F.col(name)) for name in scored.carried.names if name not in checked.columns}
-        result = scored.to_rows(features=False).withColumns(scores).drop("fit", "_usable")
-        return result.withColumn("prediction", decision(F.col("probability"), self.threshold))
+
+        def score(blocks: Blocks) -> Blocks:
+            return self.classifier.score(self.preparation.apply(blocks), "probability")
+
+        scored = map_rows(rows, features, len(self.feature_names), keys, score, keep_features=False)
+        return scored.withColumn("prediction", decision(F.col("probability"), self.threshold))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store every stage and the threshold by name, replacing the model stored there before."""

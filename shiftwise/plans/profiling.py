@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -11,55 +12,63 @@ from pyspark.sql import functions as F
 
 from shiftwise import runtime, storage
 from shiftwise.errors import SchemaError
-from shiftwise.functions.columns import named
 from shiftwise.operators import profile
 from shiftwise.operators.alignment import fit_scaler
 from shiftwise.operators.blocks import Blocks
+from shiftwise.operators.profile import ROW_ID, Table
 from shiftwise.operators.projection import fit_pca
-from shiftwise.sources import csv_lines, sinks
+from shiftwise.sources import sinks
+from shiftwise.sources.csv_table import CsvTable
 from shiftwise.sources.samples import with_stripped_names
 
 log = logging.getLogger(__name__)
 
-ROW_ID = "row_id"
 MISSINGNESS_COLUMNS = 50
 # The text summary lists this many target values at most; the target table has them all.
 _LISTED_TARGETS = 100
 
 
-def read_input(spark: SparkSession, path: str, sample: int = 0) -> DataFrame:
-    """A CSV or Parquet table with a ``row_id``, cut to exactly ``sample`` rows if that is positive."""
+@dataclass(frozen=True)
+class View:
+    """Every row's place on two principal axes, each feature's ``median`` and loadings, and a summary."""
+
+    points: DataFrame
+    features: DataFrame
+    ratios: tuple[float, float]
+    summary: dict
+
+
+def read_input(spark: SparkSession, path: str, sample: int = 0) -> Table:
+    """A CSV or Parquet table, cut to exactly ``sample`` rows if that is positive."""
     if str(path).rstrip("/").endswith(".csv"):
-        table = runtime.checkpoint(csv_lines.typed_table(csv_lines.read_lines(spark, path), ROW_ID))
+        table = CsvTable.read(spark, path).typed()
     else:
-        table = with_stripped_names(spark.read.parquet(storage.require(spark, path)))
-    if ROW_ID not in table.columns:
-        table = runtime.checkpoint(table.withColumn(ROW_ID, F.monotonically_increasing_id()))
-    return runtime.checkpoint(profile.sample_rows(table, sample, ROW_ID)) if sample > 0 else table
+        rows = with_stripped_names(spark.read.parquet(storage.require(spark, path)))
+        if ROW_ID not in rows.columns:
+            rows = runtime.checkpoint(rows.withColumn(ROW_ID, F.monotonically_increasing_id()))
+        table = Table.of(rows)
+    if sample > 0:
+        table = replace(table, rows=runtime.checkpoint(profile.sample_rows(table.rows, sample, ROW_ID)))
+    return table
 
 
 def profile_table(
-    spark: SparkSession,
-    path: str,
-    out_dir: str,
-    target: str | None = "label",
-    top_k: int = 20,
-    max_columns: int = 30,
-    sample: int = 0,
+    table: Table, out_dir: str, target: str | None = "label", top_k: int = 20, max_columns: int = 30
 ) -> DataFrame:
     """The profiling job. Returns one row per column, and writes ``summary.txt`` and a table per chart.
 
     The charts cover the first ``max_columns`` numeric and categorical columns; the summary covers all.
     """
-    table = read_input(spark, path, sample)
-    numeric = profile.columns_of_kind(table, "numeric", [ROW_ID], max_columns)
-    categorical = profile.columns_of_kind(table, "categorical", [ROW_ID], max_columns)
+    spark, charted = table.rows.sparkSession, [table.of_kind(kind)[:max_columns] for kind in ("numeric", "categorical")]
+    numeric, categorical = ([table.label(no) for no in columns] for columns in charted)
+    needed = {*charted[0], *charted[1], *([table.names.index(target)] if target in table.names else [])}
+    rows = table.rows.select([table.column(no).alias(table.label(no)) for no in sorted(needed)])
     charts = {
-        "columns": (True, partial(profile.column_summary, table, ROW_ID)),
-        "target": (target in table.columns, partial(profile.class_distribution, table, target)),
-        "histograms": (bool(numeric), partial(profile.histograms, table, numeric)),
-        "correlations": (len(numeric) > 1, partial(profile.correlations, table, numeric)),
-        "top_categories": (bool(categorical), partial(profile.top_categories, table, categorical, top_k)),
+        "columns": (True, partial(profile.column_summary, table)),
+        "target": (target in rows.columns, partial(profile.class_distribution, rows, target)),
+        "histograms": (bool(numeric), partial(profile.histograms, rows, numeric)),
+        "correlations": (len(numeric) > 1, partial(profile.correlations, rows, numeric)),
+        "top_categories": (True, partial(profile.top_categories, rows, categorical, top_k)),
     }
     names = [name for name, (applies, _) in charts.items() if applies]
 
@@ -70,66 +79,77 @@ def profile_table(
     gaps = written["columns"].where("n_missing > 0")
     gaps = gaps.orderBy(F.desc("n_missing"), "column_no").limit(MISSINGNESS_COLUMNS)
     sinks.write_table(gaps.select("column_name", "n_missing", "missing_pct"), out_dir, "missingness")
-    classes = written["target"].orderBy(F.desc("n_rows"), "target").take(_LISTED_TARGETS) if "target" in written else []
+    classes = []
+    if "target" in written:
+        classes = written["target"].orderBy(F.desc("n_rows"), "target").take(_LISTED_TARGETS + 1)
     columns = sorted(written["columns"].collect(), key=lambda column: column.column_no)
     _write_summary(spark, out_dir, _summary_lines(columns, target, classes))
     return written["columns"]
 
 
-def median_fills(table: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    """The median of each column that has one. The others have no finite value, and are reported as dropped."""
+def median_fills(table: Table, target: str) -> dict[int, float]:
+    """The median of each numeric column but the target. Those without a finite value are reported as dropped."""
+    columns = [no for no in table.of_kind("numeric") if table.names[no] != target]
     fills = profile.medians(table, columns) if columns else {}
-    if dropped := [name for name in columns if name not in fills]:
+    if dropped := [table.names[no] for no in columns if no not in fills]:
         log.warning("Dropped columns without any finite value: %s", ", ".join(dropped))
     return fills
 
 
-def principal_view(table: DataFrame, target: str) -> tuple[DataFrame, dict]:
-    """Every row's target and coordinates ``pc1`` and ``pc2``, and a summary of the projection.
+def principal_view(table: Table, target: str) -> View:
+    """Every row's target and coordinates ``pc1`` and ``pc2``, and the projection behind them.
 
     Gaps in the numeric columns are filled with medians, and the columns are standardized first.
     """
-    if target not in table.columns:
+    if target not in table.names:
         raise SchemaError(f"The table has no target column '{target}'")
-    columns = profile.columns_of_kind(table, "numeric", [ROW_ID, target])
-    if not (fills := median_fills(table, columns)):
+    if not (fills := median_fills(table, target)):
         raise SchemaError("The table has no numeric feature to project")
 
-    rows = table.select(ROW_ID, named(target).alias("target"), profile.filled(fills).alias("features"))
+    classes = table.column(table.names.index(target)).alias("target")
+    rows = table.rows.select(ROW_ID, classes, profile.filled(table, fills).alias("features"))
     with Blocks.for_many_scans(rows.drop("target"), [ROW_ID]).cached() as blocks:
         scaler = fit_scaler(blocks, drop_constants=False)
         projection = fit_pca(scaler.transform(blocks), 2)
-    ratios = [*projection.only.variance_ratios.tolist(), 0.0][:2]
+    ratios = (*projection.only.variance_ratios.tolist(), 0.0)[:2]
     points = projection.transform(scaler.transform(Blocks.from_rows(rows, [ROW_ID]))).to_rows()
     coordinates = [F.zeroifnull(F.get("features", axis)).alias(f"pc{axis + 1}") for axis in range(2)]
     shares = [F.lit(ratio).alias(f"ratio{axis + 1}") for axis, ratio in enumerate(ratios)]
-    summary = {
-        "Rows": blocks.n_rows,
-        "Features used": len(fills),
-        "Dropped columns": ", ".join(name for name in columns if name not in fills) or "none",
-        "Variance ratios": f"{ratios[0]:.4f} and {ratios[1]:.4f}, together {sum(ratios):.4f}",
-    }
-    return points.select(ROW_ID, F.col("target").alias(target), *coordinates, *shares), summary
-
 
-def view_table(
-    spark: SparkSession, path: str, out_dir: str, target: str = "label", sample: int = 0, ellipses: bool = False
-) -> DataFrame:
-    """The viewing job. Writes ``coordinates``, ``summary.txt`` and, on request, each class's ``ellipses``."""
-    points, summary = principal_view(read_input(spark, path, sample), target)
-    points = sinks.write_table(points, out_dir, "coordinates")
+    first, second = (*projection.only.axes.T.tolist(), [0.0] * len(fills))[:2]
+    features = {"column_no": list(fills), "median": list(fills.values()), "loading1": first, "loading2": second}
+    dropped = [table.names[no] for no in table.of_kind("numeric") if no not in fills and table.names[no] != target]
+    return View(
+        points.select(ROW_ID, F.col("target").alias(target), *coordinates, *shares),
+        runtime.small_frame(rows.sparkSession, features, "column_no int, median double, loading1 double, loading2 double"),
+        ratios,
+        {
+            "Rows": blocks.n_rows,
+            "Features used": len(fills),
+            "Dropped columns": ", ".join(dropped) or "none",
+            "Variance ratios": f"{ratios[0]:.4f} and {ratios[1]:.4f}, together {sum(ratios):.4f}",
+        },
+    )
+
+
+def view_table(table: Table, out_dir: str, target: str = "label", ellipses: bool = False) -> View:
+    """The viewing job. Writes ``coordinates``, ``loadings``, ``summary.txt`` and, on request, the class ``ellipses``."""
+    view = principal_view(table, target)
+    points = sinks.write_table(view.points, out_dir, "coordinates")
+    sinks.write_table(view.features, out_dir, "loadings")
     if ellipses:
         sinks.write_table(profile.class_ellipses(points, target, "pc1", "pc2"), out_dir, "ellipses")
-    _write_summary(spark, out_dir, [f"{name}: {value}" for name, value in summary.items()])
-    return points
+    _write_summary(points.sparkSession, out_dir, [f"{name}: {value}" for name, value in view.summary.items()])
+    return replace(view, points=points)
 
 
 def _summary_lines(columns: Sequence[Row], target: str | None, classes: Sequence[Row]) -> list[str]:
     gaps = sorted((column for column in columns if column.n_missing), key=lambda column: -column.n_missing)
+    cut = f" (only the {_LISTED_TARGETS} most frequent; see the target table)" * (len(classes) > _LISTED_TARGETS)
     sections = {
         "Types": [(column.column_name, column.data_type) for column in columns],
         "Missing values": [(column.column_name, column.n_missing) for column in gaps],
-        f"Rows per {target}": [(row.target, row.n_rows) for row in classes],
+        f"Rows per {target}{cut}": [(row.target, row.n_rows) for row in classes[:_LISTED_TARGETS]],
     }
     lines = [f"Rows: {columns[0].n_rows}", f"Columns: {len(columns)}", f"Duplicate rows: {columns[0].n_duplicate_rows}"]
     for title, entries in sections.items():

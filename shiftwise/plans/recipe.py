@@ -7,6 +7,7 @@ from dataclasses import dataclass, field, replace
 
 from shiftwise.operators.bayes import BayesLearner
 from shiftwise.operators.boosting import BoostingLearner
+from shiftwise.operators.committees import VotingLearner
 from shiftwise.operators.forest import ForestLearner
 from shiftwise.operators.linear import CalibratedLearner, LogisticLearner
 from shiftwise.operators.neighbours import NeighbourLearner
@@ -25,6 +26,7 @@ LEARNERS: dict[str, Learner] = {
     "knn": NeighbourLearner(),
 }
 COMMITTEES = ("voting", "stacking")
+DEFAULT_VOTERS = ("lr", "svm_calib", "xgb")
 REDUCERS = ("ensemble_spca", "spca", "pca", "baseline_select", "poly_pca", "fa", "umap", "none")
 THRESHOLD_RULES = ("prior", "balanced_accuracy")
 
@@ -41,7 +43,8 @@ class Recipe:
     Attributes:
         dim_method: One of ``REDUCERS``.
         clf_method: A name in ``LEARNERS`` or ``COMMITTEES``.
-        voters: The classifiers that a committee combines, as names or as one comma-separated text.
+        voters: The classifiers that a committee combines, as names or as one comma-separated text. Among them,
+            ``voting`` stands for the mean of ``DEFAULT_VOTERS``.
         voting_weights: One weight per voter for ``voting``; equal if left out.
         spca_k: The number of features that a selecting reducer keeps, or ``"all"``.
         n_components: The number of dimensions that a projecting reducer leaves.
@@ -56,7 +59,7 @@ class Recipe:
 
     dim_method: str = "ensemble_spca"
     clf_method: str = "stacking"
-    voters: str | Sequence[str] = ("lr", "svm_calib", "xgb")
+    voters: str | Sequence[str] = DEFAULT_VOTERS
     voting_weights: str | Sequence[float] | None = None
     spca_k: int | str = 3000
     n_components: int = 120
@@ -79,11 +82,13 @@ class Recipe:
         _require_known("reducer", self.dim_method, REDUCERS)
         _require_known("classifier", self.clf_method, [*singles, *COMMITTEES])
         for voter in self.voters:
-            if voter in COMMITTEES:
+            if voter == "stacking":
                 raise ValueError(f"'{voter}' combines voters and cannot be one itself")
-            _require_known("voter", voter, singles)
+            _require_known("voter", voter, [*singles, "voting"])
         if isinstance(self.threshold, str):
             _require_known("threshold rule", self.threshold, THRESHOLD_RULES)
+        if self.threshold == "balanced_accuracy":
+            self.require_validatable()
         if not self.voters or len(set(self.voters)) < len(self.voters):
             raise ValueError("Name at least one voter, and none twice")
         if (weights := self.voting_weights) is not None:
@@ -92,6 +97,11 @@ class Recipe:
         if min(self.n_components, self.ens_mi_k, self.ens_l1_c, 1 if self.spca_k == ALL else self.spca_k) <= 0:
             raise ValueError("Sizes and penalties must be positive")
 
+    def require_validatable(self) -> None:
+        """Raise if folds of the train rows alone would measure another model than this recipe's."""
+        if self.coral:
+            raise ValueError("Validation never sees the cross domain, so it cannot measure a recipe with coral")
+
     @property
     def members(self) -> tuple[str, ...]:
         """The single classifiers that have to be trained."""
@@ -113,6 +123,8 @@ class Recipe:
 
     def learner(self, name: str) -> Learner:
         """The classifier of that name, drawing with this recipe's seed."""
+        if name == "voting":
+            return VotingLearner(tuple((voter, self.learner(voter)) for voter in DEFAULT_VOTERS))
         learner = self.learners.get(name) or LEARNERS[name]
         return replace(learner, seed=self.seed) if hasattr(learner, "seed") else learner
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable, Hashable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
@@ -73,7 +74,7 @@ class ReducerFitter:
         if recipe.dim_method in ("none", "pca"):
             return ()
         if recipe.dim_method == "ensemble_spca":
-            blended = self._once(recipe.blended_scorer, lambda: recipe.blended_scorer.score(self._train))
+            blended = recipe.blended_scorer.score(self._train, self._remembered)
             for fit, scores in blended.items():
                 log.debug("Selection %d: cutoff %.4f, scorers' support %s", fit, *scores.support(recipe.spca_k))
             picks = {fit: Pick(selection.best(scores.final, recipe.spca_k)) for fit, scores in blended.items()}
@@ -101,17 +102,23 @@ def classifier_inputs(recipe: Recipe, stages: Sequence[Stage], train: Blocks) ->
             yield cached
 
 
-def fit_classifiers(train: Blocks, recipes: Sequence[Recipe]) -> list[Scorer]:
-    """Fit each recipe's classifier. Different learners run side by side, and equal ones are shared."""
+def timed(call: Callable[..., T], *arguments: object) -> tuple[T, float]:
+    """The result of a call, and the seconds that it took."""
+    started = time.monotonic()
+    return call(*arguments), time.monotonic() - started
+
+
+def fit_classifiers(train: Blocks, recipes: Sequence[Recipe]) -> list[tuple[Scorer, float]]:
+    """Each recipe's classifier and the seconds it took. Different learners run side by side, equal ones only once."""
     whole = whole_fits(train)
     stacked = {recipe.learner(name) for recipe in recipes if recipe.clf_method == "stacking" for name in recipe.voters}
     with_folds = committees.stacking_subsets(train) if stacked else whole
     learners = list(dict.fromkeys(recipe.learner(name) for recipe in recipes for name in recipe.members))
-    calls = [partial(learner.fit, train, with_folds if learner in stacked else whole) for learner in learners]
+    calls = [partial(timed, learner.fit, train, with_folds if learner in stacked else whole) for learner in learners]
     fitted = dict(zip(learners, runtime.concurrently(train.spark, calls)))
 
     def assemble(recipe: Recipe) -> Scorer:
-        members = {name: fitted[recipe.learner(name)] for name in recipe.members}
+        members = {name: fitted[recipe.learner(name)][0] for name in recipe.members}
         if recipe.clf_method == "stacking":
             return committees.stacking(train, with_folds, members)
         on_all_rows = {name: models[0] for name, models in members.items()}
@@ -119,4 +126,8 @@ def fit_classifiers(train: Blocks, recipes: Sequence[Recipe]) -> list[Scorer]:
             return committees.voting(train, on_all_rows, recipe.voting_weights)
         return on_all_rows[recipe.clf_method]
 
-    return [assemble(recipe) for recipe in recipes]
+    def with_seconds(recipe: Recipe) -> tuple[Scorer, float]:
+        classifier, seconds = timed(assemble, recipe)
+        return classifier, seconds + max(fitted[recipe.learner(name)][1] for name in recipe.members)
+
+    return list(map(with_seconds, recipes))

@@ -85,7 +85,7 @@ def fit_model(samples: Samples, recipe: Recipe = Recipe()) -> Trained:
             shared, recolouring = fit_coral(apply_stages(reducer, pool.rows))
             reducer, train_stages = (*reducer, shared), (*reducer, shared, recolouring)
         with classifier_inputs(recipe, train_stages, pool.train) as train_rows:
-            (classifier,) = fit_classifiers(train_rows, [recipe])
+            [(classifier, _)] = fit_classifiers(train_rows, [recipe])
             report = _choose_threshold(samples, recipe, train_rows, classifier)
     if isinstance(classifier, Committee):
         report["voter_weights"] = classifier.voter_weights()
@@ -101,6 +101,8 @@ def train(
     adds a leak-free estimate of accuracy and AUC to the report, at the cost of fifty more fits.
     """
     spark, pooled = samples.rows.sparkSession, samples.only(*POOLED_SPLITS)
+    if validate:
+        recipe.require_validatable()
     if strict:
         feature_stats.check_finite(samples.rows, ALL_SPLITS, samples.width, strict=True)
         if n_unusable := samples.unusable().count():

@@ -40,19 +40,25 @@ class Validator:
         """The recipe's reducer for each batch of folds."""
         return [reducers.fit(recipe) for reducers in self._reducers]
 
-    def held_out_scores(self, reducer: Sequence[tuple[Stage, ...]], recipes: Mapping[int, Recipe]) -> DataFrame:
-        """``cell_no``, ``fit``, ``sample_id``, ``label`` and ``probability`` for recipes that share ``reducer``."""
-        parts, first = [], next(iter(recipes.values()))
+    def held_out_scores(
+        self, reducer: Sequence[tuple[Stage, ...]], recipes: Mapping[int, Recipe]
+    ) -> tuple[DataFrame, dict[int, float]]:
+        """For recipes that share ``reducer``: their scores, and the seconds that fitting each one's classifier took.
+
+        The scores have ``cell_no``, ``fit``, ``sample_id``, ``label`` and ``probability``.
+        """
+        parts, first, seconds = [], next(iter(recipes.values())), dict.fromkeys(recipes, 0.0)
         for batch, stages in zip(self._aligned, reducer):
             with classifier_inputs(first, stages, batch.train) as train:
                 classifiers = dict(zip(recipes, fit_classifiers(train, list(recipes.values()))))
             scored = apply_stages(stages, batch.held_out)
-            for cell_no, classifier in classifiers.items():
+            for cell_no, (classifier, took) in classifiers.items():
                 scored = classifier.score(scored, f"cell{cell_no}")
+                seconds[cell_no] += took
             by_cell = [F.struct(F.lit(no).alias("cell_no"), F.col(f"cell{no}").alias("probability")) for no in recipes]
             rows = scored.to_rows(features=False).select("fit", "sample_id", "label", F.inline(F.array(by_cell)))
             parts.append(runtime.checkpoint(rows))
-        return reduce(DataFrame.union, parts)
+        return reduce(DataFrame.union, parts), seconds
 
     @cached_property
     def _aligned(self) -> Sequence[FoldBatch]:
@@ -77,9 +83,10 @@ def validator(rows: DataFrame, folding: Folding, align: bool = True, **options)
 
 def out_of_fold(rows: DataFrame, recipe: Recipe, folding: Folding | None = None, align: bool = True) -> DataFrame:
     """Per repeat (one by default), each row's ``probability`` from the model of its own ``fold``."""
+    recipe.require_validatable()
     folding = folding or Folding(n_repeats=1, seed=recipe.seed)
     with validator(rows, folding, align) as folds:
-        scores = folds.held_out_scores(folds.fit_reducer(recipe), {0: recipe})
+        scores, _ = folds.held_out_scores(folds.fit_reducer(recipe), {0: recipe})
     return scores.withColumns(folding.of_fit("fit")).select("repeat_no", "fold", "sample_id", "label", "probability")
 
 

@@ -18,6 +18,7 @@ from shiftwise.operators.blocks import Blocks
 from shiftwise.plans.recipe import Recipe
 from shiftwise.plans.training import aligned_pool, fit_model, fit_preparation, set_aside
 from shiftwise.queries.tables import FEATURES, PLAIN_LOGISTIC, WIDE_WIDTH, named_cells, narrow, wide
+from shiftwise.sources import sinks
 from shiftwise.sources.artefacts import save_artefacts
 from shiftwise.sources.samples import ALL_SPLITS, CROSS_DOMAIN, IN_DOMAIN, POOLED_SPLITS, SAMPLE_KEYS, TRAIN
 
@@ -51,13 +52,15 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.select(*SAMPLE_KEYS, columns.name_at(FEATURES, "position").alias("feature"), z.alias("z"))
 
 
-def global_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All usable rows on the scale pooled over both domains. Saves the statistics and sets other rows aside."""
-    samples, folder = narrow(spark, data_dir, *ALL_SPLITS), runtime.new_folder(spark, "alignment")
-    preparation, _ = runtime.concurrently(
+def global_alignment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All usable rows on the scale pooled over both domains. Saves the statistics; sets aside and counts other rows."""
+    samples, folder = narrow(spark, data_dir, *ALL_SPLITS), out_dir or runtime.new_folder(spark, "alignment")
+    preparation, unusable = runtime.concurrently(
         spark, [lambda: fit_preparation(samples, Recipe("none")), lambda: set_aside(samples, folder)]
     )
     preparation.save(spark, folder)
+    report = {"unusable_rows": unusable, "kept_features": preparation.kept_features}
+    sinks.write_report(spark, folder, "alignment_report", report)
     aligned = preparation.transform(samples.usable().select(*SAMPLE_KEYS, "features"))
     return named_cells(aligned, SAMPLE_KEYS, preparation.kept_features, "z")
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shiftwise import runtime
+from shiftwise import runtime, storage
 from shiftwise.operators import feature_stats, profile
+from shiftwise.operators.profile import ROW_ID, Table
 from shiftwise.plans import profiling
-from shiftwise.plans.profiling import ROW_ID
-from shiftwise.queries.tables import FEATURES, WIDE_WIDTH, narrow, wide
-from shiftwise.sources.samples import ALL_SPLITS, POOLED_SPLITS, read_table, table_path
+from shiftwise.queries.tables import FEATURES, WIDE_WIDTH, csv_folder, narrow, wide
+from shiftwise.sources.samples import ALL_SPLITS, CSV_NAMES, POOLED_SPLITS, TRAIN, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -21,17 +22,34 @@ TARGET = "label"
 
 def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the profiling job: each column's type and gaps, the duplicate count, and every chart's table."""
-    return profiling.profile_table(spark, table_path(data_dir, RECORDS), runtime.new_folder(spark, "profile"), TARGET)
+    table = profiling.read_input(spark, table_path(data_dir, RECORDS))
+    return profiling.profile_table(table, runtime.new_folder(spark, "profile"), TARGET)
+
+
+def profile_training_csv(spark: SparkSession, data_dir: str, ellipses: bool = False) -> DataFrame:
+    """Profile and view the raw ``train.csv``: each of its thousands of columns' type, gaps, median and loadings."""
+    table = profiling.read_input(spark, storage.child(csv_folder(spark, data_dir, TRAIN), CSV_NAMES[TRAIN]))
+    columns, view = runtime.concurrently(
+        spark,
+        [
+            lambda: profiling.profile_table(table, runtime.new_folder(spark, "profile"), TARGET),
+            lambda: profiling.view_table(table, runtime.new_folder(spark, "view"), TARGET, ellipses),
+        ],
+    )
+    counts = columns.select("column_no", "column_name", "n_rows", "n_missing", "data_type", "n_duplicate_rows")
+    ratios = {f"ratio{axis}": F.lit(ratio) for axis, ratio in enumerate(view.ratios, start=1)}
+    return counts.join(view.features, "column_no", "left").withColumns(ratios)
 
 
 def pca_2d_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the viewing job: every record's label and its place on the two leading principal axes."""
-    return profiling.view_table(spark, table_path(data_dir, RECORDS), runtime.new_folder(spark, "view"), TARGET)
+    table = profiling.read_input(spark, table_path(data_dir, RECORDS))
+    return profiling.view_table(table, runtime.new_folder(spark, "view"), TARGET).points
 
 
 def class_ellipses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class's two-sigma ellipse in the two-component view, to show how far the classes overlap."""
-    points, _ = profiling.principal_view(read_table(spark, data_dir, RECORDS), TARGET)
+    points = profiling.principal_view(Table.of(read_table(spark, data_dir, RECORDS)), TARGET).points
     return profile.class_ellipses(points, TARGET, "pc1", "pc2")
 
 
@@ -43,9 +61,9 @@ def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numeric feature cell, with missing and infinite ones replaced by their column's exact median."""
-    records = read_table(spark, data_dir, RECORDS)
-    fills = profiling.median_fills(records, profile.columns_of_kind(records, "numeric", [ROW_ID, TARGET]))
-    return profile.filled_cells(records, fills, ROW_ID)
+    table = Table.of(read_table(spark, data_dir, RECORDS))
+    fills = {table.names[no]: fill for no, fill in profiling.median_fills(table, TARGET).items()}
+    return profile.filled_cells(table.rows, fills, ROW_ID)
 
 
 def approx_medians(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,27 @@
-"""The two sample data sets of a data folder, and the recipes and reshaping that the queries share."""
+"""The sample data sets of a data folder, and the recipes and reshaping that the queries share."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftwise import runtime
+from shiftwise import runtime, storage
 from shiftwise.functions.columns import name_at
 from shiftwise.plans.recipe import Recipe
 from shiftwise.plans.training import fit_model
-from shiftwise.sources.samples import POOLED_SPLITS, ArrayTable, ColumnTables, Samples, positional_names
+from shiftwise.sources.csv_table import store_lines
+from shiftwise.sources.samples import (
+    CSV_NAMES,
+    POOLED_SPLITS,
+    ArrayTable,
+    ColumnTables,
+    Samples,
+    positional_names,
+    read_table,
+)
 
 FEATURES = tuple(f"f{number:02d}" for number in range(32))
 WIDE_WIDTH = 3600
@@ -30,6 +40,18 @@ def wide(spark: SparkSession, data_dir: str, *splits: str) -> Samples:
     return ArrayTable(spark, data_dir, positional_names(WIDE_WIDTH)).load(*splits)
 
 
+def csv_folder(spark: SparkSession, data_dir: str, *splits: str) -> str:
+    """A new folder with those of the splits' CSV files that ``wide_csv_lines`` holds, their lines unchanged."""
+    lines, folder = read_table(spark, data_dir, "wide_csv_lines"), runtime.new_folder(spark, "csv")
+    wanted = lines.where(F.col("file_name").isin([CSV_NAMES[split] for split in splits]))
+
+    def store(name: str) -> None:
+        store_lines(lines.where(F.col("file_name") == name), "line_id", storage.child(folder, name))
+
+    runtime.concurrently(spark, [partial(store, name) for (name,) in wanted.select("file_name").distinct().collect()])
+    return folder
+
+
 def save_plain_logistic(spark: SparkSession, data_dir: str) -> str:
     """Train ``PLAIN_LOGISTIC`` on the 32-feature samples, and return the new folder it is saved in."""
     model_dir = runtime.new_folder(spark, "model")

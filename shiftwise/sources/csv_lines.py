@@ -7,15 +7,13 @@ whole cell, or if it has more cells than the header. No record spans lines.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftwise import runtime, storage
-from shiftwise.errors import SchemaError
+from shiftwise import runtime
 from shiftwise.functions import csv_text
-from shiftwise.functions.columns import all_finite, evaluated_once, is_binary
+from shiftwise.functions.columns import all_finite, constant, evaluated_once, is_binary
 from shiftwise.operators.groups import with_group_values
 from shiftwise.sources import sinks
 
@@ -26,40 +24,6 @@ ID_NAMES = ("id", "ID")
 # A long file meets its header in pieces of this many lines, so that it is no hot key.
 LINES_PER_PIECE = 1 << 14
 
-_READERS = {
-    "bigint": csv_text.as_integer,
-    "double": csv_text.as_number,
-    "boolean": csv_text.as_boolean,
-    "string": csv_text.present,
-}
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a text file, or of a folder of them, numbered through the files in order of their paths.
-
-    A first scan counts the lines of each input split, so the text itself is never shuffled.
-    """
-    text = spark.read.text(storage.require(spark, path))
-    lines = text.select("value", "_metadata.file_path", "_metadata.file_block_start")
-    lines = lines.withColumn("serial", F.monotonically_increasing_id())
-    split_key = ["file_path", "file_block_start"]
-    splits = sorted(lines.groupBy(*split_key).agg(F.min("serial").alias("first"), F.count("*").alias("size")).collect())
-    file_ids = {file: no for no, file in enumerate(sorted({split.file_path for split in splits}))}
-    starts = accumulate((split.size for split in splits), initial=0)
-    offsets = runtime.small_frame(
-        spark,
-        {
-            "file_path": [split.file_path for split in splits],
-            "file_block_start": [split.file_block_start for split in splits],
-            "file_id": [file_ids[split.file_path] for split in splits],
-            "offset": [start - split.first for start, split in zip(starts, splits)],
-        },
-        "file_path string, file_block_start bigint, file_id bigint, offset bigint",
-    )
-    # The broadcast has one row per input split.
-    numbered = lines.join(F.broadcast(offsets), split_key)
-    return numbered.selectExpr("file_id", "serial + offset AS line_no", "value AS line_text")
-
 
 def headers(lines: DataFrame) -> DataFrame:
     """One row per file, with its column ``names``."""
@@ -95,14 +59,17 @@ def typed_cells(parsed: DataFrame) -> DataFrame:
     """One row per well-formed line of ``data_lines`` and header column, with its text and numeric value."""
     columns = F.posexplode("names").alias("column_no", "column_name")
     cells = parsed.where(F.col("cells").isNotNull()).select("file_id", "line_no", "cells", columns)
-    cell = F.get("cells", "column_no")
-    readings = {"cell_text": csv_text.present(cell), "cell_value": csv_text.as_number(cell)}
-    return cells.withColumns(readings).drop("cells")
+    return with_readings(cells, F.get("cells", "column_no")).drop("cells")
+
+
+def with_readings(cells: DataFrame, cell: Column) -> DataFrame:
+    """Add a cell's ``cell_text``, null if it is missing, and its ``cell_value``, null if it is no number."""
+    return cells.withColumns({"cell_text": csv_text.present(cell), "cell_value": csv_text.as_number(cell)})
 
 
 def infer_types(lines: DataFrame) -> DataFrame:
     """Per file and column, its row and missing counts and the narrowest type that holds all its cells."""
-    seen = _column_types(typed_cells(data_lines(lines)), ["file_id", "column_no"])
+    seen = column_types(typed_cells(data_lines(lines)), ["file_id", "column_no"])
     declared = headers(lines).select("file_id", F.posexplode("names").alias("column_no", "column_name"))
     without_rows = {"n_rows": 0, "n_missing": 0, "data_type": "string"}
     return declared.join(seen, ["file_id", "column_no"], "left").fillna(without_rows)
@@ -180,27 +147,8 @@ def load_labelled(lines: DataFrame, features: Sequence[str], out_dir: str) -> Da
     return accepted.unionByName(refused.select(*shared), allowMissingColumns=True)
 
 
-def shared_header(lines: DataFrame) -> list[str]:
-    """The column names of files that are parts of one table."""
-    found = headers(lines).select("names").where(F.size("names") > 0).distinct().take(2)
-    if len(found) != 1:
-        raise SchemaError("The files have different headers" if found else "No readable header was found")
-    return found[0].names
-
-
-def typed_table(lines: DataFrame, row_id: str) -> DataFrame:
-    """The well-formed lines of one table, with a column of inferred type per name and the line as ``row_id``."""
-    names, parsed = shared_header(lines), data_lines(lines)
-    types = dict(_column_types(typed_cells(parsed), ["column_no"]).select("column_no", "data_type").collect())
-    first_use = {name: no for no, name in reversed(list(enumerate(names)))} | {row_id: None}
-    columns = [
-        _READERS[types.get(no, "string")](F.get("cells", no)).alias(name if first_use[name] == no else f"{name}.{no}")
-        for no, name in enumerate(names)
-    ]
-    return parsed.where(F.col("cells").isNotNull()).select(F.col("line_no").alias(row_id), *columns)
-
-
-def _column_types(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+def column_types(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of cells ``with_readings``: ``n_rows``, ``n_missing`` and the narrowest ``data_type`` of them all."""
     text = F.col("cell_text")
     data_type = (
         F.when(F.bool_and(csv_text.as_integer(text).isNotNull()), "bigint")
@@ -223,4 +171,4 @@ def _position(name: Column) -> Column:
 
 
 def _text_array(texts: Sequence[str]) -> Column:
-    return F.lit(list(texts)).cast("array<string>")
+    return constant(texts, "array<string>")

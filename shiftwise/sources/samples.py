@@ -7,6 +7,7 @@ Packing the features keeps plans small however many there are. Columns are alway
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
@@ -18,8 +19,8 @@ from pyspark.sql.types import NumericType
 from shiftwise import runtime, storage
 from shiftwise.errors import SchemaError
 from shiftwise.functions.columns import all_finite, double_array, evaluated_once, is_binary, named
-from shiftwise.sources import csv_lines
 from shiftwise.sources.csv_lines import ID_NAMES, TARGET_NAMES
+from shiftwise.sources.csv_table import CsvTable
 
 TRAIN, IN_DOMAIN, CROSS_DOMAIN = "train", "in_domain", "cross_domain"
 ALL_SPLITS = (TRAIN, IN_DOMAIN, CROSS_DOMAIN)
@@ -27,6 +28,8 @@ TEST_SPLITS = (IN_DOMAIN, CROSS_DOMAIN)
 # The splits that a model learns from: labelled rows, and the unlabelled rows of the shifted domain.
 POOLED_SPLITS = (TRAIN, CROSS_DOMAIN)
 
+CSV_NAMES = {TRAIN: "train.csv", IN_DOMAIN: "test_in_domain.csv", CROSS_DOMAIN: "test_cross_domain.csv"}
+
 SAMPLE_KEYS = ("split", "sample_id")
 NEVER_FEATURES = ("sample_id", "batch_id", *ID_NAMES, *TARGET_NAMES)
 
@@ -71,7 +74,7 @@ def pack_columns(table: DataFrame, split: str, features: Sequence[str]) -> DataF
     require_features(table.columns, features, split)
     label = _whole_number(named(find_target(table.columns))) if split == TRAIN else F.lit(None)
     batch_id = F.col("batch_id") if "batch_id" in table.columns else F.lit(None)
-    return _packed(table, split, F.col("sample_id"), batch_id, label, evaluated_once(double_array(features)))
+    return table.select(_packed(split, F.col("sample_id"), batch_id, label, evaluated_once(double_array(features))))
 
 
 @dataclass(frozen=True)
@@ -168,26 +171,39 @@ class ArrayTable(SampleSource):
 class CsvFiles(SampleSource):
     """``train.csv``, ``test_in_domain.csv`` and ``test_cross_domain.csv``, each a file or a folder of parts.
 
-    A row's ``sample_id`` is its line number, so output ordered by it answers the input line by line.
+    A row's ``sample_id`` is its line number, so output ordered by it answers the input line by line. Each
+    file is parsed once, into a table in the shared folder. A header that names a feature twice is an error.
     """
 
-    def lines(self, split: str) -> DataFrame:
-        name = "train.csv" if split == TRAIN else f"test_{split}.csv"
-        return csv_lines.read_lines(self.spark, storage.child(self.data_dir, name))
+    def __init__(self, spark: SparkSession, data_dir: str, feature_names: Sequence[str] | None = None):
+        super().__init__(spark, data_dir, feature_names)
+        self._tables: dict[str, CsvTable] = {}
+        self._parsed: dict[str, DataFrame] = {}
+
+    def parsed(self, split: str) -> DataFrame:
+        """The split's packed rows, each with a flag that says whether its line is ``malformed``."""
+        if split not in self._parsed:
+            table = self._table(split)
+            require_features(table.names, self.feature_names, split)
+            uses = Counter(table.names)
+            if repeated := [name for name in self.feature_names if uses[name] > 1]:
+                raise SchemaError(f"The {split} table repeats the features {', '.join(repeated)}")
+            label = _whole_number(table.numbers([find_target(table.names)])[0]) if split == TRAIN else F.lit(None)
+            columns = _packed(split, F.col("line_no"), F.lit(None), label, table.numbers(self.feature_names))
+            rows = table.lines.select(*columns, F.col("cells").isNull().alias("malformed"))
+            self._parsed[split] = runtime.checkpoint(rows)
+        return self._parsed[split]
+
+    def _table(self, split: str) -> CsvTable:
+        if split not in self._tables:
+            self._tables[split] = CsvTable.read(self.spark, storage.child(self.data_dir, CSV_NAMES[split]))
+        return self._tables[split]
 
     def _discover_features(self) -> list[str]:
-        header = csv_lines.shared_header(self.lines(TRAIN))
-        return [name for name in dict.fromkeys(header) if name not in NEVER_FEATURES]
+        return [name for name in dict.fromkeys(self._table(TRAIN).names) if name not in (*ID_NAMES, *TARGET_NAMES)]
 
     def _read(self, split: str) -> DataFrame:
-        lines = self.lines(split)
-        names = csv_lines.shared_header(lines)
-        require_features(names, self.feature_names, split)
-        if split == TRAIN:
-            find_target(names)
-        label = _whole_number(F.col("target")) if split == TRAIN else F.lit(None)
-        rows = csv_lines.feature_lines(lines, self.feature_names)
-        return _packed(rows, split, F.col("line_no"), F.col("file_id"), label, F.col("features"))
+        return self.parsed(split).drop("malformed")
 
 
 LAYOUTS: dict[str, type[SampleSource]] = {"columns": ColumnTables, "array": ArrayTable, "csv": CsvFiles}
@@ -202,11 +218,11 @@ def _whole_number(value: Column) -> Column:
     return F.when(value.try_cast("int") == value.try_cast("double"), value.try_cast("int"))
 
 
-def _packed(table: DataFrame, split: str, sample_id: Column, batch_id: Column, label: Column, features: Column):
-    return table.select(
+def _packed(split: str, sample_id: Column, batch_id: Column, label: Column, features: Column) -> list[Column]:
+    return [
         F.lit(split).alias("split"),
         sample_id.cast("bigint").alias("sample_id"),
         batch_id.cast("bigint").alias("batch_id"),
         label.cast("int").alias("label"),
         features.alias("features"),
-    )
+    ]

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from shiftwise.sources import sinks
 
 SCORE_SCHEMA = "score_id bigint, run_id bigint, probability double, scored_at timestamp"
 _SAMPLE_FIELDS = "sample_id bigint, batch_id bigint, measured_at timestamp"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -57,7 +60,21 @@ def start(
     """
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", storage.child(out_dir, "progress"))
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    return writer.foreachBatch(handle).trigger(**trigger).start()
+    with _state_on_disk(stream.sparkSession):
+        return writer.foreachBatch(handle).trigger(**trigger).start()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started here keep their state in RocksDB, off the heap, unless the session names a store itself."""
+    if spark.conf.get(_STATE_STORE, None) is not None:
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)
 
 
 def append(rows: DataFrame, out_dir: str, table: str, arrival_no: int) -> DataFrame:

@@ -25,8 +25,8 @@ def track_daily_scores(
 ) -> StreamingQuery:
     """Keep one stored row per run and UTC day up to date, counting each ``score_id`` once.
 
-    By default an event counts however late it is, so the state remembers every id; give such a session the
-    RocksDB state store. A ``horizon`` such as ``"14 days"`` bounds the state and ignores older events.
+    By default an event counts however late it is, so the state, which is kept on disk, remembers every id.
+    A ``horizon`` such as ``"14 days"`` bounds the state and ignores older events.
     """
     events = arrivals.read_stream(spark, path, arrivals.SCORE_SCHEMA, pace)
     events = events.where(F.col("scored_at").isNotNull() & is_probability(F.col("probability")))

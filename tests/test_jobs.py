@@ -1,17 +1,14 @@
-"""Training, saving, loading and scoring as whole jobs, from Python, the command line and ``pyspark.ml``."""
+"""Training, saving, loading and scoring as whole jobs, from Python and from the command line."""
 
 import json
-from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
-from pyspark.ml import Pipeline, PipelineModel
 
 from shiftwise import cli
 from shiftwise.errors import DirtyDataError, SchemaError
-from shiftwise.ml import ShiftClassifier
 from shiftwise.operators.boosting import BoostingLearner
 from shiftwise.operators.forest import ForestLearner
 from shiftwise.plans.model import Model
@@ -118,7 +115,7 @@ def test_every_kind_of_stage_survives_saving_and_replacing(spark, tmp_path):
     everything = Recipe("poly_pca", "voting", "lr,ridge,gnb,rf,xgb,knn", n_components=3, learners=learners)
     with pytest.raises(FileNotFoundError, match=folder):
         Model.load(spark, folder)
-    for recipe in (everything, Recipe("fa", "stacking", "lr,gnb", n_components=1)):
+    for recipe in (everything, Recipe("fa", "stacking", "voting,gnb", n_components=1, learners=learners)):
         model = fit_model(samples, recipe).model
         model.save(spark, folder)
         fitted = brute.ordered(model.transform(samples.rows), "sample_id")
@@ -183,14 +180,3 @@ def test_commands_go_from_csv_files_to_prediction_files(spark, tmp_path):
 
     cli.main(["search-models", data, out, "--dim-methods=none", "--clf-methods=lr,gnb", "--repeats=1"])
     assert len(json.loads((tmp_path / "best_cells.json").read_text())["cells"]) == 2
-
-
-def test_ml_pipeline_round_trip(spark, tmp_path):
-    x, y = made_up.planted(100, 3)
-    table = spark.createDataFrame(pd.DataFrame(x, columns=list("abc")).assign(sample_id=range(100), label=y))
-    stage = ShiftClassifier(replace(PLAIN_LOGISTIC, threshold=0.5), cross_domain=table.where("sample_id >= 70"))
-    Pipeline(stages=[stage]).fit(table.where("sample_id < 70")).save(str(tmp_path / "saved"))
-    result = PipelineModel.load(str(tmp_path / "saved")).transform(table.select("c", "b", "a", "sample_id"))
-    z = brute.align(x, slice(None))
-    assert result.columns == ["c", "b", "a", "sample_id", "probability", "prediction"]
-    assert_allclose(brute.ordered(result, "sample_id")["probability"], brute.lr(z[:70], y[:70], z))

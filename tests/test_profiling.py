@@ -8,7 +8,7 @@ from numpy.testing import assert_allclose, assert_array_equal
 from shiftwise import cli
 from shiftwise.errors import SchemaError
 from shiftwise.operators import profile
-from shiftwise.plans.profiling import principal_view, profile_table
+from shiftwise.plans.profiling import principal_view, read_input
 from shiftwise.queries import profiling
 from tests import brute
 
@@ -97,8 +97,8 @@ def test_commands_profile_and_view_a_csv_file(spark, tmp_path):
 
 def test_jobs_fail_without_their_inputs(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="absent"):
-        profile_table(spark, str(tmp_path / "absent.parquet"), str(tmp_path))
-    table = spark.createDataFrame([(1, "a", 0)], "row_id int, text string, label int")
+        read_input(spark, str(tmp_path / "absent.parquet"))
+    table = profile.Table.of(spark.createDataFrame([(1, "a", 0)], "row_id int, text string, label int"))
     with pytest.raises(SchemaError, match="no target"):
         principal_view(table, "y")
     with pytest.raises(SchemaError, match="no numeric feature"):

@@ -62,6 +62,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def checkpoint_and_release(frame: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, and let Spark drop the shuffle files that led to ``frame`` now instead of some time later."""
+    stored = checkpoint(frame)
+    frame.rdd.cleanShuffleDependencies(blocking=True)
+    return stored
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Deal an input of few partitions out to all cores by its ``keys``; leave a larger one where it is."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

@@ -12,6 +12,9 @@ from shiftwise.operators.blocks import Block, Blocks, PerFit
 from shiftwise.operators.newton import Linear, Objective, Search
 from shiftwise.operators.subsets import Subset, Subsets, inner_folds, numbered, scorers
 
+# A trace of a penalty per row, which gives the sigmoid an optimum even where all margins are equal.
+_SIGMOID_RIDGE = 1e-11
+
 
 @dataclass(frozen=True)
 class Logistic:
@@ -85,7 +88,8 @@ def sigmoid_search(margin: Linear, rows: Subset) -> Search:
     """The fit of log-odds to ``margin`` on ``rows``, against targets that stay off 0 and 1 (Platt, 1999)."""
     negatives, positives = rows.class_sizes
     prior_log_odds = math.log((positives + 1) / (negatives + 1))
-    return Search.start(Objective(), _MarginDesign(margin, rows), rows.size, 1, prior_log_odds)
+    objective = Objective(l2=_SIGMOID_RIDGE * rows.size)
+    return Search.start(objective, _MarginDesign(margin, rows), rows.size, 1, prior_log_odds)
 
 
 def composed(outer: Linear, inner: Linear) -> Linear:

@@ -121,7 +121,8 @@ class NeighbourIndex:
         if recall >= 1:
             return replace(self, reach=1.0)
         sizes, k = queries.aggregate(lambda block, _: len(block)), self.k
-        shares, nbytes = {fit: _CALIBRATION_QUERIES / n for fit, n in sizes.items()}, 8 * _CALIBRATION_QUERIES * self.width
+        shares = {fit: _CALIBRATION_QUERIES / size for fit, size in sizes.items()}
+        nbytes = 8 * _CALIBRATION_QUERIES * self.width
         samples = queries.aggregate(
             lambda block, share: [block.sample(share, seed).x], shares, lambda pieces, _: np.vstack(pieces), nbytes
         )

@@ -90,7 +90,7 @@ def estimate_pca(blocks: Blocks, n_axes: int, seed: int = 42, tolerance: float =
     return PerFit(blocks.iterate(searches))
 
 
-def fit_factors(blocks: Blocks, n_factors: int, tolerance: float = 1e-5) -> PerFit:
+def fit_factors(blocks: Blocks, n_factors: int, tolerance: float = 1e-6) -> PerFit:
     """Maximum-likelihood factor analysis from one scan of cross-products, for up to about 7,200 features.
 
     Updates go on until none moves a feature's noise by more than ``tolerance`` of that feature's variance.

@@ -18,7 +18,12 @@ from shiftwise.sources.samples import SAMPLE_KEYS
 
 
 def map_rows(
-    rows: DataFrame, features: str, width: int, keys: Sequence[str], step: Callable[[Blocks], Blocks], keep_features: bool
+    rows: DataFrame,
+    features: str,
+    width: int,
+    keys: Sequence[str],
+    step: Callable[[Blocks], Blocks],
+    keep_features: bool = False,
 ) -> DataFrame:
     """Apply a fitted ``step`` to the array column ``features``, and append the columns that it adds.
 
@@ -92,7 +97,7 @@ class Model:
         def score(blocks: Blocks) -> Blocks:
             return self.classifier.score(self.preparation.apply(blocks), "probability")
 
-        scored = map_rows(rows, features, len(self.feature_names), keys, score, keep_features=False)
+        scored = map_rows(rows, features, len(self.feature_names), keys, score)
         return scored.withColumn("prediction", decision(F.col("probability"), self.threshold))
 
     def save(self, spark: SparkSession, folder: str) -> None:

@@ -26,6 +26,7 @@ log = logging.getLogger(__name__)
 MISSINGNESS_COLUMNS = 50
 # The text summary lists this many target values at most; the target table has them all.
 _LISTED_TARGETS = 100
+_FEATURE_SCHEMA = "column_no int, median double, loading1 double, loading2 double"
 
 
 @dataclass(frozen=True)
@@ -121,7 +122,7 @@ def principal_view(table: Table, target: str) -> View:
     dropped = [table.names[no] for no in table.of_kind("numeric") if no not in fills and table.names[no] != target]
     return View(
         points.select(ROW_ID, F.col("target").alias(target), *coordinates, *shares),
-        runtime.small_frame(rows.sparkSession, features, "column_no int, median double, loading1 double, loading2 double"),
+        runtime.small_frame(rows.sparkSession, features, _FEATURE_SCHEMA),
         ratios,
         {
             "Rows": blocks.n_rows,
@@ -133,7 +134,7 @@ def principal_view(table: Table, target: str) -> View:
 
 
 def view_table(table: Table, out_dir: str, target: str = "label", ellipses: bool = False) -> View:
-    """The viewing job. Writes ``coordinates``, ``loadings``, ``summary.txt`` and, on request, the class ``ellipses``."""
+    """The viewing job. Writes ``coordinates``, ``loadings``, ``summary.txt`` and, on request, ``ellipses``."""
     view = principal_view(table, target)
     points = sinks.write_table(view.points, out_dir, "coordinates")
     sinks.write_table(view.features, out_dir, "loadings")

@@ -63,7 +63,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def checkpoint_and_release(frame: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, and let Spark drop the shuffle files that led to ``frame`` now instead of some time later."""
+    """Like ``checkpoint``, and let Spark drop the shuffle files that led to ``frame`` now rather than later."""
     stored = checkpoint(frame)
     frame.rdd.cleanShuffleDependencies(blocking=True)
     return stored

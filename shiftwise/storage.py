@@ -28,6 +28,12 @@ def require(spark: SparkSession, path: str) -> str:
     return str(path)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; empty if the folder is absent."""
     file_system, location = _resolve(spark, folder)

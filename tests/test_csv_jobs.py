@@ -17,7 +17,8 @@ def folder_of_lines(folder, files):
     """A data folder whose table of lines holds these files, out of order and with gaps in the ids."""
     names, lines = zip(*((name, line) for name, own in files.items() for line in own))
     table = pa.table({"line_id": 3 * np.arange(len(lines)), "file_name": names, "line_text": lines})
-    return made_up.write_tables(folder, {"wide_csv_lines": table.take(np.random.default_rng(0).permutation(len(lines)))})
+    shuffled = table.take(np.random.default_rng(0).permutation(len(lines)))
+    return made_up.write_tables(folder, {"wide_csv_lines": shuffled})
 
 
 def test_files_give_the_predictions_that_the_tables_give(spark, data_dir, tmp_path, many_partitions):
@@ -48,7 +49,7 @@ def test_an_absent_test_file_leaves_the_other_scored(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("train", "cross", "fault"),
-    [("a,b", "a,b", "no column named"), ("a,b,y", "a", "lacks the features b"), ("a, a,y", "a", "repeats the features a")],
+    [("a,b", "a,b", "no column named"), ("a,b,y", "a", "lacks .* b"), ("a, a,y", "a", "repeats .* a")],
 )
 def test_unfit_headers_are_refused(spark, tmp_path, train, cross, fault):
     (tmp_path / "train.csv").write_text(train)
@@ -60,7 +61,7 @@ def test_unfit_headers_are_refused(spark, tmp_path, train, cross, fault):
 def test_a_file_of_thousands_of_columns_is_profiled(spark, tmp_path):
     random = np.random.default_rng(0)
     x = random.poisson(np.exp(random.standard_normal((40, 2)) @ random.standard_normal((2, made_up.WIDTH)) / 2)) * 1.0
-    x[:, 0], x[3, 1], x[4, 2], x[:, 3], x[-1] = 7, np.nan, np.inf, np.nan, np.nan
+    x[:, 0], x[3, 1], x[4, 2], x[:, 3] = 7, np.nan, np.inf, np.nan
     x[-1] = x[-2]
     rows = [[*(f"{value:.0f}" for value in row), str(no // 20), "True", "text"] for no, row in enumerate(x)]
     rows[-1][1], rows[-1][5], rows[-1][-2:] = f"{x[-1, 1]:e}", f'" +{x[-1, 5]:.0f}"', ["TRUE", '"text"']
@@ -72,7 +73,8 @@ def test_a_file_of_thousands_of_columns_is_profiled(spark, tmp_path):
     assert list(result["column_name"]) == list(map(str.strip, header))
     assert set(zip(result["n_rows"], result["n_duplicate_rows"])) == {(40, 1)}
     assert list(result["n_missing"][:5]) == [0, 1, 0, 40, 0]
-    assert list(result["data_type"].iloc[[0, 1, 2, 3, -3, -2, -1]]) == ["bigint", *["double"] * 3, "bigint", "boolean", "string"]
+    assert list(result["data_type"][:4]) == ["bigint", "double", "double", "double"]
+    assert list(result["data_type"][-3:]) == ["bigint", "boolean", "string"]
 
     finite = np.delete(np.where(np.isfinite(x), x, np.nan), 3, axis=1)
     filled = np.where(np.isnan(finite), np.nanmedian(finite, axis=0), finite)

@@ -17,7 +17,7 @@ _END = rb" (?P<length>\d{1,18})\r?\n"
 _HEADER = {1: re.compile(_START + _END), 2: re.compile(_START + _VERSION_2 + _END)}
 
 _FILE_HEADER = "filedesc:"
-_MAX_LINE_BYTES = 1 << 16
+_MAX_LINE_BYTES = 1 << 22
 _UNKNOWN_DATE = datetime.fromtimestamp(0, UTC)
 
 
@@ -35,7 +35,7 @@ class ArcRecord(NamedTuple):
     @property
     def describes_file(self) -> bool:
         """Whether this is the version block that opens a file."""
-        return self.url.startswith(_FILE_HEADER)
+        return self.url.startswith(_FILE_HEADER) and self.content.lstrip()[:1].isdigit()
 
 
 def _parse_date(digits: bytes) -> datetime:
@@ -71,7 +71,8 @@ class ArcReader:
             length = int(header["length"])
             content = read_up_to(self._stream, length)
             position += len(content)
-            if opens_file:
-                version = 2 if content.lstrip().startswith(b"2") else 1
             url, ip, kind = (header[name].decode(errors="replace") for name in ("url", "ip", "content_type"))
-            yield ArcRecord(offset, url, ip, _parse_date(header["date"]), kind, content, len(content) < length)
+            record = ArcRecord(offset, url, ip, _parse_date(header["date"]), kind, content, len(content) < length)
+            if record.describes_file:
+                version = 2 if content.lstrip().startswith(b"2") else 1
+            yield record

@@ -128,10 +128,10 @@ def convert_archives(
     """Write ``NAME.warc.gz`` in ``warc_dir`` for each ``NAME.arc`` or ``NAME.arc.gz`` in ``arc_dir`` or below.
 
     HTTP captures become ``response`` records, other captures ``resource`` records, and version blocks ``metadata``,
-    after a ``warcinfo`` record. Identifiers follow from archive name, offset, date and URL, so a second run or a retried
-    task writes the same bytes. Of the complete responses with one payload of at least ``min_revisit_bytes``, all but
-    one become ``revisit`` records of it. That one has the least ``precedence``, an expression over ``name``, ``offset``,
-    ``date``, ``url`` and ``http_headers`` (by default the date), and on ties the least identifier.
+    after a ``warcinfo`` record. Identifiers follow from archive name, offset, date and URL, so a second run or a
+    retried task writes the same bytes. Of the complete responses with one payload of at least ``min_revisit_bytes``,
+    all but one become ``revisit`` records of it. That one has the least ``precedence``, an expression over ``name``,
+    ``offset``, ``date``, ``url`` and ``http_headers`` (by default the date), and on ties the least identifier.
 
     Returns a row per archive: ``arc_file``, ``warc_file``, ``n_records``, ``n_revisits``, ``n_truncated`` and the
     ``skipped_bytes`` that belonged to no record. An empty archive gives an empty file, and a folder without archives an

@@ -32,30 +32,30 @@ def _held_out(n_folds: int) -> Column:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked by sharing 85% of their four-word shingles."""
-    return similarity_classes(tables.read(spark, data_dir, "documents"), ngram=4, threshold=0.85)
+    return similarity_classes(tables.documents(spark, data_dir), ngram=4, threshold=0.85)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that equal an earlier line of the corpus or are one edit away from one."""
-    return dedup_lines(tables.read(spark, data_dir, "documents"))
+    return dedup_lines(tables.documents(spark, data_dir))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokenize every document and decode it again; report the token count and digests of both results."""
-    coded = bpe.round_trip(tables.read(spark, data_dir, "documents"), tables.tokenizer())
+    coded = bpe.round_trip(tables.documents(spark, data_dir), tables.tokenizer())
     digests = F.sha2("packed_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return coded.select("doc_id", "n_tokens", *digests)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, score its likeness to the documents labelled good, and say whether to keep it."""
-    docs = tables.read(spark, data_dir, "documents")
+    docs = tables.documents(spark, data_dir)
     return QualityModel.fit(docs, tables.trusted_ids(spark, data_dir)).judge(docs)
 
 
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every document that holds a benchmark item, whole or with a fifth of its words edited, and where."""
-    return find_contamination(tables.read(spark, data_dir, "documents"), tables.read(spark, data_dir, "benchmark"))
+    return find_contamination(tables.documents(spark, data_dir), tables.read(spark, data_dir, "benchmark"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a Pitman-Yor language model from four fifths of the documents, and score all."""
-    docs = tables.read(spark, data_dir, "documents")
+    docs = tables.documents(spark, data_dir)
     model = PitmanYorModel.fit(docs.where(~_held_out(5)))
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
     return model.score(docs).select(
@@ -75,7 +75,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every repeated string of 200 bytes out of the documents; report how much went and a digest of the rest."""
-    return remove_repeats(tables.read(spark, data_dir, "documents")).select(
+    return remove_repeats(tables.documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
@@ -86,6 +86,6 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from two thirds of the documents, and predict the language of all."""
-    docs = tables.read(spark, data_dir, "documents")
+    docs = tables.documents(spark, data_dir)
     predicted = LanguageIdentifier.fit(docs.where(~_held_out(3))).predict(docs)
     return predicted.select("doc_id", _held_out(3), *predicted.columns[1:])

@@ -43,7 +43,7 @@ def _draw_exactly(customers: int, rates: np.ndarray, discount: float, seeds: np.
 
 
 def _draw_in_the_limit(customers: np.ndarray, rates: np.ndarray, discount: float, seeds: np.ndarray) -> np.ndarray:
-    """One table and a binomial number more, with the saddle-point mean and variance, at a cost that ``c`` does not set."""
+    """One table and a binomial number more, with the saddle-point mean and variance; as quick for any count."""
     low, high = np.full(len(rates), -700.0), np.zeros(len(rates))
     for _ in range(50):
         middle = (low + high) / 2

@@ -13,12 +13,22 @@ from shiftwise.llm.bpe import Tokenizer
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
+# Spark gives no task less of a file than this.
+_LEAST_SPLIT_BYTES = 4 << 20
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a data folder."""
     return spark.read.parquet(storage.child(data_dir, f"{name}.parquet"))
 
 
+def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of a data folder, dealt out to all cores if they are too few bytes for Spark to do so."""
+    docs, cores = read(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    small = storage.size(spark, storage.child(data_dir, "documents.parquet")) < cores * _LEAST_SPLIT_BYTES
+    return docs.repartition(cores, "doc_id") if small else docs
+
+
 def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that ``labels`` calls good and does not call toxic."""
     labels = read(spark, data_dir, "labels")

@@ -29,7 +29,7 @@ _COLUMNS = {
 }
 
 _END_OF_HTTP_HEADERS = re.compile(rb"\n\r?\n")
-_MAX_LINE_BYTES = 1 << 18
+_MAX_LINE_BYTES = 1 << 24
 _BATCH_BYTES = 4 << 20
 
 
@@ -90,7 +90,8 @@ def _rows(batches: Batches) -> Iterator[tuple[int, tuple]]:
                 headers, payload = split_http(block) if is_http else (b"", block)
                 declared = fields.get("warc-block-digest", "")
                 intact = declared == digest(block) if declared.startswith("sha1:") else None
-                yield len(block), (file, *map(fields.get, _COLUMNS.values()), intact, headers.decode("latin-1"), payload)
+                declarations = map(fields.get, _COLUMNS.values())
+                yield len(block), (file, *declarations, intact, headers.decode("latin-1"), payload)
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:

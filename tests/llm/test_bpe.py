@@ -41,7 +41,7 @@ def test_the_perfect_hash_fills_every_slot_once(size):
 @given(st.lists(st.text(" \n\t\x0b\x1c\x85\xa0 　'stemld=0٣½éaÁ漢🙂\x00") | st.text(st.characters(max_codepoint=0x7FF))))
 def test_any_texts_get_the_ids_of_the_library(tokenizer, library, texts):
     ids, offsets = tokenizer.encode(texts)
-    assert [ids[start:stop].tolist() for start, stop in zip(offsets, offsets[1:])] == list(map(library.encode_ordinary, texts))
+    assert [own.tolist() for own in np.split(ids, offsets)[1:-1]] == list(map(library.encode_ordinary, texts))
     assert tokenizer.decode(ids, offsets).to_pylist() == [text.encode() for text in texts]
 
 

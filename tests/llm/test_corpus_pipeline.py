@@ -10,13 +10,14 @@ from shiftwise import runtime
 from shiftwise.llm import bpe, tables
 from tests.llm import corpora
 
-DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "row": pa.string(), "n_chars": pa.int64()})
+DOCUMENTS = pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "row": "string", "n_chars": "int64"})
 
 
 def write_folder(folder, rows, item):
     documents = [{"doc_id": doc_id, "text": text, "row": "clash", "n_chars": len(text or "")} for doc_id, text in rows]
     pq.write_table(pa.Table.from_pylist(documents, DOCUMENTS), folder / "documents.parquet")
-    pq.write_table(pa.table({"doc_id": range(20), "quality": [1] * 20, "toxic": [0, None] * 10}), folder / "labels.parquet")
+    labels = {"doc_id": range(20), "quality": [1] * 20, "toxic": [0, None] * 10}
+    pq.write_table(pa.table(labels), folder / "labels.parquet")
     pq.write_table(pa.table({"item_id": [1, 2], "text": [item, None]}), folder / "benchmark.parquet")
     return str(folder)
 
@@ -40,7 +41,8 @@ def test_every_stage_takes_effect_and_clean_documents_survive(spark, tmp_path, m
     encoded = corpus_pipeline.run(spark, folder)
 
     stages = [pq.read_table(Path(folder, "corpus", name)) for name, _ in corpus_pipeline.STAGES[:-1]]
-    assert [set(stage["doc_id"].to_pylist()) - {None, *clean} for stage in stages] == [{41, 42, 43, 44}, {41, 43, 44}, {41, 44}, {41}]
+    planted = [set(stage["doc_id"].to_pylist()) - {None, *clean} for stage in stages]
+    assert planted == [{41, 42, 43, 44}, {41, 43, 44}, {41, 44}, {41}]
     for stage in stages:
         assert stage.schema.equals(DOCUMENTS)
         assert all(row["n_chars"] == len(row["text"]) for row in stage.to_pylist())

@@ -86,6 +86,6 @@ def test_ties_go_to_the_first_language_and_no_training_to_none(spark):
 
 
 def test_held_out_sample_documents_get_their_language(spark, sample_dir):
-    predicted = queries.predicted_languages(spark, sample_dir).join(tables.read(spark, sample_dir, "documents"), "doc_id")
-    held_out = predicted.where("held_out").toPandas()
+    predicted = queries.predicted_languages(spark, sample_dir).where("held_out")
+    held_out = predicted.join(tables.documents(spark, sample_dir), "doc_id").toPandas()
     assert len(held_out) > 40 and (held_out["lang_pred"] == held_out["lang"]).mean() > 0.97

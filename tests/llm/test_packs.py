@@ -24,7 +24,8 @@ def test_dealt_tables_come_back_whole_and_compressed():
 
 
 def test_shared_entries_with_a_hot_key_and_repeated_entries(spark):
-    frame = spark.range(3000, numPartitions=5).selectExpr("if(id % 3 = 0, 7, xxhash64(id % 2200)) AS key", "id % 2500 AS own")
+    frame = spark.range(3000, numPartitions=5)
+    frame = frame.selectExpr("if(id % 3 = 0, 7, xxhash64(id % 2200)) AS key", "id % 2500 AS own")
     frame = frame.union(frame.where("own % 2 = 0"))
 
     def entries(batches):

@@ -86,7 +86,8 @@ def test_counts_and_base_scores_are_those_of_a_direct_count(spark, model):
     assert (model.n_tokens, model.n_words) == (counts.total(), len(counts))
     rows = [*TRAINING[140:], (600, "w1 unseen W2 Unseen")]
     found = sorted(model.score(corpora.table(spark, rows)).collect(), key=lambda row: repr(row[:2]))
-    for row, (doc_id, text) in zip(found, sorted(rows, key=lambda own: repr((own[0], len(tokens(own[1]))))), strict=True):
+    rows.sort(key=lambda own: repr((own[0], len(tokens(own[1])))))
+    for row, (doc_id, text) in zip(found, rows, strict=True):
         own = [counts[token] for token in tokens(text)]
         assert row[:3] == (doc_id, len(own), np.count_nonzero(own))
         base = sum(math.log10((count + 0.5) / (counts.total() + 0.5 * (len(counts) + 1))) for count in own)

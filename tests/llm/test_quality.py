@@ -28,7 +28,8 @@ def test_measures_are_those_of_a_direct_count(spark):
     unique = [f"u{number}" for number in range(100)]
     texts = [" ".join(unique[:size]) for size in (2, 3, 49, 50)]
     texts += [" ".join(unique[:size] + ["x"] * 50) for size in (49, 50)]
-    texts += ["a b c\na b c\n \n \na b c \nA b c <#*$%&|>", "a a a a", corpora.prose(1, 80, 5), corpora.prose(2, 100_000)]
+    texts += ["a b c\na b c\n \n \na b c \nA b c <#*$%&|>", "a a a a"]
+    texts += [corpora.prose(1, 80, 5), corpora.prose(2, 100_000)]
     rows = [*enumerate(texts), *corpora.ODD_ROWS]
     found = INDIFFERENT.judge(corpora.table(spark, rows)).collect()
     expected = [(doc_id, *(own := direct_measures(text)), not own[-1], 0.0) for doc_id, text in rows]
@@ -54,7 +55,8 @@ def test_unseen_good_documents_stay_and_bad_ones_go(spark, test_data):
     folder = str(test_data / "sf0.01")
     docs, seen = tables.read(spark, folder, "documents"), F.col("doc_id") % 3 > 0
     judged = QualityModel.fit(docs, tables.trusted_ids(spark, folder).where(seen)).judge(docs)
-    unseen = judged.join(tables.read(spark, folder, "labels").where(~seen), "doc_id").where("not base_failed").toPandas()
+    unseen = judged.join(tables.read(spark, folder, "labels").where(~seen), "doc_id")
+    unseen = unseen.where("not base_failed").toPandas()
     good, bad = (unseen[unseen["quality"] == label] for label in (1, 0))
     assert good["kept"].all() and bad["kept"].mean() < 0.7
     assert bad["score"].max() < good["score"].quantile(0.05)

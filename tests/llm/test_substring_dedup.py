@@ -46,7 +46,7 @@ def test_interval_expansion_gives_the_common_prefixes_of_sorted_rotations(unit,
 @pytest.mark.parametrize(("length", "max_home_bytes"), [(200, 1 << 20), (200, 2_000), (7, 300)])
 def test_removes_the_bytes_of_all_repeated_windows_however_crowded(spark, sample_rows, length, max_home_bytes):
     passage, own = corpora.letters("passage", 900, "abcdé漢"), corpora.letters("own", 3 * length)
-    texts = [corpora.letters(seed, 150) + passage[seed : 500 + 9 * seed] + corpora.letters(-seed, 90) for seed in range(40)]
+    texts = [corpora.letters(no, 150) + passage[no : 500 + 9 * no] + corpora.letters(99 + no, 90) for no in range(40)]
     texts += [f"<{own[:length]}>", f"[{own[:length]}]", f"({own[-length + 1 :]})", f"{{{own[-length + 1 :]}}}"]
     texts += ["y" * length, "z" * (length + 1), "pq" * length + "r", corpora.letters(1, length + 5, "STUV") * 2]
     # Equal only if two documents were read as one.

@@ -63,7 +63,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply ``STAGES`` in turn. Each one's output is written as Parquet in the shared folder and read by the next."""
     folder = runtime.new_folder(spark, "corpus")
-    docs = tables.read(spark, sf_dir, "documents")
+    docs = tables.documents(spark, sf_dir)
     for name, stage in STAGES:
         result, path = stage(spark, docs, sf_dir), storage.child(folder, name)
         result.write.parquet(path)

@@ -86,6 +86,16 @@ class BoostingLearner:
         """How much a leaf would lower the loss. Its ``sums`` are complex: gradient + i * curvature."""
         return np.square(self.shrunk(sums.real)) / (sums.imag + self.l2)
 
+    def best_cuts(self, sums: np.ndarray, totals: np.ndarray, first_bins: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each node's histogram: the last bin left of its best cut, both children's score, and the left sums."""
+        left = sums.copy()
+        left[:, first_bins[1:-1]] -= totals
+        right = totals - left.cumsum(axis=1, out=left)
+        quality = self.score(left) + self.score(right)
+        quality *= np.minimum(left.imag, right.imag) >= self.min_child_weight
+        nodes, best = np.arange(len(sums)), quality.argmax(axis=1)
+        return best, quality[nodes, best], left[nodes, best]
+
     def leaf(self, sums: np.ndarray) -> np.ndarray:
         """What a leaf with these sums adds to the margin."""
         return -self.rate * self.shrunk(sums.real) / (sums.imag + self.l2)
@@ -187,37 +197,36 @@ class _Growth:
     def measure(self, rows: _Rows) -> np.ndarray:
         """Gradient + i * curvature of the rows drawn for this tree, by model, node and bin of a drawn feature."""
         features, first_bins = self._layout()
-        drawn = hashed_uniform(rows.ids, self.learner.seed, self.tree) < self.learner.row_share
-        model, row = np.nonzero(rows.members & drawn)
-        probability = sigmoid(rows.after(self.recent).margins[model, row])
+        drawn = np.flatnonzero(hashed_uniform(rows.ids, self.learner.seed, self.tree) < self.learner.row_share)
+        probability = sigmoid(rows.after(self.recent).margins)
         unit = 2.0 ** -max(52 - max(subset.size for subset in self.subsets).bit_length(), _MIN_GRADIENT_BITS)
-        derivatives = np.rint((probability - rows.labels[row] + 1j * probability * (1 - probability)) / unit) * unit
+        derivatives = (probability - rows.labels + 1j * probability * (1 - probability)) * rows.members
+        derivatives, nodes = np.rint(derivatives / unit) * unit, self.growing.reached(rows.bins)[:, 0]
 
+        # Sparse features are mostly in their lowest bin, so that one is not summed but found from the node's total.
         sums = np.zeros((len(self.subsets), self.growing.leaves.shape[2], first_bins[-1]), complex)
-        origins = (model * sums.shape[1] + self.growing.reached(rows.bins)[model, 0, row]) * sums.shape[2]
-        bins = rows.bins if len(features) == rows.bins.shape[1] else rows.bins.take(features, axis=1)
-        step = max(1, _CHUNK_CELLS // len(features))
-        for chunk in (slice(start, start + step) for start in range(0, len(row), step)):
-            cells = bins[row[chunk]] + first_bins[:-1]
-            cells += origins[chunk, None]
-            np.add.at(sums.ravel(), cells.ravel(), derivatives[chunk].repeat(len(features)))
+        for chunk in np.array_split(drawn, len(drawn) * len(features) // _CHUNK_CELLS + 1):
+            bins = rows.bins[chunk].take(features, axis=1)
+            above = np.flatnonzero(bins > 0)
+            cells = (bins + first_bins[:-1]).take(above)
+            per_row = np.diff(above.searchsorted(len(features) * np.arange(len(chunk) + 1)))
+            for own, node, values in zip(sums, nodes[:, chunk] * first_bins[-1], derivatives[:, chunk]):
+                np.add.at(own.ravel(), cells + node.repeat(per_row), values.repeat(per_row))
+        totals = np.zeros(sums.shape[:2], complex)
+        np.add.at(totals, (np.arange(len(sums))[:, None], nodes[:, drawn]), derivatives[:, drawn])
+        sums[..., first_bins[:-1]] = totals[..., None] - np.add.reduceat(sums, first_bins[:-1], axis=-1)
         return sums
 
     def advance(self, sums: np.ndarray) -> _Growth:
         """Split every node at its best cut, where that pays, and go on to the next tree after the last level."""
         learner, (features, first_bins) = self.learner, self._layout()
         total = sums[..., : first_bins[1]].sum(axis=-1, keepdims=True)
-        left = sums.copy()
-        left[..., first_bins[1:-1]] -= total
-        right = total - left.cumsum(axis=-1, out=left)
-        quality = learner.score(left) + learner.score(right)
-        quality *= np.minimum(left.imag, right.imag) >= learner.min_child_weight
-
-        best = quality.argmax(axis=-1, keepdims=True)
-        gains = np.take_along_axis(quality, best, axis=-1) - learner.score(total)
+        by_model = (learner.best_cuts(own, own_total, first_bins) for own, own_total in zip(sums, total))
+        best, quality, left = (np.array(found)[..., None] for found in zip(*by_model))
+        gains = quality - learner.score(total)
         pays = gains > _MIN_GAIN
         place = np.searchsorted(first_bins, best, side="right") - 1
-        goes_left = np.where(pays, np.take_along_axis(left, best, axis=-1), total)
+        goes_left = np.where(pays, left, total)
         level = (
             (features[place] * pays).astype(np.int32),
             np.where(pays, best - first_bins[place], NO_SPLIT).astype(np.uint8),

@@ -22,6 +22,9 @@ MAX_AXIS_SCANS = 2_000
 MAX_FACTOR_UPDATES = 100_000
 
 _KRYLOV_BLOCK = 24
+_MAX_NOISE_STEP = 0.1
+# Strides can overshoot, so after this many updates only plain ones are taken.
+_STRIDING_UPDATES = 300
 
 
 @dataclass(frozen=True)
@@ -207,13 +210,13 @@ def _factors(scatter: Scatter, n_factors: int, tolerance: float) -> Factors:
     """Alternate between the best loadings for the noise and the noise that they leave (Barber, 2012, ch. 21).
 
     The loadings follow from the leading singular vectors of the noise-whitened covariance root, which are
-    tracked by one step of subspace iteration per update.
+    tracked by one step of subspace iteration per update. A noise that keeps creeping one way takes growing strides.
     """
     root = scatter.products.root() / np.sqrt(scatter.count)
     variance, (rank, width) = np.square(root).sum(axis=0), root.shape
     directions = np.random.default_rng(0).standard_normal((rank, min(rank, n_factors + 32)))
-    noise = np.ones(width)
-    for _ in range(MAX_FACTOR_UPDATES):
+    noise, last_step, stride = np.ones(width), np.zeros(width), np.ones(width)
+    for update in range(MAX_FACTOR_UPDATES):
         basis = np.linalg.qr(directions)[0]
         projected = basis.T @ root
         directions = root @ (projected / noise).T
@@ -223,5 +226,8 @@ def _factors(scatter: Scatter, n_factors: int, tolerance: float) -> Factors:
         left_over = np.maximum(variance - np.einsum("ij,ij->j", loadings, loadings), MIN_NOISE)
         if np.all(np.abs(left_over - noise) <= tolerance * variance):
             return Factors(scatter.mean, _peaks_positive(loadings.T).T, noise)
-        noise = left_over
+        step = np.log(left_over / noise)
+        creeping = (step * last_step > 0) & (np.abs(stride * step) < _MAX_NOISE_STEP) & (update < _STRIDING_UPDATES)
+        stride, last_step = np.where(creeping, 1.5 * stride, 1.0), step
+        noise = np.maximum(noise * np.exp(stride * step), MIN_NOISE)
     raise ConvergenceError(f"Factor analysis had not converged after {MAX_FACTOR_UPDATES} updates")

@@ -20,9 +20,10 @@ def pytest_runtest_setup(item):
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(request, tmp_path_factory):
+    cores = "*" if request.config.getoption("--slow", default=False) else 4
     session = (
-        SparkSession.builder.master("local[4, 2]")
+        SparkSession.builder.master(f"local[{cores}, 2]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")

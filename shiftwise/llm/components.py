@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftwise import runtime
+from shiftwise.llm.columns import per_key
 
 
 def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("least"))
+    return per_key(edges, ["high"], F.min("low").alias("least")).withColumnRenamed("high", name)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from shiftwise import runtime
 from shiftwise.llm import packs
 from shiftwise.llm.batches import Batches, flat_list, list_array, map_batches, map_small_groups, slices
-from shiftwise.llm.columns import KEY, key_columns, keyed_rows, text_or_empty
+from shiftwise.llm.columns import KEY, key_columns, keyed_rows, per_key, text_or_empty
 from shiftwise.llm.components import connected_components
 from shiftwise.llm.parity_sketch import ShingleSets
 
@@ -56,7 +56,7 @@ def _neighbourhoods(texts: DataFrame, ngram: int, threshold: Fraction, n_shards:
     by_set = shared.groupBy("set_id", "band", "needed").agg(F.collect_set("block").alias("blocks"))
     promising = runtime.checkpoint(by_set.where(F.size("blocks") >= F.col("needed")))
     blocks = promising.select("set_id", F.explode("blocks").alias("block"))
-    hubs = blocks.groupBy("block").agg(F.min("set_id").alias("hub"), F.count("*").alias("n_sets"))
+    hubs = per_key(blocks, ["block"], F.min("set_id").alias("hub"), F.count("*").alias("n_sets"))
     return blocks.join(hubs.where("n_sets > 1"), "block").groupBy("set_id").agg(F.collect_set("hub").alias("hubs"))
 
 
@@ -69,7 +69,7 @@ def _with_shingles(candidates: DataFrame, sets: DataFrame, texts: DataFrame, ngr
             yield [batch["set_id"], batch["hubs"], list_array(found.shingles.view(np.int64), found.offsets)]
 
     examples = sets.groupBy("set_id").agg(F.min(F.struct(*KEY)).alias("key")).select("set_id", "key.*")
-    chosen = candidates.join(examples, "set_id").join(texts, KEY).select("set_id", "hubs", "text")
+    chosen = candidates.join(examples, "set_id").join(texts, KEY).dropDuplicates(KEY).select("set_id", "hubs", "text")
     return map_batches(chosen, shingle, "set_id long, hubs array<long>, shingles array<long>")
 
 
@@ -89,10 +89,6 @@ def _links_in_tiles(tiled: DataFrame, candidates: DataFrame, threshold: Fraction
     return map_small_groups(rows, "tile", link, "first long, second long")
 
 
-def _tile_count(weight: Column, tile_shingles: int) -> Column:
-    return F.ceil(F.sum(weight) / tile_shingles)
-
-
 def _random_tile(n_tiles: str, draw: int) -> Column:
     return F.pmod(F.xxhash64("hub", "set_id", F.lit(draw)), F.col(n_tiles))
 
@@ -107,7 +103,9 @@ def _remaining_tile_pairs(members: DataFrame, roots: DataFrame, tile_shingles: i
     """Bring each set outside its neighbourhood's largest component together with every other set, tile by tile."""
     members = _with_roots(members, roots)
     components = members.groupBy("hub", "root").agg(F.sum("weight").alias("weight"))
-    plans = components.groupBy("hub").agg(
+    plans = per_key(
+        components,
+        ["hub"],
         F.max(F.struct("weight", "root"))["root"].alias("largest"),
         F.ceil(F.max("weight") / tile_shingles).alias("n_settled"),
         F.ceil((F.sum("weight") - F.max("weight")) / tile_shingles).alias("n_open"),
@@ -128,7 +126,7 @@ def _connect(candidates: DataFrame, threshold: Fraction, tile_shingles: int) ->
     """The connected components of the candidate sets under verified similarity."""
     weight = (F.size("shingles") + _SET_OVERHEAD).alias("weight")
     members = candidates.select("set_id", "hubs", weight).select("set_id", "weight", F.explode("hubs").alias("hub"))
-    sizes = members.groupBy("hub").agg(_tile_count(F.col("weight"), tile_shingles).alias("n_tiles"))
+    sizes = per_key(members, ["hub"], F.ceil(F.sum("weight") / tile_shingles).alias("n_tiles"))
     members = runtime.checkpoint(members.join(sizes, "hub"))
     roots = connected_components(_links_in_tiles(_overlapping_tiles(members), candidates, threshold))
 
@@ -151,7 +149,7 @@ def _classes(docs: DataFrame, ngram: int, threshold: float, tile_shingles: int)
 
     candidates = _with_shingles(_neighbourhoods(texts, ngram, exact, n_shards), sets, texts, ngram)
     rooted = _with_roots(sets, _connect(runtime.checkpoint(candidates), exact, tile_shingles))
-    firsts = rooted.groupBy("root").agg(F.min(F.struct(*KEY)).alias("first"), F.min("doc_id").alias("least_id"))
+    firsts = per_key(rooted, ["root"], F.min(F.struct(*KEY)).alias("first"), F.min("doc_id").alias("least_id"))
     linkable = F.col("n_shingles") > 0
     return rooted.join(firsts, "root").withColumns(
         {

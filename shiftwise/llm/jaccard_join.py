@@ -54,7 +54,7 @@ def _neighbourhoods(texts: DataFrame, ngram: int, threshold: Fraction, n_shards:
 
     shared = packs.shared_entries(texts, offer, ["block", "set_id", "band", "needed"], n_shards)
     by_set = shared.groupBy("set_id", "band", "needed").agg(F.collect_set("block").alias("blocks"))
-    promising = runtime.checkpoint(by_set.where(F.size("blocks") >= F.col("needed")))
+    promising = runtime.checkpoint_and_release(by_set.where(F.size("blocks") >= F.col("needed")))
     blocks = promising.select("set_id", F.explode("blocks").alias("block"))
     hubs = per_key(blocks, ["block"], F.min("set_id").alias("hub"), F.count("*").alias("n_sets"))
     return blocks.join(hubs.where("n_sets > 1"), "block").groupBy("set_id").agg(F.collect_set("hub").alias("hubs"))
@@ -148,7 +148,7 @@ def _classes(docs: DataFrame, ngram: int, threshold: float, tile_shingles: int)
     n_shards = packs.shard_count(docs.sparkSession, n_shingles * _BYTES_PER_SHINGLE)
 
     candidates = _with_shingles(_neighbourhoods(texts, ngram, exact, n_shards), sets, texts, ngram)
-    rooted = _with_roots(sets, _connect(runtime.checkpoint(candidates), exact, tile_shingles))
+    rooted = _with_roots(sets, _connect(runtime.checkpoint_and_release(candidates), exact, tile_shingles))
     firsts = per_key(rooted, ["root"], F.min(F.struct(*KEY)).alias("first"), F.min("doc_id").alias("least_id"))
     linkable = F.col("n_shingles") > 0
     return rooted.join(firsts, "root").withColumns(

@@ -35,7 +35,7 @@ from shiftwise.llm.batches import (
     map_small_groups,
     slices,
 )
-from shiftwise.llm.columns import KEY, key_columns, text_bytes, text_or_empty
+from shiftwise.llm.columns import KEY, key_columns, per_key, text_bytes, text_or_empty
 
 # An anchor whose segments hold more bytes than this is crowded.
 MAX_HOME_BYTES = 1 << 20
@@ -89,15 +89,15 @@ def _routed_segments(texts: DataFrame, length: int, n_shards: int, max_home_byte
         for batch in slices(batches):
             yield from _segments(batch, length)
 
-    shared = runtime.checkpoint(packs.shared_entries(texts, entries, ["anchor", *KEY, "start", "n_windows"], n_shards))
+    shared = packs.shared_entries(texts, entries, ["anchor", *KEY, "start", "n_windows"], n_shards)
+    shared = runtime.checkpoint(shared)
     stretch = F.shiftleft(F.xxhash64(*KEY), 31 - _STRETCH_BITS).bitwiseOR(F.shiftright("start", _STRETCH_BITS))
     load = F.sum(F.col("n_windows") + length)
-    homes = shared.groupBy("anchor").agg(
-        F.when(load <= min(_RARE_ANCHOR_BYTES, max_home_bytes), F.min(stretch)).otherwise(F.col("anchor")).alias("home"),
-        (load > max_home_bytes).alias("crowded"),
-    )
+    home = F.when(load <= min(_RARE_ANCHOR_BYTES, max_home_bytes), F.min(stretch)).otherwise(F.col("anchor"))
+    homes = per_key(shared, ["anchor"], home.alias("home"), (load > max_home_bytes).alias("crowded"))
     segments = F.sort_array(F.collect_set(F.struct("start", "n_windows", "home", "crowded"))).alias("segments")
-    return shared.join(homes, "anchor").groupBy("doc_key", F.col("text_key").cast("int").alias("text_key")).agg(segments)
+    routed = shared.join(homes, "anchor").withColumn("text_key", F.col("text_key").cast("int"))
+    return routed.groupBy(KEY).agg(segments)
 
 
 def _pieces(segmented: DataFrame, length: int) -> DataFrame:

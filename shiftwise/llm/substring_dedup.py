@@ -90,7 +90,7 @@ def _routed_segments(texts: DataFrame, length: int, n_shards: int, max_home_byte
             yield from _segments(batch, length)
 
     shared = packs.shared_entries(texts, entries, ["anchor", *KEY, "start", "n_windows"], n_shards)
-    shared = runtime.checkpoint(shared)
+    shared = runtime.checkpoint_and_release(shared)
     stretch = F.shiftleft(F.xxhash64(*KEY), 31 - _STRETCH_BITS).bitwiseOR(F.shiftright("start", _STRETCH_BITS))
     load = F.sum(F.col("n_windows") + length)
     home = F.when(load <= min(_RARE_ANCHOR_BYTES, max_home_bytes), F.min(stretch)).otherwise(F.col("anchor"))

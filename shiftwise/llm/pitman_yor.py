@@ -156,7 +156,8 @@ def _symbol_totals(
 
     schema = "slice long, pack binary"
     partial = map_batches(pairs, add_pairs, schema).repartitionById(_TOTAL_SLICES, F.col("slice").cast("int"))
-    return packs.unpack([row.pack for row in sorted(map_batches(partial, add_slices, schema).collect())])[0].view(np.int64)
+    totals = sorted(map_batches(partial, add_slices, schema).collect())
+    return packs.unpack([row.pack for row in totals])[0].view(np.int64)
 
 
 class _Parent:
@@ -283,8 +284,9 @@ class PitmanYorModel:
 
         n_blocks = max(context.defaultParallelism, text_bytes(docs) // _BLOCK_BYTES + 1)
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).alias("block")
+        texts = docs.select("doc_id", block, text_or_empty())
         schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        scored = packs.ask_shards(docs.select("doc_id", block, text_or_empty()), ask, answer, finish, schema, self.counts)
+        scored = packs.ask_shards(texts, ask, answer, finish, schema, self.counts)
         return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 

@@ -229,7 +229,7 @@ class PitmanYorModel:
         """
         spark, n_bytes = docs.sparkSession, text_bytes(docs)
         n_shards = packs.shard_count(spark, n_bytes)
-        counts = runtime.checkpoint(_count(docs, settings, n_shards))
+        counts = runtime.checkpoint_and_release(_count(docs, settings, n_shards))
         n_words, n_tokens = counts.where(F.col("shard") < n_shards).agg(F.sum("n_keys"), F.sum("n_tokens")).first()
 
         n_tasks = max(spark.sparkContext.defaultParallelism, n_bytes // _SWEEP_TASK_BYTES)

@@ -3,14 +3,16 @@
 Labelled rows are grouped by their nearest centre. A query visits only the cells whose boundary is closer
 than an upper bound on its k-th distance, which loses no neighbour (Lu, Shen, Chen and Ooi, 2012). An
 approximate search shortens that reach to a share of the bound that is measured to keep the wanted recall.
-Crowded cells are tiled on both sides, so that no task compares more than a tile's queries and members.
+
+Cells are stored on *shelves* of about a task's worth of rows, and a query travels once to a shelf however many of its
+cells it visits. Crowded shelves are tiled on both sides, so that no task holds more than a tile's queries and members.
 Labelled rows of a checked, small size are broadcast instead, and then the queries are not shuffled at all.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -26,16 +28,18 @@ from shiftwise.operators.blocks import BLOCK_CELLS, Block, Blocks
 from shiftwise.operators.subsets import Subsets
 
 CELL_ROWS = 2048
-TILE_MEMBERS = 16384
-TILE_QUERIES = 4096
+TILE_MEMBERS = 65536
+TILE_QUERIES = 32768
 MAX_BROADCAST_MEMBER_BYTES = 64 << 20
 
 _LANDMARKS_PER_CELL = 32
-_TILE_CELLS = 1 << 21
+_TILE_VALUES = 1 << 21
+# A shelf of average cells fills this share of a tile. A query names the cells it visits by the bits of one integer.
+_SHELF_FILL, _MAX_SHELF_CELLS = 0.75, 63
 _CALIBRATION_QUERIES = 400
 _COPY_SQUARES = 1e-9
 
-_TILE = ("fit", "cell", "member_part", "query_part")
+_TILE = ("fit", "shelf", "member_part", "query_part")
 _NEIGHBOUR_FIELDS = "fit int, neighbour_id bigint, neighbour_label int, distance double"
 
 
@@ -108,9 +112,12 @@ class NeighbourIndex:
     def search(self, queries: Blocks) -> DataFrame:
         """Each query's neighbours by ``place``, from 1, ties to the lower id."""
         schema = StructType([*(queries.carried[key] for key in queries.keys), *StructType.fromDDL(_NEIGHBOUR_FIELDS)])
-        if 8 * self.width * self.members.count() <= MAX_BROADCAST_MEMBER_BYTES:
+        n_members = self.members.count()
+        if 8 * self.width * n_members <= MAX_BROADCAST_MEMBER_BYTES:
             return self._search_broadcast(queries, schema.add("place", "integer"))
-        return self._search_tiles(queries, schema)
+        cell_rows = n_members / sum(len(cells.centres) for cells in self.maps.values())
+        shelf_cells = int(np.clip(_SHELF_FILL * self._tile_rows(TILE_MEMBERS) / cell_rows, 1, _MAX_SHELF_CELLS))
+        return self._search_tiles(queries, schema, shelf_cells)
 
     def with_recall(self, queries: Blocks, recall: float, seed: int = 42) -> NeighbourIndex:
         """The index with the least reach that finds ``recall`` of the true neighbours of a sample of ``queries``.
@@ -140,26 +147,25 @@ class NeighbourIndex:
 
         def nearest_members(block: Block) -> Iterator[pa.RecordBatch]:
             cells, members = shared[block.fit]
-            query, member, distance, place = _nearest_by_cell(block, cells, members, k, reach)
+            _, bounds, visited = zip(*_routes(block, cells, k, reach))
+            bounds, visited = np.concatenate(bounds), np.vstack(visited).T
+            query, member, distance, place = _nearest_by_cell(block.x, bounds, lambda cell: visited[cell], members, k)
             left = block.rows.select(keys).take(query)
             right = members.select(["fit", "neighbour_id", "neighbour_label"]).take(member)
             yield from pa.table([*left.columns, *right.columns, distance, place], names=schema.names).to_batches()
 
         return queries.emit(nearest_members, schema)
 
-    def _search_tiles(self, queries: Blocks, schema: StructType) -> DataFrame:
+    def _search_tiles(self, queries: Blocks, schema: StructType, shelf_cells: int) -> DataFrame:
         keys, k = queries.keys, self.k
-        visits, members = self._tiled(queries)
+        visits, members = self._tiled(queries, shelf_cells)
 
         def nearest_in_tile(visitors: pa.Table, residents: pa.Table) -> pa.Table:
             if not (len(visitors) and len(residents)):
                 return pa.table({})
-            visitor, resident, distance = nearest(
-                to_matrix(visitors["features"]),
-                visitors["bound"].to_numpy(),
-                to_matrix(residents["features"]),
-                residents["neighbour_id"].to_numpy(),
-                k,
+            x, bounds, bits = to_matrix(visitors["features"]), visitors["bound"].to_numpy(), visitors["bits"].to_numpy()
+            visitor, resident, distance, _ = _nearest_by_cell(
+                x, bounds, lambda cell: (bits >> cell % shelf_cells) & 1, residents, k
             )
             left = visitors.select([*keys, "fit"]).take(visitor)
             right = residents.select(["neighbour_id", "neighbour_label"]).take(resident)
@@ -170,49 +176,55 @@ class NeighbourIndex:
         place = F.row_number().over(Window.partitionBy(*reversed(keys), "fit").orderBy("distance", "neighbour_id"))
         return candidates.withColumn("place", place).where(F.col("place") <= k)
 
-    def _tiled(self, queries: Blocks) -> tuple[DataFrame, DataFrame]:
-        """Both sides of the search, keyed by tile. The broadcast has a row per cell, so is smaller than ``maps``."""
-        width = self.width
+    def _tile_rows(self, most: int) -> int:
+        return min(most, max(1, _TILE_VALUES // self.width))
+
+    def _tiled(self, queries: Blocks, shelf_cells: int) -> tuple[DataFrame, DataFrame]:
+        """Both sides of the search, keyed by tile. The broadcast has a row per shelf, so is smaller than ``maps``."""
 
         def parts(n_rows: Column, per_tile: int) -> Column:
-            return F.ceil(n_rows / min(per_tile, max(1, _TILE_CELLS // width))).cast("int")
+            return F.ceil(n_rows / self._tile_rows(per_tile)).cast("int")
 
-        supply = self.members.groupBy("fit", "cell").agg(parts(F.count("*"), TILE_MEMBERS).alias("member_parts"))
-        demand = self._demand(queries).groupBy("fit", "cell")
+        members = self.members.withColumn("shelf", (F.col("cell") / shelf_cells).cast("int"))
+        supply = members.groupBy("fit", "shelf").agg(parts(F.count("*"), TILE_MEMBERS).alias("member_parts"))
+        demand = self._demand(queries, shelf_cells).groupBy("fit", "shelf")
         demand = demand.agg(parts(F.sum("n_rows"), TILE_QUERIES).alias("query_parts"))
-        grid = F.broadcast(runtime.checkpoint(supply.join(demand, ["fit", "cell"])))
+        grid = F.broadcast(runtime.checkpoint(supply.join(demand, ["fit", "shelf"])))
 
         def tiled(rows: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:
-            return rows.join(grid, ["fit", "cell"]).select(
+            return rows.join(grid, ["fit", "shelf"]).select(
                 *rows.columns,
                 F.pmod(F.hash(*keys), f"{own}_parts").alias(f"{own}_part"),
                 F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(f"{other}_part"),
             )
 
-        visits = tiled(self._visits(queries), queries.keys, "query", "member")
-        return visits, tiled(self.members, ["neighbour_id"], "member", "query")
+        visits = tiled(self._visits(queries, shelf_cells), queries.keys, "query", "member")
+        return visits, tiled(members, ["neighbour_id"], "member", "query")
 
-    def _demand(self, queries: Blocks) -> DataFrame:
+    def _demand(self, queries: Blocks, shelf_cells: int) -> DataFrame:
         maps, k, reach = runtime.Shared(queries.spark.sparkContext, self.maps), self.k, self.reach
 
         def count(block: Block) -> Iterator[pa.RecordBatch]:
-            n_rows = sum(visited.sum(axis=0) for _, _, visited in _routes(block, maps[block.fit], k, reach))
-            cell = np.flatnonzero(n_rows).astype(np.int32)
-            yield pa.record_batch({"fit": np.full_like(cell, block.fit), "cell": cell, "n_rows": n_rows[cell]})
+            routes = _routes(block, maps[block.fit], k, reach)
+            n_rows = sum(np.count_nonzero(_shelf_bits(visited, shelf_cells), axis=0) for _, _, visited in routes)
+            shelf = np.flatnonzero(n_rows).astype(np.int32)
+            yield pa.record_batch({"fit": np.full_like(shelf, block.fit), "shelf": shelf, "n_rows": n_rows[shelf]})
 
-        return queries.emit(count, "fit int, cell int, n_rows bigint")
+        return queries.emit(count, "fit int, shelf int, n_rows bigint")
 
-    def _visits(self, queries: Blocks) -> DataFrame:
+    def _visits(self, queries: Blocks, shelf_cells: int) -> DataFrame:
         maps, k, reach = runtime.Shared(queries.spark.sparkContext, self.maps), self.k, self.reach
-        keys, added = list(queries.keys), StructType.fromDDL("fit int, cell int, bound double, features array<double>")
+        keys = list(queries.keys)
+        added = StructType.fromDDL("fit int, shelf int, bits bigint, bound double, features array<double>")
         schema = StructType([*(queries.carried[key] for key in keys), *added])
 
         def copies(block: Block) -> Iterator[pa.RecordBatch]:
             for start, bound, visited in _routes(block, maps[block.fit], k, reach):
-                row, cell = np.nonzero(visited)
-                cell, owners = cell.astype(np.int32), block.rows.select(keys).take(start + row)
-                columns = [np.full_like(cell, block.fit), cell, bound[row], to_lists(block.x[start + row])]
-                yield pa.record_batch([*owners.columns, *columns], names=schema.names)
+                bits = _shelf_bits(visited, shelf_cells)
+                row, shelf = np.nonzero(bits)
+                shelf, owners = shelf.astype(np.int32), block.rows.select(keys).take(start + row)
+                route = [np.full_like(shelf, block.fit), shelf, bits[row, shelf], bound[row]]
+                yield pa.record_batch([*owners.columns, *route, to_lists(block.x[start + row])], names=schema.names)
 
         return queries.emit(copies, schema)
 
@@ -303,14 +315,17 @@ def _cell_maps(train: Blocks, k: int, seed: int, cell_rows: int) -> dict[int, Ce
     return train.aggregate(lambda block, share: [block.sample(share, seed)], shares, clustered, nbytes)
 
 
-def _nearest_by_cell(block: Block, cells: CellMap, members: pa.Table, k: int, reach: float) -> list[np.ndarray]:
-    """Row numbers of queries and of their ``k`` nearest among the visited members, with distances and places."""
+def _nearest_by_cell(
+    queries: np.ndarray, bounds: np.ndarray, visiting: Callable[[int], np.ndarray], members: pa.Table, k: int
+) -> list[np.ndarray]:
+    """Row numbers of queries and of their ``k`` nearest members in the cells they visit, with distances and places."""
     x, ids, homes = to_matrix(members["features"]), members["neighbour_id"].to_numpy(), members["cell"].to_numpy()
-    _, bounds, visited = zip(*_routes(block, cells, k, reach))
-    bounds, visited, found = np.concatenate(bounds), np.vstack(visited), []
-    for cell in np.intersect1d(homes, np.flatnonzero(visited.any(axis=0))):
-        visitors, residents = np.flatnonzero(visited[:, cell]), np.flatnonzero(homes == cell)
-        query, member, distance = nearest(block.x[visitors], bounds[visitors], x[residents], ids[residents], k)
+    bounds, found = bounds.copy(), [(np.zeros(0, np.intp), np.zeros(0, np.intp), np.zeros(0))]
+    for cell in np.unique(homes):
+        visitors, residents = np.flatnonzero(visiting(cell)), np.flatnonzero(homes == cell)
+        if not len(visitors):
+            continue
+        query, member, distance = nearest(queries[visitors], bounds[visitors], x[residents], ids[residents], k)
         found.append((visitors[query], residents[member], distance))
         # A query that has k neighbours in this cell need not look farther than the last of them in the others.
         last = np.arange(len(query)) - np.searchsorted(query, query) == k - 1
@@ -323,6 +338,12 @@ def _nearest_by_cell(block: Block, cells: CellMap, members: pa.Table, k: int, re
     return [query[kept], member[kept], distance[kept], place[place <= k].astype(np.int32)]
 
 
+def _shelf_bits(visited: np.ndarray, shelf_cells: int) -> np.ndarray:
+    """For each row and shelf, a bit for every cell of that shelf which the row visits."""
+    cells = np.arange(visited.shape[1])
+    return np.add.reduceat(visited << cells % shelf_cells, cells[::shelf_cells], axis=1)
+
+
 def _routes(block: Block, cells: CellMap, k: int, reach: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For slices of a block: the first row, each row's bound, and which cells it has to visit."""
     bounds, step = cells.bound(block.x, k), max(1, BLOCK_CELLS // cells.centres.size)

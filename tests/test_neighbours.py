@@ -43,6 +43,17 @@ def test_search_is_exact_across_cells_tiles_ties_and_a_hot_point(spark, monkeypa
     assert index.members.count() < 620
 
 
+def test_a_query_travels_once_to_a_shelf_of_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_BROADCAST_MEMBER_BYTES", 0)
+    monkeypatch.setattr(neighbours, "TILE_MEMBERS", 400)
+    monkeypatch.setattr(neighbours, "TILE_QUERIES", 100)
+    members, queries = made_up.planted(1200, 6)[0], made_up.planted(250, 6, seed=1)[0]
+    index, asked = NeighbourIndex.build(blocks_of(spark, members), 7, cell_rows=40), blocks_of(spark, queries)
+    result = brute.ordered(index.search(asked), "sample_id", "place")
+    assert_array_equal(result["neighbour_id"], brute.nearest(members, queries, 7)[0].ravel())
+    assert index._visits(asked, shelf_cells=10).count() <= 3 * len(queries) < index._visits(asked, 1).count() / 3
+
+
 def test_fewer_rows_than_neighbours_are_all_returned(spark):
     x, _ = made_up.planted(3, 4)
     assert NeighbourIndex.build(blocks_of(spark, x), 7).search(blocks_of(spark, x + 1)).count() == 9

@@ -31,6 +31,21 @@ from shiftwise.llm.perfect_hash import PerfectHash
 # The split of a text into pre-tokens that goes with the 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters, and then the numbers, that were added after Unicode 16. They are split like unassigned code points, as
+# the tiktoken library splits them, so that a newer ``regex`` package changes no ids.
+LATER_CHARACTERS = (
+    "[\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c\uab6d"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011df1\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2\U00016ff3"
+    "\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191"
+    "\U000191a0-\U000191d2\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81"
+    "\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4\U0001e6e5"
+    "\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e"
+    "\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f"
+    "\U00011de0-\U00011de9\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ff4-\U00016ff6]"
+)
+_NEVER_ASSIGNED = "\uffff"
+
 # Ranks must lie below this, which bounds the broadcast vocabulary.
 MAX_RANK = 1 << 20
 
@@ -107,14 +122,20 @@ class Tokenizer:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the texts' offsets among them."""
         pieces, piece_offsets = [], [0]
-        for text in texts:
-            pieces += self._pattern.findall(text)
+        unusual = pc.match_substring_regex(pa.array(texts, type=pa.large_string()), LATER_CHARACTERS).to_pylist()
+        for text, needs_mask in zip(texts, unusual):
+            pieces += self._split_masked(text) if needs_mask else self._pattern.findall(text)
             piece_offsets.append(len(pieces))
         coded = pa.array(pieces, type=pa.large_string()).dictionary_encode()
         ids, starts, lengths = self._resolve(coded.dictionary.cast(pa.large_binary()))
         which = coded.indices.to_numpy()
         return ids[arrays.ranges(starts[which], lengths[which])], arrays.offsets_of(lengths[which])[piece_offsets]
 
+    def _split_masked(self, text: str) -> list[str]:
+        """The pre-tokens of a text that has some of the ``LATER_CHARACTERS``."""
+        masked = regex.sub(LATER_CHARACTERS, _NEVER_ASSIGNED, text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
     def _resolve(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A pool of ids, and where in it the ids of each distinct pre-token start and how many they are."""
         guesses = self._id_in_slot[self._perfect_hash.slots(_hashes(pieces))]

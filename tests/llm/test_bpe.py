@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -38,13 +39,20 @@ def test_the_perfect_hash_fills_every_slot_once(size):
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text(" \n\t\x0b\x1c\x85\xa0 　'stemld=0٣½éaÁ漢🙂\x00") | st.text(st.characters(max_codepoint=0x7FF))))
+@given(st.lists(st.text(" \n\t\x0b\x1c\x85\xa0 　'stemld=0٣½éaÁ漢🙂\x00") | st.text()))
 def test_any_texts_get_the_ids_of_the_library(tokenizer, library, texts):
     ids, offsets = tokenizer.encode(texts)
     assert [own.tolist() for own in np.split(ids, offsets)[1:-1]] == list(map(library.encode_ordinary, texts))
     assert tokenizer.decode(ids, offsets).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_letter_and_number_is_split_as_the_library_splits_it(tokenizer, library):
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x110000))))
+    # After a letter or a number, 's is one token; any other character takes the apostrophe with it.
+    text = "'s\n".join(characters)
+    assert np.array_equal(tokenizer.encode([text])[0], library.encode_ordinary(text))
+
+
 def test_a_whole_token_wins_over_merges_and_ties_merge_leftmost():
     own = bpe.Tokenizer(SINGLE_BYTES | {b"aa": 256, b"xyz": 300})
     assert own.encode(["aaa", "xyz", "xyzw"])[0].tolist() == [256, 97, 300, *b"xyzw"]

@@ -135,7 +135,7 @@ def convert_archives(
 
     Returns a row per archive: ``arc_file``, ``warc_file``, ``n_records``, ``n_revisits``, ``n_truncated`` and the
     ``skipped_bytes`` that belonged to no record. An empty archive gives an empty file, and a folder without archives an
-    empty table. Two archives of one name are refused.
+    empty table. An archive that was cut off gives the records it has; two archives of one name are refused.
     """
     name = F.regexp_extract("file", r"([^/]*)\.arc(\.gz)?$", 1)
     archives = list_files(spark, arc_dir, "*.{arc,arc.gz}").withColumn("name", name)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gzip
 import io
 import posixpath
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from shiftwise import runtime
 
 _BUFFER_BYTES = 1 << 20
+_INFLATE_BYTES = 1 << 16
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
@@ -34,10 +37,34 @@ def _locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
-def open_file(uri: str) -> BinaryIO:
-    """A stream of the file's bytes, decompressed if its name ends like ``.gz``."""
+class _Inflated(io.RawIOBase):
+    """The content of a gzip file. If the file was cut off, it ends after the last bytes that can be had."""
+
+    def __init__(self, compressed: BinaryIO, uri: str):
+        self._members, self._uri = gzip.GzipFile(fileobj=compressed, mode="rb"), uri
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: bytearray | memoryview) -> int:
+        try:
+            return self._members.readinto1(memoryview(buffer)[:_INFLATE_BYTES])
+        except EOFError:
+            return 0
+        except (gzip.BadGzipFile, zlib.error) as error:
+            raise OSError(f"{self._uri} is damaged: {error}") from error
+
+
+@contextmanager
+def open_file(uri: str) -> Iterator[BinaryIO]:
+    """A stream of the file's bytes, decompressed if its name ends in ``.gz``.
+
+    A compressed file that was cut off just ends early, as a plain one does. Other damage to it is an error that names
+    the file, since what it decompresses to cannot be trusted.
+    """
     file_system, path = _locate(uri)
-    return io.BufferedReader(file_system.open_input_stream(path), _BUFFER_BYTES)
+    with io.BufferedReader(file_system.open_input_stream(path, compression=None), _BUFFER_BYTES) as stream:
+        yield io.BufferedReader(_Inflated(stream, uri), _BUFFER_BYTES) if path.endswith(".gz") else stream
 
 
 def read_up_to(stream: BinaryIO, size: int) -> bytes:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from shiftwise.llm import warc
 from shiftwise.llm.arc import ArcReader
 from shiftwise.llm.arc_to_warc import convert_archives
+from shiftwise.llm.archive_files import create_file, open_file
+from tests.llm import corpora
 
 HTTP = b"HTTP/1.0 200 OK\r\nServer: test\r\n\r\n"
 LARGE = b"<p>" + b"x" * 997
@@ -108,6 +110,40 @@ def test_tied_precedence_gives_the_same_files_in_every_run(spark, arc_dir, tmp_p
     assert runs[0] == runs[1] and set(runs[0]) == {"old one.warc.gz", "new.warc.gz"}
 
 
+def test_a_compressed_archive_that_was_cut_off_gives_the_records_it_has(spark, tmp_path):
+    page = corpora.letters(0, 20_000).encode()
+    members = [archive(1), record(1, "http://a.example/", HTTP + LARGE), record(1, "http://b.example/", HTTP + page)]
+    (tmp_path / "cut.arc.gz").write_bytes(b"".join(map(gzip.compress, members))[:-2000])
+    (report,) = convert_archives(spark, str(tmp_path), str(tmp_path / "warc")).collect()
+    assert (report.n_records, report.n_truncated) == (3, 1)
+    whole, cut = warc.read_warc(spark, str(tmp_path / "warc")).where("record_type = 'response'").sort("url").collect()
+    assert (whole.payload, whole.truncated, cut.truncated) == (LARGE, None, "unspecified")
+    assert 10_000 < len(cut.payload) < len(page) and page.startswith(cut.payload)
+
+
+def test_a_file_cut_anywhere_is_read_up_to_there_and_other_damage_is_named(tmp_path):
+    path, content = tmp_path / "some.arc.gz", archive(1)
+    member = gzip.compress(content)
+    for size in range(2, len(member)):
+        path.write_bytes(member + member[:size])
+        with open_file(path.as_uri()) as stream:
+            assert stream.read(len(content)) == content and content.startswith(stream.read()) and not stream.read()
+    path.write_bytes(member[:-8] + bytes(8))
+    with pytest.raises(OSError, match="some.arc.gz is damaged"), open_file(path.as_uri()) as stream:
+        stream.read()
+
+
+def test_a_writer_that_is_lost_leaves_no_archive_behind(spark, tmp_path):
+    uri, written = (tmp_path / "a.warc.gz").as_uri(), warc.compressed_record({"WARC-Type": "resource"}, b"x", 1)
+    with pytest.raises(InterruptedError), create_file(uri) as out:
+        out.write(written * 2)
+        raise InterruptedError
+    assert warc.read_warc(spark, str(tmp_path)).count() == 0
+    with create_file(uri) as out:
+        out.write(written)
+    assert warc.read_warc(spark, str(tmp_path)).count() == 1
+
+
 def test_empty_folders_and_clashing_names(spark, arc_dir, tmp_path):
     (tmp_path / "none").mkdir()
     assert convert_archives(spark, str(tmp_path / "none"), str(tmp_path / "warc")).collect() == []

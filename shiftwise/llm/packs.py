@@ -2,6 +2,7 @@
 
 A Spark row per key would outweigh the corpus. Instead a task sorts a batch of keys, merges equal ones, and sends one
 row to each shard, a range of the hash space. A hot key so reaches its shard once per batch, not once per occurrence.
+Where shards are so many that a batch has only a few keys for each, ``shared_entries`` reaches them in several hops.
 
 A *table* here is a 2-D array of unsigned 64-bit integers with a row per field; its first row holds the keys.
 """
@@ -23,6 +24,9 @@ from shiftwise.llm.batches import Batches, map_batches, map_group_pairs, map_gro
 # A shard gets the keys of about this much text.
 SHARD_BYTES = 8 << 20
 
+# One hop deals a batch to about this many shards at most, which keeps a hundred keys or more in a pack.
+FAN_OUT = 4096
+
 PACKS = "shard long, block long, pack binary"
 
 _BATCH_ENTRIES = 1 << 19
@@ -118,6 +122,25 @@ def _large_tables(tables: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.hstack(waiting)
 
 
+def _relayed(batches: Batches) -> Iterator[np.ndarray]:
+    return (gather([packed])[0] for batch in batches for packed in batch["pack"].to_pylist())
+
+
+def _to_shards(frame: DataFrame, entries: Callable[[Batches], Iterable[np.ndarray]], n_shards: int) -> DataFrame:
+    """A ``shard`` and a ``pack`` per batch of entries and shard that it reaches, by way of fewer and wider shards."""
+    if n_shards > FAN_OUT:
+        n_wider = max(FAN_OUT, -(-n_shards // FAN_OUT))
+        frame, entries = _to_shards(frame, entries, n_wider).repartition("shard"), _relayed
+
+    def send(batches: Batches) -> Iterator[list]:
+        for table in map(_by_key, _large_tables(entries(batches))):
+            yield list(deal(table.compress(arrays.changes(table[0]), axis=1), n_shards))
+            shards, packs = deal(_shared(table), n_shards)
+            yield [(shards + int(table.sum() % np.uint64(n_shards))) % n_shards, packs]
+
+    return map_batches(frame.sortWithinPartitions(frame.columns), send, "shard long, pack binary")
+
+
 def shared_entries(
     frame: DataFrame, entries: Callable[[Batches], Iterable[np.ndarray]], names: Sequence[str], n_shards: int
 ) -> DataFrame:
@@ -128,16 +151,10 @@ def shared_entries(
     shard collects a hot key. Partitions are sorted first, so that a retried task cuts the same batches.
     """
 
-    def send(batches: Batches) -> Iterator[list]:
-        for table in map(_by_key, _large_tables(entries(batches))):
-            yield list(deal(table.compress(arrays.changes(table[0]), axis=1), n_shards))
-            shards, packs = deal(_shared(table), n_shards)
-            yield [(shards + int(table.sum() % np.uint64(n_shards))) % n_shards, packs]
-
     def receive(shard: pa.Table) -> list:
         return list(_shared(_by_key(gather(shard["pack"].to_pylist())[0])).view(np.int64))
 
-    sent = map_batches(frame.sortWithinPartitions(frame.columns), send, "shard long, pack binary")
+    sent = _to_shards(frame, entries, n_shards)
     return map_groups(sent, "shard", receive, ", ".join(f"{name} long" for name in names))
 
 

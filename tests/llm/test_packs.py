@@ -3,11 +3,17 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from numpy.testing import assert_array_equal
 
 from shiftwise.llm import arrays, packs
 
 
+@pytest.fixture
+def entries():
+    return lambda batches: (packs.table_of(*(column.to_numpy() for column in batch.columns)) for batch in batches)
+
+
 def test_span_hashes_depend_on_the_content_alone():
     data = np.frombuffer(b"\0\0" + b"abcdefgh" * 4 + b"\0" * 20 + b"bacdefghabcdefgh", dtype=np.uint8)
     starts, ends = np.triu_indices(len(data) + 1)
@@ -23,15 +29,21 @@ def test_dealt_tables_come_back_whole_and_compressed():
     assert_array_equal(packs.gather(packed)[0], table)
 
 
-def test_shared_entries_with_a_hot_key_and_repeated_entries(spark):
+@pytest.mark.parametrize("fan_out", [2, 3, packs.FAN_OUT])
+def test_shared_entries_with_a_hot_key_and_repeated_entries(spark, monkeypatch, entries, fan_out):
+    monkeypatch.setattr(packs, "FAN_OUT", fan_out)
     frame = spark.range(3000, numPartitions=5)
     frame = frame.selectExpr("if(id % 3 = 0, 7, xxhash64(id % 2200)) AS key", "id % 2500 AS own")
     frame = frame.union(frame.where("own % 2 = 0"))
 
-    def entries(batches):
-        return (packs.table_of(*(column.to_numpy() for column in batch.columns)) for batch in batches)
-
     distinct = set(frame.collect())
     counts = Counter(key for key, _ in distinct)
     found = packs.shared_entries(frame, entries, ["key", "own"], 6).collect()
     assert set(found) == {entry for entry in distinct if counts[entry.key] > 1}
+
+
+def test_a_second_hop_keeps_packs_large_where_shards_are_many(spark, monkeypatch, entries):
+    frame = spark.range(8000, numPartitions=16).selectExpr("xxhash64(id) AS key", "id")
+    direct = packs._to_shards(frame, entries, 400).count()
+    monkeypatch.setattr(packs, "FAN_OUT", 20)
+    assert packs._to_shards(frame, entries, 400).count() == 400 < direct / 10

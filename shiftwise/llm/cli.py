@@ -15,7 +15,7 @@ from shiftwise import storage
 from shiftwise.llm import bpe
 from shiftwise.llm.arc_to_warc import convert_archives
 from shiftwise.llm.decontamination import drop_contaminated
-from shiftwise.llm.jaccard_join import drop_near_duplicates
+from shiftwise.llm.jaccard_join import count_links, drop_near_duplicates
 from shiftwise.llm.language_id import LanguageIdentifier
 from shiftwise.llm.line_dedup import drop_repeated_lines
 from shiftwise.llm.pitman_yor import PitmanYorModel
@@ -51,6 +51,11 @@ def _dedup_documents(spark: SparkSession, options: Options) -> DataFrame:
     return drop_near_duplicates(spark.read.parquet(options.input), options.ngram, options.threshold)
 
 
+def _count_links(spark: SparkSession, options: Options) -> DataFrame:
+    """Report each document's group of near duplicates, and how many documents it is directly similar to."""
+    return count_links(spark.read.parquet(options.input), options.ngram, options.threshold)
+
+
 def _dedup_substrings(spark: SparkSession, options: Options) -> DataFrame:
     """Cut out every long byte string that occurs twice."""
     return remove_repeats(spark.read.parquet(options.input), options.min_bytes)
@@ -105,9 +110,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--min-score", type=float, default=QualityRules.min_score, help="least likelihood ratio, in nats per n-gram")
     option = command("dedup-lines", _dedup_lines)
     option("--max-edits", type=int, default=1, help="character edits by which a repeat may differ")
-    option = command("dedup-documents", _dedup_documents)
-    option("--ngram", type=int, default=5, help="words in a shingle")
-    option("--threshold", type=float, default=0.8, help="Jaccard similarity that links two documents")
+    for option in command("dedup-documents", _dedup_documents), command("count-links", _count_links):
+        option("--ngram", type=int, default=5, help="words in a shingle")
+        option("--threshold", type=float, default=0.8, help="Jaccard similarity that links two documents")
     option = command("dedup-substrings", _dedup_substrings)
     option("--min-bytes", type=int, default=200, help="length of the shortest repeat to remove")
     option = command("decontaminate", _decontaminate)

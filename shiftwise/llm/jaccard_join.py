@@ -73,22 +73,31 @@ def _with_shingles(candidates: DataFrame, sets: DataFrame, texts: DataFrame, ngr
     return map_batches(chosen, shingle, "set_id long, hubs array<long>, shingles array<long>")
 
 
+def _sets_by_tile(rows: pa.RecordBatch, tiles: np.ndarray) -> Iterator[tuple[slice, ShingleSets]]:
+    values, offsets = flat_list(rows["shingles"])
+    shingles = values.to_numpy().view(np.uint64)
+    for start, stop in pairwise(tiles.tolist()):
+        own = offsets[start : stop + 1]
+        yield slice(start, stop), ShingleSets(shingles[own[0] : own[-1]], own - own[0])
+
+
 def _links_in_tiles(tiled: DataFrame, candidates: DataFrame, threshold: Fraction) -> DataFrame:
     """Links that connect the similar sets of each ``tile``, where their ``root`` does not already."""
 
     def link(rows: pa.RecordBatch, tiles: np.ndarray) -> Iterator[list]:
-        values, offsets = flat_list(rows["shingles"])
-        shingles, ids, roots = values.to_numpy().view(np.uint64), rows["set_id"].to_numpy(), rows["root"].to_numpy()
-        pairs = []
-        for start, stop in pairwise(tiles.tolist()):
-            sets = ShingleSets(shingles[offsets[start] : offsets[stop]], offsets[start : stop + 1] - offsets[start])
-            pairs += [(start + a, start + b) for a, b in sets.spanning_links(roots[start:stop], threshold)]
+        ids, roots, pairs = rows["set_id"].to_numpy(), rows["root"].to_numpy(), []
+        for tile, sets in _sets_by_tile(rows, tiles):
+            pairs += [(tile.start + a, tile.start + b) for a, b in sets.spanning_links(roots[tile], threshold)]
         yield [ids[side] for side in np.array(pairs, dtype=np.int64).reshape(-1, 2).T]
 
     rows = tiled.select("tile", "set_id", "root").join(candidates.select("set_id", "shingles"), "set_id")
     return map_small_groups(rows, "tile", link, "first long, second long")
 
 
+def _weight() -> Column:
+    return (F.size("shingles") + _SET_OVERHEAD).alias("weight")
+
+
 def _random_tile(n_tiles: str, draw: int) -> Column:
     return F.pmod(F.xxhash64("hub", "set_id", F.lit(draw)), F.col(n_tiles))
 
@@ -124,8 +133,7 @@ def _with_roots(sets: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _connect(candidates: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
     """The connected components of the candidate sets under verified similarity."""
-    weight = (F.size("shingles") + _SET_OVERHEAD).alias("weight")
-    members = candidates.select("set_id", "hubs", weight).select("set_id", "weight", F.explode("hubs").alias("hub"))
+    members = candidates.select("set_id", "hubs", _weight()).select("set_id", "weight", F.explode("hubs").alias("hub"))
     sizes = per_key(members, ["hub"], F.ceil(F.sum("weight") / tile_shingles).alias("n_tiles"))
     members = runtime.checkpoint(members.join(sizes, "hub"))
     roots = connected_components(_links_in_tiles(_overlapping_tiles(members), candidates, threshold))
@@ -137,26 +145,52 @@ def _connect(candidates: DataFrame, threshold: Fraction, tile_shingles: int) ->
     return connected_components(links.union(roots))
 
 
-def _classes(docs: DataFrame, ngram: int, threshold: float, tile_shingles: int) -> DataFrame:
-    """Each row's ids and ``n_shingles``, with the ``first`` key and the ``component_id`` of its component."""
+def _partner_counts(members: DataFrame, candidates: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
+    """Rows whose ``n_links`` add up, for each ``set_id``, to the ``n_copies`` of the similar sets of its ``hub``.
+
+    Every two sets of a hub meet in exactly one pair of tiles, and a task returns a count per set, never the pairs.
+    """
+
+    def count(rows: pa.RecordBatch, tiles: np.ndarray) -> Iterator[list]:
+        copies, sides = rows["n_copies"].to_numpy(), rows["side"].to_numpy()
+        counts = [sets.partner_weights(copies[at], sides[at], threshold) for at, sets in _sets_by_tile(rows, tiles)]
+        yield [rows["set_id"], np.concatenate(counts)]
+
+    members = members.join(candidates.select("set_id", _weight()), "set_id")
+    sizes = per_key(members, ["hub"], F.ceil(F.sum("weight") / tile_shingles).alias("n_tiles"))
+    rows = members.join(sizes, "hub").join(candidates.select("set_id", "shingles"), "set_id")
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+    own, other = _random_tile("n_tiles", 0), F.col("other")
+    tile = F.xxhash64("hub", F.least(own, other), F.greatest(own, other)).alias("tile")
+    side = F.when(own == other, F.col("set_id")).otherwise(own).alias("side")
+    tiled = rows.select(tile, side, "set_id", "n_copies", "shingles")
+    return map_small_groups(tiled, "tile", count, "set_id long, n_links long")
+
+
+def _as_fraction(threshold: float) -> Fraction:
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _classes(docs: DataFrame, ngram: int, threshold: float, tile_shingles: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's ids and ``n_shingles`` with its component's ``first`` key and ``component_id``; and the candidates."""
     if ngram < 1 or not 0 < threshold <= 1:
         raise ValueError("ngram must be at least 1, and threshold lie above 0 and at most at 1")
-    exact = Fraction(threshold).limit_denominator(1_000_000)
+    exact = _as_fraction(threshold)
     texts = docs.select("doc_id", *key_columns(docs), text_or_empty())
     sets = runtime.checkpoint(_identify_sets(texts, ngram))
     n_shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
     n_shards = packs.shard_count(docs.sparkSession, n_shingles * _BYTES_PER_SHINGLE)
 
     candidates = _with_shingles(_neighbourhoods(texts, ngram, exact, n_shards), sets, texts, ngram)
-    rooted = _with_roots(sets, _connect(runtime.checkpoint_and_release(candidates), exact, tile_shingles))
+    candidates = runtime.checkpoint_and_release(candidates)
+    rooted = _with_roots(sets, _connect(candidates, exact, tile_shingles))
     firsts = per_key(rooted, ["root"], F.min(F.struct(*KEY)).alias("first"), F.min("doc_id").alias("least_id"))
     linkable = F.col("n_shingles") > 0
-    return rooted.join(firsts, "root").withColumns(
-        {
-            "first": F.when(linkable, F.col("first")).otherwise(F.struct(*KEY)),
-            "component_id": F.when(linkable, F.col("least_id")).otherwise(F.col("doc_id")),
-        }
-    )
+    component = {
+        "first": F.when(linkable, F.col("first")).otherwise(F.struct(*KEY)),
+        "component_id": F.when(linkable, F.col("least_id")).otherwise(F.col("doc_id")),
+    }
+    return rooted.join(firsts, "root").withColumns(component), candidates
 
 
 def similarity_classes(
@@ -171,12 +205,33 @@ def similarity_classes(
     one. A null id is linked like any other but names no component, which is null if it has no other. Other columns
     are ignored, and an empty table gives an empty result.
     """
-    return _classes(docs, ngram, threshold, tile_shingles).select("doc_id", "n_shingles", "component_id")
+    classes, _ = _classes(docs, ngram, threshold, tile_shingles)
+    return classes.select("doc_id", "n_shingles", "component_id")
+
+
+def count_links(
+    docs: DataFrame, ngram: int = 5, threshold: float = 0.8, tile_shingles: int = TILE_SHINGLES
+) -> DataFrame:
+    """The rows of ``similarity_classes`` with ``n_links``, the exact number of other rows that each is linked with.
+
+    Copies, repeated rows included, are links too, but are counted without being compared. A null or wordless text
+    has none. Unlike the classes, the counts take time in the square of a component's number of *different* sets;
+    that work is spread over tasks of bounded size.
+    """
+    classes, candidates = _classes(docs, ngram, threshold, tile_shingles)
+    linkable = classes.where("n_shingles > 0")
+    copies = per_key(linkable, ["set_id"], F.min("root").alias("hub"), F.count("*").alias("n_copies"))
+    copies = runtime.checkpoint(copies)
+    partners = _partner_counts(copies, candidates, _as_fraction(threshold), tile_shingles)
+    links = partners.union(copies.select("set_id", F.col("n_copies") - 1))
+    counted = classes.join(per_key(links, ["set_id"], F.sum("n_links").alias("n_links")), "set_id", "left")
+    return counted.select("doc_id", "n_shingles", "component_id", F.zeroifnull("n_links").alias("n_links"))
 
 
 def drop_near_duplicates(
     docs: DataFrame, ngram: int = 5, threshold: float = 0.8, tile_shingles: int = TILE_SHINGLES
 ) -> DataFrame:
     """One row, with all its columns, of each component of ``similarity_classes``: that with the least id."""
-    firsts = _classes(docs, ngram, threshold, tile_shingles).where(F.col("first") == F.struct(*KEY)).select(*KEY)
+    classes, _ = _classes(docs, ngram, threshold, tile_shingles)
+    firsts = classes.where(F.col("first") == F.struct(*KEY)).select(*KEY)
     return keyed_rows(docs).join(firsts, KEY, "left_semi").dropDuplicates(KEY).select("row.*")

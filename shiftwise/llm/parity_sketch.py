@@ -105,13 +105,32 @@ class ShingleSets:
 
     def spanning_links(self, classes: np.ndarray, threshold: Fraction) -> Iterator[tuple[int, int]]:
         """Enough verified pairs to connect all that similarity connects, given ``classes`` known to be connected."""
-        sketches, sizes, classes = self.folded_sketches(), self.sizes, classes.copy()
+        classes = classes.copy()
+        for first, others in self._close_sketches(classes, threshold):
+            for second in others.tolist():
+                if classes[second] != classes[first] and self.similar(first, second, threshold):
+                    classes[classes == classes[second]] = classes[first]
+                    yield first, second
+
+    def partner_weights(self, weights: np.ndarray, sides: np.ndarray, threshold: Fraction) -> np.ndarray:
+        """For each set, the sum of the ``weights`` of the similar sets that are on other ``sides``."""
+        sizes, totals = self.sizes, np.zeros_like(weights)
+        for first, others in self._close_sketches(sides, threshold):
+            own = self.shingles[self.offsets[first] : self.offsets[first + 1]]
+            theirs = self.shingles[arrays.ranges(self.offsets[others], sizes[others])]
+            shared = own.take(own.searchsorted(theirs), mode="clip") == theirs
+            common = arrays.sums(shared.astype(np.int64), arrays.offsets_of(sizes[others]))
+            union = len(own) + sizes[others] - common
+            partners = others[common * threshold.denominator >= union * threshold.numerator]
+            totals[first] += weights[partners].sum()
+            totals[partners] += weights[first]
+        return totals
+
+    def _close_sketches(self, classes: np.ndarray, threshold: Fraction) -> Iterator[tuple[int, np.ndarray]]:
+        """Each set, with the later ones that Hamming distance cannot rule out and that are by then of other classes."""
+        sketches, sizes = self.folded_sketches(), self.sizes
         share = (1 - threshold) / (1 + threshold)
         for first in range(len(sizes) - 1):
             others = first + 1 + np.flatnonzero(classes[first + 1 :] != classes[first])
             distances = np.bitwise_count(sketches[others] ^ sketches[first]).sum(axis=1, dtype=np.int64)
-            close = distances * share.denominator <= (sizes[others] + sizes[first]) * share.numerator
-            for second in others[close].tolist():
-                if classes[second] != classes[first] and self.similar(first, second, threshold):
-                    classes[classes == classes[second]] = classes[first]
-                    yield first, second
+            yield first, others[distances * share.denominator <= (sizes[others] + sizes[first]) * share.numerator]

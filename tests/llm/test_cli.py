@@ -38,6 +38,7 @@ def run(spark, tmp_path):
         ("filter-quality --trusted {here}/docs", "doc_id", [0, 1, 2]),
         ("dedup-lines --max-edits 0", "doc_id", [0, 2, 3]),
         ("dedup-documents", "doc_id", [0, 2, 3]),
+        ("count-links", "n_links", [1, 1, 0, 0]),
         ("dedup-substrings --min-bytes 100", "kept", [b"", b"", TEXTS[2].encode(), b"too short"]),
         ("decontaminate --benchmark {here}/items", "doc_id", [0, 1, 3]),
         ("tokenize --ranks {ranks}", "doc_id", [0, 1, 2, 3]),

@@ -1,6 +1,7 @@
 """The parity-sketch join against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from shiftwise.llm.components import connected_components
-from shiftwise.llm.jaccard_join import drop_near_duplicates, similarity_classes
+from shiftwise.llm.jaccard_join import count_links, drop_near_duplicates, similarity_classes
 from shiftwise.llm.parity_sketch import ShingleSets
 from tests.llm import corpora
 
@@ -27,11 +28,14 @@ def labels_by_links(size, links):
     return labels
 
 
+def all_links(sets, threshold):
+    pairs = combinations(range(len(sets)), 2)
+    return [(a, b) for a, b in pairs if sets[a] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])]
+
+
 def all_pairs_classes(rows, ngram, threshold):
     sets = [shingles(text, ngram) for _, text in rows]
-    pairs = combinations(range(len(rows)), 2)
-    links = [(a, b) for a, b in pairs if sets[a] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])]
-    labels = labels_by_links(len(rows), links)
+    labels = labels_by_links(len(rows), all_links(sets, threshold))
     ids = {label: [row[0] for row, own in zip(rows, labels) if own == label and row[0] is not None] for label in labels}
     return [(row[0], len(own), min(ids[label], default=None)) for row, own, label in zip(rows, sets, labels)]
 
@@ -60,6 +64,14 @@ def test_classes_are_those_of_all_pairs_whatever_the_tile_size(spark, ngram, thr
     assert corpora.in_any_order(found) == corpora.in_any_order(all_pairs_classes(rows, ngram, Fraction(threshold)))
 
 
+def test_link_counts_are_those_of_all_pairs_across_many_tiles(spark):
+    rows = near_copies()
+    rows += [(doc_id + 1_000, text) for doc_id, text in rows[:60]] + rows[:20]
+    ends = Counter(end for link in all_links([shingles(text, 5) for _, text in rows], Fraction("0.8")) for end in link)
+    found = count_links(corpora.table(spark, rows), 5, 0.8, tile_shingles=3_000).select("doc_id", "n_links").collect()
+    assert corpora.in_any_order(found) == corpora.in_any_order((row[0], ends[at]) for at, row in enumerate(rows))
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(17, 20), Fraction(19, 20)])
 def test_sets_that_just_reach_the_threshold_share_enough_blocks(threshold):
     for size in range(2, 260):
@@ -102,3 +114,4 @@ def test_components_of_paths_stars_and_random_links(spark):
 
 def test_no_documents_have_no_classes(no_docs):
     assert similarity_classes(no_docs).collect() == []
+    assert count_links(no_docs).collect() == []

@@ -29,6 +29,8 @@ def map_batches(frame: DataFrame, function: Callable[[Batches], Iterable[list]],
     def typed(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
+        # The worker may now idle through stages that need the memory.
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(typed, struct)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Callable, Iterator, Mapping
-from functools import cached_property, lru_cache, partial
+from functools import cached_property, partial
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 from struct import pack
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from shiftwise.llm import arrays
 from shiftwise.llm.batches import Batches, binary_array, flat_bytes, flat_list, list_array, map_batches, slices
 from shiftwise.llm.columns import text_or_empty
+from shiftwise.llm.memo import BytesMemo
 from shiftwise.llm.perfect_hash import PerfectHash
 
 # The split of a text into pre-tokens that goes with the 50k byte-level vocabularies.
@@ -49,8 +50,8 @@ _NEVER_ASSIGNED = "\uffff"
 # Ranks must lie below this, which bounds the broadcast vocabulary.
 MAX_RANK = 1 << 20
 
-_REMEMBERED_MERGES = 400_000
-_SLICE_BYTES = 1 << 21
+_REMEMBERED_BYTES = 32 << 20
+_SLICE_BYTES = 1 << 20
 _DECODED_ROWS = 256
 
 
@@ -113,8 +114,8 @@ class Tokenizer:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
     @cached_property
-    def _merge(self) -> Callable[[bytes], bytes]:
-        return lru_cache(_REMEMBERED_MERGES)(partial(merge_bytes, self._ranks.get))
+    def _merge(self) -> BytesMemo:
+        return BytesMemo(partial(merge_bytes, self._ranks.get), _REMEMBERED_BYTES)
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "_merge"}
@@ -138,10 +139,10 @@ class Tokenizer:
 
     def _resolve(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A pool of ids, and where in it the ids of each distinct pre-token start and how many they are."""
-        guesses = self._id_in_slot[self._perfect_hash.slots(_hashes(pieces))]
+        hashes = _hashes(pieces)
+        guesses = self._id_in_slot[self._perfect_hash.slots(hashes)]
         misses = np.flatnonzero(pc.not_equal(self._tokens.take(guesses), pieces).to_numpy(zero_copy_only=False))
-        merged = list(map(self._merge, pieces.take(misses).to_numpy(zero_copy_only=False)))
-        data, offsets = flat_bytes(pa.array(merged, type=pa.large_binary()))
+        data, offsets = flat_bytes(self._merge(pieces.take(misses), hashes[misses]))
 
         starts, lengths = np.arange(len(pieces)), np.ones(len(pieces), dtype=np.int64)
         starts[misses], lengths[misses] = len(pieces) + offsets[:-1] // 4, np.diff(offsets) // 4

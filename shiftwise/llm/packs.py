@@ -87,11 +87,11 @@ def gather(packs: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return table, offsets
 
 
-def totals(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A table of the distinct keys in order, and the sum of the counts of each."""
+def totals(keys: np.ndarray, *counts: np.ndarray) -> np.ndarray:
+    """A table of the distinct keys in order, and their sums of each field of counts."""
     order = np.argsort(keys)
     offsets = arrays.run_offsets(keys[order])
-    return table_of(keys[order[offsets[:-1]]], arrays.sums(counts[order], offsets))
+    return table_of(keys[order[offsets[:-1]]], *(arrays.sums(field[order], offsets) for field in counts))
 
 
 def _by_key(table: np.ndarray) -> np.ndarray:

@@ -1,17 +1,19 @@
 """Score texts with a hierarchical Pitman-Yor language model (Teh 2006), sampled by a parallel Gibbs sampler.
 
 Each preceding word has a restaurant. All of them share a parent restaurant, to which they send one customer per
-table, and whose own parent is uniform.
+table, and whose own parent is uniform over the training words and one more dish, which stands for all unseen words.
 
-Restaurants and dishes are *symbols*, the leading bits of word hashes, and a word's probability is its symbol's times
-its exact share of that symbol. So no word is dropped, yet what a sweep broadcasts and collects, a few numbers per
-symbol, is bounded. The counts of words and of symbol pairs grow with the corpus and stay sharded over the cluster.
+Words and pairs of words are told apart by 64-bit hashes, and all that is known of either stays sharded over the
+cluster. In a sweep, the shards of pairs draw their tables and send the totals to the shards of words, which seat the
+parent and reply with each word's totals. A pair seen once always has one table, so it takes no part. Only a histogram
+of the restaurants' sizes is collected. Draws are seeded by hashes, so all shards draw the same for one word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -24,14 +26,26 @@ from shiftwise.llm import arrays, packs, seating
 from shiftwise.llm.batches import Batches, map_batches, map_groups, slices, word_hashes
 from shiftwise.llm.columns import text_bytes, text_or_empty
 
-# The most symbols times samples that a model may broadcast, at 16 bytes each.
-MAX_STATE = 1 << 25
-
 _END = np.uint64(0)
-_UNSCRAMBLE = np.uint64(pow(int(arrays.GOLDEN), -1, 1 << 64))
 _BLOCK_BYTES = 4 << 20
 _SWEEP_TASK_BYTES = 128 << 20
-_TOTAL_SLICES = 8
+# A large table is scored in this many passes, so that only the shuffles of one are on disk at a time.
+_SCORING_PASSES = 3
+# The parent's weights are summed as whole multiples of this, which add up alike in any order.
+_WEIGHT_UNIT = 2.0**-16
+
+# The sampler's rows. By ``kind``, a pack holds these fields:
+#   pairs      pair, count, context                of one block of text
+#   single     pair, count                         of the pairs seen once
+#   repeated   pair, count, context                of the others
+#   tables     tables                              of the repeated pairs, in the sweep ``source``
+#   words      word, count, single pairs with it as context, and as dish
+#   totals     word, tables as context, as dish    over the repeated pairs of the shard ``source``
+#   reply      tables as context, as dish, and in the parent, of the words in a pack of totals
+#   seats      ``_seats`` of all words, in the sweep ``source``
+#   census     the fields of ``_Census``
+_PARTS = "shard long, kind string, source long, pack binary"
+_Part = tuple[int, str, int, bytes]
 
 
 @dataclass(frozen=True)
@@ -43,58 +57,68 @@ class Settings:
     parent_strength: float = 1.0
     burn_in: int = 6
     n_samples: int = 4
-    symbol_bits: int = 20
     seed: int = 42
 
     def __post_init__(self) -> None:
         if not (0 < self.discount < 1 and 0 < self.parent_discount < 1 and self.parent_strength > 0):
             raise ValueError("Discounts must lie between 0 and 1, and the parent's strength above 0")
-        if self.symbol_bits < 3 or not 0 < self.n_samples * self.n_symbols <= MAX_STATE:
-            raise ValueError(f"Use at least 3 symbol bits and one sample, and at most {MAX_STATE} symbols x samples")
-
-    @property
-    def n_symbols(self) -> int:
-        """The number of symbols."""
-        return 1 << self.symbol_bits
+        if self.burn_in < 0 or self.n_samples < 1:
+            raise ValueError("Use at least one sample, and no negative burn-in")
 
-    def symbols(self, words: np.ndarray) -> np.ndarray:
-        """The symbol of each word hash."""
-        return (words >> np.uint64(64 - self.symbol_bits)).view(np.int64)
 
-    def pair_keys(self, tokens: np.ndarray) -> np.ndarray:
-        """Each token's symbol and the one before it as one key, scrambled so that a hot context covers all shards."""
-        dishes = self.symbols(tokens)
-        pairs = (np.roll(dishes, 1) << self.symbol_bits | dishes).view(np.uint64)
-        return (pairs << np.uint64(64 - 2 * self.symbol_bits)) * arrays.GOLDEN
+class _Census(NamedTuple):
+    """By ``size``, the words with so many customers and those with so many tables; the latter's part in the parent."""
 
-    def split(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The context and the dish of each pair key."""
-        pairs = keys * _UNSCRAMBLE
-        return self.symbols(pairs), self.symbols(pairs << np.uint64(self.symbol_bits))
+    size: np.ndarray
+    by_customers: np.ndarray
+    by_tables: np.ndarray
+    parent_tables: np.ndarray
+    parent_weight: np.ndarray
 
 
 class _Sweep(NamedTuple):
-    """The draws that fix one seating of all context restaurants, which any task can therefore redo."""
+    """The draws that all shards share in one sweep. Sweep zero is the seating that the sampler starts from."""
 
-    context_rates: np.ndarray
-    dish_weights: np.ndarray
-    seed: np.uint64
-
-    def tables(self, keys: np.ndarray, customers: np.ndarray, settings: Settings) -> np.ndarray:
-        tables, several = customers.copy(), np.flatnonzero(customers > 1)
-        contexts, dishes = settings.split(keys[several])
-        rates = self.context_rates[contexts] * self.dish_weights[dishes]
-        seeds = arrays.mix(keys[several] ^ self.seed)
-        tables[several] = seating.draw_tables(customers[several], rates, settings.discount, seeds)
-        return tables
+    number: int
+    strength: float = 0.0
+    spare_weight: float = 0.0
+    total_weight: float = 0.0
+    parent_rate: float = 0.0
 
 
 class _Sample(NamedTuple):
-    """One seating's predictions: a context's share for new tables, and the parent's probability of each dish."""
+    """What all predictions of one seating share; the parent adds ``spare`` to each dish and divides by ``total``."""
 
     strength: float
-    new_table_shares: np.ndarray
-    parent: np.ndarray
+    spare: float
+    total: float
+
+
+class _Shard:
+    """The parts that one shard was sent, in the order of their sources."""
+
+    def __init__(self, rows: pa.Table):
+        self._parts = sorted(zip(*rows.to_pydict().values()))
+        self.number = self._parts[0][0]
+
+    def parts(self, kind: str) -> list[_Part]:
+        return [part for part in self._parts if part[1] == kind]
+
+    def packs(self, kind: str) -> list[bytes]:
+        return [packed for *_, packed in self.parts(kind)]
+
+    def deal(self, kind: str, table: np.ndarray, n_shards: int) -> list[_Part]:
+        return [(int(shard), kind, self.number, packed) for shard, packed in zip(*packs.deal(table, n_shards))]
+
+    def keep(self, kind: str, sweep: _Sweep, *fields: np.ndarray) -> _Part:
+        return self.number, kind, sweep.number, packs.pack(packs.table_of(*fields), [0, len(fields[0])])[0]
+
+
+def _map_shards(parts: DataFrame, function: Callable[[_Shard], Iterable[_Part]]) -> DataFrame:
+    def apply(rows: pa.Table) -> list:
+        return [list(column) for column in zip(*function(_Shard(rows)))] or rows.slice(0, 0).columns
+
+    return map_groups(parts, "shard", apply, _PARTS)
 
 
 def _tokens(batches: Batches) -> tuple[np.ndarray, np.ndarray]:
@@ -107,117 +131,198 @@ def _tokens(batches: Batches) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(tokens), arrays.offsets_of(np.concatenate(sizes))
 
 
-def _deal(words: np.ndarray, pairs: np.ndarray, n_shards: int) -> tuple[np.ndarray, list[bytes]]:
-    """Deal a table of words to the first ``n_shards`` shards, and one of pairs to the next."""
-    (word_shards, word_packs), (pair_shards, pair_packs) = packs.deal(words, n_shards), packs.deal(pairs, n_shards)
-    return np.concatenate([word_shards, n_shards + pair_shards]), word_packs + pair_packs
+def _pair_keys(tokens: np.ndarray) -> np.ndarray:
+    """A hash of each token and the one before it. A hot word covers all shards, and key and context give the dish."""
+    return arrays.mix(np.roll(tokens, 1)) + tokens
 
 
-def _counted(keys: np.ndarray) -> np.ndarray:
-    return packs.table_of(*np.unique(keys, return_counts=True))
+def _pair_words(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words of a table of pairs, and the places of the contexts (first row) and dishes among them."""
+    keys, _, contexts = pairs
+    words, places = np.unique(np.concatenate([contexts, keys - arrays.mix(contexts)]), return_inverse=True)
+    return words, places.reshape(2, len(keys))
 
 
-def _count(docs: DataFrame, settings: Settings, n_shards: int) -> DataFrame:
-    """A row for each ``shard``, with a ``pack`` of its keys and their counts, and the totals of both."""
+def _by_word(words: np.ndarray, places: np.ndarray, amounts: np.ndarray) -> list[np.ndarray]:
+    """For each row of ``places``, the sum of the pairs' ``amounts`` by word."""
+    return [np.bincount(row, amounts, len(words)) for row in places]
 
-    def send(batches: Batches) -> Iterator[list]:
-        for block in slices(batches, _BLOCK_BYTES):
-            tokens, _ = _tokens([block])
-            yield list(_deal(_counted(tokens), _counted(settings.pair_keys(tokens)), n_shards))
 
-    def add_up(shard: pa.Table) -> list:
-        table = packs.totals(*packs.gather(shard["pack"].to_pylist())[0])
-        return [shard["shard"][:1], packs.deal(table, 1)[1], [table.shape[1]], [int(table[1].sum())]]
+def _merged_pairs(keys: np.ndarray, counts: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    order = np.argsort(keys)
+    offsets = arrays.run_offsets(keys[order])
+    firsts = order[offsets[:-1]]
+    return packs.table_of(keys[firsts], arrays.sums(counts[order], offsets), contexts[firsts])
 
-    sent = map_batches(docs.select(text_or_empty()), send, "shard long, pack binary")
-    return map_groups(sent, "shard", add_up, "shard long, pack binary, n_keys long, n_tokens long")
 
+def _seeds(keys: np.ndarray, purpose: bytes, sweep_number: int, settings: Settings) -> np.ndarray:
+    salt = np.random.SeedSequence([settings.seed, sweep_number, *purpose]).generate_state(1, np.uint64)
+    return arrays.mix(keys ^ salt)
 
-def _symbol_totals(
-    pairs: DataFrame, settings: Settings, amount: Callable[[np.ndarray, np.ndarray], np.ndarray]
-) -> np.ndarray:
-    """Sum an ``amount`` of each pair, given keys and counts, by context (first row) and by dish (second row)."""
-    offsets = np.linspace(0, settings.n_symbols, _TOTAL_SLICES + 1, dtype=np.int64).tolist()
-
-    def add_pairs(batches: Batches) -> Iterator[list]:
-        sums = np.zeros((2, settings.n_symbols), dtype=np.int64)
-        for packed in (value.as_py() for batch in batches for value in batch["pack"]):
-            keys, counts = packs.gather([packed])[0]
-            amounts = amount(keys, counts.view(np.int64))
-            for row, symbols in zip(sums, settings.split(keys)):
-                np.add.at(row, symbols, amounts)
-        yield [np.arange(_TOTAL_SLICES), packs.pack(sums, offsets)]
-
-    def add_slices(batches: Batches) -> Iterator[list]:
-        sums: dict[int, np.ndarray] = {}
-        for number, packed in (row for batch in batches for row in zip(*batch.to_pydict().values())):
-            sums[number] = sums.get(number, 0) + packs.unpack([packed])[0]
-        yield [list(sums), [packs.pack(table, [0, table.shape[1]])[0] for table in sums.values()]]
-
-    schema = "slice long, pack binary"
-    partial = map_batches(pairs, add_pairs, schema).repartitionById(_TOTAL_SLICES, F.col("slice").cast("int"))
-    totals = sorted(map_batches(partial, add_slices, schema).collect())
-    return packs.unpack([row.pack for row in totals])[0].view(np.int64)
-
-
-class _Parent:
-    """The restaurant that all contexts share. It has a dish per symbol, so it is seated where the totals arrive."""
-
-    def __init__(self, customers: np.ndarray, settings: Settings):
-        self._discount, self._strength = settings.parent_discount, settings.parent_strength
-        self._customers, self._tables = customers, np.minimum(customers, 1)
-
-    def reseat(self, customers: np.ndarray, random: np.random.Generator) -> None:
-        rate = seating.draw_rates(self._tables.sum(), self._discount, self._strength, random) / len(customers)
-        seeds = random.integers(1 << 64, size=len(customers), dtype=np.uint64)
-        self._customers = customers
-        self._tables = seating.draw_tables(customers, np.full(len(customers), rate), self._discount, seeds)
-
-    def distribution(self, random: np.random.Generator | None = None) -> np.ndarray:
-        """The predictive probability of each dish or, given a generator, a draw of the tables' weights around it."""
-        own = self._customers - self._discount * self._tables
-        spare = self._strength + self._discount * self._tables.sum()
-        if random is not None:
-            own, spare = random.gamma(own), random.gamma(spare)
-        return ((own + spare / len(own)) / (own.sum() + spare)).astype(np.float32)
-
-
-def _gibbs(pairs: DataFrame, customers: np.ndarray, settings: Settings) -> Iterator[tuple[_Sweep, _Sample]]:
-    """Run the sampler, one Spark job a sweep, and yield the sweeps that follow the burn-in."""
-    random, discount = np.random.default_rng(settings.seed), settings.discount
-    by_context, by_dish = _symbol_totals(pairs, settings, lambda _, counts: np.rint(counts**discount).astype(np.int64))
-    parent = _Parent(by_dish, settings)
-    strength = seating.draw_strength(customers, by_context, discount, random)
-    for number in range(settings.burn_in + settings.n_samples):
-        rates = seating.draw_rates(by_context, discount, strength, random).astype(np.float32)
-        sweep = _Sweep(rates, parent.distribution(random), random.integers(1 << 64, dtype=np.uint64))
-        by_context, by_dish = _reseat(pairs, sweep, settings)
-        parent.reseat(by_dish, random)
-        strength = seating.draw_strength(customers, by_context, discount, random)
-        if number >= settings.burn_in:
-            shares = (strength + discount * by_context) / (strength + customers)
-            yield sweep, _Sample(strength, shares.astype(np.float32), parent.distribution())
-
-
-def _reseat(pairs: DataFrame, sweep: _Sweep, settings: Settings) -> np.ndarray:
-    shared = pairs.sparkSession.sparkContext.broadcast(sweep)
-    try:
-        return _symbol_totals(pairs, settings, lambda keys, counts: shared.value.tables(keys, counts, settings))
-    finally:
-        shared.destroy()
+
+def _dish_weights(words: np.ndarray, totals: np.ndarray, sweep_number: int, settings: Settings) -> np.ndarray:
+    """Draw the weight of each word's tables in the parent, as they stand after a sweep."""
+    _, customers, tables = totals
+    seeds = _seeds(words, b"weight", sweep_number, settings)
+    return seating.draw_gamma(customers - settings.parent_discount * tables, seeds)
+
+
+def _seats(totals: np.ndarray, settings: Settings) -> np.ndarray:
+    """Each word's tables as a context and its discounted customers in the parent, as two floats in one field."""
+    as_context, customers, tables = totals
+    both = np.column_stack([as_context, customers - settings.parent_discount * tables])
+    return both.astype(np.float32).view(np.uint64).ravel()
+
+
+def _count(docs: DataFrame, settings: Settings, n_shards: int) -> DataFrame:
+    """Count the pairs, give them their first tables, and tell the words."""
+
+    def send(batches: Batches) -> Iterator[list]:
+        for block in slices(batches, _BLOCK_BYTES):
+            tokens, _ = _tokens([block])
+            pairs = _merged_pairs(_pair_keys(tokens), np.ones_like(tokens), np.roll(tokens, 1))
+            shards, packed = packs.deal(pairs, n_shards)
+            yield [shards, ["pairs"] * len(shards), np.zeros_like(shards), packed]
+
+    def add_up(shard: _Shard) -> Iterator[_Part]:
+        pairs = _merged_pairs(*packs.gather(shard.packs("pairs"))[0])
+        single, (words, places) = pairs[1] == 1, _pair_words(pairs)
+        counts = *_by_word(words, places[:1], pairs[1]), *_by_word(words, places, single)
+        yield from shard.deal("words", packs.table_of(words, *counts), n_shards)
+        yield from shard.deal("single", pairs[:2].compress(single, axis=1), n_shards)
+
+        pairs = pairs.compress(~single, axis=1)
+        words, places = _pair_words(pairs)
+        tables = np.rint(pairs[1] ** settings.discount)
+        yield from shard.deal("totals", packs.table_of(words, *_by_word(words, places, tables)), n_shards)
+        yield from shard.deal("repeated", pairs, n_shards)
+
+    return runtime.checkpoint_and_release(_map_shards(map_batches(docs.select(text_or_empty()), send, _PARTS), add_up))
+
+
+def _seat_pairs(parts: DataFrame, sweep: _Sweep, settings: Settings, n_shards: int) -> DataFrame:
+    """Reseat the repeated pairs, given the replies of the sweep before, and tell the words."""
+
+    def seat(shard: _Shard) -> Iterator[_Part]:
+        pairs, totals = packs.gather(shard.packs("repeated"))[0], packs.unpack(shard.packs("reply"))[0]
+        words, places = _pair_words(pairs)
+        seeds = _seeds(words, b"rate", sweep.number, settings)
+        rates = seating.draw_rates(totals[0], settings.discount, sweep.strength, seeds)
+        weights = (_dish_weights(words, totals, sweep.number - 1, settings) + sweep.spare_weight) / sweep.total_weight
+        customers, seeds = pairs[1].view(np.int64), _seeds(pairs[0], b"pair", sweep.number, settings)
+        tables = seating.draw_tables(customers, rates[places[0]] * weights[places[1]], settings.discount, seeds)
+        yield from shard.deal("totals", packs.table_of(words, *_by_word(words, places, tables)), n_shards)
+        if sweep.number > settings.burn_in:
+            yield shard.keep("tables", sweep, tables)
+
+    return _map_shards(parts, seat)
+
+
+def _seat_words(parts: DataFrame, sweep: _Sweep, settings: Settings, n_shards: int) -> DataFrame:
+    """Add up each word's tables, seat them in the parent, and reply to the pairs, whose tables are passed on."""
+
+    def seat(shard: _Shard) -> Iterator[_Part]:
+        yield from shard.parts("tables")
+        if not shard.parts("words"):
+            return
+        vocabulary = packs.totals(*packs.gather(shard.packs("words"))[0])
+        words, counts = vocabulary[0], vocabulary[1].view(np.int64)
+        asking = shard.parts("totals")
+        sent, offsets = packs.gather(shard.packs("totals")) if asking else (vocabulary[:3, :0], [0])
+        places = np.searchsorted(words, sent[0])
+
+        totals = np.zeros((3, len(words)), dtype=np.int64)
+        totals[:2] = vocabulary[2:]
+        for row, amounts in zip(totals, sent[1:]):
+            np.add.at(row, places, amounts.view(np.int64))
+        if sweep.number:
+            rates, seeds = np.full(len(words), sweep.parent_rate), _seeds(words, b"parent", sweep.number, settings)
+            totals[2] = seating.draw_tables(totals[1], rates, settings.parent_discount, seeds)
+        else:
+            totals[2] = np.minimum(totals[1], 1)
+            yield from shard.deal("words", vocabulary, n_shards)
+        for (_, _, source, _), packed in zip(asking, packs.pack(totals.take(places, axis=1), offsets)):
+            yield source, "reply", shard.number, packed
+        if sweep.number > settings.burn_in:
+            yield shard.keep("seats", sweep, _seats(totals, settings))
+
+        weights = np.rint(_dish_weights(words, totals, sweep.number, settings) / _WEIGHT_UNIT)
+        one, none = np.ones_like(counts), np.zeros_like(counts)
+        by_customers = packs.table_of(counts, one, none, none, none)
+        by_tables = packs.table_of(totals[0], none, one, totals[2], weights)
+        yield shard.keep("census", sweep, *packs.totals(*np.hstack([by_customers, by_tables])))
+
+    return runtime.checkpoint_and_release(_map_shards(parts, seat))
+
+
+def _census(parts: DataFrame) -> _Census:
+    """The sum of the shards' censuses. Its length grows at most as the root of the number of tokens."""
+
+    def add_up(batches: Batches) -> Iterator[list]:
+        for batch in batches:
+            yield list(packs.totals(*packs.unpack(batch["pack"].to_pylist())[0]).view(np.int64))
+
+    partial = map_batches(parts, add_up, ", ".join(f"{name} long" for name in _Census._fields))
+    rows = partial.groupBy("size").agg(*(F.sum(F.col(name).cast("decimal(28)")) for name in _Census._fields[1:]))
+    return _Census(*np.array(sorted(rows.collect()), dtype=float).reshape(-1, len(_Census._fields)).T)
+
+
+def _joined_samples(parts: DataFrame, settings: Settings, n_shards: int) -> DataFrame:
+    """Words with their count and seats per sample, and pairs with their count and how many of these open no table."""
+
+    def join(shard: _Shard) -> Iterator[_Part]:
+        for kind, sampled in ("words", "seats"), ("repeated", "tables"):
+            if shard.parts(kind):
+                keys, counts, *_ = packs.gather(shard.packs(kind))[0]
+                samples = packs.unpack(shard.packs(sampled))[0].reshape(settings.n_samples, -1)
+                fields = samples if kind == "words" else counts - samples
+                yield from shard.deal(kind, packs.table_of(keys, counts, *fields), n_shards)
+
+    return runtime.checkpoint_and_release(_map_shards(parts, join))
+
+
+def _gibbs(
+    counted: DataFrame, settings: Settings, n_shards: int, n_tasks: int
+) -> tuple[DataFrame, _Census, tuple[_Sample, ...]]:
+    """Run the sampler. Return the parts that predictions need, the last census, and the samples after the burn-in."""
+
+    def of_kind(parts: DataFrame, *kinds: str) -> DataFrame:
+        return parts.where(F.col("kind").isin(*kinds)).coalesce(n_tasks)
+
+    random, sweep, samples = np.random.default_rng(settings.seed), _Sweep(0), []
+    seated = _seat_words(of_kind(counted, "words", "totals"), sweep, settings, n_shards)
+    words, repeated = of_kind(seated, "words"), of_kind(counted, "repeated")
+    kept = [words, repeated]
+    while True:
+        census = _census(of_kind(seated, "census"))
+        strength = seating.draw_strength(census.size, census.by_customers, census.by_tables, settings.discount, random)
+        n_dishes, parent_tables = census.by_customers.sum() + 1, census.parent_tables.sum()
+        spare = settings.parent_strength + settings.parent_discount * parent_tables
+        if sweep.number > settings.burn_in:
+            total = settings.parent_strength + census.size @ census.by_tables
+            samples.append(_Sample(strength, spare / n_dishes, total))
+            kept.append(of_kind(seated, "seats", "tables"))
+        if len(samples) == settings.n_samples:
+            joined = _joined_samples(reduce(DataFrame.union, kept), settings, n_shards)
+            return joined.union(of_kind(counted, "single")), census, tuple(samples)
+
+        spare = random.gamma(spare)
+        total = census.parent_weight.sum() * _WEIGHT_UNIT + spare
+        rate = seating.draw_rates(parent_tables, settings.parent_discount, settings.parent_strength, random)
+        sweep = _Sweep(sweep.number + 1, strength, spare / n_dishes, total, rate / n_dishes)
+        pairs = _seat_pairs(repeated.union(of_kind(seated, "reply")), sweep, settings, n_shards)
+        seated = _seat_words(pairs.union(words), sweep, settings, n_shards)
 
 
 @dataclass(frozen=True)
 class PitmanYorModel:
-    """Sharded counts, checkpointed in the shared folder, and the retained samples of the seating."""
+    """Sharded counts and seatings, checkpointed in the shared folder: ``n_shards`` of words, then as many of pairs."""
 
     settings: Settings
     counts: DataFrame
     n_shards: int
     n_tokens: int
     n_words: int
-    customers: np.ndarray
-    sweeps: tuple[_Sweep, ...]
     samples: tuple[_Sample, ...]
 
     @classmethod
@@ -225,79 +330,81 @@ class PitmanYorModel:
         """Learn from the whole ``text`` of every row. The model does not depend on how the rows are partitioned.
 
         Tokens are the words, A to Z lower-cased, and one end token per text. A null text is the empty text, and
-        repeated rows count again. Without rows, the model is uniform over the symbols.
+        repeated rows count again. Without rows, every token is certain to be an unseen one.
         """
         spark, n_bytes = docs.sparkSession, text_bytes(docs)
         n_shards = packs.shard_count(spark, n_bytes)
-        counts = runtime.checkpoint_and_release(_count(docs, settings, n_shards))
-        n_words, n_tokens = counts.where(F.col("shard") < n_shards).agg(F.sum("n_keys"), F.sum("n_tokens")).first()
-
         n_tasks = max(spark.sparkContext.defaultParallelism, n_bytes // _SWEEP_TASK_BYTES)
-        nothing = spark.createDataFrame(pa.table({"pack": packs.pack(np.zeros((2, 0), dtype=np.uint64), [0, 0])}))
-        pairs = counts.where(F.col("shard") >= n_shards).select("pack").coalesce(n_tasks) if n_tokens else nothing
-        customers, _ = _symbol_totals(pairs, settings, lambda _, counts: counts)
-        sweeps, samples = zip(*_gibbs(pairs, customers, settings))
-        return cls(settings, counts, n_shards, n_tokens or 0, n_words or 0, customers, sweeps, samples)
+        parts, census, samples = _gibbs(_count(docs, settings, n_shards), settings, n_shards, n_tasks)
+        shard = F.col("shard") + F.when(F.col("kind") == "words", 0).otherwise(n_shards)
+        n_tokens, n_words = int(census.size @ census.by_customers), int(census.by_customers.sum())
+        return cls(settings, parts.select(shard.alias("shard"), "pack"), n_shards, n_tokens, n_words, samples)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), two scores and a ``perplexity``.
 
         ``score`` is the log10 probability of the text, each token's probability being the mean over the samples, and
-        ``perplexity`` follows from it. ``base_score`` is the same under an add-one-half unigram model. Within a
-        symbol, all unseen words together count as half an occurrence.
+        ``perplexity`` follows from it. ``base_score`` is the same under an add-one-half unigram model. In both, all
+        unseen words together count as one word.
 
         A null or empty text is just its end token. Every row is scored by itself, whatever its id; other columns
         are ignored, and an empty table gives an empty result.
         """
-        context, settings, n_shards = docs.sparkSession.sparkContext, self.settings, self.n_shards
-        sweeps, state = context.broadcast(self.sweeps), context.broadcast((self.customers, self.samples))
+        settings, n_shards, samples = self.settings, self.n_shards, self.samples
         base_total = self.n_tokens + 0.5 * (self.n_words + 1)
 
+        def deal(keys: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+            keys = np.sort(keys)
+            return packs.deal(packs.table_of(keys[arrays.changes(keys)]), n_shards)
+
         def ask(block: pa.Table) -> tuple[np.ndarray, list[bytes]]:
             tokens, _ = _tokens(block.to_batches())
-            return _deal(_counted(tokens)[:1], _counted(settings.pair_keys(tokens))[:1], n_shards)
+            (word_shards, word_packs), (pair_shards, pair_packs) = deal(tokens), deal(_pair_keys(tokens))
+            return np.concatenate([word_shards, n_shards + pair_shards]), word_packs + pair_packs
 
         def answer(shard: int, questions: np.ndarray, stored: list[bytes]) -> np.ndarray:
-            """Each key's count and, per sample, how many of these customers share a table with an earlier one."""
-            keys, counts = packs.gather(stored)[0] if stored else np.zeros((2, 0), dtype=np.uint64)
-            known = np.zeros((1 + settings.n_samples, len(keys)), dtype=np.int64)
-            known[0] = counts
-            if shard >= n_shards:
-                known[1:] = [known[0] - sweep.tables(keys, known[0], settings) for sweep in sweeps.value]
-            return arrays.look_up(keys, known, questions[0])
+            """Each key's count and a field per sample, which is zero for a pair seen once."""
+            answers = np.zeros((1 + settings.n_samples, questions.shape[1]), dtype=np.uint64)
+            for table in (packs.gather([packed])[0] for packed in stored):
+                answers[: len(table) - 1] += arrays.look_up(table[0], table[1:], questions[0])
+            return answers
 
         def finish(block: pa.Table, answers: np.ndarray) -> list:
             tokens, offsets = _tokens(block.to_batches())
             words, word_at = np.unique(tokens, return_inverse=True)
-            pairs, pair_at = np.unique(settings.pair_keys(tokens), return_inverse=True)
-            customers, samples = state.value
+            _, pair_at = np.unique(_pair_keys(tokens), return_inverse=True)
             counts = answers[0, : len(words)]
-            in_symbol = np.log10(np.maximum(counts, 0.5) / (customers[settings.symbols(words)] + 0.5))
-            of_symbol = np.log10(_predictive(pairs, answers[:, len(words) :], customers, samples, settings))
             return [
                 block["doc_id"],
                 np.diff(offsets),
                 arrays.sums((counts > 0).astype(np.int64)[word_at], offsets),
                 arrays.sums(np.log10((counts + 0.5) / base_total)[word_at], offsets),
-                arrays.sums(of_symbol[pair_at] + in_symbol[word_at], offsets),
+                arrays.sums(np.log10(_predictive(answers, word_at, len(words) + pair_at, samples, settings)), offsets),
             ]
 
-        n_blocks = max(context.defaultParallelism, text_bytes(docs) // _BLOCK_BYTES + 1)
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        n_blocks = max(cores, text_bytes(docs) // _BLOCK_BYTES + 1)
+        n_passes = min(_SCORING_PASSES, n_blocks // cores)
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).alias("block")
         texts = docs.select("doc_id", block, text_or_empty())
         schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        scored = packs.ask_shards(texts, ask, answer, finish, schema, self.counts)
+        shares = (texts.where(F.col("block") % n_passes == number) for number in range(n_passes))
+        *earlier, last = (packs.ask_shards(share, ask, answer, finish, schema, self.counts) for share in shares)
+        scored = reduce(DataFrame.union, [*map(runtime.checkpoint_and_release, earlier), last])
         return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
 def _predictive(
-    pairs: np.ndarray, answers: np.ndarray, customers: np.ndarray, samples: tuple[_Sample, ...], settings: Settings
+    answers: np.ndarray, dishes: np.ndarray, pairs: np.ndarray, samples: tuple[_Sample, ...], settings: Settings
 ) -> np.ndarray:
-    """The probability of each pair's dish in its context, averaged over the samples."""
-    contexts, dishes = settings.split(pairs)
-    counts, seated = answers[0], customers[contexts]
+    """Each token's probability, averaged over the samples, given the places of its word and pair in ``answers``."""
+    contexts = np.roll(dishes, 1)
+    counts, seated = answers[0, pairs], answers[0, contexts]
     total = np.zeros(len(pairs))
-    for sharing, sample in zip(answers[1:], samples):
-        total += (counts - settings.discount * (counts - sharing)) / (sample.strength + seated)
-        total += sample.new_table_shares[contexts] * sample.parent[dishes]
+    for field, sample in zip(answers[1:], samples):
+        as_context, in_parent = field.view(np.float32).reshape(-1, 2).T
+        parent = (in_parent[dishes].astype(float) + sample.spare) / sample.total
+        new_tables = sample.strength + settings.discount * as_context[contexts].astype(float)
+        own = counts - settings.discount * (counts - field[pairs])
+        total += (own + new_tables * parent) / (sample.strength + seated)
     return total / len(samples)

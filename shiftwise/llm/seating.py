@@ -71,17 +71,49 @@ def draw_tables(customers: np.ndarray, rates: np.ndarray, discount: float, seeds
     return tables
 
 
-def draw_rates(tables: np.ndarray, discount: float, strength: float, random: np.random.Generator) -> np.ndarray:
-    """Draw each restaurant's auxiliary variable. Times the parent's probability of a dish, it is the dish's rate."""
-    return discount * random.gamma(strength / discount + tables)
-
-
-def draw_strength(customers: np.ndarray, tables: np.ndarray, discount: float, random: np.random.Generator) -> float:
-    """Draw the strength that restaurants with these totals share, under a prior that is flat in its logarithm."""
-
-    def log_rising(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        values, frequencies = np.unique(counts[counts > 0], return_counts=True)
-        return (_log_gamma(starts[:, None] + values) - _log_gamma(starts)[:, None]) @ frequencies
-
-    log_weights = log_rising(_STRENGTH_GRID / discount, tables) - log_rising(_STRENGTH_GRID, customers)
+def _uniform(seeds: np.ndarray) -> np.ndarray:
+    return ((seeds >> 12) + 0.5) / 2.0**52
+
+
+def draw_gamma(shapes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """Draw gamma variables (Marsaglia and Tsang 2000). A draw depends only on its own shape and 64-bit seed."""
+    draws = _uniform(seeds) ** (1 / np.maximum(shapes, 1e-100))
+    waiting = np.arange(len(shapes))
+    while len(waiting):
+        radius = arrays.mix(seeds)
+        angle = arrays.mix(radius)
+        seeds = arrays.mix(angle)
+        normal = np.sqrt(-2 * np.log(_uniform(radius))) * np.cos(2 * np.pi * _uniform(angle))
+        centre = shapes[waiting] + 2 / 3
+        cube = np.maximum(1 + normal / np.sqrt(9 * centre), 1e-100) ** 3
+        accepted = np.log(_uniform(seeds)) < normal**2 / 2 + centre * (1 - cube + np.log(cube))
+        draws[waiting[accepted]] *= (centre * cube)[accepted]
+        waiting, seeds = waiting[~accepted], seeds[~accepted]
+    return draws
+
+
+def draw_rates(
+    tables: np.ndarray, discount: float, strength: float, random: np.random.Generator | np.ndarray
+) -> np.ndarray:
+    """Draw each restaurant's auxiliary variable. Times the parent's probability of a dish, it is the dish's rate.
+
+    ``random`` is a generator, or a seed for each restaurant.
+    """
+    shapes = strength / discount + tables
+    return discount * (draw_gamma(shapes, random) if isinstance(random, np.ndarray) else random.gamma(shapes))
+
+
+def draw_strength(
+    sizes: np.ndarray, by_customers: np.ndarray, by_tables: np.ndarray, discount: float, random: np.random.Generator
+) -> float:
+    """Draw the strength that restaurants share, under a prior that is flat in its logarithm.
+
+    For each of ``sizes``, ``by_customers`` and ``by_tables`` count the restaurants with so many customers or tables.
+    """
+
+    def log_rising(starts: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+        found = frequencies > 0
+        return (_log_gamma(starts[:, None] + sizes[found]) - _log_gamma(starts)[:, None]) @ frequencies[found]
+
+    log_weights = log_rising(_STRENGTH_GRID / discount, by_tables) - log_rising(_STRENGTH_GRID, by_customers)
     return float(_STRENGTH_GRID[np.argmax(log_weights + random.gumbel(size=len(log_weights)))])

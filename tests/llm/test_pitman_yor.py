@@ -5,13 +5,15 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shiftwise.llm import arrays, seating
+from shiftwise.llm import arrays, pitman_yor, seating
+from shiftwise.llm.batches import word_hashes
 from shiftwise.llm.pitman_yor import PitmanYorModel, Settings
 from tests.llm import corpora
 
-QUICK = Settings(burn_in=2, n_samples=2, symbol_bits=16)
+QUICK = Settings(burn_in=2, n_samples=2)
 
 
 def chained_prose(seed, n_words=80):
@@ -111,6 +113,36 @@ def test_next_token_probabilities_add_up_to_one(spark):
     assert 0.97 < empty + single / (1 - double / single) <= 1
 
 
+def test_words_whose_hashes_start_alike_have_their_own_restaurants(spark):
+    leading = word_hashes(pa.array([f"w{number}" for number in range(300_000)]))[0] >> 32
+    order = np.argsort(leading)
+    at = np.flatnonzero(np.diff(leading[order]) == 0)[0]
+    one, other = (f"w{number}" for number in order[at : at + 2])
+    texts = [f"{one} left", f"{other} right", f"{one} right", f"{other} left"]
+    fitted = PitmanYorModel.fit(corpora.table(spark, list(enumerate(texts[:2] * 200))), QUICK)
+    scores = [row.score for row in sorted(fitted.score(corpora.table(spark, list(enumerate(texts)))).collect())]
+    assert min(scores[:2]) > max(scores[2:]) + 1
+
+
+def test_scores_are_exact_where_only_one_seating_is_possible(spark):
+    # Each of the four tokens has one customer at one table, as a context and in the parent.
+    fitted = PitmanYorModel.fit(corpora.table(spark, [(1, "a b c")]), QUICK)
+    strengths = np.array([sample.strength for sample in fitted.samples])
+    own, new = np.mean(0.2 / (strengths + 1)), np.mean((strengths + 0.8) / (strengths + 1))
+    unseen = (1 + 0.5 * 4) / 5 / (1 + 4)
+    known = unseen + 0.5 / (1 + 4)
+    (row,) = fitted.score(corpora.table(spark, [(1, "a c z")])).collect()
+    assert 10**row.score == pytest.approx((own + new * known) * (new * known) * (new * unseen) * known)
+
+
+@pytest.mark.parametrize("shape", [0.2, 0.5, 1, 7.5, 1e6])
+def test_seeded_gamma_draws_follow_the_gamma_distribution(shape):
+    draws = seating.draw_gamma(np.full(200_000, shape), arrays.mix(np.arange(200_000, dtype=np.uint64)))
+    shares = np.linspace(0.01, 0.99, 50)
+    quantiles = np.quantile(np.random.default_rng(0).gamma(shape, size=1_000_000), shares)
+    assert np.searchsorted(np.sort(draws), quantiles) / len(draws) == pytest.approx(shares, abs=0.005)
+
+
 def test_scores_do_not_depend_on_the_partitioning(spark, model):
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
@@ -121,7 +153,14 @@ def test_scores_do_not_depend_on_the_partitioning(spark, model):
     assert sorted(other.score(docs).collect()) == sorted(model.score(docs).collect())
 
 
+def test_scoring_in_several_passes_gives_the_same_rows(spark, model, monkeypatch):
+    docs = corpora.table(spark, [*TRAINING[:40], *corpora.ODD_ROWS])
+    expected = corpora.in_any_order(model.score(docs).collect())
+    monkeypatch.setattr(pitman_yor, "_BLOCK_BYTES", 500)
+    assert corpora.in_any_order(model.score(docs).collect()) == expected
+
+
 def test_empty_tables(spark, model, no_docs):
     assert model.score(no_docs).collect() == []
     (row,) = PitmanYorModel.fit(no_docs, QUICK).score(corpora.table(spark, [(1, "a b")])).collect()
-    assert row[:4] == (1, 3, 0, 0.0) and row.perplexity == pytest.approx(QUICK.n_symbols)
+    assert row[:4] == (1, 3, 0, 0.0) and row.perplexity == pytest.approx(1)

@@ -9,7 +9,7 @@ from tests.llm import corpora
 
 
 def language_model_scores(docs):
-    return PitmanYorModel.fit(docs, Settings(burn_in=1, n_samples=2, symbol_bits=10)).score(docs)
+    return PitmanYorModel.fit(docs, Settings(burn_in=1, n_samples=2)).score(docs)
 
 
 def lose_shuffle_outputs(spark):

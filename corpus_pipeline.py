@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shiftwise import runtime, storage
 from shiftwise.llm import bpe, tables
-from shiftwise.llm.columns import words
+from shiftwise.llm.columns import WORD, words
 from shiftwise.llm.decontamination import drop_contaminated
 from shiftwise.llm.jaccard_join import drop_near_duplicates
 from shiftwise.llm.line_dedup import drop_repeated_lines
@@ -40,10 +40,17 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item or, as its other lines may have been removed, a long line of one."""
+    """Drop documents that hold a benchmark item, a long line of one, or its first and last lines joined.
+
+    The two ends are what line deduplication leaves of an item that several documents quote within their own lines.
+    """
     items = tables.read(spark, sf_dir, "benchmark").select("item_id", "text")
     lines = items.withColumn("text", F.explode(F.split("text", "\n")))
-    return drop_contaminated(docs, items.union(lines.where(F.size(words(F.col("text"))) >= TELLING_LINE_WORDS)))
+    telling = lines.where(F.size(words(F.col("text"))) >= TELLING_LINE_WORDS)
+    filled = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
+    joined = F.concat_ws("\n", F.get(filled, 0), F.get(filled, F.size(filled) - 1))
+    ends = items.where(F.size(filled) > 2).withColumn("text", joined)
+    return drop_contaminated(docs, items.union(telling).union(ends))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

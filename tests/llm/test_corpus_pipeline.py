@@ -51,6 +51,17 @@ def test_every_stage_takes_effect_and_clean_documents_survive(spark, tmp_path, m
     assert corpora.in_any_order(texts) == corpora.in_any_order(expected)
 
 
+def test_an_item_is_found_after_its_inner_lines_were_removed(spark, tmp_path):
+    # The benchmark item is made up for the test; each of its lines is too short to give it away.
+    lines = [" ".join(f"line{number}word{place}" for place in range(6)) for number in range(5)]
+    item, clean = "\n".join(lines), (3, f"{corpora.prose(3, 60)} {lines[0]}")
+    rows = [(doc_id, f"{corpora.prose(doc_id, 60)} {item} {corpora.prose(10 + doc_id, 60)}") for doc_id in (1, 2)]
+    folder = write_folder(tmp_path, [*rows, clean], f"{item}\n")
+    docs = corpus_pipeline.dedup_lines(spark, tables.documents(spark, folder), folder)
+    assert f"{lines[0]}\n{lines[-1]}" in docs.where("doc_id = 2").first().text
+    assert corpus_pipeline.decontaminate(spark, docs, folder).select("doc_id", "text").collect() == [clean]
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_folder(tmp_path, [], "an item that no document holds"))
     assert result.columns == ["doc_id", "n_tokens", "token_ids"] and result.count() == 0

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftwise.llm import bpe, tables
 from shiftwise.llm.decontamination import find_contamination
-from shiftwise.llm.jaccard_join import similarity_classes
+from shiftwise.llm.jaccard_join import count_links
 from shiftwise.llm.language_id import LanguageIdentifier
 from shiftwise.llm.line_dedup import dedup_lines
 from shiftwise.llm.pitman_yor import PitmanYorModel
@@ -31,8 +31,8 @@ def _held_out(n_folds: int) -> Column:
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that are linked by sharing 85% of their four-word shingles."""
-    return similarity_classes(tables.documents(spark, data_dir), ngram=4, threshold=0.85)
+    """Group the documents that are linked by sharing 85% of their four-word shingles, and count each one's links."""
+    return count_links(tables.documents(spark, data_dir), ngram=4, threshold=0.85)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,3 +22,9 @@ def test_query_agrees_with_its_statement(spark, sample_dir, query, statement):
         expected = database.sql(statement)
         found = query(spark, sample_dir).select(expected.columns).collect()
         assert corpora.in_any_order(found) == corpora.in_any_order(expected.fetchall())
+
+
+def test_near_duplicates_have_links_just_where_they_have_company(spark, sample_dir):
+    found = queries.near_duplicate_classes(spark, sample_dir).toPandas()
+    in_company = found["component_id"].duplicated(keep=False)
+    assert in_company.any() and ((found["n_links"] > 0) == in_company).all()

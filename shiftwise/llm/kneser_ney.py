@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -19,10 +21,28 @@ def suffix_hashes(grams: np.ndarray) -> list[np.ndarray]:
     return hashes
 
 
-def _discount(counts: np.ndarray) -> float:
-    """The usual estimate from the numbers of n-grams seen once and twice, kept away from 0 and 1."""
-    once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-    return float(np.clip(once / max(once + 2 * twice, 1), 0.1, 0.9))
+class Level(NamedTuple):
+    """Some n-grams of one length. Their contexts' ``totals`` and the numbers seen once and twice are those of all."""
+
+    grams: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+    once: int
+    twice: int
+
+    @property
+    def discount(self) -> float:
+        """The usual estimate from the numbers of n-grams seen once and twice, kept away from 0 and 1."""
+        return float(np.clip(self.once / max(self.once + 2 * self.twice, 1), 0.1, 0.9))
+
+
+def _whole_levels(grams: np.ndarray, counts: np.ndarray) -> Iterator[Level]:
+    while grams.shape[1]:
+        _, context = np.unique(suffix_hashes(grams[:, :-1])[-1], return_inverse=True)
+        totals = np.bincount(context, counts)[context]
+        yield Level(grams, counts, totals, np.count_nonzero(counts == 1), np.count_nonzero(counts == 2))
+        _, first, counts = np.unique(suffix_hashes(grams)[-2], return_index=True, return_counts=True)
+        grams = grams[first, 1:]
 
 
 def _sorted_table(keys: list[np.ndarray], values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -39,17 +59,18 @@ class CharacterModel:
 
         A shorter n-gram counts once for each distinct character that precedes it.
         """
+        self._store(_whole_levels(grams, counts))
+
+    def _store(self, levels: Iterable[Level]) -> None:
         gram_keys, shares, context_keys, weights = [], [], [], []
-        while grams.shape[1]:
-            *_, shorter, whole = suffix_hashes(grams)
-            contexts, context = np.unique(suffix_hashes(grams[:, :-1])[-1], return_inverse=True)
-            totals, discount = np.bincount(context, counts), _discount(counts)
-            gram_keys.append(whole)
-            shares.append((counts - discount) / totals[context])
+        for level in levels:
+            hashes = suffix_hashes(level.grams[:, :-1])[-1]
+            contexts, first, context = np.unique(hashes, return_index=True, return_inverse=True)
+            pruned = level.totals[first] - np.bincount(context, level.counts)
+            gram_keys.append(suffix_hashes(level.grams)[-1])
+            shares.append((level.counts - level.discount) / level.totals)
             context_keys.append(contexts)
-            weights.append(discount * np.bincount(context) / totals)
-            _, first, counts = np.unique(shorter, return_index=True, return_counts=True)
-            grams = grams[first, 1:]
+            weights.append((pruned + level.discount * np.bincount(context)) / level.totals[first])
         self._shares = _sorted_table(gram_keys, shares)
         self._weights = _sorted_table(context_keys, weights)
 
@@ -60,3 +81,10 @@ class CharacterModel:
             weight = arrays.look_up(*self._weights, context, default=1)
             probability = arrays.look_up(*self._shares, gram) + weight * probability
         return probability
+
+
+class PrunedModel(CharacterModel):
+    """A model of some n-grams, each with its share in the whole model. The others' shares go to shorter contexts."""
+
+    def __init__(self, levels: Iterable[Level]):
+        self._store(levels)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from shiftwise import runtime
 from shiftwise.llm import arrays
 from shiftwise.llm.batches import Batches, binary_array, flat_bytes, list_array, map_batches
-from shiftwise.llm.kneser_ney import CharacterModel, suffix_hashes
+from shiftwise.llm.kneser_ney import CharacterModel, Level, PrunedModel, suffix_hashes
 
 UNDETERMINED = "und"
 
@@ -23,6 +24,7 @@ MAX_LANGUAGES = 2_000
 
 _START = "\x02"
 _CHUNK_CHARS = 1 << 21
+_COUNTS = ("all", "rest")
 # One labelled text in this many is held back to calibrate, and a language needs so many for a ceiling.
 _CALIBRATION_SHARE = 10
 _MIN_CALIBRATION_TEXTS = 20
@@ -76,14 +78,44 @@ def _count_ngrams(labelled: DataFrame, order: int) -> DataFrame:
     return partial.groupBy("lang", "gram").agg(F.sum("all").alias("all"), F.sum("rest").alias("rest"))
 
 
-def _character_models(ngrams: pa.Table, counts: str, order: int) -> dict[str, CharacterModel]:
+def _pruned_ngrams(counts: DataFrame, order: int, share: int) -> DataFrame:
+    """Each language's most frequent n-grams, their suffixes and all its characters, with statistics of all n-grams."""
+    marked = counts.join(F.broadcast(_least_counts(counts, share)), "lang", "left")
+    levels = [marked.select("lang", "gram", *_COUNTS, (F.col("all") >= F.col("least")).alias("kept"))]
+    continuations = [F.count_if(F.col(name) > 0).alias(name) for name in _COUNTS]
+    for _ in range(order - 1):
+        by_suffix = levels[-1].groupBy("lang", F.substr("gram", F.lit(5)).alias("gram"))
+        levels.append(by_suffix.agg(*continuations, F.max("kept").alias("kept")))
+    grams = reduce(DataFrame.unionByName, levels).withColumn("n_bytes", F.length("gram"))
+    grams = grams.withColumn("context", F.substr("gram", F.lit(1), F.col("n_bytes") - 4))
+
+    totals = grams.groupBy("lang", "context").agg(*(F.sum(name).alias(f"{name}_total") for name in _COUNTS))
+    rare = [F.count_if(F.col(name) == times).alias(f"{name}_{times}") for name in _COUNTS for times in (1, 2)]
+    kept = grams.where("kept OR n_bytes = 4").join(totals, ["lang", "context"]).drop("kept", "context")
+    return kept.join(F.broadcast(grams.groupBy("lang", "n_bytes").agg(*rare)), ["lang", "n_bytes"])
+
+
+def _code_points(ngrams: pa.Table) -> np.ndarray:
+    return flat_bytes(ngrams["gram"].combine_chunks())[0].view("<u4").reshape(ngrams.num_rows, -1)
+
+
+def _whole_model(ngrams: pa.Table, counts: str) -> CharacterModel:
+    return CharacterModel(_code_points(ngrams), ngrams[counts].to_numpy())
+
+
+def _pruned_model(ngrams: pa.Table, counts: str) -> CharacterModel:
+    def level(n_bytes: int) -> Level:
+        own = ngrams.filter(pc.field("n_bytes") == n_bytes)
+        once, twice = (own[f"{counts}_{times}"][0].as_py() for times in (1, 2))
+        return Level(_code_points(own), own[counts].to_numpy(), own[f"{counts}_total"].to_numpy(), once, twice)
+
+    return PrunedModel(map(level, ngrams["n_bytes"].unique().to_pylist()))
+
+
+def _by_language(ngrams: pa.Table, counts: str) -> Iterator[tuple[str, pa.Table]]:
     ngrams = ngrams.filter(pc.field(counts) > 0)
-    models = {}
     for language in sorted(ngrams["lang"].unique().to_pylist()):
-        own = ngrams.filter(pc.field("lang") == language)
-        points = flat_bytes(own["gram"].combine_chunks())[0].view("<u4")
-        models[language] = CharacterModel(points.reshape(-1, order), own[counts].to_numpy())
-    return models
+        yield language, ngrams.filter(pc.field("lang") == language)
 
 
 def _lettered_text() -> Column:
@@ -114,22 +146,28 @@ class LanguageIdentifier:
         """Learn from the whole ``text`` of every row that has a ``lang`` and a letter; repeated rows count again.
 
         To bound the broadcast models, each language keeps its most frequent n-grams, up to an equal share of
-        ``max_ngrams``. A tenth of the texts, picked by a hash so that copies stay together, is scored by models of
-        the rest. That fixes the sharpness of least log-loss, and for each language with enough such texts the
-        ceiling of cross-entropy that the share ``acceptance`` of them stays under.
+        ``max_ngrams``, and all its characters. Totals, continuation counts and discounts come from all n-grams.
+
+        A tenth of the texts, picked by a hash so that copies stay together, is scored by models of the rest. That
+        fixes the sharpness of least log-loss, and for each language with enough such texts the ceiling of
+        cross-entropy that the share ``acceptance`` of them stays under.
         """
         labelled = docs.select("lang", _lettered_text()).where(F.col("lang").isNotNull())
         labelled = labelled.withColumn("held_back", F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_SHARE)) == 0)
         counts = runtime.checkpoint(_count_ngrams(labelled, order))
-        n_languages = counts.select("lang").distinct().count()
+        n_languages, most_ngrams = counts.groupBy("lang").count().agg(F.count("*"), F.max("count")).first()
         if n_languages > MAX_LANGUAGES:
             raise ValueError(f"{n_languages} distinct labels are more than {MAX_LANGUAGES} languages")
 
         share = max_ngrams // max(n_languages, 1)
-        ngrams = counts.join(F.broadcast(_least_counts(counts, share)), "lang").where("all >= least").toArrow()
-        trial = cls(order, _character_models(ngrams, "rest", order))
+        if (most_ngrams or 0) <= share:
+            ngrams, build = counts.toArrow(), _whole_model
+        else:
+            ngrams, build = _pruned_ngrams(counts, order, share).toArrow(), _pruned_model
+        trial = cls(order, {language: build(own, "rest") for language, own in _by_language(ngrams, "rest")})
         calibrated = trial._calibrated(labelled.where("held_back"), acceptance) if trial.models else trial
-        return replace(calibrated, models=_character_models(ngrams, "all", order))
+        models = {language: build(own, "all") for language, own in _by_language(ngrams, "all")}
+        return replace(calibrated, models=models)
 
     def _entropies(self, texts: DataFrame, carried: str) -> DataFrame:
         """The column ``carried``, ``n_chars``, and the ``entropies`` in bits per character under each model."""

@@ -61,6 +61,28 @@ def test_cross_entropy_follows_the_recursive_definition(spark):
     assert (row.lang_pred, row.score, list(model.models)) == ("one", 1.0, ["one"])
 
 
+def pruned_kneser_ney(counts, kept, gram):
+    if len(gram) == 1:
+        return kneser_ney(counts, gram)
+    lower = pruned_kneser_ney(Counter(longer[1:] for longer in counts), {longer[1:] for longer in kept}, gram[1:])
+    followers = {other: count for other, count in counts.items() if other[:-1] == gram[:-1]}
+    once, twice = (list(counts.values()).count(times) for times in (1, 2))
+    discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
+    shares = {other: (followers[other] - discount) / sum(followers.values()) for other in kept & set(followers)}
+    return shares.get(gram, 0) + (1 - sum(shares.values())) * lower
+
+
+@pytest.mark.parametrize("least", [3, 1_000])
+def test_pruned_models_keep_the_statistics_of_all_ngrams(spark, least):
+    texts = [corpora.letters(seed, 20, "abcDé🙂") for seed in range(15)]
+    counts, text = Counter(gram for text in texts for gram in ngrams(text, 3)), f"{texts[0]} z{texts[1]}"
+    kept = {gram for gram, count in counts.items() if count >= least}
+    model = LanguageIdentifier.fit(labelled(spark, [("one", text) for text in texts]), order=3, max_ngrams=len(kept))
+    (row,) = model.predict(corpora.table(spark, [(1, text)])).collect()
+    expected = [math.log2(pruned_kneser_ney(counts, kept, own)) for own in ngrams(text, 3)]
+    assert len(kept) < len(counts) and row.cross_entropy == pytest.approx(-np.mean(expected))
+
+
 def test_known_languages_are_accepted_and_others_rejected(spark, identifier):
     rows = [(seed, corpora.letters(-seed, 200, ALPHABETS["two"])) for seed in range(1000, 1040)]
     rows += [(1, corpora.letters(1, 200, "абвгд ")), (2, "d"), (3, corpora.letters(3, 1_000, ALPHABETS["one"]) * 2_200)]

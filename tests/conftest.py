@@ -35,6 +35,7 @@ def spark(request, tmp_path_factory):
         .config("spark.python.unix.domain.socket.dir", "/tmp")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.local.dir", str(tmp_path_factory.mktemp("local")))
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
     )

@@ -11,6 +11,7 @@ advance in the same Spark job, so fifty folds need no more scans than one.
 from __future__ import annotations
 
 import pickle
+import struct
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -36,7 +37,11 @@ UNLABELLED = -1
 # The most values that one block holds.
 BLOCK_CELLS = 1 << 22
 
+# A cached block stays compressed if that shrinks it this many times; less would not repay unpacking it in every scan.
+_MIN_COMPRESSION = 3
+
 _PAYLOADS = "payload binary"
+_UNPACKED_SIZE = struct.Struct("<Q")
 _SAMPLE_STREAM = 1 << 40
 
 RowFunction = Callable[[np.ndarray], np.ndarray]
@@ -253,11 +258,14 @@ class Blocks:
 
     @contextmanager
     def cached(self) -> Iterator[Blocks]:
-        """Keep the blocks on the executors while a model iterates. Lost ones are rebuilt from lineage."""
-        payloads = self.emit(lambda block: (_as_payload(block),), _PAYLOADS)
+        """Keep the blocks on the executors while a model iterates. Lost ones are rebuilt from lineage.
+
+        Spark cuts input by its compressed size, so blocks are compressed too, lest a split grow to gigabytes.
+        """
+        payloads = self.emit(lambda block: (_as_packed(block),), _PAYLOADS)
         payloads.persist()
         try:
-            yield replace(self, frame=payloads, read=_read_payloads, derive_shapes=None)
+            yield replace(self, frame=payloads, read=_read_packed, derive_shapes=None)
         finally:
             payloads.unpersist()
 
@@ -374,5 +382,15 @@ def _as_payload(value: Any) -> pa.RecordBatch:
     return pa.record_batch({"payload": [pickle.dumps(value, pickle.HIGHEST_PROTOCOL)]})
 
 
-def _read_payloads(batches: Iterable[pa.RecordBatch | Mapping]) -> Iterator[Any]:
-    return (pickle.loads(payload) for batch in batches for payload in batch["payload"])
+def _as_packed(value: Any) -> pa.RecordBatch:
+    """A payload that starts with its unpacked size, or with 0 if it is not compressed."""
+    plain = pickle.dumps(value, pickle.HIGHEST_PROTOCOL)
+    compressed = pa.Codec("zstd", compression_level=1).compress(plain, asbytes=True)
+    size, body = (len(plain), compressed) if _MIN_COMPRESSION * len(compressed) <= len(plain) else (0, plain)
+    return pa.record_batch({"payload": [_UNPACKED_SIZE.pack(size) + body]})
+
+
+def _read_packed(batches: Iterable[pa.RecordBatch | Mapping]) -> Iterator[Any]:
+    for payload in (memoryview(payload) for batch in batches for payload in batch["payload"]):
+        (size,), body = _UNPACKED_SIZE.unpack_from(payload), payload[_UNPACKED_SIZE.size :]
+        yield pickle.loads(pa.Codec("zstd").decompress(body, size) if size else body)

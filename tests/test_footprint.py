@@ -24,3 +24,11 @@ def test_scans_of_cached_blocks_leave_no_shuffle_files(spark):
             total = cached.aggregate(lambda block, _: block.x.sum(axis=0), nbytes=aggregation.COLLECT_BYTES)
             assert np.allclose(total[ONLY_FIT], x.sum(axis=0))
             assert before and shuffle_files() <= before
+
+
+def test_cached_counts_take_far_less_room_than_their_doubles(spark):
+    x = np.random.default_rng(0).poisson(1, (200, 400)) * 1.0
+    with Blocks.from_rows(made_up.frame(spark, x, np.zeros(200), np.arange(200)), ["sample_id"]).cached() as cached:
+        assert cached.frame.selectExpr("sum(length(payload))").first()[0] < x.nbytes / 3
+        assert np.array_equal([row.features for row in cached.to_rows().orderBy("sample_id").collect()], x)
+        assert np.array_equal(cached.aggregate(lambda block, _: block.x.sum(axis=0))[ONLY_FIT], x.sum(axis=0))

@@ -155,6 +155,7 @@ class Blocks:
     def from_rows(cls, frame: DataFrame, keys: Sequence[str], fits: Sequence[int] = (ONLY_FIT,)) -> Blocks:
         """Read a frame that has a finite ``features`` array and, if there are several fits, a ``fit``."""
         runtime.ship_package(frame.sparkSession)
+        runtime.bound_arrow_batches(frame.sparkSession)
         carried = StructType([field for field in frame.schema if field.name not in ("fit", "features")])
         return cls(frame, _read_batches, carried.toNullable(), tuple(keys), tuple(fits))
 

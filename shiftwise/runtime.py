@@ -30,6 +30,10 @@ MEMORY_THEN_DISK = StorageLevel.MEMORY_AND_DISK
 _TASK_STATE_BYTES = 256 << 10
 MAX_BROADCAST_BYTES = 1 << 30
 
+# Rows reach Python in batches of up to this size.
+ARROW_BATCH_BYTES = 4 << 20
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _setup_lock = threading.RLock()
 _applications_with_package: set[str] = set()
 
@@ -85,6 +89,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Keep the batches of wide rows small, unless the session has a size of its own. A task holds several copies."""
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def small_frame(spark: SparkSession, columns: Mapping[str, Sequence], schema: str) -> DataFrame:
     """A DataFrame of fitted values, such as one row per feature or per grid cell."""
     struct = StructType.fromDDL(schema)

@@ -32,3 +32,9 @@ def test_cached_counts_take_far_less_room_than_their_doubles(spark):
         assert cached.frame.selectExpr("sum(length(payload))").first()[0] < x.nbytes / 3
         assert np.array_equal([row.features for row in cached.to_rows().orderBy("sample_id").collect()], x)
         assert np.array_equal(cached.aggregate(lambda block, _: block.x.sum(axis=0))[ONLY_FIT], x.sum(axis=0))
+
+
+def test_wide_rows_reach_python_a_few_megabytes_at_a_time(spark):
+    rows = spark.range(0, 2000, 1, 1).selectExpr("array_repeat(double(id), 2000) AS features")
+    sizes = Blocks.from_rows(rows, ()).aggregate(lambda block, _: [block.x.nbytes])[ONLY_FIT]
+    assert sum(sizes) == 8 * 2000 * 2000 and max(sizes) < 5 << 20

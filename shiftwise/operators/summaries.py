@@ -8,6 +8,8 @@ from functools import reduce
 import numpy as np
 
 _CACHED_CELLS = 1 << 17
+# Beside a product, factors save no room; this many rows are enough to multiply them out at full speed.
+_WAITING_ROWS = 768
 
 
 @dataclass(frozen=True)
@@ -131,6 +133,10 @@ class Gram:
         products = [part.product for part in (self, other) if not part.factored]
         return Gram(reduce(np.add, products) if products else None, self.factors + other.factors)._bounded()
 
+    def __reduce__(self) -> tuple:
+        """A sum travels as its factors or as its product, never as both."""
+        return Gram, (None, self.factors) if self.factored else (self.dense(), ())
+
     @property
     def factored(self) -> bool:
         return self.product is None
@@ -139,7 +145,8 @@ class Gram:
         if not self.factors:
             return self.product
         stacked = self._stacked()
-        return stacked.T @ stacked if self.factored else self.product + stacked.T @ stacked
+        total = stacked.T @ stacked
+        return total if self.factored else np.add(total, self.product, out=total)
 
     def root(self) -> np.ndarray:
         """One factor ``R`` of the whole sum. A tiny ridge lets it be taken even if features are collinear."""
@@ -152,7 +159,8 @@ class Gram:
         return self.factors[0] if len(self.factors) == 1 else np.vstack(self.factors)
 
     def _bounded(self) -> Gram:
-        full = self.factors and sum(map(len, self.factors)) >= self.factors[0].shape[1]
+        n_rows = sum(map(len, self.factors))
+        full = self.factors and (n_rows >= self.factors[0].shape[1] or (n_rows >= _WAITING_ROWS and not self.factored))
         return Gram(self.dense(), ()) if full else self
 
 

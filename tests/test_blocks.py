@@ -1,5 +1,6 @@
 """The block aggregation on each of its routes, mergeable summaries, and distributed ranks."""
 
+import pickle
 from contextlib import nullcontext
 from functools import partial
 from operator import attrgetter
@@ -116,3 +117,12 @@ def test_large_samples_are_the_same_rows_as_small_ones(spark, monkeypatch, many_
     monkeypatch.setattr(profile, "MAX_HEAP_SAMPLE", 10)
     redrawn = profile.sample_rows(table.repartition(3), 1000, "row_id")
     assert_array_equal(brute.ordered(redrawn, "row_id")["row_id"], drawn)
+
+
+def test_cross_products_keep_few_rows_beside_their_matrix():
+    x = np.random.default_rng(0).standard_normal((2300, 1200))
+    scatter = sum(map(Scatter.of, np.split(x[100:], 22)), Scatter.of(x[:100]))
+    assert sum(map(len, scatter.products.factors)) < 768
+    shipped = pickle.dumps(scatter)
+    assert len(shipped) < 1.01 * 8 * 1200**2
+    assert_allclose(pickle.loads(shipped).covariance(), np.cov(x.T), atol=1e-12)

@@ -19,8 +19,9 @@ from shiftwise.operators.ranks import with_position
 
 # A shard holds at most about this many values.
 SHARD_CELLS = 1 << 24
-# More repeats are fitted side by side as long as their one-byte tree bins stay within this many values per core.
-CELLS_PER_CORE = 1 << 31
+# Folds are fitted side by side as long as their rows stay within this many values per core, since each fold caches
+# its own tree bins and reduced features.
+CELLS_PER_CORE = 1 << 26
 
 
 @dataclass(frozen=True)
@@ -82,7 +83,7 @@ def fold_batches(rows: DataFrame, folding: Folding, prepare: RowFunction) -> Ite
     if shards <= cores:
         placed = runtime.checkpoint(placed)
 
-    at_once = max(folding.n_folds, cores * CELLS_PER_CORE // (n_rows * width))
+    at_once = max(1, cores * CELLS_PER_CORE // (n_rows * width))
     batches = [range(start, min(start + at_once, folding.n_fits)) for start in range(0, folding.n_fits, at_once)]
     with Blocks.from_rows(placed, ["sample_id"]).map_features(prepare).cached() as cached:
 

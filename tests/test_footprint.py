@@ -3,7 +3,7 @@
 from pathlib import Path
 
 import numpy as np
-from pyspark import SparkFiles
+from pyspark import SparkFiles, TaskContext
 
 from shiftwise.operators import aggregation
 from shiftwise.operators.blocks import ONLY_FIT, Blocks
@@ -38,3 +38,9 @@ def test_wide_rows_reach_python_a_few_megabytes_at_a_time(spark):
     rows = spark.range(0, 2000, 1, 1).selectExpr("array_repeat(double(id), 2000) AS features")
     sizes = Blocks.from_rows(rows, ()).aggregate(lambda block, _: [block.x.nbytes])[ONLY_FIT]
     assert sum(sizes) == 8 * 2000 * 2000 and max(sizes) < 5 << 20
+
+
+def test_moderate_summaries_do_not_make_a_task_read_many_shards(spark):
+    rows = Blocks.from_rows(spark.range(0, 24, 1, 12).selectExpr("array(double(id)) AS features"), ())
+    tasks = rows.aggregate(lambda *_: [TaskContext.get().partitionId()], nbytes=aggregation.COLLECT_BYTES // 2)
+    assert sorted(tasks[ONLY_FIT]) == list(range(12))

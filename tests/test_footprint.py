@@ -3,9 +3,10 @@
 from pathlib import Path
 
 import numpy as np
+import pytest
 from pyspark import SparkFiles, TaskContext
 
-from shiftwise.operators import aggregation
+from shiftwise.operators import aggregation, information
 from shiftwise.operators.blocks import ONLY_FIT, Blocks
 from tests import made_up
 
@@ -44,3 +45,17 @@ def test_moderate_summaries_do_not_make_a_task_read_many_shards(spark):
     rows = Blocks.from_rows(spark.range(0, 24, 1, 12).selectExpr("array(double(id)) AS features"), ())
     tasks = rows.aggregate(lambda *_: [TaskContext.get().partitionId()], nbytes=aggregation.COLLECT_BYTES // 2)
     assert sorted(tasks[ONLY_FIT]) == list(range(12))
+
+
+@pytest.mark.parametrize("range_rows", [1000, 30])
+def test_information_in_passes_is_the_same_and_releases_the_values(spark, monkeypatch, range_rows):
+    monkeypatch.setattr(information, "RANGE_ROWS", range_rows)
+    rows = made_up.frame(spark, *made_up.planted(160, 3)).selectExpr("*", "int(pmod(sample_id, 2)) AS fit")
+    with Blocks.from_rows(rows, ["sample_id"], [0, 1]).cached() as train:
+        before, whole = shuffle_files(), information.mutual_information(train)
+        if range_rows > train.n_rows:
+            assert shuffle_files() <= before
+        monkeypatch.setattr(information, "PASS_VALUES_PER_CORE", 40)
+        assert [list(taken) for taken in information._passes(dict(sorted(train.shapes.items())), 1, 4)][1] == [0, 1]
+        for fit, scores in information.mutual_information(train).items():
+            assert scores.any() and np.allclose(scores, whole[fit], rtol=0, atol=1e-12)

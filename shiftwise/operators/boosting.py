@@ -10,7 +10,7 @@ trees, are therefore the same however the rows are partitioned.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import lru_cache
 
@@ -27,6 +27,11 @@ _TREES_PER_REFRESH = 20
 _MIN_GAIN = 1e-6
 _MIN_GRADIENT_BITS = 20
 _CHUNK_CELLS = 1 << 16
+# Up to this many nodes a level, comparing whole features for each is faster than looking up every row's own.
+_COMPARED_NODES = 16
+# Blocks are joined up to this many rows or bins; from ``_LONG_ROWS`` on they are summed a feature at a time.
+_JOINED_ROWS, _JOINED_CELLS = 1 << 15, 1 << 24
+_LONG_ROWS = 512
 # A scan of fewer values than this per task takes less time than starting the task.
 _TASK_CELLS = 1 << 21
 
@@ -119,15 +124,19 @@ class _Grown:
     def joined(cls, parts: Sequence[_Grown], axis: int = 1) -> _Grown:
         return cls(*(np.concatenate(arrays, axis) for arrays in zip(*(vars(part).values() for part in parts))))
 
-    def reached(self, bins: np.ndarray) -> np.ndarray:
-        """The leaf that each row reaches: (model, tree, row)."""
-        n_models, n_trees, n_inner = self.feature.shape
-        roots = np.arange(n_models * n_trees).reshape(n_models, n_trees, 1) * n_inner
-        node, row_starts = np.zeros((n_models, n_trees, len(bins)), np.intp), np.arange(len(bins)) * bins.shape[1]
-        for _ in range(n_inner.bit_length()):
-            split = roots + node
-            node = 2 * node + 1 + (bins.take(row_starts + self.feature.take(split)) > self.last_left_bin.take(split))
-        return node - n_inner
+    def reached(self, bins: np.ndarray, model: int, tree: int) -> np.ndarray:
+        """The leaf of one tree that each row reaches, for ``bins`` by feature and row."""
+        feature, last_left_bin = self.feature[model, tree], self.last_left_bin[model, tree]
+        node = np.zeros(bins.shape[1], np.min_scalar_type(len(feature)))
+        for first in (2**level - 1 for level in range(len(feature).bit_length())):
+            if first < _COMPARED_NODES:
+                right = np.zeros(len(node), bool)
+                for place in range(first + 1):
+                    right |= (bins[feature[first + place]] > last_left_bin[first + place]) & (node == place)
+            else:
+                right = bins[feature[first + node], np.arange(len(node))] > last_left_bin[first + node]
+            node += node + right
+        return node
 
     def model(self, i: int, cuts: Cuts, subset: Subset) -> BoostedTrees:
         trees = Trees(self.feature[i], cuts.threshold(self.feature[i], self.last_left_bin[i]), self.leaves[i])
@@ -136,7 +145,7 @@ class _Grown:
 
 @dataclass(frozen=True)
 class _Rows:
-    """A block of bins, with each model's member rows and margins."""
+    """A block of bins by feature and row, with each model's member rows and margins."""
 
     fit: int
     ids: np.ndarray
@@ -149,14 +158,13 @@ class _Rows:
     def of(cls, block: Block, subsets: Sequence[Subset]) -> _Rows:
         members = np.array([subset.mask(block) for subset in subsets])
         priors = np.array([np.full(len(block), _prior_log_odds(subset)) for subset in subsets])
-        return cls(block.fit, block.ids, block.labels, block.x, members, priors)
+        return cls(block.fit, block.ids, block.labels, np.ascontiguousarray(block.x.T), members, priors)
 
     def after(self, grown: _Grown) -> _Rows:
         """The block with more trees added to its margins, one by one so that rounding is always the same."""
         margins = self.margins.copy()
-        for tree in range(grown.leaves.shape[1]):
-            single = _Grown(*(array[:, tree : tree + 1] for array in vars(grown).values()))
-            margins += np.take_along_axis(single.leaves, single.reached(self.bins), axis=2)[:, 0]
+        for model, tree in np.ndindex(grown.leaves.shape[:2]):
+            margins[model] += grown.leaves[model, tree].take(grown.reached(self.bins, model, tree))
         return replace(self, margins=margins)
 
 
@@ -198,23 +206,21 @@ class _Growth:
         """Gradient + i * curvature of the rows drawn for this tree, by model, node and bin of a drawn feature."""
         features, first_bins = self._layout()
         drawn = np.flatnonzero(hashed_uniform(rows.ids, self.learner.seed, self.tree) < self.learner.row_share)
-        probability = sigmoid(rows.after(self.recent).margins)
+        probability = sigmoid(rows.after(self.recent).margins.take(drawn, axis=1))
         unit = 2.0 ** -max(52 - max(subset.size for subset in self.subsets).bit_length(), _MIN_GRADIENT_BITS)
-        derivatives = (probability - rows.labels + 1j * probability * (1 - probability)) * rows.members
-        derivatives, nodes = np.rint(derivatives / unit) * unit, self.growing.reached(rows.bins)[:, 0]
+        units, derivatives = unit * rows.members.take(drawn, axis=1), np.empty(probability.shape, complex)
+        derivatives.real = np.rint((probability - rows.labels[drawn]) * (1 / unit)) * units
+        derivatives.imag = np.rint(probability * (1 - probability) * (1 / unit)) * units
+        nodes = np.array([self.growing.reached(rows.bins, model, 0).take(drawn) for model in range(len(self.subsets))])
 
-        # Sparse features are mostly in their lowest bin, so that one is not summed but found from the node's total.
+        bins = rows.bins if len(features) == len(rows.bins) else rows.bins[features]
+        bins = bins if len(drawn) == len(rows.ids) else bins.take(drawn, axis=1)
         sums = np.zeros((len(self.subsets), self.growing.leaves.shape[2], first_bins[-1]), complex)
-        for chunk in np.array_split(drawn, len(drawn) * len(features) // _CHUNK_CELLS + 1):
-            bins = rows.bins[chunk].take(features, axis=1)
-            above = np.flatnonzero(bins > 0)
-            cells = (bins + first_bins[:-1]).take(above)
-            per_row = np.diff(above.searchsorted(len(features) * np.arange(len(chunk) + 1)))
-            for own, node, values in zip(sums, nodes[:, chunk] * first_bins[-1], derivatives[:, chunk]):
-                np.add.at(own.ravel(), cells + node.repeat(per_row), values.repeat(per_row))
-        totals = np.zeros(sums.shape[:2], complex)
-        np.add.at(totals, (np.arange(len(sums))[:, None], nodes[:, drawn]), derivatives[:, drawn])
-        sums[..., first_bins[:-1]] = totals[..., None] - np.add.reduceat(sums, first_bins[:-1], axis=-1)
+        if len(drawn) < _LONG_ROWS:
+            _add_short(sums, bins, first_bins, nodes, derivatives)
+        else:
+            for own, node, values in zip(sums, nodes, derivatives):
+                _add_long(own, bins, first_bins, node, values)
         return sums
 
     def advance(self, sums: np.ndarray) -> _Growth:
@@ -251,7 +257,7 @@ def _grow_by_scans(binned: Blocks, growth: Mapping[int, _Growth], n_trees: int)
     context, stretches = binned.spark.sparkContext, []
     subsets = runtime.Shared(context, {fit: state.subsets for fit, state in growth.items()})
     n_values = binned.n_rows * binned.width * sum(len(state.subsets) for state in growth.values())
-    rows = binned.rdd.map(lambda block: _Rows.of(block, subsets[block.fit]))
+    rows = binned.rdd.mapPartitions(_lengthened).map(lambda block: _Rows.of(block, subsets[block.fit]))
     caches = [rows.coalesce(2 + n_values // _TASK_CELLS).persist(runtime.MEMORY_THEN_DISK)]
     try:
         for start in range(0, n_trees, _TREES_PER_REFRESH):
@@ -269,6 +275,41 @@ def _grow_by_scans(binned: Blocks, growth: Mapping[int, _Growth], n_trees: int)
     return {fit: _Grown.joined([stretch[fit] for stretch in stretches]) for fit in growth}
 
 
+def _lengthened(blocks: Iterable[Block]) -> Iterator[Block]:
+    """The rows of each fit in fewer, longer blocks, as every block costs each scan a whole set of histograms."""
+    waiting: dict[int, list[Block]] = {}
+    for block in blocks:
+        waiting.setdefault(block.fit, []).append(block)
+        if sum(map(len, waiting[block.fit])) >= min(_JOINED_ROWS, _JOINED_CELLS // block.x.shape[1]):
+            yield Block.joined(waiting.pop(block.fit))
+    yield from map(Block.joined, waiting.values())
+
+
+def _add_long(sums: np.ndarray, bins: np.ndarray, first_bins: np.ndarray, node: np.ndarray, values: np.ndarray) -> None:
+    """Add each row's value to one model's histograms, a feature at a time."""
+    flat, starts = sums.ravel(), node * np.intp(first_bins[-1])
+    cells = np.empty_like(starts)
+    for own, first in zip(bins, first_bins):
+        np.add.at(flat[first:], np.add(starts, own, out=cells), values)
+
+
+def _add_short(
+    sums: np.ndarray, bins: np.ndarray, first_bins: np.ndarray, nodes: np.ndarray, values: np.ndarray
+) -> None:
+    """Add the values of a few rows to all models' histograms, all features at once."""
+    # Sparse features are mostly in their lowest bin, so that one is not summed but found from the node's total.
+    for chunk in np.array_split(np.arange(bins.shape[1]), bins.size // _CHUNK_CELLS + 1):
+        by_row = np.ascontiguousarray(bins.T[chunk])
+        above = np.flatnonzero(by_row > 0)
+        cells = (by_row + first_bins[:-1]).take(above)
+        per_row = np.diff(above.searchsorted(len(bins) * np.arange(len(chunk) + 1)))
+        for own, starts, added in zip(sums, nodes[:, chunk] * np.intp(first_bins[-1]), values[:, chunk]):
+            np.add.at(own.ravel(), cells + starts.repeat(per_row), added.repeat(per_row))
+    totals = np.zeros(sums.shape[:2], complex)
+    np.add.at(totals, (np.arange(len(sums))[:, None], nodes), values)
+    sums[..., first_bins[:-1]] = totals[..., None] - np.add.reduceat(sums, first_bins[:-1], axis=-1)
+
+
 def _grow_on_block(block: Block, state: _Growth) -> _Grown:
     rows, trees = _Rows.of(block, state.subsets), []
     for tree in range(state.learner.n_trees):

@@ -1,16 +1,18 @@
 """Boosted trees and forests, checked node by node against their definitions."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 from pyspark.sql import functions as F
 
 from shiftwise.functions.arrays import hashed_uniform
-from shiftwise.operators.blocks import ONLY_FIT, Blocks
+from shiftwise.operators import boosting
+from shiftwise.operators.blocks import ONLY_FIT, Block, Blocks
 from shiftwise.operators.boosting import BoostingLearner
 from shiftwise.operators.forest import ForestLearner, bootstrap_counts
 from shiftwise.operators.selection import IMPORTANCE_BOOSTING
-from shiftwise.operators.subsets import whole_fits
+from shiftwise.operators.subsets import Subset, whole_fits
 from shiftwise.operators.summaries import Moments
 from shiftwise.operators.trees import ValueSketch, fit_cuts
 from tests import brute, made_up
@@ -119,3 +121,19 @@ def test_every_rare_flag_gets_a_cut_among_many_rows(spark):
     rows = Blocks.from_rows(spark.range(200_000).selectExpr("array(double(id % 50000)) AS features"), ())
     flags = rows.map_features(lambda x: 1.0 * (x == 499 * np.arange(100)))
     assert_array_equal(fit_cuts(flags, 32)[ONLY_FIT](np.eye(100)), np.eye(100))
+
+
+@pytest.mark.parametrize("depth", [3, 7])
+def test_boosting_sums_long_blocks_by_feature_and_grows_the_same_trees(monkeypatch, depth):
+    x, y = made_up.planted(3000, 6)
+    learner, moments = BoostingLearner(n_trees=4, depth=depth), Moments.of(x)
+    cuts, subset = ValueSketch.of(x, moments).cuts(moments, learner.bins), Subset(tuple(np.bincount(y).tolist()))
+    whole = Block(ONLY_FIT, pa.record_batch({"sample_id": np.arange(3000), "label": y}), cuts(x))
+    (block,) = boosting._lengthened(whole.where(whole.ids // 100 == part) for part in range(30))
+    growth = boosting._Growth.start(learner, cuts, [subset])
+    by_feature = boosting._grow_on_block(block, growth)
+    monkeypatch.setattr(boosting, "_LONG_ROWS", 10_000)
+    for name, by_row in vars(boosting._grow_on_block(block, growth)).items():
+        assert_array_equal(getattr(by_feature, name), by_row)
+    margins = boosting._Rows.of(block, [subset]).after(by_feature).margins[0]
+    assert_allclose(brute.sigmoid(margins), by_feature.model(0, cuts, subset)(x), atol=1e-12)

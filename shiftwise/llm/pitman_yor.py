@@ -333,8 +333,10 @@ class PitmanYorModel:
         repeated rows count again. Without rows, every token is certain to be an unseen one.
         """
         spark, n_bytes = docs.sparkSession, text_bytes(docs)
-        n_shards = packs.shard_count(spark, n_bytes)
-        n_tasks = max(spark.sparkContext.defaultParallelism, n_bytes // _SWEEP_TASK_BYTES)
+        cores = spark.sparkContext.defaultParallelism
+        # In a sweep each shard may write to every other, so there are no more than the text and the cores call for.
+        n_shards = max(min(cores, runtime.shuffle_partitions(spark)), n_bytes // packs.SHARD_BYTES + 1)
+        n_tasks = max(cores, n_bytes // _SWEEP_TASK_BYTES)
         parts, census, samples = _gibbs(_count(docs, settings, n_shards), settings, n_shards, n_tasks)
         shard = F.col("shard") + F.when(F.col("kind") == "words", 0).otherwise(n_shards)
         n_tokens, n_words = int(census.size @ census.by_customers), int(census.by_customers.sum())

@@ -164,3 +164,13 @@ def test_empty_tables(spark, model, no_docs):
     assert model.score(no_docs).collect() == []
     (row,) = PitmanYorModel.fit(no_docs, QUICK).score(corpora.table(spark, [(1, "a b")])).collect()
     assert row[:4] == (1, 3, 0, 0.0) and row.perplexity == pytest.approx(1)
+
+
+def test_many_shuffle_partitions_do_not_multiply_the_packs(spark, model):
+    spark.conf.set("spark.sql.shuffle.partitions", "150")
+    try:
+        other = PitmanYorModel.fit(corpora.table(spark, TRAINING), QUICK)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert other.n_shards == spark.sparkContext.defaultParallelism
+    assert other.counts.count() <= 3 * other.n_shards and other.samples == model.samples

@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
-from shiftwise.operators import neighbours, umap
+from shiftwise.functions.distances import may_reach
+from shiftwise.operators import neighbours, sweep, umap
 from shiftwise.operators.blocks import ONLY_FIT, Blocks
 from shiftwise.operators.neighbours import NeighbourIndex
 from shiftwise.operators.subsets import whole_fits
@@ -146,3 +147,32 @@ def test_wide_embedding_sorts_the_classes_and_places_every_row(spark, data_dir,
     assert points.shape == (len(wide_rows.ids), 2) and np.isfinite(points).all()
     train, y = points[wide_rows.train], wide_rows.y[wide_rows.train]
     assert np.mean(y[brute.nearest(train, train, 6)[0][:, 1:]] == y[:, None]) > 0.9
+
+
+@pytest.mark.parametrize("reach", [1.0, 0.1])
+def test_a_join_of_many_copies_gives_way_to_a_sweep_with_the_same_rows(spark, monkeypatch, reach):
+    random = np.random.default_rng(0)
+    members, queries = random.integers(12, size=(3000, 4)) * 1.0, random.integers(-3, 15, size=(300, 4)) * 1.0
+    members[::5], queries[::5] = 5.0, 5.0
+
+    def two_fits(x):
+        rows = made_up.frame(spark, x, np.arange(len(x)) % 3 // 2, np.arange(len(x)))
+        return Blocks.from_rows(rows.selectExpr("*", "int(sample_id % 2) AS fit"), ["sample_id"], [0, 1])
+
+    index = replace(NeighbourIndex.build(two_fits(members), 7, cell_rows=40), reach=reach)
+    expected = brute.ordered(index.search(two_fits(queries)), "sample_id", "place")
+    limits = {"MAX_BROADCAST_MEMBER_BYTES": 0, "SMALL_JOIN_BYTES": 0, "TILE_MEMBERS": 4, "TILE_QUERIES": 1}
+    for name, value in limits.items():
+        monkeypatch.setattr(neighbours, name, value)
+    monkeypatch.setattr(sweep, "PART_VALUES", 3500)
+    monkeypatch.delattr(NeighbourIndex, "_search_tiles")
+    found = brute.ordered(index.search(two_fits(queries)), "sample_id", "place")
+    pd.testing.assert_frame_equal(found, expected, check_exact=True)
+
+
+@pytest.mark.parametrize("scale", [1e-30, 1.0, 1e30])
+def test_the_quick_look_loses_no_member_at_the_very_bound(scale):
+    members, queries = (scale * (1000 + made_up.planted(900, 20, seed=seed)[0]) for seed in (0, 1))
+    least = np.linalg.norm(queries[:, None] - members, axis=2).min(axis=1)
+    assert may_reach(queries, least, members).all()
+    assert scale != 1 or not may_reach(queries, 0.99 * least, members).any()

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 from pyspark import SparkFiles, TaskContext
 
-from shiftwise.operators import aggregation, information
-from shiftwise.operators.blocks import ONLY_FIT, Blocks
+from shiftwise.operators import aggregation, information, neighbours
+from shiftwise.operators.blocks import ONLY_FIT, Blocks, pack_by_column, unpack
 from tests import made_up
 
 
@@ -59,3 +59,25 @@ def test_information_in_passes_is_the_same_and_releases_the_values(spark, monkey
         assert [list(taken) for taken in information._passes(dict(sorted(train.shapes.items())), 1, 4)][1] == [0, 1]
         for fit, scores in information.mutual_information(train).items():
             assert scores.any() and np.allclose(scores, whole[fit], rtol=0, atol=1e-12)
+
+
+def test_wide_scaled_counts_pack_small_and_come_back_exactly():
+    counts = np.random.default_rng(0).poisson(1, (300, 3000))
+    x = (counts - counts.mean(axis=0)) / counts.std(axis=0)
+    payload = pack_by_column(x)
+    assert len(payload) < x.nbytes / 4 and np.array_equal(unpack(payload), x) and unpack(payload).flags.c_contiguous
+
+
+def counts_as_blocks(spark, n_rows, width):
+    x = np.log1p(np.random.default_rng(0).poisson(1, (n_rows, width)))
+    return Blocks.from_rows(made_up.frame(spark, x, np.arange(n_rows) % 2, np.arange(n_rows)), ["sample_id"])
+
+
+def test_a_sweep_leaves_no_copy_of_the_rows_in_shuffle_files(spark, monkeypatch):
+    for limit in ("MAX_BROADCAST_MEMBER_BYTES", "SMALL_JOIN_BYTES", "MAX_JOIN_COPIES"):
+        monkeypatch.setattr(neighbours, limit, 0)
+    rows = counts_as_blocks(spark, 400, 500)
+    index, before = neighbours.NeighbourIndex.build(rows, 3), shuffle_files()
+    found = index.search(rows)
+    assert sum(path.stat().st_size for path in shuffle_files() - before) < 20_000
+    assert found.where("place = 1 AND neighbour_id = sample_id AND distance = 0").count() == 400

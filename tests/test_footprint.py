@@ -6,8 +6,12 @@ import numpy as np
 import pytest
 from pyspark import SparkFiles, TaskContext
 
+from shiftwise import runtime
 from shiftwise.operators import aggregation, information, neighbours
 from shiftwise.operators.blocks import ONLY_FIT, Blocks, pack_by_column, unpack
+from shiftwise.operators.folds import Folding
+from shiftwise.plans.recipe import Recipe
+from shiftwise.plans.validation import out_of_fold
 from tests import made_up
 
 
@@ -81,3 +85,22 @@ def test_a_sweep_leaves_no_copy_of_the_rows_in_shuffle_files(spark, monkeypatch)
     found = index.search(rows)
     assert sum(path.stat().st_size for path in shuffle_files() - before) < 20_000
     assert found.where("place = 1 AND neighbour_id = sample_id AND distance = 0").count() == 400
+
+
+def shared_files(spark):
+    return {path for path in Path(runtime.shared_folder(spark)).rglob("part-*") if path.is_file()}
+
+
+def test_validation_keeps_no_neighbour_index_of_a_finished_fold(spark):
+    rows, before = counts_as_blocks(spark, 300, 500).frame, shared_files(spark)
+    scores = out_of_fold(rows, Recipe("none", "knn"), Folding(n_repeats=2))
+    assert sum(path.stat().st_size for path in shared_files(spark) - before) < 8 * 300 * 500
+    assert scores.dropna().count() == 600
+
+
+@pytest.mark.parametrize("most_broadcast", [0, 100])
+def test_the_index_keeps_k_of_many_equal_rows_even_if_ids_repeat(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr(neighbours, "MAX_BROADCAST_SURPLUS", most_broadcast)
+    rows = made_up.frame(spark, np.ones((20, 2)), np.zeros(20), np.arange(20) % 10)
+    members = neighbours.NeighbourIndex.build(Blocks.from_rows(rows, ["sample_id"]), 3).members
+    assert sorted(row.neighbour_id for row in members.collect()) == [0, 0, 1]

@@ -1,5 +1,6 @@
 """What jobs leave on disk, and how much of their input a single task gets."""
 
+import time
 from pathlib import Path
 
 import numpy as np
@@ -104,3 +105,27 @@ def test_the_index_keeps_k_of_many_equal_rows_even_if_ids_repeat(spark, monkeypa
     rows = made_up.frame(spark, np.ones((20, 2)), np.zeros(20), np.arange(20) % 10)
     members = neighbours.NeighbourIndex.build(Blocks.from_rows(rows, ["sample_id"]), 3).members
     assert sorted(row.neighbour_id for row in members.collect()) == [0, 0, 1]
+
+
+def test_broadcasts_of_side_by_side_work_end_with_its_scratch_block(spark):
+    with runtime.scratch():
+        made = runtime.concurrently(spark, [lambda: runtime.Shared(spark.sparkContext, {0: np.ones(100_000)})] * 2)
+        files = [Path(shared._broadcast._path) for shared in made]
+        assert all(map(Path.exists, files))
+    assert not any(map(Path.exists, files))
+
+
+def test_only_two_jobs_shuffle_large_summaries_at_once(spark, monkeypatch):
+    running, seen = [], []
+
+    def collect(*_):
+        running.append(None)
+        time.sleep(1)
+        seen.append(len(running))
+        running.pop()
+        return {}
+
+    monkeypatch.setattr(aggregation, "_collect", collect)
+    blocks, nbytes = spark.sparkContext.parallelize([], 2), 2 * aggregation.COLLECT_BYTES
+    runtime.concurrently(spark, [lambda: aggregation.aggregate(blocks, max, {0: None}, max, nbytes)] * 4)
+    assert len(seen) == 4 and max(seen) <= 2

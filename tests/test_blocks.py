@@ -126,3 +126,10 @@ def test_cross_products_keep_few_rows_beside_their_matrix():
     shipped = pickle.dumps(scatter)
     assert len(shipped) < 1.01 * 8 * 1200**2
     assert_allclose(pickle.loads(shipped).covariance(), np.cov(x.T), atol=1e-12)
+
+
+def test_cross_products_travel_as_one_triangle_without_loss():
+    products = Scatter.of(np.random.default_rng(0).standard_normal((400, 300))).products
+    shipped = pickle.dumps(products)
+    assert len(shipped) < 0.51 * 8 * 300**2
+    assert_array_equal(pickle.loads(shipped).dense(), products.dense())

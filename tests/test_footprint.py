@@ -13,6 +13,7 @@ from shiftwise.operators.blocks import ONLY_FIT, Blocks, pack_by_column, unpack
 from shiftwise.operators.folds import Folding
 from shiftwise.plans.recipe import Recipe
 from shiftwise.plans.validation import out_of_fold
+from shiftwise.queries.tables import wide
 from tests import made_up
 
 
@@ -129,3 +130,12 @@ def test_only_two_jobs_shuffle_large_summaries_at_once(spark, monkeypatch):
     blocks, nbytes = spark.sparkContext.parallelize([], 2), 2 * aggregation.COLLECT_BYTES
     runtime.concurrently(spark, [lambda: aggregation.aggregate(blocks, max, {0: None}, max, nbytes)] * 4)
     assert len(seen) == 4 and max(seen) <= 2
+
+
+@pytest.mark.parametrize("own, expected", [(None, "256"), ("2000", "2000")])
+def test_wide_arrays_are_decoded_in_short_batches_unless_the_session_says_otherwise(spark, data_dir, own, expected):
+    session, setting = spark.newSession(), "spark.sql.parquet.columnarReaderBatchSize"
+    if own:
+        session.conf.set(setting, own)
+    assert wide(session, data_dir, "train").usable().count()
+    assert session.conf.get(setting) == expected

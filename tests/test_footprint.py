@@ -14,6 +14,7 @@ from shiftwise.operators.folds import Folding
 from shiftwise.plans.recipe import Recipe
 from shiftwise.plans.validation import out_of_fold
 from shiftwise.queries.tables import wide
+from shiftwise.sources.samples import CsvFiles
 from tests import made_up
 
 
@@ -139,3 +140,12 @@ def test_wide_arrays_are_decoded_in_short_batches_unless_the_session_says_otherw
         session.conf.set(setting, own)
     assert wide(session, data_dir, "train").usable().count()
     assert session.conf.get(setting) == expected
+
+
+def test_a_parsed_file_of_counts_takes_less_room_than_its_text(spark, tmp_path):
+    x, before = np.random.default_rng(0).poisson(1, (500, 401)), shared_files(spark)
+    header = ",".join([*(f"f{no}" for no in range(400)), "y"])
+    np.savetxt(tmp_path / "train.csv", x, "%d", ",", header=header, comments="")
+    parsed = CsvFiles(spark, str(tmp_path)).parsed("train")
+    assert sum(path.stat().st_size for path in shared_files(spark) - before) < x.size
+    assert np.array_equal([row.features for row in parsed.orderBy("sample_id").collect()], x[:, :-1])

@@ -108,12 +108,11 @@ def principal_view(table: Table, target: str) -> View:
         raise SchemaError("The table has no numeric feature to project")
 
     classes = table.column(table.names.index(target)).alias("target")
-    rows = table.rows.select(ROW_ID, classes, profile.filled(table, fills).alias("features"))
-    with Blocks.for_many_scans(rows.drop("target"), [ROW_ID]).cached() as blocks:
+    with profile.filled(table, fills, read=Blocks.for_many_scans).cached() as blocks:
         scaler = fit_scaler(blocks, drop_constants=False)
         projection = fit_pca(scaler.transform(blocks), 2)
     ratios = (*projection.only.variance_ratios.tolist(), 0.0)[:2]
-    points = projection.transform(scaler.transform(Blocks.from_rows(rows, [ROW_ID]))).to_rows()
+    points = projection.transform(scaler.transform(profile.filled(table, fills, classes))).to_rows()
     coordinates = [F.zeroifnull(F.get("features", axis)).alias(f"pc{axis + 1}") for axis in range(2)]
     shares = [F.lit(ratio).alias(f"ratio{axis + 1}") for axis, ratio in enumerate(ratios)]
 
@@ -122,7 +121,7 @@ def principal_view(table: Table, target: str) -> View:
     dropped = [table.names[no] for no in table.of_kind("numeric") if no not in fills and table.names[no] != target]
     return View(
         points.select(ROW_ID, F.col("target").alias(target), *coordinates, *shares),
-        runtime.small_frame(rows.sparkSession, features, _FEATURE_SCHEMA),
+        runtime.small_frame(points.sparkSession, features, _FEATURE_SCHEMA),
         ratios,
         {
             "Rows": blocks.n_rows,

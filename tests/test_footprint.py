@@ -5,7 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark import SparkFiles, TaskContext
+from pyspark import RDD, SparkFiles, TaskContext
 
 from shiftwise import runtime
 from shiftwise.operators import aggregation, information, neighbours
@@ -149,3 +149,22 @@ def test_a_parsed_file_of_counts_takes_less_room_than_its_text(spark, tmp_path):
     parsed = CsvFiles(spark, str(tmp_path)).parsed("train")
     assert sum(path.stat().st_size for path in shared_files(spark) - before) < x.size
     assert np.array_equal([row.features for row in parsed.orderBy("sample_id").collect()], x[:, :-1])
+
+
+@pytest.fixture
+def always_sweep(monkeypatch):
+    for limit in ("MAX_BROADCAST_MEMBER_BYTES", "SMALL_JOIN_BYTES", "MAX_JOIN_COPIES"):
+        monkeypatch.setattr(neighbours, limit, 0)
+
+
+def test_a_sweep_drops_its_shuffles_before_it_compares_rows(spark, monkeypatch, always_sweep):
+    rows, cartesian, shuffled = counts_as_blocks(spark, 400, 500), RDD.cartesian, []
+    index, before = neighbours.NeighbourIndex.build(rows, 3), shuffle_files()
+
+    def watched(seekers, part):
+        shuffled.append(sum(path.stat().st_size for path in shuffle_files() - before))
+        return cartesian(seekers, part)
+
+    monkeypatch.setattr(RDD, "cartesian", watched)
+    assert index.search(rows).count() == 1200
+    assert shuffled and max(shuffled) < 20_000

@@ -168,3 +168,12 @@ def test_a_sweep_drops_its_shuffles_before_it_compares_rows(spark, monkeypatch,
     monkeypatch.setattr(RDD, "cartesian", watched)
     assert index.search(rows).count() == 1200
     assert shuffled and max(shuffled) < 20_000
+
+
+def test_a_sweep_stores_a_neighbour_in_little_more_than_its_distance_and_id(spark, always_sweep):
+    rows = Blocks.from_rows(made_up.frame(spark, *made_up.planted(2000, 4)), ["split", "sample_id"])
+    index = neighbours.NeighbourIndex.build(rows, 7)
+    checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(checkpoints.rglob("part-*"))
+    assert index.search(rows).count() == 14_000
+    assert 0 < sum(path.stat().st_size for path in set(checkpoints.rglob("part-*")) - before) < 16 * 14_000

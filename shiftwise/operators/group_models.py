@@ -103,7 +103,7 @@ def _advance(objective: Objective, batches: Iterator[pa.RecordBatch]) -> Iterato
         curvature, upper = np.zeros((len(point), len(point))), np.triu_indices(len(point))
         curvature[upper] = curvature.T[upper] = sums[len(point) :]
         search = Search(objective, None, 0, point, None, np.array(model["last_point"]), model["last_value"])
-        search = search.advance((loss, np.array(sums[: len(point)]), Gram(curvature, ())))
+        search = search.advance((loss, np.array(sums[: len(point)]), Gram.of_dense(curvature)))
         return model | {name: getattr(search, name) for name in _STATE}
 
     for batch in batches:

@@ -1,6 +1,8 @@
 """What jobs leave on disk, and how much of their input a single task gets."""
 
+import pickle
 import time
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +13,7 @@ from shiftwise import runtime
 from shiftwise.operators import aggregation, information, neighbours
 from shiftwise.operators.blocks import ONLY_FIT, Blocks, pack_by_column, unpack
 from shiftwise.operators.folds import Folding
+from shiftwise.operators.summaries import Gram
 from shiftwise.plans.recipe import Recipe
 from shiftwise.plans.validation import out_of_fold
 from shiftwise.queries.tables import wide
@@ -177,3 +180,20 @@ def test_a_sweep_stores_a_neighbour_in_little_more_than_its_distance_and_id(spar
     before = set(checkpoints.rglob("part-*"))
     assert index.search(rows).count() == 14_000
     assert 0 < sum(path.stat().st_size for path in set(checkpoints.rglob("part-*")) - before) < 16 * 14_000
+
+
+def with_peak_bytes(call):
+    tracemalloc.start()
+    try:
+        return call(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_summing_wide_cross_products_takes_less_than_two_square_matrices():
+    x = np.random.default_rng(0).standard_normal((3800, 2100))
+    first = Gram.of(x[:2100])
+    sent, peak = with_peak_bytes(lambda: sum(map(Gram.of, np.split(x[2100:], 17)), first).__reduce__())
+    assert peak < 1.8 * 8 * 2100**2
+    rebuild, arguments = pickle.loads(pickle.dumps(sent))
+    assert np.allclose(rebuild(*arguments).dense(), x.T @ x)

@@ -7,7 +7,7 @@ from numpy.testing import assert_allclose, assert_array_equal
 from pyspark.sql import functions as F
 
 from shiftwise.functions.arrays import hashed_uniform
-from shiftwise.operators import boosting
+from shiftwise.operators import aggregation, boosting
 from shiftwise.operators.blocks import ONLY_FIT, Block, Blocks
 from shiftwise.operators.boosting import BoostingLearner
 from shiftwise.operators.forest import ForestLearner, bootstrap_counts
@@ -137,3 +137,17 @@ def test_boosting_sums_long_blocks_by_feature_and_grows_the_same_trees(monkeypat
         assert_array_equal(getattr(by_feature, name), by_row)
     margins = boosting._Rows.of(block, [subset]).after(by_feature).margins[0]
     assert_allclose(brute.sigmoid(margins), by_feature.model(0, cuts, subset)(x), atol=1e-12)
+
+
+def test_many_forests_keep_a_task_to_few_histograms_and_equal_a_single_one(spark, monkeypatch):
+    (x, y), aggregate, task_bytes = made_up.planted(60, 100), aggregation.aggregate, []
+
+    def watched(blocks, measure, requests, finish, nbytes, cached):
+        task_bytes.append(len(requests) * nbytes)
+        return aggregate(blocks, measure, requests, finish, nbytes, cached)
+
+    monkeypatch.setattr(aggregation, "aggregate", watched)
+    with Blocks.from_rows(made_up.frame(spark, x, y).repartition(2), ["sample_id"]).cached() as train:
+        forests = ForestLearner().fit(train, {ONLY_FIT: whole_fits(train)[ONLY_FIT] * 3})
+    assert max(task_bytes) <= 64 << 20
+    assert_array_equal([forest.only(x) for forest in forests], [fit(spark, ForestLearner(), x, y, 1)(x)] * 3)

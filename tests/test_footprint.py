@@ -4,6 +4,7 @@ import pickle
 import time
 import tracemalloc
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from shiftwise import runtime
 from shiftwise.operators import aggregation, information, neighbours
 from shiftwise.operators.blocks import ONLY_FIT, Blocks, pack_by_column, unpack
 from shiftwise.operators.folds import Folding
+from shiftwise.operators.newton import Objective, Search
 from shiftwise.operators.summaries import Gram
 from shiftwise.plans.recipe import Recipe
 from shiftwise.plans.validation import out_of_fold
@@ -197,3 +199,26 @@ def test_summing_wide_cross_products_takes_less_than_two_square_matrices():
     assert peak < 1.8 * 8 * 2100**2
     rebuild, arguments = pickle.loads(pickle.dumps(sent))
     assert np.allclose(rebuild(*arguments).dense(), x.T @ x)
+
+
+def test_a_step_of_a_wide_sparse_model_takes_less_than_two_square_matrices():
+    x, y = made_up.planted(2100, 2000)
+    search = Search(Objective(l1=1.0), lambda _: (x, y, np.ones(len(y))), len(y), np.zeros(2001))
+    total = search.measure(None)
+    moved, peak = with_peak_bytes(lambda: search.advance(total))
+    assert peak < 2 * 8 * 2001**2 and moved.measure(None)[0] < total[0]
+
+
+def test_a_task_holds_its_many_summaries_only_once(spark):
+    def measure(block, _):
+        if not tracemalloc.is_tracing():
+            tracemalloc.start()
+        peak = tracemalloc.get_traced_memory()[1]
+        if block.fit:
+            tracemalloc.stop()
+        return np.ones(10_000), [peak]
+
+    blocks = spark.sparkContext.parallelize([SimpleNamespace(fit=fit) for fit in (0, 0, 0, 1)], 1)
+    requests = dict.fromkeys([*((0, no) for no in range(40)), 1])
+    totals = aggregation.aggregate(blocks, measure, requests, lambda total, _: total, 80_000)
+    assert np.all(totals[0, 39][0] == 3) and max(totals[1][1]) < 1.5 * 40 * 80_000

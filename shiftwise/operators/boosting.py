@@ -10,14 +10,15 @@ trees, are therefore the same however the rows are partitioned.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
+from pyspark import RDD
 
 from shiftwise import runtime
-from shiftwise.functions.arrays import hashed_uniform, sigmoid
+from shiftwise.functions.arrays import hashed_bits, hashed_uniform, sigmoid
 from shiftwise.operators.blocks import Block, Blocks, PerFit, iterate_over, run_on_block
 from shiftwise.operators.subsets import Subset, Subsets, numbered, scorers
 from shiftwise.operators.trees import NO_SPLIT, Cuts, Trees, fit_cuts, require_bins
@@ -34,6 +35,9 @@ _JOINED_ROWS, _JOINED_CELLS = 1 << 15, 1 << 24
 _LONG_ROWS = 512
 # A scan of fewer values than this per task takes less time than starting the task.
 _TASK_CELLS = 1 << 21
+# Each core gets one task a scan, and more only where a task would have more values than this.
+_MAX_TASK_CELLS = 1 << 27
+_DEALING_STREAM = 1 << 41
 
 
 @dataclass(frozen=True)
@@ -257,8 +261,8 @@ def _grow_by_scans(binned: Blocks, growth: Mapping[int, _Growth], n_trees: int)
     context, stretches = binned.spark.sparkContext, []
     subsets = runtime.Shared(context, {fit: state.subsets for fit, state in growth.items()})
     n_values = binned.n_rows * binned.width * sum(len(state.subsets) for state in growth.values())
-    rows = binned.rdd.mapPartitions(_lengthened).map(lambda block: _Rows.of(block, subsets[block.fit]))
-    caches = [rows.coalesce(2 + n_values // _TASK_CELLS).persist(runtime.MEMORY_THEN_DISK)]
+    rows = _in_tasks(binned, n_values, lambda block: _Rows.of(block, subsets[block.fit]))
+    caches = [rows.persist(runtime.MEMORY_THEN_DISK)]
     try:
         for start in range(0, n_trees, _TREES_PER_REFRESH):
             stop = min(start + _TREES_PER_REFRESH, n_trees)
@@ -272,9 +276,29 @@ def _grow_by_scans(binned: Blocks, growth: Mapping[int, _Growth], n_trees: int)
     finally:
         for cache in caches:
             cache.unpersist()
+        if binned.from_cache:
+            rows.cleanShuffleDependencies(blocking=True)
     return {fit: _Grown.joined([stretch[fit] for stretch in stretches]) for fit in growth}
 
 
+def _in_tasks(binned: Blocks, n_values: int, prepare: Callable[[Block], _Rows]) -> RDD:
+    """The prepared blocks in as few tasks as keep the cores busy, since each of hundreds of scans starts all of them.
+
+    A table's splits differ in their number of labelled rows, and some have none, so its rows are dealt out evenly.
+    Folds are views of shards that are even already.
+    """
+    cores, read = binned.spark.sparkContext.defaultParallelism, binned.read
+    n_tasks = min(2 + n_values // _TASK_CELLS, cores * math.ceil(n_values / (cores * _MAX_TASK_CELLS)))
+    if len(binned.fits) > 1 or n_values < _TASK_CELLS or binned.rdd.getNumPartitions() <= n_tasks:
+        return binned.rdd.mapPartitions(_lengthened).map(prepare).coalesce(n_tasks)
+
+    def task_of(block: Block) -> np.ndarray:
+        return hashed_bits(block.ids, 0, _DEALING_STREAM, 32)[0] % n_tasks
+
+    lengthened = replace(binned, read=lambda batches: _lengthened(read(batches)))
+    return lengthened.dealt(n_tasks, task_of).mapPartitions(_lengthened).map(prepare)
+
+
 def _lengthened(blocks: Iterable[Block]) -> Iterator[Block]:
     """The rows of each fit in fewer, longer blocks, as every block costs each scan a whole set of histograms."""
     waiting: dict[int, list[Block]] = {}

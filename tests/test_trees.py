@@ -151,3 +151,19 @@ def test_many_forests_keep_a_task_to_few_histograms_and_equal_a_single_one(spark
         forests = ForestLearner().fit(train, {ONLY_FIT: whole_fits(train)[ONLY_FIT] * 3})
     assert max(task_bytes) <= 64 << 20
     assert_array_equal([forest.only(x) for forest in forests], [fit(spark, ForestLearner(), x, y, 1)(x)] * 3)
+
+
+def test_boosting_scans_many_uneven_splits_in_one_even_task_per_core(spark, monkeypatch):
+    (x, y), learner = made_up.planted(2000, 4), BoostingLearner(n_trees=2)
+    expected, iterate_over, sizes = fit(spark, learner, x, y), boosting.iterate_over, []
+
+    def watched(rows, *arguments, **options):
+        sizes.extend(rows.mapPartitions(lambda blocks: [sum(len(block.ids) for block in blocks)]).collect())
+        return iterate_over(rows, *arguments, **options)
+
+    monkeypatch.setattr(boosting, "iterate_over", watched)
+    monkeypatch.setattr(boosting, "_TASK_CELLS", 100)
+    labelled, unlabelled = (made_up.frame(spark, x, labels).repartition(9) for labels in (y, np.full(len(y), -1)))
+    with Blocks.from_rows(labelled.union(unlabelled), ["sample_id"]).labelled().cached() as train:
+        assert_array_equal(learner.fit(train, whole_fits(train))[0].only(x), expected(x))
+    assert len(sizes) == spark.sparkContext.defaultParallelism and sum(sizes) == 2000 and max(sizes) < 2 * min(sizes)

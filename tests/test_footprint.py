@@ -15,12 +15,13 @@ from shiftwise.operators import aggregation, information, neighbours
 from shiftwise.operators.blocks import ONLY_FIT, Blocks, pack_by_column, unpack
 from shiftwise.operators.folds import Folding
 from shiftwise.operators.newton import Objective, Search
+from shiftwise.operators.subsets import whole_fits
 from shiftwise.operators.summaries import Gram
-from shiftwise.plans.recipe import Recipe
+from shiftwise.plans.recipe import LEARNERS, Recipe
 from shiftwise.plans.validation import out_of_fold
 from shiftwise.queries.tables import wide
 from shiftwise.sources.samples import CsvFiles
-from tests import made_up
+from tests import brute, made_up
 
 
 def shuffle_files():
@@ -222,3 +223,17 @@ def test_a_task_holds_its_many_summaries_only_once(spark):
     requests = dict.fromkeys([*((0, no) for no in range(40)), 1])
     totals = aggregation.aggregate(blocks, measure, requests, lambda total, _: total, 80_000)
     assert np.all(totals[0, 39][0] == 3) and max(totals[1][1]) < 1.5 * 40 * 80_000
+
+
+def test_calibration_prepares_the_features_once_for_its_folds_and_once_for_its_sigmoids(spark):
+    (x, y), n_prepared = made_up.planted(300, 4), spark.sparkContext.accumulator(0)
+
+    def counted(features):
+        n_prepared.add(len(features))
+        return features
+
+    with Blocks.from_rows(made_up.frame(spark, x, y), ["sample_id"]).cached() as train:
+        (ridge,) = LEARNERS["ridge"].fit(train.map_features(counted), whole_fits(train))
+    # One scan counts the rows, and the margins take two.
+    assert n_prepared.value == 5 * 300
+    assert np.allclose(ridge.only(x), brute.ridge(x, y, x))
